@@ -40,7 +40,8 @@ def marker_sizes(mart: DataFrame) -> DataFrame:
     root = F.sqrt("total_pasadas")
     # One row per day type, so two at most.
     ranges = mart.groupBy("day_type").agg(F.min(root).alias("low"), F.max(root).alias("high"))
-    growth = F.try_divide((largest - smallest) * (root - F.col("low")), F.col("high") - F.col("low"))
+    low, high = F.col("low"), F.col("high")
+    growth = F.try_divide((largest - smallest) * (root - low), high - low)
     size = smallest + F.coalesce(growth, F.lit((largest - smallest) / 2))
     sized = mart.join(F.broadcast(ranges), "day_type")
     return sized.select(*mart.columns, size.alias("marker_size"))

@@ -110,7 +110,8 @@ def zone_coverage(measures: DataFrame, stops: DataFrame) -> DataFrame:
     levels = zones.groupBy("day_type", "level").count()
     ranks = (
         Sequences.numbered(zones, ["day_type"], "level")
-        .scan(levels, n_worse=sum_before("count"))
+        .of(levels)
+        .scan(n_worse=sum_before("count"))
         .select("day_type", "level", (F.col("n_worse") + 1).alias("worst_rank"))
     )
     ranked = zones.join(splittable(ranks), ["day_type", "level"])

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.operators.quantiles import lower_median, with_ranks
 from kerbside.operators.sequences import Sequences
+from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
-from kerbside.timetable.trips import along_trips, between_anchors
+from kerbside.timetable.cleaning import clean_visits, stored_stops
+from kerbside.timetable.trips import between_anchors
 
 _COORDINATES = ["stop_lat", "stop_lon"]
 
@@ -15,22 +17,25 @@ _COORDINATES = ["stop_lat", "stop_lon"]
 _BLOCKS_PER_DEGREE = 10_000
 
 
-def locate_blank_stops(visits: DataFrame, stops: DataFrame, raw_stops: DataFrame) -> DataFrame:
-    """A position for each visited stop that is in ``raw_stops`` but not in the clean ``stops``.
+def locate_blank_stops(feed: Feed) -> DataFrame:
+    """A position for each visited stop that is listed, but is not among the clean stops.
 
     Every visit between two located visits of its trip gives an estimate on the line between them.
     The medians of those are returned, so that a few trips with odd stops do not pull them away.
     """
-    blank = materialize(raw_stops.select("stop_id").distinct().join(stops, "stop_id", "left_anti"))
-    calling = materialize(visits.join(blank, "stop_id", "left_semi").select("trip_id").distinct())
-    located = visits.join(calling, "trip_id", "left_semi").join(stops, "stop_id", "left")
+    stops = stored_stops(feed)
+    listed = feed["stops"].select("stop_id").distinct()
+    blank = materialize(listed.join(stops, "stop_id", "left_anti"))
+    calling = feed["stop_times"].join(blank, "stop_id", "left_semi").select("trip_id").distinct()
+    visits = clean_visits(feed["stop_times"], materialize(calling))
+    located = visits.of(visits.rows.join(stops, "stop_id", "left"))
 
     def estimate(coordinate: str) -> Column:
-        start, end = F.col(f"before.{coordinate}"), F.col(f"after.{coordinate}")
+        start, end = F.col(f"before.value.{coordinate}"), F.col(f"after.value.{coordinate}")
         return (start + (end - start) * F.col("k") / F.col("n")).alias(coordinate)
 
     counts = materialize(
-        between_anchors(located, along_trips(visits), F.col("stop_lat").isNotNull(), *_COORDINATES)
+        between_anchors(located, F.when(F.isnotnull("stop_lat"), F.struct(*_COORDINATES)))
         .join(blank, "stop_id", "left_semi")
         .select("stop_id", *map(estimate, _COORDINATES))
         .unpivot("stop_id", _COORDINATES, "coordinate", "value")
@@ -40,7 +45,7 @@ def locate_blank_stops(visits: DataFrame, stops: DataFrame, raw_stops: DataFrame
     # Visits without an estimate weigh nothing, and sort before every coordinate.
     block = F.floor(F.coalesce("value", F.lit(-360)) * _BLOCKS_PER_DEGREE)
     medians = (
-        with_ranks(counts, Sequences(["stop_id", "coordinate"], "value", block))
+        with_ranks(Sequences(counts, ["stop_id", "coordinate"], "value", block))
         .groupBy("stop_id", "coordinate")
         .agg(
             F.sum("n_visits").alias("n_visits"),

@@ -6,15 +6,14 @@ from kerbside.coverage.distribution import default_threshold
 from kerbside.defaults import AGENCY_ID
 from kerbside.geography import locating, neighbours, shapes
 from kerbside.sources.feed import read_feed
-from kerbside.sources.scratch import materialize, materialize_all
-from kerbside.timetable.cleaning import clean_stops, clean_visits, stored_visits_and_stops
+from kerbside.sources.scratch import materialize_all
+from kerbside.timetable.cleaning import clean_stops, clean_visits, stored_stops
 from kerbside.warehouse.frequency import agency_mart, distinct_measures, stop_measures
 
 
 def walking_links(spark: SparkSession, data_dir: str, radius_m: float = 300.0) -> DataFrame:
     """All pairs of stops within walking distance, as transfer links."""
-    stops = materialize(clean_stops(read_feed(spark, data_dir)["stops"]))
-    return neighbours.walking_links(stops, radius_m)
+    return neighbours.walking_links(stored_stops(read_feed(spark, data_dir)), radius_m)
 
 
 def nearest_well_served_stop(
@@ -38,19 +37,16 @@ def stop_places(
 
 def locate_blank_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated positions for served stops that would otherwise be missing from the map."""
-    feed = read_feed(spark, data_dir)
-    return locating.locate_blank_stops(*stored_visits_and_stops(feed), feed["stops"])
+    return locating.locate_blank_stops(read_feed(spark, data_dir))
 
 
 def shape_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and extent of each route path."""
-    points = shapes.shape_points(read_feed(spark, data_dir)["shapes"])
-    return shapes.shape_lengths(materialize(points))
+    return shapes.shape_lengths(shapes.shape_points(read_feed(spark, data_dir)["shapes"]))
 
 
 def stops_off_shape(spark: SparkSession, data_dir: str, max_offset_m: float = 100.0) -> DataFrame:
     """Stops far from the path of a trip that calls there: a sign of wrong coordinates or shapes."""
     feed = read_feed(spark, data_dir)
-    stops, points = materialize_all(clean_stops(feed["stops"]), shapes.shape_points(feed["shapes"]))
-    visits = clean_visits(feed["stop_times"])
-    return shapes.stops_off_shape(visits, feed["trips"], stops, points, max_offset_m)
+    visits, points = clean_visits(feed["stop_times"]).rows, shapes.shape_points(feed["shapes"])
+    return shapes.stops_off_shape(visits, feed["trips"], stored_stops(feed), points, max_offset_m)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_M, distance_m, is_position
 from kerbside.functions.values import is_filled, parse_decimal, parse_integer
 from kerbside.operators.proximity import Axis, closest_candidates
-from kerbside.operators.sequences import Sequences, previous
+from kerbside.operators.sequences import Sequences, has_crowded_key, previous
 from kerbside.sources.scratch import materialize, materialize_all
 
 _METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
 
-def shape_points(shapes: DataFrame) -> DataFrame:
+def shape_points(shapes: DataFrame) -> Sequences:
     """One plausible ``lat, lon`` per shape and ``sequence`` number; the least one if several."""
     typed = shapes.select(
         "shape_id",
@@ -22,25 +22,23 @@ def shape_points(shapes: DataFrame) -> DataFrame:
         parse_decimal("shape_pt_lat").alias("lat"),
         parse_decimal("shape_pt_lon").alias("lon"),
     )
-    return (
-        typed.where(is_filled("shape_id") & (F.col("sequence") >= 0) & is_position("lat", "lon"))
-        .groupBy("shape_id", "sequence")
-        .agg(F.min(F.struct("lat", "lon")).alias("point"))
-        .select("shape_id", "sequence", "point.*")
+    usable = typed.where(
+        is_filled("shape_id") & (F.col("sequence") >= 0) & is_position("lat", "lon")
     )
+    is_crowded = has_crowded_key(shapes, "shape_id")
+    return Sequences.deduplicated(usable, "shape_id", "sequence", ["lat", "lon"], is_crowded)
 
 
-def shape_pieces(points: DataFrame) -> DataFrame:
+def shape_pieces(points: Sequences) -> DataFrame:
     """The straight piece that ends at each point. A path's first piece has no length."""
     return (
-        Sequences.numbered(points, ["shape_id"], "sequence")
-        .scan(points, from_lat=previous("lat"), from_lon=previous("lon"))
+        points.scan(from_lat=previous("lat"), from_lon=previous("lon"))
         .withColumns({f"from_{name}": F.coalesce(f"from_{name}", name) for name in ("lat", "lon")})
         .drop("sequence")
     )
 
 
-def shape_lengths(points: DataFrame) -> DataFrame:
+def shape_lengths(points: Sequences) -> DataFrame:
     """Each path's number of points, length and bounding box."""
     return (
         shape_pieces(points)
@@ -57,7 +55,7 @@ def shape_lengths(points: DataFrame) -> DataFrame:
 
 
 def stops_off_shape(
-    visits: DataFrame, trips: DataFrame, stops: DataFrame, points: DataFrame, max_offset_m: float
+    visits: DataFrame, trips: DataFrame, stops: DataFrame, points: Sequences, max_offset_m: float
 ) -> DataFrame:
     """The stops that lie more than ``max_offset_m`` from the path of trips that call there.
 

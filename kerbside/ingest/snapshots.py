@@ -5,10 +5,11 @@ one that is forced, or else the first valid one. Stated as a ranking, that rule
 answer however deliveries are batched, repeated or delayed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.values import parse_iso_date
+from kerbside.operators.sequences import first_of_each
 from kerbside.sources.archives import SNAPSHOT_KEY, validate
 from kerbside.sources.scratch import materialize
 
@@ -42,12 +43,8 @@ def acceptable(deliveries: DataFrame) -> DataFrame:
 
 
 def current(candidates: DataFrame) -> DataFrame:
-    """The snapshot of each feed and date among acceptable deliveries.
-
-    Spark shuffles only each task's best delivery per date, so retries cannot pile up anywhere.
-    """
-    rank = F.row_number().over(Window.partitionBy(SNAPSHOT_KEY).orderBy(precedence().desc()))
-    return candidates.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    """The snapshot of each feed and date among acceptable deliveries."""
+    return first_of_each(candidates, SNAPSHOT_KEY, [precedence().desc()])
 
 
 def snapshots_of(deliveries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from kerbside.sources.deliveries import read_deliveries
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import materialize, scratch_path
 from kerbside.sources.tables import VersionedTable
-from kerbside.timetable.cleaning import VISIT_KEY, stored_visits_and_stops
+from kerbside.timetable.cleaning import VISIT_KEY, clean_visits, stored_stops
 from kerbside.warehouse.frequency import stop_measures
 from kerbside.warehouse.star import agency_visits
 
@@ -38,7 +38,8 @@ def stop_profile_clusters(
 
 def run_time_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn run times from four in five trips, keep the model, and predict the other trips."""
-    legs = materialize(run_times.examples(*stored_visits_and_stops(read_feed(spark, data_dir))))
+    feed = read_feed(spark, data_dir)
+    legs = materialize(run_times.examples(clean_visits(feed["stop_times"]), stored_stops(feed)))
     training, held_out = legs.where(~run_times.is_held_out()), legs.where(run_times.is_held_out())
     model = run_times.RunTimeModel.fit(training)
     if model.pairs.isEmpty():

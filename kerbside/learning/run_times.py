@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import service_hour
 from kerbside.operators.joins import constant_rows
 from kerbside.operators.regression import fitted, least_squares
+from kerbside.operators.sequences import Sequences
 from kerbside.sources.scratch import materialize
 from kerbside.sources.tables import VersionedTable
 from kerbside.timetable.trips import SEGMENT_KEY, legs, with_distance
@@ -24,7 +25,7 @@ _RUN_RANGE_S = (1.0, 48 * 3600.0)
 _MEDIAN_ACCURACY = 100
 
 
-def examples(visits: DataFrame, stops: DataFrame) -> DataFrame:
+def examples(visits: Sequences, stops: DataFrame) -> DataFrame:
     """The legs with a positive run time between two located stops."""
     timed = legs(visits).where(F.col("run_s") > 0)
     return with_distance(timed, stops).dropna(subset="distance_m")
@@ -58,7 +59,8 @@ class RunTimeModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_s`` to legs, from only their stops, distance and departure time."""
         by_hour = F.lit([self.terms.get(f"hour_{hour}", 0.0) for hour in range(24)])
-        effects = (F.coalesce(effect, F.lit(0.0)) for effect in ("pair_effect", by_hour[_hour()]))
+        hour_effect = F.get(by_hour, _hour())
+        effects = (F.coalesce(effect, F.lit(0.0)) for effect in ("pair_effect", hour_effect))
         estimate = F.exp(sum(effects, fitted(self.terms, _curve())))
         shortest, longest = map(F.lit, _RUN_RANGE_S)
         predicted_s = F.when(estimate.isNotNull(), F.least(F.greatest(estimate, shortest), longest))

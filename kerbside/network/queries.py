@@ -6,39 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.defaults import HUB_STOP_ID, WEEKDAY_DATE, WEEKEND_DATE
 from kerbside.network import accessibility, journeys, structure
+from kerbside.operators.sequences import Sequences
 from kerbside.sources.feed import read_feed
 from kerbside.timetable.calendars import running_trips
-from kerbside.timetable.cleaning import stored_visits, stored_visits_and_stops
+from kerbside.timetable.cleaning import clean_visits, stored_stops
 
 
 def network_components(
     spark: SparkSession, data_dir: str, hub_stop_id: str = HUB_STOP_ID
 ) -> DataFrame:
     """The separate pieces of the network, and so the stops that no buses link to the hub."""
-    return structure.components(stored_visits(read_feed(spark, data_dir)), hub_stop_id)
+    return structure.components(_visits(spark, data_dir), hub_stop_id)
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each stop is in the flow of buses."""
-    return structure.stop_importance(stored_visits(read_feed(spark, data_dir)))
+    return structure.stop_importance(_visits(spark, data_dir))
 
 
 def rides_to_hub(spark: SparkSession, data_dir: str, hub_stop_id: str = HUB_STOP_ID) -> DataFrame:
     """The fewest buses needed from each stop to the hub."""
-    return journeys.rides_to(stored_visits(read_feed(spark, data_dir)), hub_stop_id)
+    return journeys.rides_to(_visits(spark, data_dir), hub_stop_id)
 
 
 def ride_time_to_hub(
     spark: SparkSession, data_dir: str, hub_stop_id: str = HUB_STOP_ID
 ) -> DataFrame:
     """The shortest typical time on board from each stop to the hub."""
-    return structure.ride_time_to_hub(stored_visits(read_feed(spark, data_dir)), hub_stop_id)
+    return structure.ride_time_to_hub(_visits(spark, data_dir), hub_stop_id)
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str, max_ride_s: int = 1800) -> DataFrame:
     """For each town, the other towns within half an hour on board."""
-    visits, stops = stored_visits_and_stops(read_feed(spark, data_dir))
-    return structure.zone_travel_times(visits, stops, max_ride_s)
+    stops = stored_stops(read_feed(spark, data_dir))
+    return structure.zone_travel_times(_visits(spark, data_dir), stops, max_ride_s)
 
 
 def earliest_arrival_from_hub(
@@ -51,8 +52,8 @@ def earliest_arrival_from_hub(
 ) -> DataFrame:
     """The earliest time at which each stop is reached from the hub, with changes."""
     feed = read_feed(spark, data_dir)
-    running = running_trips(feed, [service_date])
-    return journeys.earliest_arrivals(stored_visits(feed), running, hub_stop_id, start_s, change_s)
+    visits, running = clean_visits(feed["stop_times"]), running_trips(feed, [service_date])
+    return journeys.earliest_arrivals(visits, running, hub_stop_id, start_s, change_s)
 
 
 def door_to_door_accessibility(
@@ -65,3 +66,7 @@ def door_to_door_accessibility(
     """Each town's access to the capital and back over a whole weekday and weekend day."""
     feed = read_feed(spark, data_dir)
     return accessibility.zone_accessibility(feed, hub_stop_id, [weekday, weekend_day])
+
+
+def _visits(spark: SparkSession, data_dir: str) -> Sequences:
+    return clean_visits(read_feed(spark, data_dir)["stop_times"])

@@ -5,26 +5,25 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph import connected_components, page_rank, shortest_paths
 from kerbside.operators.joins import splittable
-from kerbside.operators.sequences import previous
+from kerbside.operators.sequences import Sequences, previous
 from kerbside.sources.scratch import materialize
-from kerbside.timetable.trips import along_trips, segment_times
+from kerbside.timetable.trips import segment_times
 
 
 def visited_stops(visits: DataFrame) -> DataFrame:
     return visits.select("stop_id").distinct()
 
 
-def stop_graph(visits: DataFrame) -> DataFrame:
+def stop_graph(visits: Sequences) -> DataFrame:
     """Edges weighted by their number of legs. A trip's first stop links to itself with weight 0."""
     return (
-        along_trips(visits)
-        .scan(visits, before=previous("stop_id"))
+        visits.scan(before=previous("stop_id"))
         .groupBy(F.coalesce("before", "stop_id").alias("source"), F.col("stop_id").alias("target"))
         .agg(F.count("before").alias("weight"))
     )
 
 
-def components(visits: DataFrame, hub_stop_id: str) -> DataFrame:
+def components(visits: Sequences, hub_stop_id: str) -> DataFrame:
     """Each stop's piece of the network, named by its smallest stop, and whether it has the hub."""
     stops = materialize(connected_components(stop_graph(visits)).toDF("stop_id", "root"))
     pieces = stops.groupBy("root").agg(
@@ -35,21 +34,22 @@ def components(visits: DataFrame, hub_stop_id: str) -> DataFrame:
     return stops.join(splittable(pieces), "root").drop("root")
 
 
-def stop_importance(visits: DataFrame) -> DataFrame:
+def stop_importance(visits: Sequences) -> DataFrame:
     """Each stop's PageRank in the flow of buses. Scores add up to 1."""
     return page_rank(stop_graph(visits)).toDF("stop_id", "score")
 
 
-def ride_time_to_hub(visits: DataFrame, hub_stop_id: str) -> DataFrame:
+def ride_time_to_hub(visits: Sequences, hub_stop_id: str) -> DataFrame:
     """The least sum of median run times from each stop to the hub; null if it cannot be reached."""
+    visits = visits.stored()
     backwards = _timed_segments(visits).toDF("target", "source", "cost")
-    stops = materialize(visited_stops(visits))
+    stops = materialize(visited_stops(visits.rows))
     hub = stops.where(F.col("stop_id") == hub_stop_id).select("stop_id", "stop_id")
     paths = shortest_paths(backwards, hub.toDF("origin", "node")).select("node", "cost", "hops")
     return stops.join(paths.toDF("stop_id", "ride_s", "n_links"), "stop_id", "left")
 
 
-def zone_travel_times(visits: DataFrame, stops: DataFrame, max_ride_s: int) -> DataFrame:
+def zone_travel_times(visits: Sequences, stops: DataFrame, max_ride_s: int) -> DataFrame:
     """Each ordered pair of towns that are at most ``max_ride_s`` of median run times apart."""
     zones = stops.select("zone_id", F.col("stop_id").alias("node")).dropna()
     edges = _timed_segments(visits).toDF("source", "target", "cost")
@@ -62,5 +62,5 @@ def zone_travel_times(visits: DataFrame, stops: DataFrame, max_ride_s: int) -> D
     )
 
 
-def _timed_segments(visits: DataFrame) -> DataFrame:
+def _timed_segments(visits: Sequences) -> DataFrame:
     return segment_times(visits).select("from_stop_id", "to_stop_id", "median_run_s").dropna()

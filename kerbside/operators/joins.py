@@ -31,18 +31,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a table that was just grouped by a key for a join on that key.
+    """Prepare a table that was just grouped by its leading columns for a join on them.
 
     Adaptive execution splits a hot key of the other side only if both sides of the join come
-    straight from a shuffle. A join that reuses the grouping's partitions is never split, so this
-    puts a shuffle of the already reduced side in between.
+    straight from a shuffle; a join that reuses the grouping's partitions is never split. Passing
+    the key through a function that changes nothing hides those partitions from the planner. That
+    costs one shuffle of the reduced side, or nothing if the side is small enough to broadcast.
     """
-    return lookup.hint("rebalance")
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The keys that have more than ``max_rows`` rows, stored, with their ``count``."""
-    return materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+    key = lookup.columns[0]
+    return lookup.withColumn(key, F.greatest(key, key))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +50,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     ``TILE_ROWS``, and its left rows meet each tile separately. Other keys are not copied.
     """
     keys = list(keys)
-    crowded = crowded_keys(right, keys, TILE_ROWS)
+    crowded = materialize(right.groupBy(keys).count().where(F.col("count") > TILE_ROWS))
     if crowded.isEmpty():
         return left.join(right, keys)
     tiling = crowded.select(*keys, F.ceil(F.col("count") / TILE_ROWS).alias("_tiles"))

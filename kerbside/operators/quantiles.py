@@ -10,9 +10,9 @@ from kerbside.operators.sequences import Sequences, sum_after, sum_before
 from kerbside.sources.scratch import materialize
 
 
-def with_ranks(counts: DataFrame, values: Sequences) -> DataFrame:
+def with_ranks(counts: Sequences) -> DataFrame:
     """Given how often (``n``) each value occurs, add how many lie ``below`` and ``above`` it."""
-    return values.scan(counts, below=sum_before("n"), above=sum_after("n"))
+    return counts.scan(below=sum_before("n"), above=sum_after("n"))
 
 
 def lower_median(value: str) -> Column:
@@ -29,7 +29,7 @@ def percentiles(rows: DataFrame, value: Column, percents: Sequence[int]) -> Data
     """
     values = rows.select(F.lit(0).alias("everything"), value.alias("value")).dropna()
     counts = materialize(values.groupBy("everything", "value").agg(F.count("*").alias("n")))
-    ranked = with_ranks(counts, Sequences.numbered(counts, ["everything"], "value"))
+    ranked = with_ranks(Sequences.numbered(counts, ["everything"], "value"))
     end = F.col("below") + F.col("n")
 
     def share(position: Column, weight: Column) -> Column:

@@ -1,132 +1,206 @@
 """Running values along ordered groups, such as the visits of a trip, however long a group is.
 
-A plain window sends a whole group to one task. Here a long group is cut into blocks of
-neighbouring rows. Each block is scanned by itself, one summary per block is scanned across the
-group, and the two are combined. The result equals that of the plain window.
+A plain window sends a whole group to one task, so it is used only for groups known to be small.
+Otherwise groups are cut into blocks of neighbouring rows. Each block is scanned by itself, one
+summary per block is scanned across the group, and the two are combined. The result is the same.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.values import ColumnOrName, column
+from kerbside.sources.scratch import materialize
 
-BLOCK_ROWS = 1 << 20
+# A group of raw rows is crowded from about this size on, and is then cut into blocks of it.
+BLOCK_ROWS = 4096
+# Counts per distinct number are far fewer than the range of the numbers, so their blocks are wider.
+BLOCK_NUMBERS = 1 << 20
+
+# How many of its rows a barely crowded group is expected to have in the sample that finds it.
+_SAMPLED_ROWS = 16
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of each row, which is itself left out."""
+    """An aggregate of ``value`` over the rows on one side of each row, which is itself left out.
+
+    ``over`` computes it in a window, ``summarise`` reduces a block to one value, and ``combine``
+    joins a row's result within its block with that of the other blocks, null if there are none.
+    """
 
     value: Column
-    fold: Callable[[Column], Column]
-    summarise: Callable[[Column, Column], Column]
+    over: Callable[[str, WindowSpec], Column]
+    summarise: Callable[[str, str], Column]
     combine: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
-
-    def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
-        direction = F.desc(order) if self.looks_ahead else F.asc(order)
-        window = Window.partitionBy(*keys).orderBy(direction)
-        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _nearest(value: ColumnOrName, pick: Callable, looks_ahead: bool) -> Running:
-    return Running(
-        column(value),
-        fold=lambda values: F.last(values, ignorenulls=True),
-        summarise=lambda values, order: pick(values, F.when(values.isNotNull(), order)),
-        combine=F.coalesce,
-        looks_ahead=looks_ahead,
-    )
-
-
-def _sum(value: ColumnOrName, looks_ahead: bool) -> Running:
-    return Running(
-        column(value),
-        fold=F.sum,
-        summarise=lambda values, _: F.sum(values),
-        combine=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
-        looks_ahead=looks_ahead,
-    )
 
 
 def previous(value: ColumnOrName) -> Running:
     """The nearest non-null value among the earlier rows."""
-    return _nearest(value, F.max_by, looks_ahead=False)
+    return _nearest(value, "lag", F.max_by)
 
 
 def following(value: ColumnOrName) -> Running:
     """The nearest non-null value among the later rows."""
-    return _nearest(value, F.min_by, looks_ahead=True)
+    return _nearest(value, "lead", F.min_by)
 
 
 def sum_before(value: ColumnOrName) -> Running:
-    """The sum over the earlier rows, 0 if there are none."""
-    return _sum(value, looks_ahead=False)
+    """The sum of a non-null whole number over the earlier rows."""
+
+    def over(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0))
+
+    def combine(within: Column, carried: Column) -> Column:
+        return within + F.coalesce(carried, F.lit(0))
+
+    return Running(column(value), over, lambda name, _: F.sum(name), combine)
 
 
 def sum_after(value: ColumnOrName) -> Running:
-    """The sum over the later rows, 0 if there are none."""
-    return _sum(value, looks_ahead=True)
+    """The sum of a non-null whole number over the later rows."""
+    before = sum_before(value)
+
+    def over(name: str, window: WindowSpec) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(name).over(whole) - before.over(name, window) - F.col(name)
+
+    return replace(before, over=over)
 
 
 def max_before(value: ColumnOrName) -> Running:
     """The greatest value among the earlier rows."""
-    return Running(column(value), F.max, lambda values, _: F.max(values), F.greatest)
+    return Running(
+        column(value),
+        lambda name, window: F.max(name).over(_earlier(window)),
+        lambda name, _: F.max(name),
+        F.greatest,
+    )
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Groups with non-null ``keys``, each ordered by a column that does not repeat within it.
+    """Rows in groups with non-null ``keys``, ordered by a column that does not repeat in a group.
 
     ``block`` cuts the groups and must never decrease along ``order``. Leave it out only when the
     size of a group is bounded, for instance by the number of seconds in a service day.
     """
 
+    rows: DataFrame
     keys: Sequence[str]
     order: str
     block: Column | None = None
 
     @classmethod
     def numbered(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Sequences":
-        """Groups ordered by a whole number, cut only if a group can exceed a block.
+        """Stored groups ordered by a whole number from 0. Small numbers prove them to be small.
 
-        Small numbers prove that groups are small. On stored rows the test is answered from the
-        Parquet statistics.
+        That test is answered from the Parquet statistics.
         """
-        number = F.col(order)
-        if rows.where((number >= BLOCK_ROWS) | (number <= -BLOCK_ROWS)).isEmpty():
-            return cls(keys, order)
-        return cls(keys, order, F.floor(number / BLOCK_ROWS))
+        if rows.where(F.col(order) >= BLOCK_NUMBERS).isEmpty():
+            return cls(rows, keys, order)
+        return cls(rows, keys, order, F.floor(F.col(order) / BLOCK_NUMBERS))
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add the named running values to every row."""
+    @classmethod
+    def deduplicated(
+        cls, rows: DataFrame, key: str, order: str, preference: Sequence[str], is_crowded: bool
+    ) -> "Sequences":
+        """Of the rows that share a key and a number, the one with the least ``preference``.
+
+        Normally one shuffle and one sort serve both this and the scans that follow. If some key is
+        crowded (see ``has_crowded_key``), tasks discard their own losers before the shuffle, and
+        groups are cut into blocks.
+        """
+        if is_crowded:
+            winners = materialize(first_of_each(rows, [key, order], preference))
+            return cls(winners, [key], order, F.floor(F.col(order) / BLOCK_ROWS))
+        judged = rows.withColumn("_loses", is_superseded([key], order, preference))
+        return cls(judged.where(~F.col("_loses")).drop("_loses"), [key], order)
+
+    def of(self, rows: DataFrame) -> "Sequences":
+        """The same ordering for a subset of the rows, or for the rows with other columns."""
+        return replace(self, rows=rows)
+
+    def among(self, groups: DataFrame) -> "Sequences":
+        """Only the groups whose keys occur in ``groups``."""
+        return self.of(self.rows.join(groups, list(self.keys), "left_semi"))
+
+    def stored(self) -> "Sequences":
+        return self.of(materialize(self.rows))
+
+    def scan(self, **columns: Running) -> DataFrame:
+        """The rows with the named running values added."""
+        rows = self.rows.withColumns({name: run.value for name, run in columns.items()})
         if self.block is None:
-            return rows.withColumns(
-                {
-                    name: run.combine(run.over(run.value, self.keys, self.order), F.lit(None))
-                    for name, run in columns.items()
-                }
-            )
+            return _windowed(rows, self.keys, self.order, columns)
         block_keys = [*self.keys, "_block"]
         blocked = rows.withColumn("_block", self.block)
         carries = {f"_carried_{name}": run for name, run in columns.items()}
-        carried = (
+        summaries = (
             blocked.groupBy(block_keys)
-            .agg(*(r.summarise(r.value, F.col(self.order)).alias(n) for n, r in carries.items()))
-            .withColumns({n: r.over(F.col(n), self.keys, "_block") for n, r in carries.items()})
-            .dropna(how="all", subset=list(carries))
+            .agg(*(run.summarise(name, self.order) for name, run in columns.items()))
+            .toDF(*block_keys, *carries)
+        )
+        carried = (
+            _windowed(summaries, self.keys, "_block", carries)
+            .withColumn("_blocks", F.count("*").over(Window.partitionBy(*self.keys)))
+            .where(F.col("_blocks") > 1)
         )
-        within = {name: run.over(run.value, block_keys, self.order) for name, run in columns.items()}
         combined = {
             name: run.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, run in columns.items()
         }
         return (
-            blocked.withColumns(within)
+            _windowed(blocked, block_keys, self.order, columns)
             .join(carried, block_keys, "left")
             .withColumns(combined)
-            .select(*rows.columns, *columns)
+            .select(rows.columns)
         )
+
+
+def has_crowded_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key has about ``BLOCK_ROWS`` rows or more, judged from a sample of one column.
+
+    The answer only chooses between two exact plans. A key of five times that size is overlooked
+    less than once in 10**18 times.
+    """
+    sample = rows.select(key).sample(fraction=min(_SAMPLED_ROWS / BLOCK_ROWS, 1.0), seed=0)
+    return not sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS).isEmpty()
+
+
+def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row per key; names sort ascending with nulls last.
+
+    Spark keeps only each task's first row for the shuffle, so a key may repeat without end.
+    """
+    directions = (F.asc_nulls_last(by) if isinstance(by, str) else by for by in order)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*directions))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def is_superseded(keys: Sequence[str], order: str, preference: Sequence[str]) -> Column:
+    """For uncrowded keys: whether a preferred row has the same place in the group's order."""
+    window = Window.partitionBy(*keys).orderBy(order, *map(F.asc_nulls_last, preference))
+    return F.lag(order).over(window).eqNullSafe(F.col(order))
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, Running]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(order)
+    return rows.withColumns({name: run.over(name, window) for name, run in columns.items()})
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _nearest(value: ColumnOrName, offset_function: str, pick: Callable) -> Running:
+    return Running(
+        column(value),
+        lambda name, window: F.expr(f"{offset_function}({name}) IGNORE NULLS").over(window),
+        lambda name, order: pick(name, F.when(F.isnotnull(name), F.col(order))),
+        F.coalesce,
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.arithmetic import set_fingerprint
-from kerbside.operators import sequences
 from kerbside.operators.joins import splittable, tiled_join
+from kerbside.operators.sequences import BLOCK_ROWS, Sequences, sum_before
 from kerbside.sources.scratch import materialize
 
 # Keeps a product such as 0.6 * 5 from being rounded up past its exact value.
@@ -51,14 +51,12 @@ def _ranked_items(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The items of each leader, with how many of its items are ``rarer``."""
     items = members.join(sets, "set_id").select("leader", "size", "item")
     counted = items.join(splittable(items.groupBy("item").count()), "item")
-    scrambled, is_huge = F.xxhash64("item"), F.col("size") > sequences.BLOCK_ROWS
+    scrambled, is_huge = F.xxhash64("item"), F.col("size") > BLOCK_ROWS
     block = None
     if not sets.where(is_huge).isEmpty():
         block = F.when(is_huge, F.col("count") * 1024 + F.shiftright(scrambled, 54)).otherwise(0)
-    ranked = sequences.Sequences(["leader"], "rarity", block).scan(
-        counted.withColumn("rarity", F.struct("count", scrambled, "item")),
-        rarer=sequences.sum_before(F.lit(1)),
-    )
+    counted = counted.withColumn("rarity", F.struct("count", scrambled, "item"))
+    ranked = Sequences(counted, ["leader"], "rarity", block).scan(rarer=sum_before(F.lit(1)))
     return materialize(ranked.select("leader", "size", "item", "rarer"))
 
 

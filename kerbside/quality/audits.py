@@ -9,10 +9,9 @@ from kerbside.functions.values import is_filled
 from kerbside.gtfs import DAYS, RAW_TABLES
 from kerbside.operators.counts import count_rows
 from kerbside.operators.joins import constant_rows, splittable, union_all
-from kerbside.operators.sequences import previous
+from kerbside.operators.sequences import Sequences, previous
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize_all
-from kerbside.timetable.trips import along_trips
 
 # Child table, linking column, and the tables in which a parent may stand.
 FOREIGN_KEYS = (
@@ -47,7 +46,7 @@ def table_inventory(feed: Feed) -> DataFrame:
     A table is ``stale`` if another one comes from a later extraction.
     """
     tables = count_rows(
-        {name: feed[name] for name in RAW_TABLES},
+        feed.open(RAW_TABLES),
         "table_name",
         F.max("_extraction_date").alias("extraction_date"),
     ).withColumn("n_copies", F.col("n_rows") - F.col("n_distinct_rows"))
@@ -69,10 +68,11 @@ def table_inventory(feed: Feed) -> DataFrame:
 
 def orphans(feed: Feed) -> DataFrame:
     """For each of the ``FOREIGN_KEYS``, how many child rows are blank or have no parent."""
+    tables = feed.open(RAW_TABLES)
 
     def audit(table: str, name: str, parents: tuple[str, ...]) -> DataFrame:
         mentions = union_all(
-            feed[source].select(name, F.lit(source == table).alias("is_child"))
+            tables[source].select(name, F.lit(source == table).alias("is_child"))
             for source in (table, *parents)
         )
         values = mentions.groupBy(name).agg(
@@ -106,6 +106,7 @@ def visit_attrition(feed: Feed, agency_id: str) -> DataFrame:
         return F.coalesce(f"{table}_step", _step(if_absent))
 
     has_day = F.greatest(*(F.col(day) == "1" for day in DAYS))
+    is_located = is_filled("stop_lat") & is_filled("stop_lon")
     routes = furthest("routes", "route_id", F.col("agency_id") == agency_id, "other_agency")
     services = furthest("calendar", "service_id", has_day, "no_day")
     trip_step = F.least(reached("routes", "unknown_route"), reached("calendar", "no_calendar"))
@@ -115,7 +116,7 @@ def visit_attrition(feed: Feed, agency_id: str) -> DataFrame:
         .join(splittable(services), "service_id", "left")
         .groupBy("trip_id")
         .agg(F.max(trip_step).alias("trips_step")),
-        furthest("stops", "stop_id", is_filled("stop_lat") & is_filled("stop_lon"), "no_coordinates"),
+        furthest("stops", "stop_id", is_located, "no_coordinates"),
     )
     step = F.least(reached("trips", "unknown_trip"), reached("stops", "unknown_stop"))
     counts = (
@@ -129,13 +130,13 @@ def visit_attrition(feed: Feed, agency_id: str) -> DataFrame:
     return fates.join(counts, "step", "left").drop("step").fillna(0)
 
 
-def trip_progress(visits: DataFrame, stops: DataFrame) -> DataFrame:
+def trip_progress(visits: Sequences, stops: DataFrame) -> DataFrame:
     """Clean visits whose times cannot be right, once per ``rule`` that they break.
 
     A bus ``leaves_early`` if it departs before it arrives. Compared with the trip's last known
     departure, it may also run ``backwards`` in time or be ``too_fast`` for the distance.
     """
-    located = visits.join(stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id", "left")
+    located = visits.rows.join(stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id", "left")
     departed = F.when(
         F.col("departure_s").isNotNull(), F.struct("departure_s", "stop_lat", "stop_lon")
     )
@@ -149,8 +150,8 @@ def trip_progress(visits: DataFrame, stops: DataFrame) -> DataFrame:
         "too_fast": F.when(is_too_fast, run_s),
     }
     return (
-        along_trips(visits)
-        .scan(located, before=previous(departed))
+        visits.of(located)
+        .scan(before=previous(departed))
         .withColumns(rules)
         .unpivot(["trip_id", "stop_sequence", "stop_id"], list(rules), "rule", "seconds")
         .dropna(subset="seconds")

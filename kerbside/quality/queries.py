@@ -9,7 +9,7 @@ from kerbside.quality import audits, suite
 from kerbside.quality.checks import all_passed, null_counts, offending_values, run_checks
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import scratch_path
-from kerbside.timetable.cleaning import stored_visits_and_stops
+from kerbside.timetable.cleaning import clean_visits, stored_stops
 from kerbside.warehouse.conversions import unconvertible_values
 from kerbside.warehouse.models import Models
 from kerbside.warehouse.store import Warehouse
@@ -73,7 +73,7 @@ def check_time_range(spark: SparkSession, data_dir: str, agency_id: str = AGENCY
 
 def check_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every agency, the raw values that do not convert and could stop its build."""
-    return unconvertible_values(read_feed(spark, data_dir))
+    return unconvertible_values(read_feed(spark, data_dir)).drop("stops_build")
 
 
 def check_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def check_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits at which a bus leaves before arriving, goes back in time or is impossibly fast."""
-    return audits.trip_progress(*stored_visits_and_stops(read_feed(spark, data_dir)))
+    feed = read_feed(spark, data_dir)
+    return audits.trip_progress(clean_visits(feed["stop_times"]), stored_stops(feed))
 
 
 def visit_attrition(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:

@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting, where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the repeated steps of iterative jobs share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Keep a sketch per agency and hour in memory instead of sorting the visits.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Timetables compress to a few bytes per row, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -19,10 +25,18 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ONE_TASK_PER_LOCAL_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in ``SQL_DEFAULTS`` where the session has made no choice. Results never depend on it."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults, context = dict(SQL_DEFAULTS), spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        defaults |= dict.fromkeys(_ONE_TASK_PER_LOCAL_CORE, str(context.defaultParallelism))
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

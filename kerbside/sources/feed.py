@@ -1,6 +1,7 @@
 """The all-text raw tables of a timetable feed, found by name."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ class Feed:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Open several tables at the same time, since each lists its files and reads a footer."""
+        names = list(names)
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(names, pool.map(self._open_table, names)))
+
     def key(self, *columns: str) -> list[str]:
         """The columns that identify something within its own feed."""
         return [*self.scope, *columns]
@@ -36,8 +43,8 @@ class Feed:
 
     def create_views(self, names: Sequence[str] = RAW_TABLES) -> None:
         """Expose each table to SQL as the temporary view ``raw_<name>``."""
-        for name in names:
-            self[name].createOrReplaceTempView(f"raw_{name}")
+        for name, rows in self.open(names).items():
+            rows.createOrReplaceTempView(f"raw_{name}")
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:

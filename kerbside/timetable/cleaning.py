@@ -4,14 +4,15 @@ Unlike the warehouse, cleaning never fails on a value and never multiplies rows.
 the winner is chosen by value, so the result does not depend on row order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import is_position
 from kerbside.functions.times import parse_valid_time
 from kerbside.functions.values import blank_to_null, is_filled, parse_decimal, parse_integer
+from kerbside.operators.sequences import Sequences, first_of_each, has_crowded_key, is_superseded
 from kerbside.sources.feed import Feed
-from kerbside.sources.scratch import materialize, materialize_all
+from kerbside.sources.scratch import materialize
 
 VISIT_KEY = ["trip_id", "stop_sequence"]
 VISIT_COLUMNS = [*VISIT_KEY, "stop_id", "arrival_s", "departure_s"]
@@ -20,40 +21,50 @@ _PREFERENCE = ("arrival_s", "departure_s", "stop_id")
 _AS_WRITTEN = ("sequence_text", "arrival_time", "departure_time")
 
 
-def clean_visits(stop_times: DataFrame) -> DataFrame:
-    """One visit per trip and sequence number, with valid times in seconds and others null.
+def clean_visits(stop_times: DataFrame, trips: DataFrame | None = None) -> Sequences:
+    """Each trip's visits in order, one per sequence number, with valid times in seconds.
 
-    A row needs both ids and a sequence number of 0 or more. Of several versions of a visit, the
-    earliest wins. Each task discards its own losers before the shuffle, so a visit that is copied
-    without end still reaches the next task only once per input task.
+    A row needs both ids and a sequence number of 0 or more; an invalid time becomes null. Of
+    several versions of a visit, the earliest wins. Given stored ``trips``, only theirs are cleaned.
     """
+    is_crowded = has_crowded_key(stop_times, "trip_id")
+    if trips is not None:
+        stop_times = stop_times.join(trips, "trip_id", "left_semi")
     usable = _typed_visits(stop_times).where(_defect().isNull()).select(VISIT_COLUMNS)
-    return _preferred(usable)
+    return Sequences.deduplicated(usable, *VISIT_KEY, _PREFERENCE, is_crowded)
 
 
-def visit_quarantine(stop_times: DataFrame) -> DataFrame:
-    """The raw visits that ``clean_visits`` sets aside, as written, with a ``reason`` and ``n_rows``.
+def judge_visits(stop_times: DataFrame) -> DataFrame:
+    """Account for every raw visit: those with a null ``reason`` are the clean visits.
 
-    Together with the clean visits, ``n_rows`` accounts for every row of the input.
+    The others keep their text as written, and each stands for ``n_rows`` equal rows.
     """
     typed = _typed_visits(stop_times).withColumn("reason", _defect())
-    is_usable = F.col("reason").isNull()
-    contested = materialize(
-        typed.where(is_usable).groupBy(VISIT_KEY).count().where(F.col("count") > 1)
-    )
-    suspects = materialize(
-        typed.join(contested, VISIT_KEY, "left")
-        .where(~is_usable | F.col("count").isNotNull())
-        .groupBy(typed.columns)
-        .agg(F.count("*").alias("n_rows"))
-    )
-    kept = _preferred(suspects.where(is_usable), *_AS_WRITTEN).withColumn("n_rows", F.lit(-1))
+    preference = (*_PREFERENCE, *_AS_WRITTEN)
+    if has_crowded_key(stop_times, "trip_id"):
+        counted = materialize(typed.groupBy(typed.columns).agg(F.count("*").alias("n_rows")))
+        kept = first_of_each(counted.where(F.isnull("reason")), VISIT_KEY, preference)
+        judged = (
+            counted.unionByName(kept.withColumn("n_rows", F.lit(-1)))
+            .groupBy(typed.columns)
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .where(F.col("n_rows") > 0)
+            .fillna({"reason": "superseded"})
+            .unionByName(kept.withColumn("n_rows", F.lit(1)))
+        )
+    else:
+        loses = is_superseded(["trip_id", "reason"], "stop_sequence", preference)
+        reason = F.coalesce("reason", F.when(loses, "superseded"))
+        judged = typed.withColumns({"reason": reason, "n_rows": F.lit(1).cast("long")})
+    return judged.withColumns({c: F.when(F.isnotnull("reason"), F.col(c)) for c in _AS_WRITTEN})
+
+
+def visit_quarantine(judged: DataFrame) -> DataFrame:
+    """The distinct rows that ``judge_visits`` sets aside, as written, with reason and count."""
     return (
-        suspects.unionByName(kept)
-        .fillna({"reason": "superseded"})
+        judged.dropna(subset="reason")
         .groupBy("trip_id", "stop_id", *_AS_WRITTEN, "reason")
         .agg(F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") > 0)
         .withColumnRenamed("sequence_text", "stop_sequence")
     )
 
@@ -78,16 +89,9 @@ def clean_stops(stops: DataFrame) -> DataFrame:
     )
 
 
-def stored_visits(feed: Feed, trips: DataFrame | None = None) -> DataFrame:
-    """The feed's clean visits, stored for reuse; only those of the stored ``trips``, if given."""
-    stop_times = feed["stop_times"]
-    if trips is not None:
-        stop_times = stop_times.join(trips, "trip_id", "left_semi")
-    return materialize(clean_visits(stop_times))
-
-
-def stored_visits_and_stops(feed: Feed) -> list[DataFrame]:
-    return materialize_all(clean_visits(feed["stop_times"]), clean_stops(feed["stops"]))
+def stored_stops(feed: Feed) -> DataFrame:
+    """The feed's clean stops, stored so that joins with them are planned from their real size."""
+    return materialize(clean_stops(feed["stops"]))
 
 
 def _typed_visits(stop_times: DataFrame) -> DataFrame:
@@ -109,9 +113,3 @@ def _defect() -> Column:
         .when(~is_filled("stop_id"), "blank_stop")
         .when(F.coalesce("stop_sequence", F.lit(-1)) < 0, "bad_sequence")
     )
-
-
-def _preferred(visits: DataFrame, *tie_breakers: str) -> DataFrame:
-    order = map(F.asc_nulls_last, (*_PREFERENCE, *tie_breakers))
-    rank = F.row_number().over(Window.partitionBy(VISIT_KEY).orderBy(*order))
-    return visits.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.defaults import HUB_STOP_ID, WEEKDAY_DATE, WEEKEND_DATE
 from kerbside.functions.values import folder_name
-from kerbside.session import concurrently
-from kerbside.sources.feed import read_feed
+from kerbside.operators.sequences import Sequences
+from kerbside.sources.feed import Feed, read_feed
 from kerbside.sources.scratch import scratch_path
 from kerbside.sources.tables import VersionedTable
 from kerbside.timetable import calendars, cleaning, supply, trips, waiting
@@ -15,20 +16,17 @@ from kerbside.timetable import calendars, cleaning, supply, trips, waiting
 
 def clean_visits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish one typed, deduplicated visit table, and beside it the rows set aside and why."""
-    stop_times = read_feed(spark, data_dir)["stop_times"]
+    judged = cleaning.judge_visits(read_feed(spark, data_dir)["stop_times"])
     root = store or scratch_path(spark, "timetable")
-    outputs = {"clean_visits": cleaning.clean_visits, "visit_quarantine": cleaning.visit_quarantine}
-
-    def publish(name: str) -> DataFrame:
-        return VersionedTable(spark, f"{root}/{name}").replace(outputs[name](stop_times))
-
-    visits, _ = concurrently(spark, publish, outputs)
-    return visits
+    table = VersionedTable(spark, f"{root}/visits", partition_by=["is_quarantined"])
+    stored = table.replace(judged.withColumn("is_quarantined", F.isnotnull("reason")))
+    return stored.where(~F.col("is_quarantined")).select(cleaning.VISIT_COLUMNS)
 
 
 def visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw visits that cleaning sets aside, with the reason, to send back to the publisher."""
-    return cleaning.visit_quarantine(read_feed(spark, data_dir)["stop_times"])
+    judged = cleaning.judge_visits(read_feed(spark, data_dir)["stop_times"])
+    return cleaning.visit_quarantine(judged)
 
 
 def clean_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +68,7 @@ def stop_headways(
 ) -> DataFrame:
     """The gaps between buses at each stop on one date, and the wait that a rider can expect."""
     feed = read_feed(spark, data_dir)
-    visits = cleaning.stored_visits(feed, calendars.running_trips(feed, [service_date]))
-    return waiting.stop_headways(visits)
+    return waiting.stop_headways(_visits_on(feed, service_date))
 
 
 def transfer_waits(
@@ -79,8 +76,7 @@ def transfer_waits(
 ) -> DataFrame:
     """How long arriving riders wait at each stop for a bus of another route, on one date."""
     feed = read_feed(spark, data_dir)
-    visits = cleaning.stored_visits(feed, calendars.running_trips(feed, [service_date]))
-    return waiting.transfer_waits(visits, feed["trips"])
+    return waiting.transfer_waits(_visits_on(feed, service_date), feed["trips"])
 
 
 def zone_hub_connections(
@@ -97,16 +93,21 @@ def zone_hub_connections(
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-to-stop network with its traffic, run times and distances."""
-    visits, stops = cleaning.stored_visits_and_stops(read_feed(spark, data_dir))
-    return trips.with_distance(trips.segment_times(visits), stops)
+    feed = read_feed(spark, data_dir)
+    segments = trips.segment_times(cleaning.clean_visits(feed["stop_times"]))
+    return trips.with_distance(segments, cleaning.stored_stops(feed))
 
 
 def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stop sequences of each route, and its main one."""
     feed = read_feed(spark, data_dir)
-    return trips.trip_patterns(cleaning.clean_visits(feed["stop_times"]), feed["trips"])
+    return trips.trip_patterns(cleaning.clean_visits(feed["stop_times"]).rows, feed["trips"])
 
 
 def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean visits with the times between timing points filled in."""
-    return trips.interpolate_times(cleaning.stored_visits(read_feed(spark, data_dir)))
+    return trips.interpolate_times(cleaning.clean_visits(read_feed(spark, data_dir)["stop_times"]))
+
+
+def _visits_on(feed: Feed, service_date: date) -> Sequences:
+    return cleaning.clean_visits(feed["stop_times"], calendars.running_trips(feed, [service_date]))

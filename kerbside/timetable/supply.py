@@ -74,7 +74,7 @@ def all_agency_frequency(feed: Feed) -> DataFrame:
         .select("trip_id", "agency_id", "day_type")
         .distinct()
     )
-    visits = clean_visits(feed["stop_times"]).dropna(subset="arrival_s").join(trips, "trip_id")
+    visits = clean_visits(feed["stop_times"]).rows.dropna(subset="arrival_s").join(trips, "trip_id")
     return (
         frequency_measures(tally_visits(visits, keys, "arrival_s"), keys)
         .join(clean_stops(feed["stops"]), "stop_id", "left_semi")
@@ -91,7 +91,7 @@ def dated_stop_frequency(feed: Feed) -> DataFrame:
     schedules, months = trip_schedules(feed)
     tallies = (
         clean_visits(feed["stop_times"])
-        .dropna(subset="arrival_s")
+        .rows.dropna(subset="arrival_s")
         .join(schedules, "trip_id")
         .groupBy("stop_id", "schedule")
         .agg(
@@ -99,13 +99,13 @@ def dated_stop_frequency(feed: Feed) -> DataFrame:
             F.bit_or(shift_left(1, service_hour("arrival_s"))).alias("hours"),
         )
     )
-    runs = [F.bit_get("days", F.lit(day)) for day in range(31)]
+    runs = {day: F.bit_get("days", F.lit(day)) for day in range(31)}
     daily = (
         tallies.join(months, "schedule")
         .groupBy("stop_id", "month_start")
         .agg(
-            *(F.sum(F.col("n_visits") * run).alias(f"visits_{day}") for day, run in enumerate(runs)),
-            *(F.bit_or(F.col("hours") * run).alias(f"hours_{day}") for day, run in enumerate(runs)),
+            *(F.sum(F.col("n_visits") * run).alias(f"visits_{day}") for day, run in runs.items()),
+            *(F.bit_or(F.col("hours") * run).alias(f"hours_{day}") for day, run in runs.items()),
         )
     )
     served = F.col("served")
@@ -134,18 +134,20 @@ def route_vehicle_km(feed: Feed) -> DataFrame:
     """
     times = ("arrival_s", "departure_s")
     span_s = F.max(F.greatest(*times)) - F.min(F.least(*times))
-    durations, points = materialize_all(
-        clean_visits(feed["stop_times"]).groupBy("trip_id").agg(span_s.alias("duration_s")),
-        shape_points(feed["shapes"]),
+    durations, lengths = materialize_all(
+        clean_visits(feed["stop_times"]).rows.groupBy("trip_id").agg(span_s.alias("duration_s")),
+        shape_lengths(shape_points(feed["shapes"])).select("shape_id", "length_m"),
     )
     schedules, months = trip_schedules(feed)
     per_day = (
         feed["trips"]
         .groupBy("trip_id")
-        .agg(F.min("route_id").alias("route_id"), F.min(blank_to_null("shape_id")).alias("shape_id"))
+        .agg(
+            F.min("route_id").alias("route_id"), F.min(blank_to_null("shape_id")).alias("shape_id")
+        )
         .join(schedules, "trip_id")
         .join(durations, "trip_id", "left")
-        .join(materialize(shape_lengths(points).select("shape_id", "length_m")), "shape_id", "left")
+        .join(lengths, "shape_id", "left")
         .groupBy("route_id", "schedule")
         .agg(
             F.count("*").alias("n_runs"),

@@ -10,35 +10,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.operators.joins import splittable
 from kerbside.operators.quantiles import lower_median, with_ranks
 from kerbside.operators.sequences import Sequences, following, previous
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize, materialize_all
 from kerbside.timetable.calendars import running_trips
-from kerbside.timetable.cleaning import clean_stops, stored_visits
-from kerbside.timetable.trips import along_trips
+from kerbside.timetable.cleaning import clean_stops, clean_visits
 
 
-def passenger_times(visits: DataFrame) -> DataFrame:
-    """The visits without the times that no rider uses: a trip's first arrival and last departure."""
-    sequence = F.col("stop_sequence")
-    ends = visits.groupBy("trip_id").agg(F.min(sequence).alias("first"), F.max(sequence).alias("last"))
-    return visits.join(materialize(ends), "trip_id").select(
+def passenger_times(visits: Sequences) -> DataFrame:
+    """The visits without the times that no rider uses: first arrivals and last departures."""
+    return visits.scan(came=previous("stop_sequence"), goes=following("stop_sequence")).select(
         "trip_id",
         "stop_id",
-        F.when(sequence > F.col("first"), F.col("arrival_s")).alias("arrival_s"),
-        F.when(sequence < F.col("last"), F.col("departure_s")).alias("departure_s"),
+        F.when(F.isnotnull("came"), F.col("arrival_s")).alias("arrival_s"),
+        F.when(F.isnotnull("goes"), F.col("departure_s")).alias("departure_s"),
     )
 
 
-def stop_headways(visits: DataFrame) -> DataFrame:
-    """The gaps between one day's departures at each stop, and the wait of a rider who just turns up."""
-    seconds = (
-        passenger_times(visits).dropna(subset="departure_s").groupBy("stop_id", "departure_s").count()
-    )
-    spaced = Sequences(["stop_id"], "departure_s").scan(seconds, earlier_s=previous("departure_s"))
+def stop_headways(visits: Sequences) -> DataFrame:
+    """The gaps between one day's departures at each stop, and the wait of a rider who turns up."""
+    departures = passenger_times(visits).dropna(subset="departure_s")
+    seconds = departures.groupBy("stop_id", "departure_s").count()
+    spaced = Sequences(seconds, ["stop_id"], "departure_s").scan(earlier_s=previous("departure_s"))
     # Each second gives the gap since the one before, and gaps of 0 among its own departures.
     opening = (F.col("departure_s") - F.col("earlier_s"), F.isnotnull("earlier_s").cast("long"))
     ties = (F.lit(0).cast("long"), F.col("count") - 1)
@@ -49,7 +44,7 @@ def stop_headways(visits: DataFrame) -> DataFrame:
     )
     gap_s, n = F.col("gap_s"), F.col("n")
     return (
-        with_ranks(gaps, Sequences(["stop_id"], "gap_s"))
+        with_ranks(Sequences(gaps, ["stop_id"], "gap_s"))
         .groupBy("stop_id")
         .agg(
             (F.sum(n) + 1).alias("n_departures"),
@@ -62,7 +57,7 @@ def stop_headways(visits: DataFrame) -> DataFrame:
 
 
 def transfer_waits(
-    visits: DataFrame, trips: DataFrame, min_change_s: int = 120, max_wait_s: int = 3600
+    visits: Sequences, trips: DataFrame, min_change_s: int = 120, max_wait_s: int = 3600
 ) -> DataFrame:
     """How long one day's arrivals at each stop wait for the next departure of another route.
 
@@ -70,36 +65,27 @@ def transfer_waits(
     next departure, except those who came on the only route leaving then. They all take the first
     departure after that route stops being the only one.
     """
-    routes = materialize(trips.groupBy("trip_id").agg(F.min("route_id").alias("route_id")))
-    ready = (F.col("arrival_s") + min_change_s, F.lit(False))
-    leaves = (F.col("departure_s"), F.lit(True))
-    moments = materialize(
+    # Routes are only tested for equality, which a fixed-width hash does without sorting.
+    route = F.xxhash64(F.min("route_id")).alias("route")
+    routes = materialize(trips.groupBy("trip_id").agg(route))
+    calls = materialize(
         passenger_times(visits)
         .join(routes, "trip_id")
-        .select("stop_id", "route_id", F.stack(F.lit(2), *ready, *leaves).alias("time_s", "leaves"))
-        .dropna(subset="time_s")
-        .groupBy("stop_id", "time_s", "route_id")
-        .agg(F.count_if(~F.col("leaves")).alias("n_ready"), F.bool_or("leaves").alias("leaves"))
-    )
-    on_own_route = moments.where(F.col("n_ready") > 0).select(
-        "stop_id", "time_s", "route_id", F.col("n_ready").alias("n_own_route")
-    )
-    n_held_back = F.coalesce("n_own_route", F.lit(0))
-    choices = F.stack(
-        F.lit(2), "next_s", F.col("n_ready") - n_held_back, "other_route_s", n_held_back
+        .withColumn("time_s", F.col("arrival_s") + min_change_s)
+        .select("stop_id", "route", "time_s", "departure_s")
     )
-    wait_s, n = F.col("departure_s") - F.col("time_s") + min_change_s, F.col("n")
-    connected = F.when((n > 0) & (wait_s <= max_wait_s), n)
+    is_own_route = F.col("route") == F.col("next_route")
+    leaves_s = F.when(is_own_route, F.col("other_route_s")).otherwise(F.col("next_s"))
+    wait_s = leaves_s - F.col("time_s") + min_change_s
+    connection_s = F.when(wait_s <= max_wait_s, wait_s)
     return (
-        _next_departures(moments)
-        .join(on_own_route.hint("shuffle_hash"), ["stop_id", "time_s", "route_id"], "left")
-        .select("stop_id", "time_s", choices.alias("departure_s", "n"))
+        calls.join(_next_departures(calls).hint("merge"), ["stop_id", "time_s"])
         .groupBy("stop_id")
         .agg(
-            F.sum(n).alias("n_arrivals"),
-            sum_or_zero(connected).alias("n_connected"),
-            (F.sum(connected * wait_s) / F.sum(connected)).alias("mean_wait_s"),
-            F.max(F.when(connected > 0, wait_s)).alias("max_wait_s"),
+            F.count("*").alias("n_arrivals"),
+            F.count(connection_s).alias("n_connected"),
+            F.avg(connection_s).alias("mean_wait_s"),
+            F.max(connection_s).alias("max_wait_s"),
         )
     )
 
@@ -115,12 +101,11 @@ def zone_hub_connections(feed: Feed, hub_stop_id: str, dates: Sequence[date]) ->
         running_trips(feed, dates).join(splittable(hub_trips), "trip_id", "left_semi"),
         clean_stops(feed["stops"]).select("stop_id", "zone_id").dropna(),
     )
-    visits = stored_visits(feed, runs)
     ride_s = F.col("at_hub.arrival_s") - F.col("departure_s")
     boarding = F.struct("departure_s", ride_s.alias("ride_s"))
     connections = (
-        along_trips(visits)
-        .scan(visits, at_hub=following(F.when(is_hub, F.struct("arrival_s"))))
+        clean_visits(feed["stop_times"], runs)
+        .scan(at_hub=following(F.when(is_hub, F.struct("arrival_s"))))
         .where(~is_hub & (ride_s >= 0))
         .join(zones, "stop_id")
         .groupBy("trip_id", "zone_id")
@@ -140,35 +125,38 @@ def zone_hub_connections(feed: Feed, hub_stop_id: str, dates: Sequence[date]) ->
     return towns.join(connections, ["zone_id", "service_date"], "left").fillna({"n_trips": 0})
 
 
-def _next_departures(moments: DataFrame) -> DataFrame:
-    """For each stop and second in which riders become ready: the departures open to them.
+def _next_departures(calls: DataFrame) -> DataFrame:
+    """For each stop and ``time_s`` at which riders become ready: the departures open to them.
 
-    ``next_s`` is the next departure and ``route_id`` its route, null if several leave at once.
+    ``next_s`` is the next departure and ``next_route`` its route, null if several leave at once.
     ``other_route_s`` is the first later departure that is not of that route alone.
     """
-    time_s, n_leaving = F.col("time_s"), F.count_if("leaves")
-    sole_route = F.when(n_leaving == 1, F.min(F.when(F.col("leaves"), F.col("route_id"))))
-    seconds = moments.groupBy("stop_id", time_s).agg(
-        F.sum("n_ready").alias("n_ready"),
-        (n_leaving > 0).alias("leaves"),
-        sole_route.alias("route_id"),
+    moment = F.stack(F.lit(2), "departure_s", "route", "time_s", F.lit(None).cast("long"))
+    seconds = (
+        calls.select("stop_id", moment)
+        .toDF("stop_id", "time_s", "route")
+        .dropna(subset="time_s")
+        .groupBy("stop_id", "time_s")
+        .agg(
+            F.bool_or(F.isnull("route")).alias("has_riders"),
+            F.isnotnull(F.min("route")).alias("leaves"),
+            F.when(F.min("route") == F.max("route"), F.min("route")).alias("route"),
+        )
     )
-    in_time = Sequences(["stop_id"], "time_s")
-    departure = F.when(F.col("leaves"), F.struct(time_s, "route_id"))
-    route_changes = F.col("leaves") & ~F.col("route_id").eqNullSafe(F.col("later.route_id"))
+    in_time = Sequences(seconds, ["stop_id"], "time_s")
+    departure = F.when(F.col("leaves"), F.struct("time_s", "route"))
+    route_changes = F.col("leaves") & ~F.col("route").eqNullSafe(F.col("later.route"))
     handover_s = F.when(route_changes, F.col("later.time_s"))
     upcoming = F.coalesce(departure, "later")
     return (
-        in_time.scan(
-            in_time.scan(seconds, later=following(departure)), later_handover_s=following(handover_s)
-        )
-        .where(F.col("n_ready") > 0)
+        in_time.of(in_time.scan(later=following(departure)))
+        .scan(later_handover_s=following(handover_s))
+        .where("has_riders")
         .select(
             "stop_id",
-            time_s,
-            "n_ready",
+            "time_s",
             upcoming["time_s"].alias("next_s"),
-            upcoming["route_id"].alias("route_id"),
+            upcoming["route"].alias("next_route"),
             F.coalesce(handover_s, "later_handover_s").alias("other_route_s"),
         )
     )

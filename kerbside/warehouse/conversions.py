@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import is_duration
 from kerbside.functions.values import parse_date, parse_decimal, parse_integer
 from kerbside.gtfs import MODEL_COLUMNS
-from kerbside.operators.joins import union_all
+from kerbside.operators.joins import splittable, union_all
 from kerbside.sources.archives import HEADER
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize, materialize_all
@@ -30,68 +30,74 @@ def _is_date(text: Column) -> Column:
 
 _TIMES = {"arrival_time": is_duration, "departure_time": is_duration}
 
-# The form that each converted raw column must have.
+# For each table, the column that leads to its owner and the form of each converted column.
 _FORMS = {
-    "routes": {"route_type": _is_integer},
-    "trips": {"direction_id": _is_integer},
-    "stop_times": {"stop_sequence": _is_integer, **_TIMES},
-    "stops": {"stop_lat": _is_coordinate, "stop_lon": _is_coordinate},
-    "calendar": {"start_date": _is_date, "end_date": _is_date},
+    "routes": ("agency_id", {"route_type": _is_integer}),
+    "trips": ("route_id", {"direction_id": _is_integer}),
+    "stop_times": ("trip_id", {"stop_sequence": _is_integer, **_TIMES}),
+    "stops": ("stop_id", {"stop_lat": _is_coordinate, "stop_lon": _is_coordinate}),
+    "calendar": ("service_id", {"start_date": _is_date, "end_date": _is_date}),
 }
 
 _OFFENCE = ["table_name", "column_name", "value"]
 
 
-def unconvertible_values(feed: Feed, dayless_times: bool = True) -> DataFrame:
-    """Each malformed value with the agency that owns its rows and the number of those rows.
+def unconvertible_values(feed: Feed) -> DataFrame:
+    """Each malformed value with an agency that owns its rows, and the number ``n`` of those rows.
 
     An agency owns its routes, their trips, and those trips' visits, stops and services. A row
-    counts once per owner, however many links reach it. A build never converts the times of trips
-    that run on no day; ``dayless_times=False`` leaves those out.
+    counts once per owner, however many links reach it. ``stops_build`` is false only for the times
+    of trips that run on no day, which no model converts.
+
+    Malformed values are found first, by plain scans, so only their few keys are traced to owners.
     """
     routes = feed["routes"].select(feed.key("route_id", "agency_id")).distinct()
-    trips, bad_stops, bad_visits = materialize_all(
+    running = feed_day_types(feed).select(feed.key("service_id")).distinct()
+    link = feed.key("table_name", "link")
+    offences, trips = materialize_all(
+        union_all(_malformed(feed, table) for table in _FORMS)
+        .groupBy(*link, "column_name", "value")
+        .count(),
         feed["trips"]
         .select(feed.key("route_id", "trip_id", "service_id"))
         .join(routes, feed.key("route_id"))
-        .drop("route_id"),
-        _offences(feed, "stops", "stop_id"),
-        _offences(feed, "stop_times", "trip_id"),
+        .join(splittable(running).withColumn("runs", F.lit(True)), feed.key("service_id"), "left"),
     )
-
-    def owned(offences: DataFrame, link: str, owners: DataFrame) -> DataFrame:
-        owners = owners.select(feed.key(link, "agency_id"))
-        relevant = owners.join(offences, feed.key(link), "left_semi").distinct()
-        return offences.join(relevant, feed.key(link)).drop(link)
-
-    calls_at_bad_stops = (
+    bad_stops = offences.where(F.col("table_name") == "stops").withColumnRenamed("link", "stop_id")
+    calls = (
         feed["stop_times"]
         .select(feed.key("stop_id", "trip_id"))
         .join(bad_stops, feed.key("stop_id"), "left_semi")
         .distinct()
+        .join(trips, feed.key("trip_id"))
     )
-    timed_trips = trips
-    if not dayless_times:
-        timed_trips = trips.join(feed_day_types(feed), feed.key("service_id"), "left_semi")
-    is_time = F.col("column_name").isin(*_TIMES)
-    found = union_all(
-        [
-            _offences(feed, "routes", "agency_id"),
-            owned(_offences(feed, "trips", "route_id"), "route_id", routes),
-            owned(bad_visits.where(~is_time), "trip_id", trips),
-            owned(bad_visits.where(is_time), "trip_id", timed_trips),
-            owned(bad_stops, "stop_id", owned(calls_at_bad_stops, "trip_id", trips)),
-            owned(_offences(feed, "calendar", "service_id"), "service_id", trips),
-        ]
+    owners = union_all(
+        rows.select(
+            *feed.key("agency_id"),
+            F.lit(table).alias("table_name"),
+            F.col(_FORMS[table][0]).alias("link"),
+            (F.isnotnull("runs") if table == "stop_times" else F.lit(True)).alias("runs"),
+        )
+        for table, rows in zip(_FORMS, (routes, routes, trips, calls, trips))
+    )
+    culprits = (
+        owners.join(offences, link, "left_semi")
+        .groupBy(*link, "agency_id")
+        .agg(F.bool_or("runs").alias("runs"))
+    )
+    is_converted = F.col("runs") | ~F.col("column_name").isin(*_TIMES)
+    return (
+        offences.join(culprits, link)
+        .groupBy(feed.key("agency_id", *_OFFENCE))
+        .agg(F.sum("count").alias("n"), F.bool_or(is_converted).alias("stops_build"))
     )
-    return found.groupBy(feed.key("agency_id", *_OFFENCE)).agg(F.sum("n").alias("n"))
 
 
 def conversion_failures(feed: Feed, agency_id: str) -> DataFrame:
     """A ``failure`` message for each value that stops the agency's build."""
     scoped = feed.replacing(routes=scope_routes(feed["routes"], agency_id))
     message = F.format_string("%s.%s cannot hold '%s'", *_OFFENCE).alias("failure")
-    return unconvertible_values(scoped, dayless_times=False).select(*feed.scope, message)
+    return unconvertible_values(scoped).where("stops_build").select(*feed.scope, message)
 
 
 def build_status(feed: Feed, agency_id: str) -> DataFrame:
@@ -124,16 +130,12 @@ def _first_missing(table: str, columns: Sequence[str]) -> Column:
     return F.when(F.col("table_name") == table, F.get(absent, 0))
 
 
-def _offences(feed: Feed, table: str, link: str) -> DataFrame:
-    """The table's malformed values, counted per value of the column that leads to their owner."""
-    malformed = {name: F.when(~form(F.col(name)), F.col(name)) for name, form in _FORMS[table].items()}
+def _malformed(feed: Feed, table: str) -> DataFrame:
+    link, forms = _FORMS[table]
+    values = (F.when(~has_form(F.col(c)), F.col(c)).alias(c) for c, has_form in forms.items())
     return (
         feed[table]
-        .select(*feed.key(link), *(value.alias(name) for name, value in malformed.items()))
-        .dropna(how="all", subset=list(malformed))
-        .unpivot(feed.key(link), list(malformed), "column_name", "value")
-        .dropna(subset="value")
-        .withColumn("table_name", F.lit(table))
-        .groupBy(feed.key(link, *_OFFENCE))
-        .agg(F.count("*").alias("n"))
+        .select(*feed.scope, F.lit(table).alias("table_name"), F.col(link).alias("link"), *values)
+        .unpivot(feed.key("table_name", "link"), list(forms), "column_name", "value")
+        .where(F.isnotnull("value"))
     )

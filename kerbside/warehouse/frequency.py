@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.arithmetic import quotient, quotient_half_up, shift_left, sum_or_zero
 from kerbside.functions.times import service_hour
+from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.sources.feed import Feed
 from kerbside.warehouse.staging import located_stops, stop_attributes
 from kerbside.warehouse.star import agency_visits
@@ -80,18 +81,15 @@ def stop_frequency(fact: DataFrame, stops: DataFrame, scope: Sequence[str] = ())
 
 def agency_mart(feed: Feed, agency_id: str) -> DataFrame:
     """The same mart straight from the raw tables, in one pass and without building the fact."""
-    stops = located_stops(feed["stops"]).select(*feed.key("stop_id"), *_STOP_ATTRIBUTES)
-    return (
-        _agency_measures(feed, agency_id)
-        .join(stops, feed.key("stop_id"))
-        .select(*feed.key("stop_id"), *stop_attributes("day_type"), "day_type", *MEASURES)
-    )
+    key, measures = feed.key("stop_id"), _agency_measures(feed, agency_id)
+    located = measures.join(located_stops(feed["stops"]).select(*key, *_STOP_ATTRIBUTES), key)
+    return located.select(*key, *stop_attributes("day_type"), "day_type", *MEASURES)
 
 
 def stop_measures(feed: Feed, agency_id: str) -> DataFrame:
     """The mart's measures alone, exactly one row per stop and day type even if stops repeat."""
-    stops = located_stops(feed["stops"])
-    return _agency_measures(feed, agency_id).join(stops, feed.key("stop_id"), "left_semi")
+    measures = _agency_measures(feed, agency_id)
+    return measures.join(located_stops(feed["stops"]), feed.key("stop_id"), "left_semi")
 
 
 def distinct_measures(mart: DataFrame) -> DataFrame:
@@ -100,6 +98,7 @@ def distinct_measures(mart: DataFrame) -> DataFrame:
 
 
 def _agency_measures(feed: Feed, agency_id: str) -> DataFrame:
+    feed.open(MODEL_COLUMNS)
     keys = feed.key(*MART_KEY)
     tallies = tally_visits(agency_visits(feed, agency_id), keys, copies=F.col("copies"))
     return frequency_measures(tallies, keys)

@@ -94,7 +94,7 @@ def type_stop_times(stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def located_stops(stops: DataFrame) -> DataFrame:
-    """Drop stops with a blank coordinate, unless the other one is malformed and must be reported."""
+    """Drop stops with a blank coordinate, unless the other is malformed and so must fail."""
     filled = [is_filled(name) for name in COORDINATES]
     malformed = [is_filled(name) & parse_decimal(name).isNull() for name in COORDINATES]
     return stops.where(F.least(*filled) | F.greatest(*malformed))

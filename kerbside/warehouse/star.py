@@ -50,8 +50,9 @@ def stop_visits(
     Times become seconds into the service day. Only those of rows that make it here must convert.
     """
     trip_key = [*scope, "trip_id"]
-    trip_days = trips.join(day_types, [*scope, "service_id"]).select(*trip_key, "route_id", "day_type")
-    return stop_times.join(materialize(trip_days), trip_key).select(
+    running = trips.join(day_types, [*scope, "service_id"])
+    trip_days = materialize(running.select(*trip_key, "route_id", "day_type"))
+    return stop_times.join(trip_days, trip_key).select(
         *scope,
         "stop_id",
         "trip_id",
@@ -91,7 +92,8 @@ def fact_copies(feed: Feed, agency_id: str, by_route: bool = False) -> DataFrame
     matches = [F.sum(F.col("listings") * F.col(label)).alias(label) for label in DAY_TYPES]
     grouped = trips.join(splittable(services), feed.key("service_id"), "left").groupBy(grain)
     if by_route:
-        counts = grouped.agg(*matches).join(splittable(trips.groupBy(trip_key).agg(staged)), trip_key)
+        per_trip = splittable(trips.groupBy(trip_key).agg(staged))
+        counts = grouped.agg(*matches).join(per_trip, trip_key)
     else:
         counts = grouped.agg(*matches, staged)
     return materialize(

@@ -1,6 +1,8 @@
 """Publish the models, and read them back."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +52,19 @@ class Warehouse:
             models[name].select(F.col(column).alias("value"))
             for name, column in _CONVERTED_IN_VIEWS.items()
         )
-        converted.write.format("noop").mode("append").save()
-        self.publish(models)
+        conversion_scan = converted.write.format("noop").mode("append")
+        self.publish(models, conversion_scan.save)
         return self.expose(models)
 
-    def publish(self, models: Models) -> None:
-        """Write the star schema side by side, then the mart from it, and only then commit them."""
-        star = {name: models[name] for name in STAR_TABLES}
-        written = concurrently(self.spark, lambda name: self.table(name).prepare(star[name]), star)
-        versions = dict(zip(star, written))
-        mart = stop_frequency(versions[FACT].rows(), versions[STOP_DIMENSION].rows(), models.scope)
-        for version in (*written, self.table(MART).prepare(mart)):
+    def publish(self, models: Models, *conditions: Callable[[], None]) -> None:
+        """Write the star schema, then the mart from it, and only then commit all five tables.
+
+        ``conditions`` run beside the writes; if one raises, nothing is committed.
+        """
+        writes = [partial(self.table(name).prepare, models[name]) for name in STAR_TABLES]
+        star = dict(zip(STAR_TABLES, concurrently(self.spark, call, [*writes, *conditions])))
+        mart = stop_frequency(star[FACT].rows(), star[STOP_DIMENSION].rows(), models.scope)
+        for version in (*star.values(), self.table(MART).prepare(mart)):
             version.commit()
 
     def expose(self, models: Models) -> dict[str, DataFrame]:
