@@ -60,6 +60,21 @@ def folder(folder_of, dataset):
     return folder_of(dataset)
 
 
+@pytest.fixture
+def settings(spark):
+    """Change SQL settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def prefetched(request, spark, folder_of):
     """Start all of a module's queries ahead of their tests; small jobs leave most cores idle."""

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.feeds import COLUMNS, clock, small_feed
 
@@ -60,6 +61,10 @@ def delivery(number: int, dt: str, payload, feed_id="F", forced=False, hour=None
     return dict(zip(SCHEMA.names, values))
 
 
+def frame(spark: SparkSession, *deliveries: dict) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(deliveries), SCHEMA))
+
+
 def write_deliveries(folder: Path, deliveries: list[dict]) -> str:
     """Add one file to the delivery table in the folder."""
     table = folder / "feed_archives.parquet"
@@ -151,5 +156,5 @@ def _damaged(tables: dict[str, list[tuple]], dice: random.Random) -> bytes | Non
     flipped = stored.replace(b"trip_id", b"trip_ie")
     in_folder = zipped({f"feed/{name}": content for name, content in members.items()})
     incomplete = zipped({name.replace("stops", "Stops"): text for name, text in members.items()})
-    choices = [None, b"", b"<html>", stored[:-30], flipped, flipped, in_folder, incomplete, zipped({})]
-    return dice.choice(choices)
+    no_zips = [None, b"", b"<html>", stored[:-30]]
+    return dice.choice([*no_zips, flipped, flipped, in_folder, incomplete, zipped({})])

@@ -23,10 +23,11 @@ BAD_DECIMALS = ("46,2", "1e1", "NaN", "46.", ".5", " ")
 BAD_DATES = ("", "20260230", "2026-08-05", "00000101", "20260805 ")
 
 
-def write_feed(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all eight raw tables; those not given are empty."""
+def write_feed(folder: Path, tables: dict[str, list[tuple]], without: str = "") -> str:
+    """Write the raw tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, columns in COLUMNS.items():
+    for name in COLUMNS.keys() - {without}:
+        columns = COLUMNS[name]
         day = "2026-08-01" if name == "shapes" else "2026-08-05"
         lineage = {"_source_file": f"{name}.txt", "_extraction_date": day, "_loaded_at": day}
         rows = [dict(zip(columns, row)) | lineage for row in tables.get(name, [])]
@@ -107,7 +108,8 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
     def position():
         lat, lon = mostly((46.2, 0.0), (89.9995, 40.0), (-12.0, 179.999), (-12.0, -179.999), (0, 0))
         lat, lon = lat + dice.randint(-3, 3) * 0.0011, lon + dice.uniform(-0.003, 0.003)
-        return mostly((f"{lat:.6f}", f" {lon:+.7f} "), ("46.2", "0.001"), ("0.0", "-0"), ("91", "0"))
+        written = f"{lat:.6f}", f" {lon:+.7f} "
+        return mostly(written, ("46.2", "0.001"), ("0.0", "-0"), ("91", "0"))
 
     stop_ids = [HUB, "", "é", "\U0001f68c", "～", *(f"{number:03}" for number in range(60))]
     services = ["", *(f"S{number}" for number in range(9))]
@@ -134,7 +136,8 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
             period[dice.randrange(2)] = dice.choice(BAD_DATES)
         tables["calendar"].append((service, *(["0"] * 7 if service == "S3" else flags), *period))
     for _ in range(25):
-        day = mostly(dice.choice(["20260805", "20260808", "20260831", "20270101"]), None, *BAD_DATES)
+        days = ["20260805", "20260808", "20260831", "20270101"]
+        day = mostly(dice.choice(days), None, *BAD_DATES)
         kind = mostly(dice.choice("1112"), None, "01", "3")
         tables["calendar_dates"].append((dice.choice(services), day, kind))
 
@@ -145,7 +148,7 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
     tables["stops"] += [("BAD", name(), text, "", "Z1") for text in BAD_DECIMALS]
 
     for shape in shape_ids[:-1]:
-        for _ in range(dice.choice([1, 12, 30])):
+        for _ in range(1 if shape == "H0" else 25):
             number = mostly(str(dice.randrange(20) * 150_000), "-1", None, *BAD_INTEGERS)
             lat, lon = position()
             tables["shapes"].append((shape, mostly(lat, None, *BAD_DECIMALS), lon, number))
@@ -153,9 +156,9 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
     for route in [*own_routes, *other_routes, "unlisted"]:
         is_own = route in own_routes
         first = dice.randrange(len(stop_ids) - 5)
-        line = mostly([], [HUB], share=0.4) + stop_ids[first : first + dice.randint(2, 9)]
+        line = mostly([], [HUB], share=0.4) + stop_ids[first : first + dice.randint(2, 14)]
         line += mostly([], line[:1], [] if is_own else ["BAD"], share=0.5)
-        for number in range(dice.randint(4, 22)):
+        for number in range(dice.randint(4, 40)):
             trip = f"{route}-{number}" if route or number else ""
             for _ in range(mostly(1, 2, 3)):
                 listed = mostly(route, *(own_routes if is_own else other_routes), share=0.03)
@@ -163,7 +166,7 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
                 direction = mostly("0", "1", None, *(() if is_own else BAD_INTEGERS))
                 shape = mostly(dice.choice(shape_ids), None)
                 tables["trips"].append((trip, listed, service, name(), direction, shape))
-            time_s = mostly(dice.randrange(7 * 30, 11 * 30), 0, 24 * 30, 47 * 30 + 28, 100 * 30) * 120
+            time_s = mostly(dice.randrange(27_000, 36_000, 120), 0, 86_400, 172_560, 360_000)
             step, width = mostly(1, 10, 400_000, share=0.3), mostly(2, 1)
             for place, stop in enumerate(mostly(line, line[::-1], line[::-1], line[:1], share=0.6)):
                 times = []
@@ -173,7 +176,8 @@ def hostile_feed(seed: int = 0) -> dict[str, list[tuple]]:
                 odd = (None, "-1", "01", " +2 ", *(() if is_own else BAD_INTEGERS))
                 sequence = mostly(str(place * step), *odd, share=0.08)
                 times = mostly(times, [None, None])
-                tables["stop_times"].append((mostly(trip, "lost", share=0.01), stop, *times, sequence))
+                visitor = mostly(trip, "lost", share=0.01)
+                tables["stop_times"].append((visitor, stop, *times, sequence))
 
     for rows in tables.values():
         rows += dice.sample(rows, len(rows) // 10)

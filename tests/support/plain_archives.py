@@ -154,7 +154,7 @@ class Replay:
         return ((feed, *pair) for feed, history in self.feeds.items() for pair in pairwise(history))
 
     def _good(self):
-        good = {feed: [one for one in history if one.builds] for feed, history in self.feeds.items()}
+        good = {feed: [one for one in self.feeds[feed] if one.builds] for feed in self.feeds}
         return [(feed, history) for feed, history in good.items() if history]
 
     def validate_archives(self):
