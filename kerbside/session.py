@@ -48,6 +48,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
