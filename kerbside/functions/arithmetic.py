@@ -46,13 +46,15 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide_hash(*values: ColumnOrName) -> dict[str, Column]:
+    """The two halves of a 128-bit hash, wide enough to stand for the values among 10**15 rows."""
+    return {half: F.xxhash64(F.lit(half), *values) for half in ("hash_high", "hash_low")}
+
+
 def set_fingerprint(*columns: str) -> Column:
     """Aggregate: the size and a 128-bit hash of a set of distinct rows, in any order.
 
     It merges from partial results, so sets of any size are compared without being gathered.
     """
-    return F.struct(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(1), *columns)).alias("high"),
-        F.bit_xor(F.xxhash64(F.lit(2), *columns)).alias("low"),
-    )
+    halves = (F.bit_xor(bits).alias(half) for half, bits in wide_hash(*columns).items())
+    return F.struct(F.count("*").alias("size"), *halves)

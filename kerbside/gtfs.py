@@ -13,6 +13,9 @@ RAW_TABLES = (
 
 TABLE_SUFFIX = ".txt"
 
+# Where a raw row came from: its member, the date of its snapshot and the time of its load.
+LINEAGE = ("_source_file", "_extraction_date", "_loaded_at")
+
 # Files without which an archive is not a usable feed, in alphabetical order.
 REQUIRED_MEMBERS = (
     "agency.txt",
@@ -46,3 +49,10 @@ MODEL_COLUMNS = {
     "stops": ("stop_id", "stop_name", "stop_lat", "stop_lon"),
     "calendar": ("service_id", *DAYS, "start_date", "end_date"),
 }
+
+# Raw columns that the network-wide jobs read, but that a feed may leave out.
+OPTIONAL_COLUMNS = {
+    "stops": ("zone_id",),
+    "calendar_dates": ("service_id", "exception_date", "exception_type"),
+    "shapes": ("shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence"),
+}

@@ -1,17 +1,20 @@
 """Flag snapshots that are valid archives but look truncated or wrong.
 
-A snapshot is described by a few signals on a logarithmic scale. Each is compared with its median
-over the feed's recent snapshots, so one bad day does not make the next good day look odd too. The
-gap is measured in the feed's usual day-to-day change, pulled towards that of all feeds while its
-history is short. Only earlier dates are learned from, so a score is known before publishing and
-does not change as later snapshots arrive.
+A snapshot is described by the sizes of its tables and by ratios that say how well they fit
+together. An orderly change, such as withdrawing a route, moves only the sizes; a file that is cut
+off or garbled also moves the ratios, which are watched much more closely.
+
+Each signal is compared, on a logarithmic scale, with its median over the feed's recent snapshots,
+so one bad day does not make the next good day look odd too. The gap is measured in the feed's
+usual day-to-day change, pulled towards that of all feeds while its history is short. Only earlier
+dates are learned from, so a score is known before publishing and stays as later snapshots arrive.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import is_position
-from kerbside.functions.times import has_invalid_time
+from kerbside.functions.times import is_valid_time
 from kerbside.functions.values import parse_decimal
 from kerbside.gtfs import DAYS
 from kerbside.history.changes import by_date
@@ -22,61 +25,89 @@ from kerbside.sources.scratch import materialize
 RECENT_SNAPSHOTS = 14
 # The change of all feeds counts as much as this many of a feed's own days.
 PRIOR_DAYS = 2
-# Even a feed that has never changed may change by about this share without surprise.
-MIN_USUAL_CHANGE = 0.08
-# Added to counts before the logarithm, so that one row more or less means little in a tiny feed.
-COUNT_PADDING = 3
+
+# Each ratio with the two counts that it compares.
+RATIOS = {
+    "visits_per_trip": ("visits", "visiting_trips"),
+    "share_of_trips_with_visits": ("listed_visiting_trips", "trips"),
+    "share_of_visiting_trips_listed": ("listed_visiting_trips", "visiting_trips"),
+    "share_of_visited_stops_listed": ("listed_visited_stops", "visited_stops"),
+    "share_of_used_routes_listed": ("listed_used_routes", "used_routes"),
+    "share_of_visits_timed": ("timed_visits", "visits"),
+    "share_of_stops_located": ("located_stops", "stops"),
+    "share_of_services_running": ("running_services", "services"),
+}
+SIZES = ("routes", "trips", "visits", "stops", "services")
+
+# Even in a feed that has never changed, a size and a ratio may move this much without surprise.
+MIN_SIZE_CHANGE, MIN_RATIO_CHANGE = 0.2, 0.06
+# Added before the logarithm, so that zero is a value and one row means little in a tiny feed.
+SIZE_PADDING, RATIO_PADDING = 1.0, 0.1
 
 _COLUMNS = {
     "routes": ("route_id",),
-    "trips": ("trip_id",),
-    "stop_times": ("trip_id", "stop_id", "arrival_time", "departure_time"),
+    "trips": ("trip_id", "route_id"),
+    "stop_times": ("trip_id", "stop_id", "arrival_time"),
     "stops": ("stop_id", "stop_lat", "stop_lon"),
     "calendar": DAYS,
 }
 
 
 def snapshot_signals(snapshots: DataFrame) -> DataFrame:
-    """The ``count`` of each ``signal`` in each snapshot: things that a broken export loses."""
+    """The ``value`` of each ``signal`` in each snapshot."""
     feed = read_snapshots(snapshots, _COLUMNS)
 
-    def visited(table: str, link: str) -> DataFrame:
-        links = feed["stop_times"].select(feed.key(link)).distinct()
-        return links.join(feed[table], feed.key(link), "left_semi")
-
-    counted = {
-        "routes": feed["routes"],
-        "trips": feed["trips"],
-        "visits": feed["stop_times"],
-        "timed_visits": feed["stop_times"].dropna(subset="arrival_time").where(~has_invalid_time()),
-        "trips_with_visits": visited("trips", "trip_id"),
-        "visited_stops": visited("stops", "stop_id"),
-        "located_stops": feed["stops"].where(
-            is_position(parse_decimal("stop_lat"), parse_decimal("stop_lon"))
-        ),
-        "running_services": feed["calendar"].where(F.array_contains(F.array(*DAYS), "1")),
-    }
-    items = union_all(
-        rows.select(*SNAPSHOT_KEY, F.lit(signal).alias("signal"), F.lit(1).alias("count"))
-        for signal, rows in counted.items()
-    )
-    zeros = feed[HEADER].select(
-        *SNAPSHOT_KEY, F.explode(F.lit(list(counted))).alias("signal"), F.lit(0).alias("count")
+    def tally(rows: DataFrame, name: str, **subsets: Column) -> DataFrame:
+        names = F.array(F.lit(name), *(F.when(test, subset) for subset, test in subsets.items()))
+        return rows.select(*SNAPSHOT_KEY, F.explode(names).alias("counted"))
+
+    def links(name: str, child: str, key: str, parent: str) -> DataFrame:
+        mentions = union_all(
+            feed[table].select(*feed.key(key), F.lit(table == child).alias("is_child"))
+            for table in (child, parent)
+        )
+        keys = mentions.groupBy(feed.key(key)).agg(
+            F.bool_or("is_child").alias("is_used"), F.bool_and("is_child").alias("is_orphan")
+        )
+        return tally(keys.where("is_used"), name, **{f"listed_{name}": ~F.col("is_orphan")})
+
+    is_located = is_position(parse_decimal("stop_lat"), parse_decimal("stop_lon"))
+    items = [
+        tally(feed[HEADER], "tables"),
+        tally(feed["routes"], "routes"),
+        tally(feed["trips"], "trips"),
+        tally(feed["stop_times"], "visits", timed_visits=is_valid_time("arrival_time")),
+        tally(feed["stops"], "stops", located_stops=is_located),
+        tally(feed["calendar"], "services", running_services=F.array_contains(F.array(*DAYS), "1")),
+        links("visiting_trips", "stop_times", "trip_id", "trips"),
+        links("visited_stops", "stop_times", "stop_id", "stops"),
+        links("used_routes", "trips", "route_id", "routes"),
+    ]
+    names = sorted({*SIZES, *(name for pair in RATIOS.values() for name in pair)})
+    return (
+        union_all(items)
+        .groupBy(SNAPSHOT_KEY)
+        .pivot("counted", names)
+        .count()
+        .withColumns({ratio: F.try_divide(*pair) for ratio, pair in RATIOS.items()})
+        .unpivot(SNAPSHOT_KEY, [*SIZES, *RATIOS], "signal", "value")
+        .fillna({"value": 0.0})
     )
-    return items.union(zeros).groupBy(*SNAPSHOT_KEY, "signal").agg(F.sum("count").alias("count"))
 
 
 def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
     """One row per snapshot, with its most surprising ``signal`` and that signal's ``score``.
 
-    ``observed`` and ``expected`` are the signal's counts, and ``n_earlier`` is the number of
+    ``observed`` and ``expected`` are the signal's values, and ``n_earlier`` is the number of
     snapshots learned from. A feed's first snapshot has nothing to differ from and scores 0.
     """
-    level, step = F.col("level"), F.col("step")
+    level, step, is_size = F.col("level"), F.col("step"), F.col("signal").isin(*SIZES)
+    padding = F.when(is_size, SIZE_PADDING).otherwise(RATIO_PADDING)
+    min_change = F.when(is_size, MIN_SIZE_CHANGE).otherwise(MIN_RATIO_CHANGE)
     in_order = by_date("signal")
     recent = in_order.rowsBetween(-RECENT_SNAPSHOTS, -1)
     series = materialize(
-        signals.withColumn("level", F.log(F.col("count") + COUNT_PADDING))
+        signals.withColumn("level", F.log(F.col("value") + padding))
         .withColumn("step", F.abs(level - F.lag(level).over(in_order)))
         .withColumn("levels", F.sort_array(F.collect_list(level).over(recent)))
         .withColumn("steps", F.sort_array(F.collect_list(step).over(recent)))
@@ -86,12 +117,11 @@ def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
     usual = (own * own_days + shared * PRIOR_DAYS) / (own_days + PRIOR_DAYS)
     low, high = _middles("levels")
     expected = F.least(F.greatest(level, low), high)
-    score = F.abs(level - expected) / F.greatest(usual, F.lit(MIN_USUAL_CHANGE))
     finding = F.struct(
-        score.alias("score"),
+        (F.abs(level - expected) / F.greatest(usual, min_change)).alias("score"),
         "signal",
-        F.col("count").alias("observed"),
-        F.rint(F.exp(expected) - COUNT_PADDING).cast("long").alias("expected"),
+        F.col("value").alias("observed"),
+        F.round(F.exp(expected) - padding, 6).alias("expected"),
     )
     return (
         series.join(_shared_change(series), ["signal", "dt"])
@@ -103,9 +133,9 @@ def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_change(series: DataFrame) -> DataFrame:
-    """For each signal and date, the typical step of all feeds over the dates just before it."""
+    """For each signal and date, the upper-quartile step of all feeds on the dates just before."""
     before = Window.partitionBy("signal").orderBy("dt").rowsBetween(-RECENT_SNAPSHOTS, -1)
-    daily = series.groupBy("signal", "dt").agg(F.percentile_approx("step", 0.5).alias("typical"))
+    daily = series.groupBy("signal", "dt").agg(F.percentile_approx("step", 0.75).alias("typical"))
     return materialize(daily.select("signal", "dt", F.avg("typical").over(before).alias("shared")))
 
 

@@ -38,8 +38,7 @@ def stop_profile_clusters(
 
 def run_time_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn run times from four in five trips, keep the model, and predict the other trips."""
-    feed = read_feed(spark, data_dir)
-    legs = materialize(run_times.examples(clean_visits(feed["stop_times"]), stored_stops(feed)))
+    legs = _run_time_examples(spark, data_dir)
     training, held_out = legs.where(~run_times.is_held_out()), legs.where(run_times.is_held_out())
     model = run_times.RunTimeModel.fit(training)
     if model.pairs.isEmpty():
@@ -49,6 +48,12 @@ def run_time_model(spark: SparkSession, data_dir: str, store: str | None = None)
     return model.predict(held_out).select(*VISIT_KEY, "run_s", "predicted_s")
 
 
+def odd_run_times(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Legs scheduled over ``factor`` times slower or faster than the feed's own model expects."""
+    legs = _run_time_examples(spark, data_dir)
+    return run_times.outliers(run_times.RunTimeModel.fit(legs).predict(legs), factor)
+
+
 def weekend_service_model(
     spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
 ) -> DataFrame:
@@ -67,3 +72,8 @@ def snapshot_anomaly_scores(
     """How far each snapshot departs from its feed's usual day-to-day change."""
     signals = anomalies.snapshot_signals(snapshots_of(read_deliveries(spark, data_dir)))
     return anomalies.anomaly_scores(signals, threshold)
+
+
+def _run_time_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return materialize(run_times.examples(clean_visits(feed["stop_times"]), stored_stops(feed)))

@@ -80,6 +80,12 @@ class RunTimeModel:
         return cls(terms, stored.where(~is_term).select(*SEGMENT_KEY, "pair_effect"))
 
 
+def outliers(predicted: DataFrame, factor: float) -> DataFrame:
+    """The legs whose run time is off by more than ``factor``, with that ``ratio`` to the model."""
+    ratio = F.col("run_s") / F.col("predicted_s")
+    return predicted.where((ratio > factor) | (ratio * factor < 1)).withColumn("ratio", ratio)
+
+
 def _curve() -> dict[str, Column]:
     log_distance = F.log1p("distance_m")
     return {f"log_distance_{power}": log_distance**power for power in (1, 2, 3)}

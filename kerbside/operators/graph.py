@@ -6,7 +6,7 @@ checkpoint folder as they go, which cuts lineage and lets them survive the loss
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import graph_tasks
@@ -14,7 +14,7 @@ from kerbside.operators.joins import shuffle_partitions, splittable
 from kerbside.sources.scratch import materialize
 
 # Steps that are chained into one job before the state is stored and tested for convergence.
-STEPS_PER_JOB = 6
+STEPS_PER_JOB = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,34 +65,27 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
     edges = materialize(edges.select("source", "target", "cost", F.lit(True).alias("moves")))
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node"))
     moves = materialize(edges.unionByName(_stays(nodes).withColumn("cost", F.lit(0))))
-    moves = moves.withColumnsRenamed({"source": "node", "cost": "step"})
-
-    def best(labels: DataFrame) -> DataFrame:
-        # On a tie the settled label wins, so a node is expanded again only if it has improved.
-        least = F.min(F.struct("cost", "hops", "is_new")).alias("least")
-        return labels.groupBy("origin", "node").agg(least).select("origin", "node", "least.*")
-
-    def advance(wave: DataFrame) -> DataFrame:
-        reached = (
-            wave.join(moves, "node")
-            .where(F.col("is_new") | ~F.col("moves"))
-            .select(
-                "origin",
-                F.col("target").alias("node"),
-                (F.col("cost") + F.col("step")).alias("cost"),
-                (F.col("hops") + F.col("moves").cast("int")).alias("hops"),
-                F.col("moves").alias("is_new"),
-            )
-        )
-        return best(reached if max_cost is None else reached.where(F.col("cost") <= max_cost))
 
-    at_start = {"cost": F.lit(0).cast("long"), "hops": F.lit(0), "is_new": F.lit(True)}
-    labels = materialize(best(starts.withColumns(at_start)))
-    while not (wave := labels.where("is_new")).isEmpty():
+    def label(cost: Column, hops: Column, is_new: Column) -> Column:
+        return F.struct(cost.alias("cost"), hops.alias("hops"), is_new.alias("is_new"))
+
+    # On a tie the settled label is the lesser, so a node is expanded again only if it improved.
+    cost, hops, is_new = (F.col(f"label.{name}") for name in ("cost", "hops", "is_new"))
+    is_move = F.col("moves")
+    moved = F.min(label(cost + F.col("cost"), hops + is_move.cast("int"), is_move)).alias("label")
+    may_take = (F.col("node") == F.col("source")) & (is_new | ~is_move)
+    if max_cost is not None:
+        may_take &= cost + F.col("cost") <= max_cost
+
+    at_start = label(F.lit(0).cast("long"), F.lit(0), F.lit(True)).alias("label")
+    labels = materialize(starts.select("origin", "node", at_start))
+    while not (wave := labels.where(is_new)).isEmpty():
         for _ in range(STEPS_PER_JOB):
-            wave = advance(wave)
-        labels = materialize(best(labels.withColumn("is_new", F.lit(False)).unionByName(wave)))
-    return labels.drop("is_new")
+            arrivals = wave.join(moves, may_take).groupBy("origin", F.col("target").alias("node"))
+            wave = arrivals.agg(moved)
+        rivals = labels.withColumn("label", label(cost, hops, F.lit(False))).union(wave)
+        labels = materialize(rivals.groupBy("origin", "node").agg(F.min("label").alias("label")))
+    return labels.select("origin", "node", cost, hops)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

@@ -180,7 +180,7 @@ def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def is_superseded(keys: Sequence[str], order: str, preference: Sequence[str]) -> Column:
+def is_superseded(keys: Sequence[ColumnOrName], order: str, preference: Sequence[str]) -> Column:
     """For uncrowded keys: whether a preferred row has the same place in the group's order."""
     window = Window.partitionBy(*keys).orderBy(order, *map(F.asc_nulls_last, preference))
     return F.lag(order).over(window).eqNullSafe(F.col(order))

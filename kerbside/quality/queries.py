@@ -1,12 +1,10 @@
 """Data checks and audits of the raw tables in ``data_dir``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.defaults import AGENCY_ID
 from kerbside.quality import audits, suite
-from kerbside.quality.checks import all_passed, null_counts, offending_values, run_checks
+from kerbside.quality.checks import evidence, null_counts, offending_values
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import scratch_path
 from kerbside.timetable.cleaning import clean_visits, stored_stops
@@ -14,23 +12,23 @@ from kerbside.warehouse.conversions import unconvertible_values
 from kerbside.warehouse.models import Models
 from kerbside.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def quality_report(
     spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
 ) -> DataFrame:
     """Publish the models, run all 50 checks on them and keep the report.
 
-    ``checks.all_passed`` gives the overall verdict on the returned report.
+    For the overall pass or fail as well, call ``suite.run_suite`` or use the command's exit status.
     """
     warehouse = Warehouse(spark, store or scratch_path(spark, "warehouse"))
     published = warehouse.build(read_feed(spark, data_dir), agency_id)
-    results = run_checks(published, suite.all_checks(agency_id))
-    report = warehouse.table("quality_report").replace(results)
-    if not all_passed(report):
-        log.warning("Some data checks failed; the models under %s stay published", warehouse.root)
-    return report
+    return suite.run_suite(published, agency_id, warehouse.table("quality_report")).report
+
+
+def failed_check_rows(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:
+    """The rows behind the null and relationship checks' failures, as JSON, to find the cause."""
+    models = Models(read_feed(spark, data_dir), agency_id)
+    return evidence(models, [*suite.NOT_NULL, *suite.RELATIONSHIPS])
 
 
 def check_not_null(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:

@@ -13,6 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let the repeated steps of iterative jobs share their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # HotSpot never compiles a longer method, which would make wide aggregates four times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep a sketch per agency and hour in memory instead of sorting the visits.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Timetables compress to a few bytes per row, so even a small input is worth several tasks.
@@ -23,6 +25,7 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _ONE_TASK_PER_LOCAL_CORE = (
@@ -47,6 +50,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("kerbside").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

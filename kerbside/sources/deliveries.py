@@ -34,6 +34,8 @@ def read_zip_folder(spark: SparkSession, folder: str, feed_id: str = "default")
         .options(pathGlobFilter="*.zip", recursiveFileLookup=True)
         .load(folder)
     )
+    if files.isEmpty():
+        raise FileNotFoundError(f"{folder} holds neither {DELIVERY_TABLE}.parquet nor ZIP files")
     feed_in_path = blank_to_null(F.regexp_extract("path", r".*/feed_id=([^/]*)/", 1))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("delivery_id"),

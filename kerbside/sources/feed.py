@@ -1,13 +1,16 @@
 """The all-text raw tables of a timetable feed, found by name."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.gtfs import RAW_TABLES
+from kerbside.gtfs import LINEAGE, OPTIONAL_COLUMNS, RAW_TABLES, REQUIRED_MEMBERS, TABLE_SUFFIX
 from kerbside.session import apply_defaults
+from kerbside.sources.csv_files import read_csv_table
+from kerbside.sources.files import Folder
 
 
 class Feed:
@@ -21,10 +24,6 @@ class Feed:
         self._open_table = cache(open_table)
         self.scope = tuple(scope)
 
-    @classmethod
-    def of(cls, tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> "Feed":
-        return cls(tables.__getitem__, scope)
-
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
@@ -48,6 +47,30 @@ class Feed:
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """The feed whose tables lie in ``folder`` as ``<name>.parquet``."""
-    apply_defaults(spark)
-    return Feed(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+    """The feed in ``folder``: raw tables ``<name>.parquet``, or an unpacked archive's CSV files."""
+    files = Folder(apply_defaults(spark), folder)
+    if not files.has(f"stop_times{TABLE_SUFFIX}"):
+        return Feed(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+
+    def open_file(name: str) -> DataFrame:
+        if not files.has(name + TABLE_SUFFIX):
+            raise FileNotFoundError(f"{folder} has no {name}{TABLE_SUFFIX}")
+        return read_csv_table(spark, f"{folder}/{name}{TABLE_SUFFIX}")
+
+    return as_published(spark, open_file)
+
+
+def as_published(spark: SparkSession, open_table: Callable[[str], DataFrame]) -> Feed:
+    """A feed of tables as their publisher wrote them. Optional tables and columns may be absent."""
+
+    def completed(name: str) -> DataFrame:
+        try:
+            rows = open_table(name).withColumnRenamed("date", "exception_date")
+        except FileNotFoundError:
+            if name + TABLE_SUFFIX in REQUIRED_MEMBERS:
+                raise
+            rows = spark.range(0).drop("id")
+        absent = [c for c in (*OPTIONAL_COLUMNS.get(name, ()), *LINEAGE) if c not in rows.columns]
+        return rows.select("*", *(F.lit(None).cast("string").alias(column) for column in absent))
+
+    return Feed(completed)

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts only once its commit file is there. A job that
 stops halfway therefore leaves the previous contents readable, and a reader is never disturbed by a
-writer. Old folders are left to the storage's retention rules. A table has one writer at a time.
+writer. Nothing is ever removed here; see ``superseded``. A table has one writer at a time.
 """
 
 import json
@@ -67,6 +67,12 @@ class VersionedTable:
         version.commit()
         return version.rows()
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job to clear away."""
+        oldest_needed = min((version.path for version in self._live_versions()), default="")
+        paths = (f"{self.path}/{name}" for name in self._version_names())
+        return [path for path in paths if path < oldest_needed]
+
     def _combine(self, versions: list[Version]) -> DataFrame:
         if len(versions) > 1:
             raise ValueError(f"{self.path} holds changes by key; open it as a KeyedTable")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.arithmetic import wide_hash
 from kerbside.functions.times import has_invalid_time, parse_valid_time
 from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.sources.feed import Feed
@@ -52,8 +53,11 @@ class TimeCheckStream:
         visits = stop_times.select(*MODEL_COLUMNS["stop_times"])
         passes = F.col("passes")
         departure_s, arrival_s = map(parse_valid_time, ("departure_time", "arrival_time"))
+        # The state remembers every visit, so it holds a hash, which by itself would skip nulls.
+        identity = wide_hash(*visits.columns, *map(F.isnull, visits.columns))
         summaries = (
-            visits.dropDuplicates()
+            visits.withColumns(identity)
+            .dropDuplicates(list(identity))
             .withColumn("passes", ~has_invalid_time())
             .groupBy("trip_id")
             .agg(

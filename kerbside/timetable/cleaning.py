@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import is_position
 from kerbside.functions.times import parse_valid_time
 from kerbside.functions.values import blank_to_null, is_filled, parse_decimal, parse_integer
-from kerbside.operators.sequences import Sequences, first_of_each, has_crowded_key, is_superseded
+from kerbside.operators.sequences import Sequences, has_crowded_key, is_superseded
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
 
@@ -35,28 +35,21 @@ def clean_visits(stop_times: DataFrame, trips: DataFrame | None = None) -> Seque
 
 
 def judge_visits(stop_times: DataFrame) -> DataFrame:
-    """Account for every raw visit: those with a null ``reason`` are the clean visits.
+    """Every raw visit, typed. Those with a null ``reason`` are exactly the clean visits.
 
-    The others keep their text as written, and each stands for ``n_rows`` equal rows.
+    The others keep their text as written. Since no loser may be discarded here, a crowded trip is
+    decided in two heats: among the rows of each input task, and then among those heats' winners.
     """
-    typed = _typed_visits(stop_times).withColumn("reason", _defect())
-    preference = (*_PREFERENCE, *_AS_WRITTEN)
+    is_out = F.isnotnull("reason")
+    judged = _typed_visits(stop_times).withColumn("reason", _defect())
+    heats = [["trip_id"]]
     if has_crowded_key(stop_times, "trip_id"):
-        counted = materialize(typed.groupBy(typed.columns).agg(F.count("*").alias("n_rows")))
-        kept = first_of_each(counted.where(F.isnull("reason")), VISIT_KEY, preference)
-        judged = (
-            counted.unionByName(kept.withColumn("n_rows", F.lit(-1)))
-            .groupBy(typed.columns)
-            .agg(F.sum("n_rows").alias("n_rows"))
-            .where(F.col("n_rows") > 0)
-            .fillna({"reason": "superseded"})
-            .unionByName(kept.withColumn("n_rows", F.lit(1)))
-        )
-    else:
-        loses = is_superseded(["trip_id", "reason"], "stop_sequence", preference)
-        reason = F.coalesce("reason", F.when(loses, "superseded"))
-        judged = typed.withColumns({"reason": reason, "n_rows": F.lit(1).cast("long")})
-    return judged.withColumns({c: F.when(F.isnotnull("reason"), F.col(c)) for c in _AS_WRITTEN})
+        judged = judged.withColumn("task", F.spark_partition_id())
+        heats = [[*VISIT_KEY, "task"], [*VISIT_KEY, F.when(is_out, F.col("task"))]]
+    for rivals in heats:
+        loses = is_superseded([*rivals, "reason"], "stop_sequence", (*_PREFERENCE, *_AS_WRITTEN))
+        judged = judged.withColumn("reason", F.coalesce("reason", F.when(loses, "superseded")))
+    return judged.drop("task").withColumns({c: F.when(is_out, F.col(c)) for c in _AS_WRITTEN})
 
 
 def visit_quarantine(judged: DataFrame) -> DataFrame:
@@ -64,7 +57,7 @@ def visit_quarantine(judged: DataFrame) -> DataFrame:
     return (
         judged.dropna(subset="reason")
         .groupBy("trip_id", "stop_id", *_AS_WRITTEN, "reason")
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
         .withColumnRenamed("sequence_text", "stop_sequence")
     )
 

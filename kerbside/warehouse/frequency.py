@@ -80,7 +80,10 @@ def stop_frequency(fact: DataFrame, stops: DataFrame, scope: Sequence[str] = ())
 
 
 def agency_mart(feed: Feed, agency_id: str) -> DataFrame:
-    """The same mart straight from the raw tables, in one pass and without building the fact."""
+    """The same mart straight from the raw tables, in one pass and without building the fact.
+
+    Only arrivals and coordinates are converted on this way, so only they can fail it.
+    """
     key, measures = feed.key("stop_id"), _agency_measures(feed, agency_id)
     located = measures.join(located_stops(feed["stops"]).select(*key, *_STOP_ATTRIBUTES), key)
     return located.select(*key, *stop_attributes("day_type"), "day_type", *MEASURES)

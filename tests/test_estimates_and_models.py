@@ -165,6 +165,15 @@ def test_a_kept_model_scores_stop_pairs_that_it_never_saw(spark, tmp_path):
     assert predicted == pytest.approx(100, rel=0.02)
 
 
+def test_a_mistyped_time_is_questioned(spark, tmp_path):
+    tables = small_feed() | {"stop_times": []}
+    for trip, run_s in enumerate([600, 660, 540, 630, 6000, 600, 60, 570, 600]):
+        for number, (stop, time) in enumerate([("A", clock(30_000)), ("B", clock(30_000 + run_s))]):
+            tables["stop_times"].append((str(trip), stop, time, time, str(number)))
+    odd = queries.odd_run_times(spark, write_feed(tmp_path, tables))
+    assert_same_rows(odd.select("trip_id", "ratio"), [("4", 10.0), ("6", 0.1)])
+
+
 @of_query("snapshot_anomaly_scores")
 def test_every_snapshot_gets_a_score(query, result, folder):
     snapshots = [row[:2] for row in replay_of(folder).stream_land_archives()]

@@ -7,16 +7,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbside.gtfs import LINEAGE
 from kerbside.ingest import queries
 from kerbside.ingest.landing import ArchiveStore
-from kerbside.ingest.raw import LINEAGE, RawLayer
+from kerbside.ingest.raw import RawLayer
 from kerbside.ingest.snapshots import snapshots_of
 from kerbside.sources import zip_tasks
 from kerbside.sources.archives import extract_members
+from kerbside.sources.csv_files import read_csv_table
+from kerbside.sources.feed import read_feed
 from kerbside.sources.tables import Version
+from kerbside.timetable.supply import route_vehicle_km
 from tests.support.archives import archive_of, delivery, frame, members_of, write_deliveries, zipped
-from tests.support.compare import assert_same_rows, tuples
-from tests.support.feeds import small_feed
+from tests.support.compare import assert_same_rows, defined, tuples
+from tests.support.feeds import small_feed, write_feed
+from tests.support.plain_archives import parse_csv
 
 FIRST, SECOND = date(2026, 8, 1), date(2026, 8, 2)
 OLD, NEW = archive_of(), archive_of(agency=[("AG0", "Renamed")])
@@ -125,3 +130,28 @@ def test_a_feed_that_lacks_the_date_is_reported_and_left_alone(spark, tmp_path):
     raw = RawLayer(spark, f"{store}/raw")
     assert tuples(raw.absent_feeds.read()) == [("F",)]
     assert set(tuples(raw.headers(), "feed_id", "dt")) == {("F", FIRST), ("G", SECOND)}
+
+
+@pytest.mark.parametrize("quoted_line_breaks", [False, True])
+def test_a_file_reads_like_a_member_but_for_a_trailing_comma(spark, tmp_path, quoted_line_breaks):
+    text = '\ufeffa , b\r\n007,  "x, ""y"""\r\n\r\nNA\r\n,\r\n#\\,null \r\n1,2,3\r\n1,2,\r\n'
+    content = (text + '"two\nlines",\r\n' * quoted_line_breaks).encode()
+    (tmp_path / "t.txt").write_bytes(content)
+    table = read_csv_table(spark, str(tmp_path / "t.txt"), quoted_line_breaks)
+    header, records, _ = parse_csv(content)
+    assert table.columns == [*header, *LINEAGE]
+    assert_same_rows(table.select(header), [*records, ["1", "2"]])
+
+
+def test_reports_run_on_a_loaded_or_unpacked_feed_that_has_no_shapes(spark, tmp_path):
+    holiday = b"service_id,date,exception_type\nEXC,20270101,1"
+    snapshots = snapshots_of(
+        frame(spark, delivery(1, "2026-08-01", with_members(calendar_dates=holiday)))
+    )
+    extract_members(snapshots, str(tmp_path))
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.load(snapshots)
+    tables = small_feed() | {"calendar_dates": [("EXC", "20270101", "1")]}
+    expected = defined("route_vehicle_km", write_feed(tmp_path / "tables", tables))
+    for feed in (raw.feed("F"), read_feed(spark, f"{tmp_path}/feed=F/dt=2026-08-01")):
+        assert_same_rows(route_vehicle_km(feed), expected)

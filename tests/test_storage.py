@@ -26,6 +26,7 @@ def test_a_failed_write_leaves_the_previous_contents(spark, tmp_path):
     table.replace(constant_rows(spark, [("new", "schema")], "a string, b string"))
     assert_same_rows(table.read(), [("new", "schema")])
     assert_same_rows(first, [(0,), (1,)])
+    assert table.superseded() == [str(folder) for folder in sorted(tmp_path.iterdir())[:-1]]
 
 
 @pytest.mark.parametrize("max_changes", [1, 16])

@@ -1,5 +1,7 @@
 """The warehouse and its checks on a feed whose answers were worked out by hand."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.coverage import distribution, maps, ranking
 from kerbside.quality import suite
 from kerbside.quality.checks import all_passed, run_checks
+from kerbside.quality.queries import failed_check_rows
 from kerbside.session import concurrently
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import materialize_all
@@ -74,6 +77,13 @@ def test_a_served_stop_without_coordinates_fails_two_checks(published):
     assert [row for row in rows if row[2]] == failed
 
 
+def test_the_rows_behind_a_failed_check_can_be_listed(spark, tmp_path):
+    rows = tuples(failed_check_rows(spark, write_feed(tmp_path, small_feed())), "model", "record")
+    found = [(model, json.loads(record)["stop_id"]) for model, record in rows]
+    assert found == [(FACT, "D"), (FACT, "D"), ("stg_stop_times", "D")]
+    assert failed_check_rows(spark, str(tmp_path), "unknown").isEmpty()
+
+
 def test_every_check_lists_as_many_rows_as_it_reports(spark, folder_of):
     lazy = Models(read_feed(spark, folder_of("hostile")), "AG0")
     blank_row = spark.range(2).select()
