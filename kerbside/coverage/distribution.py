@@ -26,15 +26,14 @@ _PERCENTILE_UNITS = 10_000
 def frequency_percentiles(mart: DataFrame) -> DataFrame:
     """One row: the count, the ``PERCENTS`` rounded half to even, and the maximum."""
     exact = percentiles(mart, hundredths("buses_por_hora"), (*PERCENTS, 100))
-    rounded = {
-        name: quotient_half_even(F.col(name), F.lit(100)) / 100 for name in exact.columns[1:]
-    }
+    rounded = {name: _to_two_places(name) for name in exact.columns[1:]}
     return exact.withColumns(rounded).withColumnRenamed("p100", "max_frequency")
 
 
 def default_threshold(mart: DataFrame) -> float:
     """The frequency from which service counts as good: the 90th percentile, which no hub moves."""
-    p90 = frequency_percentiles(mart).first().p90
+    exact = percentiles(mart, hundredths("buses_por_hora"), [90])
+    (p90,) = exact.select(_to_two_places("p90")).first()
     return p90 if p90 is not None and p90 > 0 else FALLBACK_THRESHOLD
 
 
@@ -92,6 +91,10 @@ def bin_width(span: Fraction, max_bins: int) -> Fraction:
     return next(width for width in widths if width * max_bins >= span)
 
 
+def _to_two_places(percentile: str) -> Column:
+    return quotient_half_even(F.col(percentile), F.lit(100)) / 100
+
+
 def _clipped_range(mart: DataFrame, percent: int) -> tuple[Fraction, Fraction]:
     """The least frequency and the exact percentile; both 0 if there is no frequency."""
     _, least, cap = percentiles(mart, hundredths("buses_por_hora"), (0, percent)).first()

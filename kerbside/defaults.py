@@ -1,4 +1,4 @@
-"""What the ready-made queries look at unless the caller says otherwise."""
+"""What the ready-made queries do unless the caller says otherwise."""
 
 from datetime import date
 
@@ -7,3 +7,6 @@ HUB_STOP_ID = "00000001"
 EXTRACTION_DATE = date(2026, 8, 3)
 WEEKDAY_DATE = date(2026, 8, 5)
 WEEKEND_DATE = date(2026, 8, 8)
+
+# The jobs that land all feeds day after day pack them into this many folders per date.
+FEED_BUCKETS = 8

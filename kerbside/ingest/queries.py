@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.defaults import EXTRACTION_DATE
+from kerbside.defaults import EXTRACTION_DATE, FEED_BUCKETS
 from kerbside.ingest.landing import ArchiveStore
 from kerbside.ingest.raw import (
     RECORD_COLUMNS,
@@ -37,9 +37,10 @@ def land_feed_archives(
     dt: date | None = None,
     force: bool = False,
     store: str | None = None,
+    feed_buckets: int | None = None,
 ) -> DataFrame:
     """Store the valid archives by feed and date, and return what became of each delivery."""
-    landing, _ = _layers(spark, store)
+    landing, _ = _layers(spark, store, feed_buckets)
     ledger = landing.land(read_deliveries(spark, data_dir), dt, force)
     return ledger.select("delivery_id", "feed_id", "dt", "action", "is_current")
 
@@ -108,6 +109,8 @@ def reload_raw_daily(spark: SparkSession, data_dir: str, store: str | None = Non
     return tables.select(*TABLE_KEY, "dt", "n_rows", "column_names", "stale")
 
 
-def _layers(spark: SparkSession, store: str | None) -> tuple[ArchiveStore, RawLayer]:
+def _layers(
+    spark: SparkSession, store: str | None, feed_buckets: int | None = FEED_BUCKETS
+) -> tuple[ArchiveStore, RawLayer]:
     root = store or scratch_path(spark, "ingest")
-    return ArchiveStore(spark, f"{root}/archives"), RawLayer(spark, f"{root}/raw")
+    return ArchiveStore(spark, f"{root}/archives", feed_buckets), RawLayer(spark, f"{root}/raw")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.arithmetic import quotient, sum_or_zero
+from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.operators.sequences import Sequences, sum_after, sum_before
 from kerbside.sources.scratch import materialize
 
@@ -30,16 +30,12 @@ def percentiles(rows: DataFrame, value: Column, percents: Sequence[int]) -> Data
     values = rows.select(F.lit(0).alias("everything"), value.alias("value")).dropna()
     counts = materialize(values.groupBy("everything", "value").agg(F.count("*").alias("n")))
     ranked = with_ranks(Sequences.numbered(counts, ["everything"], "value"))
-    end = F.col("below") + F.col("n")
-
-    def share(position: Column, weight: Column) -> Column:
-        holds_position = (F.col("below") <= position) & (position < end)
-        return F.when(holds_position, F.col("value") * weight).otherwise(0)
 
     def percentile(percent: int) -> Column:
-        scaled = (end + F.col("above") - 1) * percent
-        position, fraction = quotient(scaled, 100), scaled % 100
-        return F.sum(share(position, 100 - fraction) + share(position + 1, fraction))
+        # In hundredths of a place, a value weighs 100 on its own places, and fades over the next.
+        target = f"(below + n + above - 1) * {percent}"
+        distance = f"greatest(100 * below - {target}, {target} - 100 * (below + n - 1), 0)"
+        return F.expr(f"sum(value * greatest(100 - {distance}, 0))")
 
     return ranked.agg(
         sum_or_zero("n").alias("n"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.functions.values import folder_name
-from kerbside.gtfs import REQUIRED_MEMBERS, TABLE_SUFFIX
+from kerbside.gtfs import RAW_TABLES, REQUIRED_MEMBERS, TABLE_SUFFIX
 from kerbside.sources import zip_tasks
 from kerbside.sources.feed import Feed
 from kerbside.sources.files import Folder
@@ -17,6 +17,10 @@ from kerbside.sources.scratch import materialize
 SNAPSHOT_KEY = ["feed_id", "dt"]
 
 HEADER, RECORD, REJECTED = "header", "record", "rejected"
+# The part shared by all unusual tables, whose names could be anything.
+OTHER = "other"
+
+type TableColumns = Mapping[str, Sequence[str]]
 
 
 def validate(deliveries: DataFrame, required: Sequence[str] = REQUIRED_MEMBERS) -> DataFrame:
@@ -57,75 +61,73 @@ def list_tables(snapshots: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    snapshots: DataFrame, members: Column | None = None, headers_only: bool = False
+    snapshots: DataFrame,
+    members: Column | None = None,
+    named: Sequence[str] = (),
+    headers_only: bool = False,
 ) -> DataFrame:
     """The CSV content of the snapshots' table members, or of the array ``members`` only, as text.
 
     Columns are ``feed_id, dt, member, table_name, kind, column_names, field_values``. Each member
     gives one ``header`` line, even if it is empty or not UTF-8 and so has no columns. Each
     ``record`` is padded with empty text to the header's width; a wider one is ``rejected``.
+
+    Each of the ``named`` header names also becomes a column, null for a member that lacks it.
     """
     wanted = F.lit(members).cast("array<string>").alias("members")
     blocks = snapshots.select(*SNAPSHOT_KEY, wanted, "payload").mapInArrow(
         partial(zip_tasks.read_blocks, headers_only=headers_only),
         from_arrow_schema(zip_tasks.BLOCK_SCHEMA),
     )
+    # Names are looked up once per block of records, not once per record.
+    places = {f"_{c}": F.expr(f"int(array_position(column_names, '{c}')) - 1") for c in named}
     fields = F.col("fields")
     shortfall = F.array_size("column_names") - F.array_size(fields)
     padded = F.concat(fields, F.array_repeat(F.lit(""), shortfall))
-    kind = F.when(fields.isNull(), HEADER).when(shortfall < 0, REJECTED).otherwise(RECORD)
+    line = {
+        "kind": F.when(fields.isNull(), HEADER).when(shortfall < 0, REJECTED).otherwise(RECORD),
+        "column_names": F.col("column_names"),
+        "field_values": F.when(shortfall > 0, padded).otherwise(fields),
+    }
+    values = (f"get(field_values, _{name}) AS {name}" for name in named)
     return (
-        blocks.withColumn("table_name", _table_name())
+        blocks.withColumns({"table_name": _table_name(), **places})
         .withColumn("fields", F.explode("records"))
-        .select(
-            *SNAPSHOT_KEY,
-            "member",
-            "table_name",
-            kind.alias("kind"),
-            "column_names",
-            F.when(shortfall > 0, padded).otherwise(fields).alias("field_values"),
-        )
+        .withColumns(line)
+        .selectExpr(*SNAPSHOT_KEY, "member", "table_name", *line, *values)
     )
 
 
-def field(name: Column | str) -> Column:
-    """A record's value under the header name ``name``; null if its member has no such column."""
-    position = F.array_position("column_names", F.lit(name)).cast("int")
-    return F.get("field_values", position - 1)
+def read_parts(snapshots: DataFrame, members: Column, columns: TableColumns) -> DataFrame:
+    """``read_lines`` laid out to be stored by ``part``, with the tables' ``columns`` named.
 
+    Headers, rejected records and each of the usual tables are a part. A table is then a columnar
+    scan of its own files, although all tables came out of one pass over the archives.
+    """
+    named = list(dict.fromkeys(name for names in columns.values() for name in names))
+    is_record, table = F.col("kind") == RECORD, F.col("table_name")
+    part = F.when(~is_record, F.col("kind")).when(table.isin(*RAW_TABLES), table).otherwise(OTHER)
+    names = F.when(~is_record, F.col("column_names"))
+    return read_lines(snapshots, members, named).withColumns({"column_names": names, "part": part})
 
-def read_snapshots(snapshots: DataFrame, columns: Mapping[str, Sequence[str]]) -> Feed:
-    """The wanted columns of the wanted tables, as one feed scoped by ``feed_id`` and ``dt``.
 
-    Archives are opened once: the fields of all tables go to numbered slots of one stored table,
-    partitioned so that each table is then a flat scan of its own files. A column that a member
-    lacks is null. The extra table ``header`` lists each member's ``column_names``.
+def feed_of_parts(stored: DataFrame, columns: TableColumns) -> Feed:
+    """Stored ``read_parts`` as one feed that is scoped by ``feed_id`` and ``dt``.
+
+    Its extra table ``header`` lists each member's ``column_names``.
     """
-    slots = [f"slot_{index}" for index in range(max(map(len, columns.values())))]
-    wanted = F.coalesce(
-        *(F.when(F.col("table_name") == name, F.lit(list(of))) for name, of in columns.items())
-    )
-    is_header = F.col("kind") == HEADER
-    slotted = (
-        read_lines(snapshots, F.lit([name + TABLE_SUFFIX for name in columns]))
-        .where(F.col("kind") != REJECTED)
-        .select(
-            *SNAPSHOT_KEY,
-            F.when(is_header, F.struct("table_name", "column_names")).alias(HEADER),
-            *(field(F.get(wanted, index)).alias(slot) for index, slot in enumerate(slots)),
-            F.when(is_header, HEADER).otherwise(F.col("table_name")).alias("part"),
-        )
+    selected = {HEADER: ("table_name", "column_names"), **columns}
+    return Feed(
+        lambda name: stored.where(F.col("part") == name).select(*SNAPSHOT_KEY, *selected[name]),
+        SNAPSHOT_KEY,
     )
-    stored = materialize(slotted, partition_by=["part"])
 
-    def open_table(name: str) -> DataFrame:
-        part = stored.where(F.col("part") == name)
-        if name == HEADER:
-            return part.select(*SNAPSHOT_KEY, f"{HEADER}.*")
-        named = (F.col(slot).alias(column) for slot, column in zip(slots, columns[name]))
-        return part.select(*SNAPSHOT_KEY, *named)
 
-    return Feed(open_table, SNAPSHOT_KEY)
+def read_snapshots(snapshots: DataFrame, columns: TableColumns) -> Feed:
+    """The wanted columns of the wanted tables of all snapshots; see ``feed_of_parts``."""
+    parts = read_parts(snapshots, F.lit([name + TABLE_SUFFIX for name in columns]), columns)
+    needed = parts.where(F.col("kind") != REJECTED).drop("member", "kind", "field_values")
+    return feed_of_parts(materialize(needed, partition_by=["part"]), columns)
 
 
 def extract_members(snapshots: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.session import concurrently
 
@@ -37,8 +38,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return read_back(spark, path, rows.schema)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a Parquet folder with the types and column order that it was written with."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored if stored.columns == schema.names else stored.select(schema.names)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.joins import splittable, union_all
 from kerbside.sources.files import Folder
+from kerbside.sources.scratch import read_back
 
 _COMMIT_FILE = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v[0-9]{9}")
@@ -31,7 +32,7 @@ class Version:
     is_whole: bool
 
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return read_back(self.spark, self.path, self.schema)
 
     def commit(self) -> None:
         note = {"schema": self.schema.jsonValue(), "is_whole": self.is_whole}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.defaults import FEED_BUCKETS
 from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.functions.times import utc_date
 from kerbside.history.marts import FEED_MART_KEY, FrequencyHistory
@@ -23,7 +24,7 @@ class LandingStream:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.archives = ArchiveStore(spark, f"{root}/archives")
+        self.archives = ArchiveStore(spark, f"{root}/archives", FEED_BUCKETS)
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", ["delivery_id"])
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> list[StreamingQuery]:

@@ -125,7 +125,7 @@ def type_calendar(calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def day_flags() -> list[Column]:
     """The seven raw day columns as booleans. Only the exact text ``1`` is true."""
-    return [(F.col(day) == "1").alias(day) for day in DAYS]
+    return [F.expr(f"{day} = '1' AS {day}") for day in DAYS]
 
 
 def _trimmed(name: str) -> Column:

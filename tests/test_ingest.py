@@ -53,10 +53,11 @@ def test_a_large_member_is_read_whole_in_bounded_blocks():
     assert [record[0] for block in blocks for record in block if record] == lines[1:]
 
 
-def test_landing_skips_unless_forced_and_never_stores_twice(spark, tmp_path):
-    store = ArchiveStore(spark, str(tmp_path / "store"))
+@pytest.mark.parametrize("feed_buckets", [None, 4])
+def test_landing_skips_unless_forced_and_never_stores_twice(spark, tmp_path, feed_buckets):
+    store = ArchiveStore(spark, str(tmp_path / "store"), feed_buckets)
     week = frame(spark, delivery(1, "2026-08-01", OLD), delivery(2, "2026-08-02", OLD))
-    store.land(week)
+    ArchiveStore(spark, store.root).land(week)
     files = set(tmp_path.rglob("*.parquet"))
     store.land(week)
     later = frame(spark, delivery(3, "2026-08-01", NEW), delivery(4, "2026-08-02", NEW))
