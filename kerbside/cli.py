@@ -43,12 +43,12 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one query. The exit status is 1 if its result is a report with failed checks."""
     options = vars(_parser().parse_args(arguments))
-    query, output, n_shown = options.pop("query"), options.pop("output"), options.pop("show")
+    query, output, file_format, n_shown = map(options.pop, ("query", "output", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     result = query(build_session(), **options)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, file_format, header=True)
     else:
         result.show(n_shown, truncate=False)
     return int("passed" in result.columns and not all_passed(result))
@@ -63,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output", help="a new folder to write the result to, as Parquet")
+        command.add_argument("--output", help="a new folder to write the result to")
+        command.add_argument("--format", default="parquet", help="parquet, orc, csv or json")
         command.add_argument("--show", type=int, default=20, help="how many rows to print instead")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             _add_option(command, parameter)

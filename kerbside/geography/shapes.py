@@ -67,9 +67,11 @@ def stops_off_shape(
         shape_pieces(points),
     )
     calls = materialize(
-        visits.join(drawn, "trip_id")
+        visits.select("trip_id", "stop_id")
+        .distinct()
+        .join(drawn, "trip_id")
         .groupBy(key)
-        .agg(F.count_distinct("trip_id").alias("n_trips"))
+        .agg(F.count("*").alias("n_trips"))
         .join(stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id")
     )
     metres = {"lat": _METRES_PER_DEGREE, "lon": _METRES_PER_DEGREE * F.cos(F.radians("stop_lat"))}

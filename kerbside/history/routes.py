@@ -35,10 +35,11 @@ class RouteHistory:
         trimmed = {name: F.trim(name) for name in ("route_short_name", "route_long_name")}
         routes = feed["routes"].fillna("").withColumns(trimmed).join(dates, SNAPSHOT_KEY)
         sightings = _sightings(routes, F.col("dt"), F.col("next_dt"))
-        if self._dates.exists():
+        if self._versions.exists():
             sightings = sightings.unionByName(self._stored_sightings(dates))
-        self._versions.upsert(_versions(sightings), clear=new_dates)
+        # In this order, a stop in between leaves a date that looks unchanged until merged again.
         self._dates.upsert(new_dates)
+        self._versions.upsert(_versions(sightings), clear=new_dates)
 
     def _timeline(self, new_dates: DataFrame) -> DataFrame:
         """All dates of the affected feeds, marking the new ones and those right after a new one."""

@@ -5,22 +5,15 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph import connected_components, page_rank, shortest_paths
 from kerbside.operators.joins import splittable
-from kerbside.operators.sequences import Sequences, previous
+from kerbside.operators.sequences import Sequences
 from kerbside.sources.scratch import materialize
-from kerbside.timetable.trips import segment_times
-
-
-def visited_stops(visits: DataFrame) -> DataFrame:
-    return visits.select("stop_id").distinct()
+from kerbside.timetable.trips import SEGMENT_KEY, approaches, legs, segment_times
 
 
 def stop_graph(visits: Sequences) -> DataFrame:
     """Edges weighted by their number of legs. A trip's first stop links to itself with weight 0."""
-    return (
-        visits.scan(before=previous("stop_id"))
-        .groupBy(F.coalesce("before", "stop_id").alias("source"), F.col("stop_id").alias("target"))
-        .agg(F.count("before").alias("weight"))
-    )
+    edges = approaches(visits).groupBy(SEGMENT_KEY).agg(F.count("stop_sequence"))
+    return edges.toDF("source", "target", "weight")
 
 
 def components(visits: Sequences, hub_stop_id: str) -> DataFrame:
@@ -41,9 +34,9 @@ def stop_importance(visits: Sequences) -> DataFrame:
 
 def ride_time_to_hub(visits: Sequences, hub_stop_id: str) -> DataFrame:
     """The least sum of median run times from each stop to the hub; null if it cannot be reached."""
-    visits = visits.stored()
-    backwards = _timed_segments(visits).toDF("target", "source", "cost")
-    stops = materialize(visited_stops(visits.rows))
+    segments = materialize(_typical_times(approaches(visits)))
+    backwards = segments.dropna().toDF("target", "source", "cost")
+    stops = segments.select(F.col("to_stop_id").alias("stop_id")).distinct()
     hub = stops.where(F.col("stop_id") == hub_stop_id).select("stop_id", "stop_id")
     paths = shortest_paths(backwards, hub.toDF("origin", "node")).select("node", "cost", "hops")
     return stops.join(paths.toDF("stop_id", "ride_s", "n_links"), "stop_id", "left")
@@ -52,7 +45,7 @@ def ride_time_to_hub(visits: Sequences, hub_stop_id: str) -> DataFrame:
 def zone_travel_times(visits: Sequences, stops: DataFrame, max_ride_s: int) -> DataFrame:
     """Each ordered pair of towns that are at most ``max_ride_s`` of median run times apart."""
     zones = stops.select("zone_id", F.col("stop_id").alias("node")).dropna()
-    edges = _timed_segments(visits).toDF("source", "target", "cost")
+    edges = materialize(_typical_times(legs(visits)).dropna()).toDF("source", "target", "cost")
     return (
         shortest_paths(edges, zones.toDF("origin", "node"), max_ride_s)
         .join(zones, "node")
@@ -62,5 +55,5 @@ def zone_travel_times(visits: Sequences, stops: DataFrame, max_ride_s: int) -> D
     )
 
 
-def _timed_segments(visits: Sequences) -> DataFrame:
-    return segment_times(visits).select("from_stop_id", "to_stop_id", "median_run_s").dropna()
+def _typical_times(trip_legs: DataFrame) -> DataFrame:
+    return segment_times(trip_legs).select(*SEGMENT_KEY, "median_run_s")

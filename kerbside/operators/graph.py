@@ -58,11 +58,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = None) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each ``node``, and the fewest ``hops`` for it.
 
-    Edges have a whole, non-negative ``cost``. ``starts`` gives each origin one or more nodes.
+    The stored edges have a whole ``cost`` of 0 or more. ``starts`` gives each origin one or more nodes.
     Unreachable nodes, and those beyond ``max_cost``, get no row. Between two checkpoints only the
     wave around the labels that just improved is shuffled, not all labels.
     """
-    edges = materialize(edges.select("source", "target", "cost", F.lit(True).alias("moves")))
+    edges = edges.select("source", "target", "cost", F.lit(True).alias("moves"))
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node"))
     moves = materialize(edges.unionByName(_stays(nodes).withColumn("cost", F.lit(0))))
 

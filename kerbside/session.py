@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without sorting, where every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let the repeated steps of iterative jobs share their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
     # HotSpot never compiles a longer method, which would make wide aggregates four times slower.

@@ -1,6 +1,7 @@
 """Run a streaming job over whatever has arrived in ``data_dir``, and return its table.
 
-With a ``store``, a later call takes up only the files that have arrived since.
+With a ``store``, of which each job needs its own, a later call takes up only the files that have
+arrived since. With an ``interval`` such as ``"5 minutes"``, the job goes on until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,43 +14,55 @@ from kerbside.streaming.runtime import await_all, stream_deliveries, stream_stop
 from kerbside.streaming.visits import FrequencyStream, TimeCheckStream
 
 
-def stream_land_archives(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_land_archives(
+    spark: SparkSession, data_dir: str, store: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Validate and land archives as they arrive, and list what is stored."""
     job = LandingStream(spark, store or scratch_path(spark, "landing"))
-    await_all(job.start(stream_deliveries(spark, data_dir)))
+    await_all(job.start(stream_deliveries(spark, data_dir), interval))
     return job.read()
 
 
 def stream_latest_mart(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    store: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each feed's mart current; a late or broken archive never displaces a newer good one."""
     job = LatestMartStream(spark, store or scratch_path(spark, "latest-mart"), agency_id)
-    await_all(job.start(stream_deliveries(spark, data_dir)))
+    await_all(job.start(stream_deliveries(spark, data_dir), interval))
     return job.read()
 
 
 def stream_delivery_health(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Daily counts of good and bad deliveries."""
     job = DeliveryHealthStream(spark, store or scratch_path(spark, "delivery-health"))
-    await_all(job.start(stream_deliveries(spark, data_dir)))
+    await_all(job.start(stream_deliveries(spark, data_dir), interval))
     return job.read()
 
 
 def stream_stop_frequency(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    store: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Stop frequencies, maintained while the visit table is still arriving in pieces."""
     root = store or scratch_path(spark, "frequency")
     job = FrequencyStream(spark, root, read_feed(spark, data_dir), agency_id)
-    await_all(job.start(stream_stop_times(spark, data_dir)))
+    await_all(job.start(stream_stop_times(spark, data_dir), interval))
     return job.read()
 
 
-def stream_time_check(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_time_check(
+    spark: SparkSession, data_dir: str, store: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each trip's numbers of visits with valid and invalid times, ignoring rows that are resent."""
     job = TimeCheckStream(spark, store or scratch_path(spark, "time-check"))
-    await_all(job.start(stream_stop_times(spark, data_dir)))
+    await_all(job.start(stream_stop_times(spark, data_dir), interval))
     return job.read()

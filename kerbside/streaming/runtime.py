@@ -17,17 +17,18 @@ from kerbside.sources.tables import KeyedTable
 
 STOP_TIMES_SCHEMA = ", ".join(f"{name} string" for name in MODEL_COLUMNS["stop_times"])
 
+# A backlog is worked off in batches that each commit, and no file is skipped for being old.
+_FILE_SOURCE = {"maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
 
-def stream_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The delivery table in ``folder`` as a stream; ``options`` go to Spark's file source."""
-    reader = apply_defaults(spark).readStream.schema(DELIVERY_SCHEMA).options(**options)
-    return reader.parquet(_table_pattern(folder, DELIVERY_TABLE))
 
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery table in ``folder`` as a stream."""
+    return _stream_table(spark, folder, DELIVERY_TABLE, DELIVERY_SCHEMA)
 
-def stream_stop_times(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The raw visit table in ``folder`` as a stream; ``options`` go to Spark's file source."""
-    reader = apply_defaults(spark).readStream.schema(STOP_TIMES_SCHEMA).options(**options)
-    return reader.parquet(_table_pattern(folder, "stop_times"))
+
+def stream_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw visit table in ``folder`` as a stream."""
+    return _stream_table(spark, folder, "stop_times", STOP_TIMES_SCHEMA)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -79,6 +80,7 @@ class Rollup:
         self.summary.upsert(self._summarise(details))
 
 
-def _table_pattern(folder: str, name: str) -> str:
-    """As a pattern, the name matches both a single file and a folder that is still growing."""
-    return f"{folder}/{{{name}.parquet}}"
+def _stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    # As a pattern, the name matches both a single file and a folder that is still growing.
+    pattern = f"{folder}/{{{name}.parquet}}"
+    return apply_defaults(spark).readStream.schema(schema).options(**_FILE_SOURCE).parquet(pattern)

@@ -94,7 +94,7 @@ def zone_hub_connections(
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-to-stop network with its traffic, run times and distances."""
     feed = read_feed(spark, data_dir)
-    segments = trips.segment_times(cleaning.clean_visits(feed["stop_times"]))
+    segments = trips.segment_times(trips.legs(cleaning.clean_visits(feed["stop_times"])))
     return trips.with_distance(segments, cleaning.stored_stops(feed))
 
 
