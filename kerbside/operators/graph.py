@@ -16,6 +16,10 @@ from kerbside.sources.scratch import materialize
 # Steps that are chained into one job before the state is stored and tested for convergence.
 STEPS_PER_JOB = 8
 
+JOBS_BEFORE_SHORTCUTS = 6
+# Shortcuts pass only through nodes with this few edges, so that each adds at most four of them.
+_MAX_BYPASSED_EDGES = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``root`` that it shares with exactly the nodes that edges link it to.
@@ -58,34 +62,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = None) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each ``node``, and the fewest ``hops`` for it.
 
-    The stored edges have a whole ``cost`` of 0 or more. ``starts`` gives each origin one or more nodes.
-    Unreachable nodes, and those beyond ``max_cost``, get no row. Between two checkpoints only the
-    wave around the labels that just improved is shuffled, not all labels.
+    The stored edges have a whole ``cost`` of 0 or more. ``starts`` gives each origin one or more
+    nodes. Unreachable nodes, and those beyond ``max_cost``, get no row. Between two checkpoints
+    only the wave around the labels that just improved is shuffled, not all labels. A search that
+    goes on for long adds ever longer shortcuts, so a chain takes logarithmically many jobs.
     """
-    edges = edges.select("source", "target", "cost", F.lit(True).alias("moves"))
+    longest = edges.select("source", "target", "cost", F.lit(1).alias("hops"))
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node"))
-    moves = materialize(edges.unionByName(_stays(nodes).withColumn("cost", F.lit(0))))
+    stays = _stays(nodes).withColumns({"cost": F.lit(0), "hops": F.lit(0)})
+    moves = materialize(longest.unionByName(stays))
 
     def label(cost: Column, hops: Column, is_new: Column) -> Column:
         return F.struct(cost.alias("cost"), hops.alias("hops"), is_new.alias("is_new"))
 
     # On a tie the settled label is the lesser, so a node is expanded again only if it improved.
     cost, hops, is_new = (F.col(f"label.{name}") for name in ("cost", "hops", "is_new"))
-    is_move = F.col("moves")
-    moved = F.min(label(cost + F.col("cost"), hops + is_move.cast("int"), is_move)).alias("label")
+    is_move = F.col("hops") > 0
+    moved = F.min(label(cost + F.col("cost"), hops + F.col("hops"), is_move)).alias("label")
     may_take = (F.col("node") == F.col("source")) & (is_new | ~is_move)
     if max_cost is not None:
         may_take &= cost + F.col("cost") <= max_cost
 
     at_start = label(F.lit(0).cast("long"), F.lit(0), F.lit(True)).alias("label")
     labels = materialize(starts.select("origin", "node", at_start))
-    while not (wave := labels.where(is_new)).isEmpty():
+    for n_jobs in count():
+        if (wave := labels.where(is_new)).isEmpty():
+            return labels.select("origin", "node", cost, hops)
+        if n_jobs >= JOBS_BEFORE_SHORTCUTS and not longest.isEmpty():
+            longest = materialize(_shortcuts(longest))
+            moves = materialize(moves.unionByName(longest))
         for _ in range(STEPS_PER_JOB):
             arrivals = wave.join(moves, may_take).groupBy("origin", F.col("target").alias("node"))
             wave = arrivals.agg(moved)
         rivals = labels.withColumn("label", label(cost, hops, F.lit(False))).union(wave)
         labels = materialize(rivals.groupBy("origin", "node").agg(F.min("label").alias("label")))
-    return labels.select("origin", "node", cost, hops)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -106,7 +116,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         edges.where(F.col("weight") > 0)
         .join(splittable(outflow), "source")
         .select("source", "target", share, F.lit(True).alias("moves"))
-        .unionByName(_stays(nodes).withColumn("share", F.lit(0.0)))
+        .unionByName(_stays(nodes).withColumns({"share": F.lit(0.0), "moves": F.lit(False)}))
     ).withColumnRenamed("source", "node")
     new_rank = 1 + F.sum(F.col("rank") * F.col("share"))
     old_rank = F.max(F.when(~F.col("moves"), F.col("rank")))
@@ -125,7 +135,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
 def _stays(nodes: DataFrame) -> DataFrame:
     """An edge from each node to itself, which carries its state to the next step."""
-    node = F.col("node")
-    return nodes.distinct().select(
-        node.alias("source"), node.alias("target"), F.lit(False).alias("moves")
+    return nodes.distinct().select("node", "node").toDF("source", "target")
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """One edge for every two that meet at a node with few edges, as the nodes of a chain have."""
+    ends = edges.select(F.explode(F.array("source", "target")).alias("via"))
+    quiet = ends.groupBy("via").count().where(F.col("count") <= _MAX_BYPASSED_EDGES)
+    return (
+        edges.withColumnRenamed("target", "via")
+        .join(splittable(quiet), "via", "left_semi")
+        .join(edges.toDF("via", "target", "more_cost", "more_hops"), "via")
+        .where(F.col("source") != F.col("target"))
+        .selectExpr("source", "target", "cost + more_cost AS cost", "hops + more_hops AS hops")
     )

@@ -20,6 +20,8 @@ HEADER, RECORD, REJECTED = "header", "record", "rejected"
 # The part shared by all unusual tables, whose names could be anything.
 OTHER = "other"
 
+LARGE_ARCHIVE_BYTES = 1 << 20
+
 type TableColumns = Mapping[str, Sequence[str]]
 
 
@@ -75,10 +77,7 @@ def read_lines(
     Each of the ``named`` header names also becomes a column, null for a member that lacks it.
     """
     wanted = F.lit(members).cast("array<string>").alias("members")
-    blocks = snapshots.select(*SNAPSHOT_KEY, wanted, "payload").mapInArrow(
-        partial(zip_tasks.read_blocks, headers_only=headers_only),
-        from_arrow_schema(zip_tasks.BLOCK_SCHEMA),
-    )
+    blocks = _read_blocks(snapshots.select(*SNAPSHOT_KEY, wanted, "payload"), headers_only)
     # Names are looked up once per block of records, not once per record.
     places = {f"_{c}": F.expr(f"int(array_position(column_names, '{c}')) - 1") for c in named}
     fields = F.col("fields")
@@ -144,5 +143,16 @@ def extract_members(snapshots: DataFrame, root: str) -> DataFrame:
     return materialize(written.select(*SNAPSHOT_KEY, "member", table_name, "n_bytes", "sha256"))
 
 
+def _read_blocks(archives: DataFrame, headers_only: bool) -> DataFrame:
+    """Only one task can inflate a member, but a large archive's blocks are then dealt out."""
+    read = partial(zip_tasks.read_blocks, headers_only=headers_only)
+    schema = from_arrow_schema(zip_tasks.BLOCK_SCHEMA)
+    if headers_only:
+        return archives.mapInArrow(read, schema)
+    is_large = F.octet_length("payload") > LARGE_ARCHIVE_BYTES
+    small, large = (archives.where(size).mapInArrow(read, schema) for size in (~is_large, is_large))
+    return small.union(large.repartition(*SNAPSHOT_KEY, "member", "number"))
+
+
 def _table_name() -> Column:
     return F.left("member", F.length("member") - len(TABLE_SUFFIX))

@@ -32,6 +32,7 @@ BLOCK_SCHEMA = pa.schema(
         "dt": pa.date32(),
         "member": pa.string(),
         "column_names": pa.list_(pa.string()),
+        "number": pa.int64(),
         "records": pa.list_(pa.list_(pa.string())),
     }
 )
@@ -76,9 +77,10 @@ def read_blocks(batches: Iterator[pa.RecordBatch], headers_only: bool) -> Iterat
         if snapshot["members"] is not None and member not in snapshot["members"]:
             continue
         records = _records(archive, member)
-        names = [name.strip() for name in next(records, [])]
-        for block in batched(chain([None], () if headers_only else records), BLOCK_RECORDS):
-            blocks.append({**snapshot, "member": member, "column_names": names, "records": block})
+        header = {"member": member, "column_names": [name.strip() for name in next(records, [])]}
+        lines = chain([None], () if headers_only else records)
+        for number, block in enumerate(batched(lines, BLOCK_RECORDS)):
+            blocks.append({**snapshot, **header, "number": number, "records": block})
             n_records += len(block)
             if n_records >= BLOCK_RECORDS:
                 yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)

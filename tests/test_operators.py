@@ -3,7 +3,7 @@
 import math
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -131,6 +131,19 @@ def test_shortest_paths_take_long_detours_and_free_cycles(table, dice):
     assert_same_rows(found, expected)
 
 
+def test_a_long_chain_takes_few_jobs(table, dice, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "JOBS_BEFORE_SHORTCUTS", 0)
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    chain = [0, *dice.sample(range(1, 400), 399)]
+    edges = [(*ends[::way], dice.randrange(9)) for ends in pairwise(chain) for way in (1, -1)]
+    found = graph.shortest_paths(
+        table(edges, "source int, target int, cost long"), table([(0, 0)], "origin int, node int")
+    )
+    assert_same_rows(found, [(0, node, *label) for node, label in dijkstra(edges, [0]).items()])
+    assert len(stored) < 25
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_similar_sets_miss_no_pair(table, dice, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "BLOCK_ROWS", 5)

@@ -1,19 +1,23 @@
 """What keeps the jobs fast on large and skewed input: their plans, and their crowded paths."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.cli import find_queries
+from kerbside.ingest.snapshots import snapshots_of
 from kerbside.operators import joins, proximity, sequences
 from kerbside.session import concurrently
+from kerbside.sources.archives import read_lines
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import materialize
 from kerbside.timetable.cleaning import clean_visits
 from kerbside.timetable.trips import legs
 from kerbside.warehouse.frequency import agency_mart
 from tests.support import plain_network
+from tests.support.archives import delivery, frame, members_of, zipped
 from tests.support.compare import DEFINITIONS, assert_same_rows, defined
 from tests.support.feeds import small_feed, write_feed
 
@@ -113,5 +117,15 @@ def test_rows_are_dropped_before_any_shuffle(spark, folder_of, name, evidence):
 
 
 def test_each_archive_is_validated_once(spark, folder_of):
-    plan = plan_of(QUERIES["rejected_records"](spark, folder_of("hostile")))
-    assert plan.count("ArrowEvalPython") == 1
+    rejected = QUERIES["rejected_records"](spark, folder_of("hostile"))
+    rejected.collect()
+    assert plan_of(rejected).count("ArrowEvalPython") == 1
+
+
+def test_the_records_of_a_large_archive_are_spread_over_tasks(spark):
+    records = [f"{number},{random.Random(number).random()}" for number in range(120_000)]
+    large = zipped(members_of(small_feed()) | {"t.txt": "\n".join(["n,x", *records]).encode()})
+    lines = read_lines(snapshots_of(frame(spark, delivery(1, "2026-08-01", large))), named=["n"])
+    by_task = lines.dropna(subset="n").groupBy(F.spark_partition_id())
+    sizes = [row[1] for row in by_task.agg(F.count_distinct("n")).collect()]
+    assert sum(sizes) == len(records) and max(sizes) < len(records) / 2
