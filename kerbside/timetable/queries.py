@@ -63,6 +63,14 @@ def route_vehicle_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.route_vehicle_km(read_feed(spark, data_dir))
 
 
+def peak_vehicles(
+    spark: SparkSession, data_dir: str, service_date: date = WEEKDAY_DATE
+) -> DataFrame:
+    """The most trips that each agency has under way at once on one date: its least fleet."""
+    feed = read_feed(spark, data_dir)
+    return supply.peak_vehicles(feed, _visits_on(feed, service_date).rows)
+
+
 def stop_headways(
     spark: SparkSession, data_dir: str, service_date: date = WEEKDAY_DATE
 ) -> DataFrame:

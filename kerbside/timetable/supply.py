@@ -11,6 +11,7 @@ from kerbside.functions.times import service_hour
 from kerbside.functions.values import blank_to_null, is_filled
 from kerbside.geography.shapes import shape_lengths, shape_points
 from kerbside.operators.joins import union_all
+from kerbside.operators.sequences import Sequences, sum_before
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize, materialize_all
 from kerbside.timetable.calendars import trip_schedules
@@ -132,10 +133,8 @@ def route_vehicle_km(feed: Feed) -> DataFrame:
 
     A trip is as long as its shape; runs without a usable shape are counted as ``n_unmeasured``.
     """
-    times = ("arrival_s", "departure_s")
-    span_s = F.max(F.greatest(*times)) - F.min(F.least(*times))
-    durations, lengths = materialize_all(
-        clean_visits(feed["stop_times"]).rows.groupBy("trip_id").agg(span_s.alias("duration_s")),
+    spans, lengths = materialize_all(
+        _trip_spans(clean_visits(feed["stop_times"]).rows),
         shape_lengths(shape_points(feed["shapes"])).select("shape_id", "length_m"),
     )
     schedules, months = trip_schedules(feed)
@@ -146,14 +145,14 @@ def route_vehicle_km(feed: Feed) -> DataFrame:
             F.min("route_id").alias("route_id"), F.min(blank_to_null("shape_id")).alias("shape_id")
         )
         .join(schedules, "trip_id")
-        .join(durations, "trip_id", "left")
+        .join(spans, "trip_id", "left")
         .join(lengths, "shape_id", "left")
         .groupBy("route_id", "schedule")
         .agg(
             F.count("*").alias("n_runs"),
             F.count_if(F.col("length_m").isNull()).alias("n_unmeasured"),
             (sum_or_zero("length_m") / 1000).alias("vehicle_km"),
-            (sum_or_zero("duration_s") / 3600).alias("vehicle_hours"),
+            (sum_or_zero(F.col("end_s") - F.col("start_s")) / 3600).alias("vehicle_hours"),
         )
     )
     totals = ("n_runs", "n_unmeasured", "vehicle_km", "vehicle_hours")
@@ -162,3 +161,38 @@ def route_vehicle_km(feed: Feed) -> DataFrame:
         .groupBy("route_id", "month_start")
         .agg(*(F.sum(F.col(name) * F.bit_count("days")).alias(name) for name in totals))
     )
+
+
+def peak_vehicles(feed: Feed, visits: DataFrame) -> DataFrame:
+    """The most trips that each agency has under way at once among one day's clean visits.
+
+    No smaller fleet can run the timetable. ``peak_s`` is the first second at which it is needed.
+    """
+    changes = F.stack(F.lit(2), "start_s", F.lit(1), F.col("end_s") + 1, F.lit(-1))
+    # An agency has at most one row per second of the service day here.
+    seconds = (
+        _trip_spans(visits)
+        .dropna()
+        .join(agency_trips(feed).select("trip_id", "agency_id").distinct(), "trip_id")
+        .select("agency_id", changes.alias("time_s", "change"))
+        .groupBy("agency_id", "time_s")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_starts"))
+    )
+    under_way = F.col("before") + F.col("change")
+    return (
+        Sequences(seconds, ["agency_id"], "time_s")
+        .scan(before=sum_before("change"))
+        .groupBy("agency_id")
+        .agg(
+            F.sum("n_starts").alias("n_trips"),
+            F.max(under_way).alias("peak_vehicles"),
+            F.min_by("time_s", F.struct(-under_way, "time_s")).alias("peak_s"),
+        )
+    )
+
+
+def _trip_spans(visits: DataFrame) -> DataFrame:
+    times = ("arrival_s", "departure_s")
+    return visits.groupBy("trip_id").agg(
+        F.min(F.least(*times)).alias("start_s"), F.max(F.greatest(*times)).alias("end_s")
+    )
