@@ -11,9 +11,6 @@ from tests.support import archives, feeds
 
 MADE_UP = ("hostile", "empty")
 
-# On inputs this small, optimising compilation costs more time than it saves.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,7 +32,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
