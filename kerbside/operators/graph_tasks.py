@@ -23,11 +23,12 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks[ends] = np.concatenate([edges["source_rank"], edges["target_rank"]])
         by_rank = np.argsort(ranks)
         names = nodes.dictionary.take(by_rank)
-        roots = _lowest_linked(len(names), *np.argsort(by_rank)[ends].reshape(2, len(edges)))
+        roots = lowest_linked(len(names), *np.argsort(by_rank)[ends].reshape(2, len(edges)))
         yield pa.record_batch({"node": names, "root": names.take(roots)})
 
 
-def _lowest_linked(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_linked(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the lowest one that the edges link it to."""
     root = np.arange(n_nodes)
     while not np.array_equal(left := root[sources], right := root[targets]):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

@@ -25,6 +25,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def n_bytes(self) -> int:
+        """The size of everything under the path, which may also be a single file."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
