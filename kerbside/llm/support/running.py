@@ -1,0 +1,46 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.sources.scratch import materialize
+
+
+def with_total_before(
+    stored: DataFrame, name: str, value: Column, order_by: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the row's group.
+
+    The rows, which must be a stored table, are cut into ranges of equal size whatever their
+    groups and ties. Each range is summed on its own and then shifted by the ranges before it, so
+    no task sees a whole group. Nulls sort first and form a group; ties fall in any order.
+    """
+    keyed = stored.select(
+        F.struct("*").alias("row"),
+        F.struct(F.lit(0), *within).alias("group"),
+        F.struct(*order_by, F.monotonically_increasing_id()).alias("place"),
+        value.alias("value"),
+    )
+    ranged = materialize(
+        keyed.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id())
+    )
+
+    def before(keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum("value").over(earlier)
+
+    # Only the first group of a range can have begun in an earlier one: one row per range at most.
+    carried = (
+        ranged.groupBy("group", "range")
+        .agg(F.sum("value").alias("value"))
+        .select("group", "range", before(["group"], "range").alias("carried"))
+        .dropna(subset="carried")
+    )
+    summed = ranged.withColumn("local", before(["group", "range"], "place"))
+    total = F.coalesce("carried", F.lit(0)) + F.coalesce("local", F.lit(0))
+    kept = (F.col("row")[column].alias(column) for column in stored.drop(name).columns)
+    return summed.join(F.broadcast(carried), ["group", "range"], "left").select(
+        *kept, total.alias(name)
+    )
