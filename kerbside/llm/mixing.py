@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.support.running import with_total_before
+from kerbside.operators.running import with_total_before
 from kerbside.sources.scratch import materialize
 
 # Exact numbers add up alike in any order, so the draw does not depend on the partitioning.

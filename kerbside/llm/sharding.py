@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from kerbside.llm.support.columns import bind, shift_left, shift_right
-from kerbside.llm.support.running import with_total_before
+from kerbside.operators.running import with_total_before
 from kerbside.session import concurrently
 from kerbside.sources.scratch import materialize
 
