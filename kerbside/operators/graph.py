@@ -16,6 +16,9 @@ from kerbside.sources.scratch import materialize
 # Steps that are chained into one job before the state is stored and tested for convergence.
 STEPS_PER_JOB = 8
 
+# What is left of a graph after a level is finished by one task if it has this few edges.
+MAX_LAST_EDGES = 100_000
+
 JOBS_BEFORE_SHORTCUTS = 6
 # Shortcuts pass only through nodes with this few edges, so that each adds at most four of them.
 _MAX_BYPASSED_EDGES = 4
@@ -33,12 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     partitions = [shuffle_partitions(edges)]
     edges, levels = materialize(edges.select("source", "target")), []
     for level in count():
+        ranks = {f"{end}_rank": F.xxhash64(F.lit(level), end) for end in edges.columns}
+        if level and edges.count() <= MAX_LAST_EDGES:
+            rest = edges.coalesce(1).withColumns(ranks)
+            levels.append(materialize(rest.mapInArrow(graph_tasks.all_roots, schema)))
+            break
         # Ranges keep a node's edges together, yet split those of a node that has too many.
         neighbours = (
             edges.union(edges.select("target", "source"))
             .repartitionByRange(*partitions, "source", "target")
             .sortWithinPartitions("source")
-            .withColumns({f"{end}_rank": F.xxhash64(F.lit(level), end) for end in edges.columns})
+            .withColumns(ranks)
         )
         claims = materialize(neighbours.mapInArrow(graph_tasks.local_roots, schema))
         parents = claims.groupBy("node").agg(F.min("root").alias("parent"))
@@ -49,8 +57,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("root").alias("source"), F.col("parent").alias("target"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
         partitions = []
     roots = levels.pop().toDF("node", "root")
     for parents in reversed(levels):

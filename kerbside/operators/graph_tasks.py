@@ -27,6 +27,12 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": names, "root": names.take(roots)})
 
 
+def all_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``local_roots`` of all edges as one run, for a graph that is known to be small."""
+    if batches := list(batches):
+        yield from local_roots(iter([pa.concat_batches(batches)]))
+
+
 def lowest_linked(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``n_nodes - 1``, the lowest one that the edges link it to."""
     root = np.arange(n_nodes)
