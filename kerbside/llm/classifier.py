@@ -14,8 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.support.arrays import bounded_runs, byte_lengths, offsets_of
-from kerbside.llm.support.words import GOLDEN, hash_words, is_space, scramble
+from kerbside.llm.support.arrays import (
+    binary_column,
+    bounded_runs,
+    byte_lengths,
+    flat_values,
+    offsets_of,
+    ranges,
+    starts_run,
+)
+from kerbside.llm.support.words import GOLDEN, hash_words, is_space, scramble, word_bounds
 from kerbside.sources.scratch import materialize
 
 # Text is featurised in stretches of this many bytes or characters, which stay in the CPU's cache.
@@ -35,12 +43,14 @@ class Subwords:
         """Every feature of every text, as pairs of arrays: the row and the bucket."""
         words, n_words = hash_words(texts)
         rows = np.repeat(np.arange(len(texts)), n_words)
-        # All pairs of a word with itself share a vector, so stuttering is known in any word.
-        pairs = np.where(words[:-1] == words[1:], GOLDEN, scramble(words[:-1] * GOLDEN + words[1:]))
-        in_one_text = rows[:-1] == rows[1:]
-        for owners, hashes in ((rows, words), (rows[1:][in_one_text], pairs[in_one_text])):
+        follows = ~starts_run(rows)
+        # A word that repeats the one before it is only a ditto mark, the same for every word.
+        is_ditto = follows & ~starts_run(words)
+        words = np.where(is_ditto, GOLDEN, words)
+        pairs = scramble(np.roll(words, 1) * GOLDEN + words)
+        for owners, hashes in ((rows, words), (rows[follows], pairs[follows])):
             yield owners, (hashes >> (64 - self.bucket_bits)).astype(np.uint32)
-        yield from self._character_grams(texts)
+        yield from self._character_grams(_blanked(texts, is_ditto))
 
     def bag(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One text's distinct buckets, and the share of its features that each holds."""
@@ -48,10 +58,9 @@ class Subwords:
         buckets, counts = np.unique(features, return_counts=True)
         return buckets, (counts / max(len(features), 1)).astype(np.float32)
 
-    def _character_grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _character_grams(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The n-grams of each word between two spaces, which mark where it begins and ends."""
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        spaced = [f" {text.decode(errors='replace')} " for text in raw]
+        spaced = [f" {text} " for text in texts]
         offsets = offsets_of(np.array([len(text) for text in spaced], np.int64))
         stream = "".join(spaced) + " " * self.max_chars
         for start in range(0, offsets[-1], _STRETCH):
@@ -109,7 +118,8 @@ def train(
     max_bytes: int = 20 << 20,
     subwords: Subwords = Subwords(),
     dimensions: int = 8,
-    epochs: int = 4,
+    steps: int = 12_000,
+    max_epochs: int = 20,
     learning_rate: float = 0.3,
     seed: int = 0,
 ) -> QualityModel:
@@ -118,17 +128,21 @@ def train(
     The sample is drawn by a hash of the id. It holds whole texts, at most ``max_examples`` and
     ``max_bytes`` of them, and is all that leaves the executors. Other labels, null ids and ids
     with both labels are ignored, and a repeated row counts once. With no example, every text
-    scores 0.5.
+    scores 0.5. Training draws both labels equally often, for ``steps`` or ``max_epochs``.
     """
-    sample = _sample(documents, labels, max_examples, max_bytes, seed)
-    texts, targets = sample["text"].combine_chunks(), sample["label"].to_pylist()
+    sample = draw_sample(documents, labels, max_examples, max_bytes, seed)
+    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
     bags = [subwords.bag(texts[row : row + 1]) for row in range(len(texts))]
 
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << subwords.bucket_bits, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+    chances = 1 / np.bincount(targets)[targets] / len(set(targets))
+    n_steps = min(steps, max_epochs * len(bags))
+    visits = random.choice(len(bags), n_steps, p=chances) if bags else []
+    # A mean of many vectors barely moves with each, so they learn faster than the output layer.
+    boost = 1 / np.median([shares @ shares for _, shares in bags if len(shares)] or [1.0])
     for step, example in enumerate(visits):
         buckets, shares = bags[example]
         vectors = embeddings.take(buckets, axis=0)
@@ -137,8 +151,7 @@ def train(
         error = np.exp(logits - np.logaddexp(*logits))
         error[targets[example]] -= 1
         error *= learning_rate * (1 - step / len(visits))
-        # Dividing by the shares' norm moves the mean of a long text as far as that of a short one.
-        vectors -= np.outer(shares / (shares @ shares or 1), output @ error)
+        vectors -= np.outer(shares, boost * (output @ error))
         embeddings[buckets] = vectors
         output -= np.outer(mean, error) / (1 + mean @ mean)
         bias -= error
@@ -156,9 +169,10 @@ def keep_good(documents: DataFrame, model: QualityModel, cutoff: float = 0.5) ->
     return documents.where(model.score(documents.sparkSession, F.col("text")) >= cutoff)
 
 
-def _sample(
+def draw_sample(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int
 ) -> pa.Table:
+    """The ``doc_id``, ``label`` and ``text`` of the training examples; see ``train``."""
     lot = F.xxhash64(F.lit(seed), "doc_id")
     drawn = materialize(
         labels.where(F.col("label").isin(0, 1))
@@ -180,3 +194,12 @@ def _sample(
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(lot, "doc_id"))
     fitting = examples.select("doc_id", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes)
     return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+
+
+def _blanked(texts: pa.Array, is_dropped: np.ndarray) -> list[str]:
+    """The texts with spaces in place of some of their words."""
+    data, offsets = flat_values(texts)
+    starts, ends = (bounds[is_dropped] for bounds in word_bounds(data, offsets))
+    data = data.copy()
+    data[ranges(starts, ends - starts)] = ord(" ")
+    return [text.decode(errors="replace") for text in binary_column(data, offsets).to_pylist()]

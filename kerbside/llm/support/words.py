@@ -25,15 +25,19 @@ def is_space(codes: np.ndarray) -> np.ndarray:
     return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and how many each text has. ``lower`` folds A to Z."""
-    data, offsets = flat_values(texts)
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of some texts."""
     in_word = np.zeros(len(data) + 2, bool)
     np.logical_not(is_space(data), out=in_word[1:-1])
     is_edge = in_word[1:] != in_word[:-1]
     is_edge[offsets] = True
-    starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+    return np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+
 
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and how many each text has. ``lower`` folds A to Z."""
+    data, offsets = flat_values(texts)
+    starts, ends = word_bounds(data, offsets)
     # A word is read eight bytes at a time; each chunk is mixed with the bytes left to the end.
     padded = data.tobytes() + bytes(8)
     eight_at = np.ndarray(len(data) + 1, "<u8", padded.lower() if lower else padded, strides=1)
