@@ -199,7 +199,8 @@ def _lay_out_table(table: Element, flow: _Flow, outer: _Context) -> Iterator[Ite
                 continue
             yield _lay_out(cell, inner := _Flow(), context)
             column = next(at for at in count(column) if taken_until.get(at, 0) <= len(rows))
-            wide, high = (min(max(_number(cell, f"{way}span", 1), 1), MAX_SPAN) for way in ("col", "row"))
+            spans = (_number(cell, attribute, 1) for attribute in ("colspan", "rowspan"))
+            wide, high = (min(max(span, 1), MAX_SPAN) for span in spans)
             taken_until |= dict.fromkeys(range(column, column + wide), len(rows) + high)
             align = style.get("text-align") or cell.attributes.get("align", "").lower()
             cells.append(_Cell(column, wide, align, inner.finish()))

@@ -5,7 +5,7 @@ the documents of every n-gram. An n-gram of one document adds to no overlap, so
 travel back. A row then stays only if enough of its n-grams are shared to reach the threshold.
 
 A row block sends each n-gram once, with a count, so the most common n-gram costs a column block
-one entry per row block. Set sizes come from 64-bit hashes, and columns are the top 48 of those bits.
+one entry per row block. Set sizes come from 64-bit hashes, and columns are their top 48 bits.
 """
 
 import math

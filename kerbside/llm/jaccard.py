@@ -14,7 +14,7 @@ as one if it has fewer. Without words or without an id it links with nothing. Ro
 are one document with the links of them all. A similarity equal to the threshold is a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -35,6 +35,9 @@ from kerbside.sources.scratch import materialize
 _TILE = ["anchor", "left", "right"]
 _LINKS_PER_BATCH = 1 << 16
 
+# Makes result rows from a tile, the two rows of each of its links, and their overlaps.
+type _Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -62,7 +65,8 @@ class JaccardJoin:
         self._matrix = shared_rows(documents, width, self._threshold, blocking.text_bytes)
         self._linkable = self._matrix.where(F.col("n_shared") > 0)
         first = F.min(F.struct("doc_id", "row", "n_shingles", "n_shared", "prefix")).alias("first")
-        self._sets = materialize(self._linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+        firsts = self._linkable.groupBy("digest").agg(first)
+        self._sets = materialize(firsts.select("digest", "first.*"))
         self._members = materialize(self._group_by_anchor())
 
     def copies(self) -> DataFrame:
@@ -176,8 +180,8 @@ class JaccardJoin:
             (n_partners - 1).alias("last_partner"),
         )
 
-    def _multiply(self, placed: DataFrame, report, schema: str) -> DataFrame:
-        """Send each row to the tiles of its block with its partner blocks, and report their links."""
+    def _multiply(self, placed: DataFrame, report: _Report, schema: str) -> DataFrame:
+        """Send each row to the tiles of its block with each partner, and report their links."""
         partner = F.explode(F.sequence("first_partner", "last_partner"))
         tiles = (
             placed.join(self._linkable.select("row", "doc_id", "n_shingles", "columns"), "row")
@@ -191,7 +195,9 @@ class JaccardJoin:
         return tiles.mapInArrow(partial(_links, threshold=self._threshold, report=report), schema)
 
 
-def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction, report) -> Iterator[pa.RecordBatch]:
+def _links(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, report: _Report
+) -> Iterator[pa.RecordBatch]:
     """Multiply a partition's tiles one by one, and return what is reported in few batches."""
     top, bottom = threshold.as_integer_ratio()
     reports, n_links = [], 0
@@ -202,7 +208,8 @@ def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction, report) -> It
         left = Block.of(tile["columns"][:n_left])
         overlaps = overlap_counts(left, left if is_diagonal else Block.of(tile["columns"][n_left:]))
         sizes = tile["n_shingles"].to_numpy()
-        is_link = overlaps * (top + bottom) >= top * np.add.outer(sizes[:n_left], sizes[first_right:])
+        both_sizes = np.add.outer(sizes[:n_left], sizes[first_right:])
+        is_link = overlaps * (top + bottom) >= top * both_sizes
         ones, others = np.nonzero(np.triu(is_link, 1) if is_diagonal else is_link)
         reports.append(report(tile, ones, others + first_right, overlaps[ones, others]))
         if (n_links := n_links + len(reports[-1]) + 1) >= _LINKS_PER_BATCH:

@@ -17,7 +17,7 @@ def depth_for(n_points: int, leaf_points: int) -> int:
 
 @dataclass(frozen=True)
 class KdTree:
-    """The splitting planes. Node 1 is the root, and node ``n`` has children ``2n`` and ``2n + 1``."""
+    """The splitting planes. Node 1 is the root, and node n has the children 2n and 2n + 1."""
 
     depth: int
     axes: np.ndarray

@@ -1,6 +1,6 @@
 """Mixing sources to target weights by systematic sampling, in Spark SQL alone.
 
-Each document is expected ``target / source_size`` times. Within a source these expectations are laid
+A document is expected ``target / source_size`` times. Within a source these expectations are laid
 end to end from one random offset, and a document is drawn once for each whole number that its
 stretch crosses. So it is drawn its expectation rounded up or down. Documents are laid out by size,
 which keeps the words taken from a source within one longest document of its target.
@@ -100,7 +100,8 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    sized = documents.select("doc_id", "source", _content(), word_count(F.col("text")).alias("size"))
+    size = word_count(F.col("text")).alias("size")
+    sized = documents.select("doc_id", "source", _content(), size)
     units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
     words = F.sum(F.col("size") * F.col("n_rows")).alias("source_size")
     targets = source_targets(materialize(units.groupBy("source").agg(words)), recipe)

@@ -64,6 +64,6 @@ def search_in_tiles(
 
 
 def ranked(found: DataFrame, nearest_first: Column, k: int) -> DataFrame:
-    """Each ``query_id``'s first ``k`` rows with their ``rank`` from 1; ties go to the smaller id."""
+    """Each ``query_id``'s first ``k`` rows with their ``rank`` from 1; ties go to the lower id."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(nearest_first, "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row: a lone file of one task's size goes to all cores."""
+    """Read a table for costly work on each row: a lone small file is dealt out to all cores."""
     rows = read_table(spark, data_dir, name)
     path = Folder(spark, f"{data_dir}/{name}.parquet")
     if path.is_file() and path.n_bytes() <= ROW_GROUP_BYTES:

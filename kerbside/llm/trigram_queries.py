@@ -74,7 +74,7 @@ def _node(kind: str, argument) -> _Known:
         case "LITERAL":
             return _characters([argument])
         case "IN" if all(member.name in ("LITERAL", "RANGE") for member, _ in argument):
-            spans = (value if member.name == "RANGE" else (value,) * 2 for member, value in argument)
+            spans = (of if member.name == "RANGE" else (of, of) for member, of in argument)
             return _characters([code for low, high in spans for code in range(low, high + 1)])
         case "AT" | "ASSERT" | "ASSERT_NOT":
             return frozenset([""])

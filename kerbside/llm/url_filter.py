@@ -64,7 +64,8 @@ def apply_site_rules(pages: DataFrame, sites: Sequence[SiteRule]) -> DataFrame:
     fitting = F.when(F.lit(False), F.lit(None).cast("array<string>"))
     for site in sorted(sites, key=lambda s: (len(s.name), len(s.host), s.verdict), reverse=True):
         on_host = (host == site.host) | host.endswith(f".{site.host}")
-        fitting = fitting.when(on_host & path.startswith(site.path), F.lit([site.name, site.verdict]))
+        fits = on_host & path.startswith(site.path)
+        fitting = fitting.when(fits, F.lit([site.name, site.verdict]))
     parts = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     return parts.withColumns({"rule": fitting[0], "verdict": fitting[1]})
 
@@ -150,7 +151,8 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .select("key", F.explode_outer("tokens").alias("token"))
         .join(index, "token")
         .groupBy("key")
-        .agg(F.collect_set("token").alias("known"), F.flatten(F.collect_set("posted")).alias("posted"))
+        .agg(F.collect_set("token"), F.flatten(F.collect_set("posted")))
+        .toDF("key", "known", "posted")
         .select("key", F.array_min(F.transform(fitting, precedence))["rule"].alias("mined_rule"))
     )
     rows = pages.drop("mined_rule").select(key, F.struct("*").alias("row"))
