@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential and correct ``n_chars``. All rows stay, and clean ones are untouched."""
+    """Mask every credential and correct ``n_chars``. All rows stay, the clean ones untouched."""
     return secret_scan.redact_secrets(docs)
 
 
