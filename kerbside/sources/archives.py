@@ -113,13 +113,18 @@ def read_parts(snapshots: DataFrame, members: Column, columns: TableColumns) ->
 def feed_of_parts(stored: DataFrame, columns: TableColumns) -> Feed:
     """Stored ``read_parts`` as one feed that is scoped by ``feed_id`` and ``dt``.
 
-    Its extra table ``header`` lists each member's ``column_names``.
+    Its extra table ``header`` lists the ``column_names`` of each of those tables. Other tables,
+    which may be left from other dates, are no part of it.
     """
-    selected = {HEADER: ("table_name", "column_names"), **columns}
-    return Feed(
-        lambda name: stored.where(F.col("part") == name).select(*SNAPSHOT_KEY, *selected[name]),
-        SNAPSHOT_KEY,
-    )
+
+    def open_table(name: str) -> DataFrame:
+        rows = stored.where(F.col("part") == name)
+        if name != HEADER:
+            return rows.select(*SNAPSHOT_KEY, *columns[name])
+        headers = rows.where(F.col("table_name").isin(*columns))
+        return headers.select(*SNAPSHOT_KEY, "table_name", "column_names")
+
+    return Feed(open_table, SNAPSHOT_KEY)
 
 
 def read_snapshots(snapshots: DataFrame, columns: TableColumns) -> Feed:
@@ -132,15 +137,16 @@ def read_snapshots(snapshots: DataFrame, columns: TableColumns) -> Feed:
 def extract_members(snapshots: DataFrame, root: str) -> DataFrame:
     """Write each table member unchanged to ``root/feed=<id>/dt=<date>/`` and list what was written.
 
-    The files are in place when this returns. Running it again rewrites the same bytes.
+    The files are in place when this returns, each at its ``path`` below the root, since not every
+    member's name can be a file's. Running it again rewrites the same bytes.
     """
     folder = F.format_string("feed=%s/dt=%s", folder_name("feed_id"), F.col("dt").cast("string"))
     written = snapshots.select(*SNAPSHOT_KEY, folder.alias("folder"), "payload").mapInArrow(
         partial(zip_tasks.extract, root_uri=Folder(snapshots.sparkSession, root).uri),
         from_arrow_schema(zip_tasks.FILE_SCHEMA),
     )
-    table_name = _table_name().alias("table_name")
-    return materialize(written.select(*SNAPSHOT_KEY, "member", table_name, "n_bytes", "sha256"))
+    described = "member", _table_name().alias("table_name"), "n_bytes", "sha256", "path"
+    return materialize(written.select(*SNAPSHOT_KEY, *described))
 
 
 def _read_blocks(archives: DataFrame, headers_only: bool) -> DataFrame:

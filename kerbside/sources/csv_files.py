@@ -1,35 +1,109 @@
-"""Unpacked GTFS files, read as text by Spark's own CSV reader."""
+"""Unpacked GTFS files, read as text by the same rules as the members of an archive.
 
+Spark's CSV reader cannot tell how many fields a record has, so it is not used. One pass finds out
+whether every line is a whole record. If so, as is usual for the large tables, any number of tasks
+split the lines into fields. Only files with line breaks inside quotes are parsed one to a task.
+"""
+
+import logging
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.functions.times import utc_date
 from kerbside.gtfs import LINEAGE
+from kerbside.sources import csv_tasks
+from kerbside.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# A field after its comma: the text in quotes, if it opens with one, and the text after that.
+_FIELD = r', *+(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
+
+
+class CsvTable(NamedTuple):
+    """A file's ``records`` under its own header, and those ``rejected`` for having more fields."""
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": True}
+    records: DataFrame
+    rejected: DataFrame
 
 
-def read_csv_table(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """A raw table with the columns of the file's header, followed by the lineage.
+def read_csv_table(spark: SparkSession, path: str) -> CsvTable:
+    """Read a file, or a folder of parts that all have the same header.
 
-    Short records are padded with empty text, and those with text in the field after the last
-    column are left out. Unlike in an archive, a mere trailing comma passes, since Spark's reader
-    cannot see it. Without ``quoted_line_breaks``, a large file is split over many tasks.
+    Short records are padded with empty text and followed by the lineage. Rejected ones have
+    ``member, column_names, field_values``; if there are any, they are stored and logged.
     """
-    options = {**_DIALECT, "multiLine": quoted_line_breaks}
-    names = [name.strip() for name in spark.read.csv(path, **options).columns]
-    fields = [f"field_{index}" for index in range(len(names))]
-    schema = ", ".join(f"{name} string" for name in (*fields, "surplus"))
-    lineage = (
-        F.col("_metadata.file_name"),
-        utc_date("_metadata.file_modification_time").cast("string"),
-        F.lit(datetime.now(UTC).isoformat()),
+    names, rows, n_rejected = _read_by_line(spark, path) or _read_by_file(spark, path)
+    member, is_wide = path.rpartition("/")[2].rpartition("=")[2], F.size("fields") > len(names)
+    rejected = rows.where(is_wide).select(
+        F.lit(member).alias("member"),
+        F.lit(names).cast("array<string>").alias("column_names"),
+        F.col("fields").alias("field_values"),
+    )
+    if n_rejected:
+        rejected = materialize(rejected)
+        folder = rejected.inputFiles()[0].rpartition("/")[0]
+        log.warning("%d records of %s have too many fields; see %s", n_rejected, path, folder)
+    values = (F.coalesce(F.get("fields", index), F.lit("")) for index in range(len(names)))
+    modified_on = utc_date(F.timestamp_micros("modified_us")).cast("string")
+    lineage = F.lit(member), modified_on, F.lit(datetime.now(UTC).isoformat())
+    return CsvTable(rows.where(~is_wide).select(*values, *lineage).toDF(*names, *LINEAGE), rejected)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, modified_us, column_names, fields`` of each record of each file under a path.
+
+    Every file also gives one row with null fields. A file may be 2 GiB at most.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        "path", F.unix_micros("modificationTime").alias("modified_us"), "content"
+    )
+    blocks = files.mapInArrow(csv_tasks.read_files, from_arrow_schema(csv_tasks.FILE_BLOCK_SCHEMA))
+    return blocks.withColumn("fields", F.explode("records")).drop("records")
+
+
+def _read_by_line(spark: SparkSession, path: str) -> tuple[list[str], DataFrame, int] | None:
+    line = F.col("value")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim(line) != "")
+    opening = lines.where(F.col("_metadata.file_block_start") == 0)
+    if (first := opening.select(line.cast("binary"), _fields(line)).first()) is None:
+        return None
+    is_header, names = line.cast("binary") == first[0], [name.strip() for name in first[1]]
+    is_record = ~line.contains('"') | F.concat(F.lit(","), line).rlike(rf"\A(?:{_FIELD})*+\z")
+    modified_us = F.unix_micros("_metadata.file_modification_time")
+    are_records, n_rejected, n_like_header, last_modified_us = lines.agg(
+        F.bool_and(F.is_valid_utf8(line) & is_record),
+        F.count_if(F.size(_fields(line)) > len(names)),
+        F.count_if(is_header) - F.count_distinct("_metadata.file_path"),
+        F.max(modified_us),
+    ).first()
+    if not are_records or n_like_header < 0:
+        return None
+    rows = lines.where(~is_header).select(_fields(line), modified_us)
+    if n_like_header:
+        like_header = F.lit(first[1]), F.lit(last_modified_us)
+        rows = rows.union(spark.range(n_like_header).select(*like_header))
+    return names, rows.toDF("fields", "modified_us"), n_rejected
+
+
+def _read_by_file(spark: SparkSession, path: str) -> tuple[list[str], DataFrame, int]:
+    rows = materialize(read_whole_files(spark, path))
+    headers = rows.where(F.isnull("fields")).select("column_names").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The parts of {path} have different headers")
+    names = headers[0].column_names if headers else []
+    return names, rows.dropna(subset="fields"), rows.where(F.size("fields") > len(names)).count()
+
+
+def _fields(line: Column) -> Column:
+    quoted, bare = (
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), group) for group in (1, 2)
     )
-    return (
-        spark.read.csv(path, schema, **options)
-        .where(F.isnull("surplus"))
-        .select(*(F.coalesce(field, F.lit("")) for field in fields), *lineage)
-        .toDF(*names, *LINEAGE)
+    unquoted = F.zip_with(
+        quoted, bare, lambda text, rest: F.concat(F.replace(text, F.lit('""'), F.lit('"')), rest)
     )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(F.ltrim(line), ", *"))

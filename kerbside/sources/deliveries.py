@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.values import blank_to_null
-from kerbside.session import apply_defaults
 from kerbside.sources.files import Folder
 
 DELIVERY_TABLE = "feed_archives"
@@ -18,8 +17,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery table in ``folder``, or, if it has none, the ZIP files under it."""
     if not Folder(spark, folder).has(f"{DELIVERY_TABLE}.parquet"):
         return read_zip_folder(spark, folder)
-    reader = apply_defaults(spark).read.schema(DELIVERY_SCHEMA)
-    return reader.parquet(f"{folder}/{DELIVERY_TABLE}.parquet")
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/{DELIVERY_TABLE}.parquet")
 
 
 def read_zip_folder(spark: SparkSession, folder: str, feed_id: str = "default") -> DataFrame:
@@ -28,12 +26,7 @@ def read_zip_folder(spark: SparkSession, folder: str, feed_id: str = "default")
     Files outside any ``feed_id=`` folder belong to ``feed_id``. A file counts as fetched when it
     was last modified, so putting a new file in its place makes a new delivery.
     """
-    files = (
-        apply_defaults(spark)
-        .read.format("binaryFile")
-        .options(pathGlobFilter="*.zip", recursiveFileLookup=True)
-        .load(folder)
-    )
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     if files.isEmpty():
         raise FileNotFoundError(f"{folder} holds neither {DELIVERY_TABLE}.parquet nor ZIP files")
     feed_in_path = blank_to_null(F.regexp_extract("path", r".*/feed_id=([^/]*)/", 1))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.gtfs import LINEAGE, OPTIONAL_COLUMNS, RAW_TABLES, REQUIRED_MEMBERS, TABLE_SUFFIX
-from kerbside.session import apply_defaults
 from kerbside.sources.csv_files import read_csv_table
 from kerbside.sources.files import Folder
 
@@ -48,18 +47,27 @@ class Feed:
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
     """The feed in ``folder``: raw tables ``<name>.parquet``, or an unpacked archive's CSV files."""
-    files = Folder(apply_defaults(spark), folder)
-    if not files.has(f"stop_times{TABLE_SUFFIX}"):
+    if not (files := csv_files_in(spark, folder)):
         return Feed(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
     def open_file(name: str) -> DataFrame:
-        if not files.has(name + TABLE_SUFFIX):
+        if name not in files:
             raise FileNotFoundError(f"{folder} has no {name}{TABLE_SUFFIX}")
-        return read_csv_table(spark, f"{folder}/{name}{TABLE_SUFFIX}")
+        return read_csv_table(spark, files[name]).records
 
     return as_published(spark, open_file)
 
 
+def csv_files_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each table of an unpacked or exported feed; nothing for any other folder."""
+    files = {
+        name.removeprefix("member=").removesuffix(TABLE_SUFFIX): f"{folder}/{name}"
+        for name in Folder(spark, folder).names()
+        if name.endswith(TABLE_SUFFIX)
+    }
+    return files if "stop_times" in files else {}
+
+
 def as_published(spark: SparkSession, open_table: Callable[[str], DataFrame]) -> Feed:
     """A feed of tables as their publisher wrote them. Optional tables and columns may be absent."""
 

@@ -1,11 +1,9 @@
 """What executors do to a single ZIP archive, a format for which Spark has no codec.
 
 Members are streamed, so memory does not grow with their unpacked size. The module is pickled by
-value and imports nothing from the library, so executors need no copy of the package.
+value, like the one that it imports, so executors need no copy of the package.
 """
 
-import codecs
-import csv
 import hashlib
 import io
 import re
@@ -13,6 +11,7 @@ import sys
 import uuid
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, chain
 from urllib.parse import quote
 
@@ -20,10 +19,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from kerbside.sources.csv_tasks import BLOCK_RECORDS, CHUNK_BYTES, read_table
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 1 << 20
-BLOCK_RECORDS = 8192
 MAX_FILE_NAME = 200
 
 BLOCK_SCHEMA = pa.schema(
@@ -43,6 +42,7 @@ FILE_SCHEMA = pa.schema(
         "member": pa.string(),
         "n_bytes": pa.int64(),
         "sha256": pa.string(),
+        "path": pa.string(),
     }
 )
 
@@ -71,13 +71,12 @@ def read_blocks(batches: Iterator[pa.RecordBatch], headers_only: bool) -> Iterat
 
     A null record opens each member, so that empty members show too.
     """
-    csv.field_size_limit(2**31 - 1)
     blocks, n_records = [], 0
     for snapshot, archive, member in _table_members(batches):
         if snapshot["members"] is not None and member not in snapshot["members"]:
             continue
-        records = _records(archive, member)
-        header = {"member": member, "column_names": [name.strip() for name in next(records, [])]}
+        names, records = read_table(partial(archive.open, member))
+        header = {"member": member, "column_names": names}
         lines = chain([None], () if headers_only else records)
         for number, block in enumerate(batched(lines, BLOCK_RECORDS)):
             blocks.append({**snapshot, **header, "number": number, "records": block})
@@ -94,7 +93,9 @@ def extract(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.Rec
     drafts = f"{root}/_drafts"
     files.create_dir(drafts)
     copied = (
-        snapshot | _copy(archive, member, files, drafts, f"{root}/{snapshot['folder']}")
+        snapshot
+        | _copy(archive, member, files, drafts, f"{root}/{snapshot['folder']}")
+        | {"path": f"{snapshot['folder']}/{file_name(member)}"}
         for snapshot, archive, member in _table_members(batches)
     )
     for rows in batched(copied, BLOCK_RECORDS):
@@ -134,26 +135,6 @@ def _unpacks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
     return True
 
 
-def _is_utf8(archive: zipfile.ZipFile, member: str) -> bool:
-    try:
-        for _ in codecs.iterdecode(_chunks(archive, member), "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
-    if not _is_utf8(archive, member):
-        return
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        # Only the line itself tells a blank line from a record with one quoted empty field.
-        last_line = ""
-        for record in csv.reader((last_line := line for line in text), skipinitialspace=True):
-            if len(record) > 1 or any(record) or last_line.strip(" \r\n"):
-                yield record
-
-
 def _copy(
     archive: zipfile.ZipFile, member: str, files: FileSystem, drafts: str, folder: str
 ) -> dict:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.gtfs import MODEL_COLUMNS
-from kerbside.session import apply_defaults
 from kerbside.sources.deliveries import DELIVERY_SCHEMA, DELIVERY_TABLE
 from kerbside.sources.scratch import materialize
 from kerbside.sources.tables import KeyedTable
@@ -83,4 +82,4 @@ class Rollup:
 def _stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     # As a pattern, the name matches both a single file and a folder that is still growing.
     pattern = f"{folder}/{{{name}.parquet}}"
-    return apply_defaults(spark).readStream.schema(schema).options(**_FILE_SOURCE).parquet(pattern)
+    return spark.readStream.schema(schema).options(**_FILE_SOURCE).parquet(pattern)
