@@ -7,8 +7,9 @@ writer. Nothing is ever removed here; see ``superseded``. A table has one writer
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +25,36 @@ _VERSION_NAME = re.compile(r"v[0-9]{9}")
 
 @dataclass(frozen=True)
 class Version:
-    """One written folder: the whole table, or only the keys that changed."""
+    """One written folder: the whole table, or only the keys that changed.
+
+    Its ``details`` are a few JSON values that are committed with it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     is_whole: bool
+    details: dict = field(default_factory=dict)
 
     def rows(self) -> DataFrame:
         return read_back(self.spark, self.path, self.schema)
 
+    def noting(self, **details) -> "Version":
+        return replace(self, details=self.details | details)
+
     def commit(self) -> None:
-        note = {"schema": self.schema.jsonValue(), "is_whole": self.is_whole}
+        note = {"schema": self.schema.jsonValue(), "is_whole": self.is_whole, **self.details}
         Folder(self.spark, self.path).publish(_COMMIT_FILE, json.dumps(note))
 
 
+def commit_together(versions: Sequence[Version]) -> None:
+    """Commit versions of sibling tables so that all count from the moment one marker appears."""
+    marker = f"../../_releases/{uuid.uuid4().hex}"
+    for version in versions:
+        version.noting(awaits=marker).commit()
+    Folder(versions[0].spark, versions[0].path).create(marker)
+
+
 class VersionedTable:
     """A table that is replaced as a whole."""
 
@@ -53,10 +69,10 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The committed rows. Raises ``FileNotFoundError`` if nothing was ever committed."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._combine(versions)
+        return self._combine(self._committed())
+
+    def last_version(self) -> Version:
+        return self._committed()[-1]
 
     def prepare(self, rows: DataFrame) -> Version:
         """Write a replacement that stays invisible until it is committed."""
@@ -74,6 +90,11 @@ class VersionedTable:
         paths = (f"{self.path}/{name}" for name in self._version_names())
         return [path for path in paths if path < oldest_needed]
 
+    def _committed(self) -> list[Version]:
+        if not (versions := self._live_versions()):
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return versions
+
     def _combine(self, versions: list[Version]) -> DataFrame:
         if len(versions) > 1:
             raise ValueError(f"{self.path} holds changes by key; open it as a KeyedTable")
@@ -82,9 +103,12 @@ class VersionedTable:
     def _write(self, rows: DataFrame, is_whole: bool) -> Version:
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         version = Version(self.spark, f"{self.path}/v{number:09d}", rows.schema, is_whole)
-        rows.write.partitionBy(*self.partition_by).parquet(version.path)
+        self._save(rows, version.path)
         return version
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+
     def _version_names(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
 
@@ -95,9 +119,11 @@ class VersionedTable:
             if not self._folder.has(f"{name}/{_COMMIT_FILE}"):
                 continue
             note = json.loads(self._folder.read(f"{name}/{_COMMIT_FILE}"))
-            schema = StructType.fromJson(note["schema"])
-            versions.insert(0, Version(self.spark, f"{self.path}/{name}", schema, note["is_whole"]))
-            if note["is_whole"]:
+            if "awaits" in note and not self._folder.has(f"{name}/{note['awaits']}"):
+                continue
+            schema, is_whole = StructType.fromJson(note.pop("schema")), note.pop("is_whole")
+            versions.insert(0, Version(self.spark, f"{self.path}/{name}", schema, is_whole, note))
+            if is_whole:
                 break
         return versions
 
@@ -150,3 +176,47 @@ class KeyedTable(VersionedTable):
         changed = changes.where(~F.col("_cleared")).join(newest, [*self.key, "_age"], "left_semi")
         untouched = whole.rows().join(newest, self.key, "left_anti")
         return untouched.unionByName(changed.drop("_age", "_cleared")).select(whole.schema.names)
+
+
+class DatedTable(VersionedTable):
+    """A history by ``dt`` in which a write rewrites only the dates that it touches.
+
+    Each commit names the folder of every date, so a read opens just the dates that it asks for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        version = self.last_version()
+        folders = version.details["folders"]
+        paths = (f"{self.path}/{folders[day]}" for day in folders if dates is None or day in dates)
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Give the stored ``keys``, which include those of all ``rows``, exactly these rows."""
+        touched, folders = dates_of(keys), {}
+        if self.exists():
+            folders = self.last_version().details["folders"]
+            rows = rows.unionByName(self.read(touched).join(keys, self.key, "left_anti"))
+        version = self.prepare(rows)
+        folders = {day: folder for day, folder in folders.items() if day not in touched}
+        for name in Folder(self.spark, version.path).names():
+            if name.startswith("day="):
+                folders[name.removeprefix("day=")] = f"{version.path.rpartition('/')[2]}/{name}"
+        version.noting(folders=folders).commit()
+
+    def superseded(self) -> list[str]:
+        folders = self.last_version().details["folders"].values() if self.exists() else ()
+        in_use = {f"{self.path}/{folder.partition('/')[0]}" for folder in folders}
+        return [path for path in super().superseded() if path not in in_use]
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        by_day = rows.withColumn("day", F.col("dt")).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(path)
+
+
+def dates_of(rows: DataFrame) -> set[str]:
+    """The distinct ``dt`` as text: at most one entry per calendar day."""
+    return {row.dt for row in rows.select(F.col("dt").cast("string")).distinct().collect()}

@@ -9,7 +9,7 @@ from kerbside.operators.joins import constant_rows
 from kerbside.plans.run_lock import RunInProgressError, exclusive_run
 from kerbside.sources.files import Folder
 from kerbside.sources.scratch import materialize, scratch_root
-from kerbside.sources.tables import KeyedTable, VersionedTable
+from kerbside.sources.tables import DatedTable, KeyedTable, VersionedTable
 from tests.support.compare import assert_same_rows
 
 
@@ -44,6 +44,24 @@ def test_upserts_replace_whole_keys_and_can_be_repeated(spark, tmp_path, max_cha
     assert_same_rows(table.read(), [("a", 5), ("b", 6), ("007", 4)])
 
 
+def test_writing_one_date_again_and_again_leaves_the_files_of_the_others_in_use(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), ["key", "dt"])
+
+    def upsert(*rows):
+        given = constant_rows(spark, rows, "key string, dt date, value int")
+        table.upsert(given.dropna(), given)
+
+    upsert(("a", "2026-08-01", 1), ("a", "2026-08-02", 2), ("b", "2026-08-02", 3))
+    files = table.read(["2026-08-01"]).inputFiles()
+    for value in range(20):
+        upsert(("a", "2026-08-02", value))
+    assert table.read(["2026-08-01"]).inputFiles() == files
+    assert_same_rows(table.read().drop("dt"), [("a", 1), ("a", 19), ("b", 3)])
+    assert table.superseded() == [str(folder) for folder in sorted(tmp_path.iterdir())[1:-1]]
+    upsert(("a", "2026-08-01", None))
+    assert table.read(["2026-08-01"]).isEmpty()
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     root = scratch_root(spark).removeprefix("file:")
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
