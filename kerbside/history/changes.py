@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.ingest.snapshots import acceptable, current
+from kerbside.ingest.snapshots import acceptable, precedence
+from kerbside.operators.sequences import first_of_each
 from kerbside.sources.archives import HEADER, SNAPSHOT_KEY, read_lines, read_snapshots
 from kerbside.sources.scratch import materialize
 
@@ -63,7 +64,7 @@ def snapshot_catalog(deliveries: DataFrame) -> DataFrame:
     is_unchanged = F.col("digest") == F.lag("digest").over(by_date())
     span = F.datediff(F.max("dt"), F.min("dt")) + 1
     histories = materialize(
-        current(digests)
+        first_of_each(digests, SNAPSHOT_KEY, [precedence().desc()])
         .withColumn("is_unchanged", is_unchanged)
         .groupBy("feed_id")
         .agg(

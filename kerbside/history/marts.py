@@ -2,16 +2,18 @@
 
 import logging
 from fractions import Fraction
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.history.changes import old_and_new, snapshot_dates
+from kerbside.operators.joins import union_all
 from kerbside.sources.archives import SNAPSHOT_KEY, read_snapshots
 from kerbside.sources.scratch import materialize
-from kerbside.sources.tables import KeyedTable
+from kerbside.sources.tables import DatedTable, KeyedTable, dates_of
 from kerbside.warehouse.conversions import build_status, buildable
 from kerbside.warehouse.frequency import MART_KEY, MEASURES, stop_measures
 
@@ -43,19 +45,41 @@ class FrequencyHistory:
     """The stored marts of all snapshots, partitioned by date, and how each build ended."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.measures = KeyedTable(spark, f"{root}/measures", SNAPSHOT_KEY, partition_by=["dt"])
+        self.measures = DatedTable(spark, f"{root}/measures", SNAPSHOT_KEY)
         self.builds = KeyedTable(spark, f"{root}/builds", SNAPSHOT_KEY)
 
     def process(self, snapshots: DataFrame, agency_id: str) -> None:
         """Build the snapshots and replace exactly their part of the history."""
         built = build_marts(snapshots, agency_id)
-        self.measures.upsert(built.measures.hint("rebalance", "dt"), clear=built.builds)
+        self.measures.upsert(built.measures, built.builds)
         self.builds.upsert(built.builds)
         if n_failed := built.builds.where(F.col("failure").isNotNull()).count():
             log.warning("%d snapshots could not be built; see %s", n_failed, self.builds.path)
 
-    def read(self) -> SnapshotMarts:
-        return SnapshotMarts(self.builds.read(), self.measures.read())
+    def newest_measures(self, feeds: DataFrame) -> DataFrame:
+        """The mart of each feed's latest good snapshot. No other date is opened."""
+        good = self.builds.read().where(F.isnull("failure")).join(feeds, "feed_id", "left_semi")
+        newest = materialize(good.groupBy("feed_id").agg(F.max("dt").alias("dt")))
+        return self.measures.read(dates_of(newest)).join(newest, SNAPSHOT_KEY, "left_semi")
+
+
+def build_newest(snapshots: DataFrame, agency_id: str, n_good: int) -> SnapshotMarts:
+    """Build each feed's snapshots from the newest back, until ``n_good`` of them have succeeded.
+
+    A feed that still lacks some takes that many more, and then twice as many on each further pass.
+    """
+    age = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("dt")))
+    ages = materialize(snapshots.select(*SNAPSHOT_KEY, age.alias("age")))
+    wanted, passes = ages.where(F.col("age") <= n_good), []
+    for doublings in count():
+        passes.append(build_marts(snapshots.join(wanted, SNAPSHOT_KEY, "left_semi"), agency_id))
+        built = SnapshotMarts(*map(union_all, zip(*passes)))
+        n_more = (n_good - F.count_if(F.isnull("failure"))) * 2**doublings
+        progress = built.builds.groupBy("feed_id").agg(F.count("*"), n_more)
+        progress = progress.toDF("feed_id", "n", "more")
+        wanted = materialize(ages.join(progress, "feed_id").where("age > n AND age <= n + more"))
+        if wanted.isEmpty():
+            return built
 
 
 def last_two(marts: SnapshotMarts) -> tuple[DataFrame, DataFrame]:
@@ -123,9 +147,11 @@ def service_cuts(marts: SnapshotMarts, max_share: float) -> DataFrame:
         .withColumn("severity", F.when(new_visits == 0, "lost").otherwise("cut"))
     )
     # An alert meets its own stop's history, which has at most one row per calendar day.
-    recovers = (F.col("later_dt") > F.col("dt")) & (F.col("total_pasadas") >= old_visits)
+    later = visits.toDF(*(f"later_{name}" for name in visits.columns))
+    recovers = [F.col("later_dt") > F.col("dt"), F.col("later_total_pasadas") >= old_visits]
+    same_stop = [F.col(name) == F.col(f"later_{name}") for name in FEED_MART_KEY]
     return (
-        alerts.join(visits.withColumnRenamed("dt", "later_dt"), FEED_MART_KEY)
+        alerts.join(later, same_stop + recovers, "left")
         .groupBy(alerts.columns)
-        .agg(F.min(F.when(recovers, F.col("later_dt"))).alias("recovered_dt"))
+        .agg(F.min("later_dt").alias("recovered_dt"))
     )

@@ -75,7 +75,7 @@ def merge_mart_changes(
 
     A mart that does not exist yet starts from each feed's good snapshot before that.
     """
-    built = marts.build_marts(snapshots_of(read_deliveries(spark, data_dir)), agency_id)
+    built = marts.build_newest(snapshots_of(read_deliveries(spark, data_dir)), agency_id, n_good=2)
     old, new = marts.last_two(built)
     root = store or scratch_path(spark, "history")
     target = KeyedTable(spark, f"{root}/current_mart", marts.FEED_MART_KEY)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.defaults import EXTRACTION_DATE, FEED_BUCKETS
+from kerbside.failures import signal_failed_feeds
+from kerbside.ingest.export import AgencyExport
 from kerbside.ingest.landing import ArchiveStore
 from kerbside.ingest.raw import (
     RECORD_COLUMNS,
@@ -19,10 +21,13 @@ from kerbside.ingest.raw import (
     with_staleness,
 )
 from kerbside.ingest.snapshots import feeds_without, snapshots_of, split_latest
+from kerbside.operators.joins import union_all
 from kerbside.sources import archives
+from kerbside.sources.csv_files import read_csv_table
 from kerbside.sources.deliveries import read_deliveries
-from kerbside.sources.scratch import materialize, scratch_path
-from kerbside.sources.tables import VersionedTable
+from kerbside.sources.feed import csv_files_in, read_feed
+from kerbside.sources.scratch import scratch_path
+from kerbside.sources.tables import KeyedTable, VersionedTable
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +51,29 @@ def land_feed_archives(
 
 
 def archive_members(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Unpack every snapshot to shared storage, and list the table files with size and checksum."""
-    root = f"{store or scratch_path(spark, 'ingest')}/members"
-    return archives.extract_members(snapshots_of(read_deliveries(spark, data_dir)), root)
+    """Unpack every snapshot to shared storage, and list the table files with size and checksum.
+
+    The table ``member_manifest`` keeps that list, with each file's path below ``members``.
+    """
+    root, snapshots = store or scratch_path(spark, "ingest"), _snapshots(spark, data_dir)
+    members = archives.extract_members(snapshots, f"{root}/members")
+    KeyedTable(spark, f"{root}/member_manifest", archives.SNAPSHOT_KEY).upsert(members)
+    return members.drop("path")
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The records of all snapshots as text with lineage. Rejected ones are stored beside them."""
     root = store or scratch_path(spark, "ingest")
-    lines = with_lineage(archives.read_lines(snapshots_of(read_deliveries(spark, data_dir))))
+    lines = with_lineage(archives.read_lines(_snapshots(spark, data_dir)))
     stored = VersionedTable(spark, f"{root}/records", partition_by=["kind"]).replace(lines)
     return stored.where(F.col("kind") == archives.RECORD).select(RECORD_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all snapshots that have more fields than their header, for the publisher."""
-    lines = archives.read_lines(snapshots_of(read_deliveries(spark, data_dir)))
+    """The records of all snapshots, or of an unpacked feed, with more fields than their header."""
+    if files := csv_files_in(spark, data_dir):
+        return union_all(read_csv_table(spark, path).rejected for path in files.values())
+    lines = archives.read_lines(_snapshots(spark, data_dir))
     return lines.where(F.col("kind") == archives.REJECTED).drop("kind", "table_name")
 
 
@@ -70,8 +82,8 @@ def load_raw_latest(spark: SparkSession, data_dir: str, store: str | None = None
     deliveries = read_deliveries(spark, data_dir)
     landing, raw = _layers(spark, store)
     landing.land(deliveries)
-    raw.load(materialize(landing.latest()))
-    raw.report_absent(feeds_without(deliveries, raw.headers()))
+    raw.load(landing.latest())
+    _report_absent(raw, feeds_without(deliveries, raw.headers()))
     return load_totals(with_staleness(raw.summary()).where(~F.col("stale")))
 
 
@@ -82,7 +94,7 @@ def load_raw_for_date(
     deliveries = read_deliveries(spark, data_dir)
     landing, raw = _layers(spark, store)
     landing.land(deliveries, dt)
-    snapshots = materialize(landing.read(dt))
+    snapshots = landing.read(dt)
     raw.load(snapshots)
     loaded = (
         raw.summary()
@@ -94,7 +106,7 @@ def load_raw_for_date(
             F.size("column_names").alias("n_columns"),
         )
     )
-    absent = raw.report_absent(feeds_without(deliveries, snapshots)).withColumns(
+    absent = _report_absent(raw, feeds_without(deliveries, snapshots)).withColumns(
         {"table_name": F.lit("*"), "status": F.lit("absent")}
     )
     return loaded.unionByName(absent, allowMissingColumns=True)
@@ -103,12 +115,30 @@ def load_raw_for_date(
 def reload_raw_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load each feed's history, refresh it with the newest day, and show what the tables hold."""
     _, raw = _layers(spark, store)
-    for snapshots in split_latest(snapshots_of(read_deliveries(spark, data_dir))):
+    for snapshots in split_latest(_snapshots(spark, data_dir)):
         raw.load(snapshots)
     tables = with_staleness(raw.summary())
     return tables.select(*TABLE_KEY, "dt", "n_rows", "column_names", "stale")
 
 
+def export_agency_feeds(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Split the raw tables into one CSV feed per agency, and count and checksum the files."""
+    feed = read_feed(spark, data_dir)
+    export = AgencyExport(spark, f"{store or scratch_path(spark, 'ingest')}/agency_feeds")
+    export.publish(feed)
+    return export.checksums(feed)
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots_of(read_deliveries(spark, data_dir))
+
+
+def _report_absent(raw: RawLayer, feeds: DataFrame) -> DataFrame:
+    absent = raw.absent_feeds.replace(feeds)
+    signal_failed_feeds(absent, "No snapshot to load")
+    return absent
+
+
 def _layers(
     spark: SparkSession, store: str | None, feed_buckets: int | None = FEED_BUCKETS
 ) -> tuple[ArchiveStore, RawLayer]:

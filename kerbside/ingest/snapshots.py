@@ -42,21 +42,35 @@ def acceptable(deliveries: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == "ok").select(deliveries.columns)
 
 
-def current(candidates: DataFrame) -> DataFrame:
-    """The snapshot of each feed and date among acceptable deliveries."""
-    return first_of_each(candidates, SNAPSHOT_KEY, [precedence().desc()])
+def current(deliveries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The deliveries that are snapshots, if the acceptable ones are the ``candidates``.
+
+    Winners are settled on the small columns and stored, so no payload is sorted to find them.
+    """
+    standing = precedence().alias("standing")
+    winners = materialize(
+        candidates.groupBy(*SNAPSHOT_KEY, standing)
+        .count()
+        .groupBy(SNAPSHOT_KEY)
+        .agg(F.max(F.struct("standing", "count")).alias("best"))
+        .select(*SNAPSHOT_KEY, "best.*")
+    )
+    ranked = deliveries.select("*", standing)
+    chosen = ranked.join(winners, [*SNAPSHOT_KEY, "standing"], "semi").select(deliveries.columns)
+    if winners.where(F.col("count") > 1).isEmpty():
+        return chosen
+    return first_of_each(chosen, SNAPSHOT_KEY, ["source_host"])
 
 
 def snapshots_of(deliveries: DataFrame) -> DataFrame:
     """All snapshots that landing the deliveries would leave, without storing them."""
-    return current(acceptable(deliveries))
+    return current(with_typed_date(deliveries), acceptable(deliveries))
 
 
 def split_latest(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each feed's earlier snapshots, and its snapshot with the greatest date."""
-    stored = materialize(snapshots)
-    newest = materialize(stored.groupBy("feed_id").agg(F.max("dt").alias("dt")))
-    return tuple(stored.join(newest, SNAPSHOT_KEY, how) for how in ("left_anti", "left_semi"))
+    newest = materialize(snapshots.groupBy("feed_id").agg(F.max("dt").alias("dt")))
+    return tuple(snapshots.join(newest, SNAPSHOT_KEY, how) for how in ("left_anti", "left_semi"))
 
 
 def feeds_without(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:

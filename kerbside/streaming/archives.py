@@ -38,7 +38,8 @@ class LandingStream:
 
     def _land(self, deliveries: DataFrame) -> None:
         reason = F.when(F.col("action") == "bad_date", "bad_date").otherwise(F.col("status"))
-        reasons = self.archives.land(deliveries).select("delivery_id", reason.alias("reason"))
+        ledger = self.archives.land(deliveries, validate_skipped=True)
+        reasons = ledger.select("delivery_id", reason.alias("reason"))
         self.quarantine.upsert(deliveries.join(reasons.where("reason != 'ok'"), "delivery_id"))
 
 
@@ -68,9 +69,7 @@ class LatestMartStream:
         standing = snapshots.precedence().alias("standing")
         self._sources.upsert(winners.select(*SNAPSHOT_KEY, standing))
         feeds = winners.select("feed_id").distinct()
-        marts = self.history.read()
-        newest = marts.good.join(feeds, "feed_id").groupBy("feed_id").agg(F.max("dt").alias("dt"))
-        served = marts.measures.join(materialize(newest), SNAPSHOT_KEY, "left_semi")
+        served = self.history.newest_measures(feeds)
         self._serving.upsert(served.select(*FEED_MART_KEY, "dt", *MEASURES), clear=feeds)
 
     def _not_outranked(self, arrivals: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from kerbside.gtfs import LINEAGE
@@ -16,7 +17,7 @@ from kerbside.sources import zip_tasks
 from kerbside.sources.archives import extract_members
 from kerbside.sources.csv_files import read_csv_table
 from kerbside.sources.feed import read_feed
-from kerbside.sources.tables import Version
+from kerbside.sources.tables import Version, VersionedTable
 from kerbside.timetable.supply import route_vehicle_km
 from tests.support.archives import archive_of, delivery, frame, members_of, write_deliveries, zipped
 from tests.support.compare import assert_same_rows, defined, tuples
@@ -31,7 +32,7 @@ def with_members(**extra: bytes) -> bytes:
     return zipped(members_of(small_feed()) | {f"{name}.txt": text for name, text in extra.items()})
 
 
-@settings(deadline=None, database=None)
+@search_settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.text(' ",\r\n\t\\#aé\0'), min_size=1, max_size=4), max_size=6))
 def test_any_text_survives_a_csv_round_trip(records):
     text = io.StringIO()
@@ -134,14 +135,65 @@ def test_a_feed_that_lacks_the_date_is_reported_and_left_alone(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [False, True])
-def test_a_file_reads_like_a_member_but_for_a_trailing_comma(spark, tmp_path, quoted_line_breaks):
-    text = '\ufeffa , b\r\n007,  "x, ""y"""\r\n\r\nNA\r\n,\r\n#\\,null \r\n1,2,3\r\n1,2,\r\n'
-    content = (text + '"two\nlines",\r\n' * quoted_line_breaks).encode()
-    (tmp_path / "t.txt").write_bytes(content)
-    table = read_csv_table(spark, str(tmp_path / "t.txt"), quoted_line_breaks)
-    header, records, _ = parse_csv(content)
-    assert table.columns == [*header, *LINEAGE]
-    assert_same_rows(table.select(header), [*records, ["1", "2"]])
+def test_a_file_accepts_and_rejects_what_a_member_does(spark, tmp_path, quoted_line_breaks):
+    lines = ["\N{BOM}  ", "a , b", '007,  "x, ""y"""', "", "NA", ",", "#\\,null ", '""', "a , b"]
+    lines += ['x"y,"z"z"', "\t", "3,4,5", "1,2,", "6,7,,x", *['"two\nlines",'] * quoted_line_breaks]
+    content = "\r\n".join(lines).encode()
+    (tmp_path / "stop_times.txt").write_bytes(content)
+    table = read_csv_table(spark, str(tmp_path / "stop_times.txt"))
+    header, records, rejected = parse_csv(content)
+    assert table.records.columns == [*header, *LINEAGE] and len(rejected) == 3
+    assert_same_rows(table.records.select(header), records)
+    listed = [("stop_times.txt", header, record) for record in rejected]
+    assert_same_rows(queries.rejected_records(spark, str(tmp_path)), listed)
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    lines = ["trip_id,stop_id", *(f'T{number},"S, {number}"' for number in range(10_000))]
+    (tmp_path / "stop_times.txt").write_text("\n".join(lines))
+    visits = read_feed(spark, str(tmp_path))["stop_times"]
+    found = tuples(visits.selectExpr("stop_id", "spark_partition_id()"))
+    assert sorted(stop for stop, _ in found) == sorted(f"S, {number}" for number in range(10_000))
+    assert len({task for _, task in found}) > 5
+
+
+def test_reading_a_feed_leaves_the_session_alone(spark, folder_of):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    queries.validate_archives(session, folder_of("hostile"))
+    read_feed(session, folder_of("hostile"))
+    assert session.conf.get(setting, None) is None
+
+
+def test_the_manifest_leads_to_a_member_with_a_long_name(spark, tmp_path):
+    rows = [delivery(1, "2026-08-01", with_members(**{"y" * 300: b"content"}))]
+    queries.archive_members(spark, write_deliveries(tmp_path, rows), str(tmp_path))
+    manifest = VersionedTable(spark, f"{tmp_path}/member_manifest").read()
+    path = dict(tuples(manifest, "table_name", "path"))["y" * 300]
+    assert (tmp_path / "members" / path).read_bytes() == b"content"
+
+
+def test_reloading_one_feed_writes_only_its_rows(spark, tmp_path):
+    raw = RawLayer(spark, str(tmp_path))
+    both = [delivery(number, "2026-08-01", OLD, feed) for number, feed in enumerate("FG")]
+    for rows in (both, [both[0], delivery(3, "2026-08-02", NEW, "G")]):
+        raw.load(raw.not_loaded(snapshots_of(frame(spark, *rows))))
+    assert set(tuples(spark.read.parquet(raw.folders_in_use()[0]), "feed_id")) == {("G",)}
+    agencies = raw.summary().where("table_name = 'agency'").select("feed_id", "dt", "n_rows")
+    assert_same_rows(agencies, [("F", FIRST, 2), ("G", SECOND, 1)])
+
+
+def test_landing_unzips_nothing_decided_and_opens_no_other_date(spark, tmp_path, monkeypatch):
+    store = ArchiveStore(spark, str(tmp_path))
+    stored = [delivery(1, "2026-08-01", OLD), delivery(2, "2026-08-02", OLD)]
+    store.land(frame(spark, *stored))
+    # Damaged on purpose: any read of the first date would now fail.
+    (tmp_path / "feed=F" / "dt=2026-08-01" / "damaged.parquet").write_bytes(b"no parquet")
+    monkeypatch.setattr(zip_tasks, "inspect", lambda payload: payload and 1 / 0)
+    again = [stored[1], delivery(3, "2026-08-02", NEW), delivery(4, "latest", NEW)]
+    ledger = store.land(frame(spark, *again)).select("delivery_id", "action")
+    assert_same_rows(ledger, [(2, "landed"), (3, "skipped"), (4, "bad_date")])
+    assert tuples(store.latest(), "delivery_id") == [(2,)]
 
 
 def test_reports_run_on_a_loaded_or_unpacked_feed_that_has_no_shapes(spark, tmp_path):
