@@ -61,8 +61,19 @@ def strictly(parse: Parser, name: str, owner: str, text: Column | None = None) -
     where it would trip over rows that are none of the job's business.
     """
     text = F.col(name) if text is None else text
-    message = F.format_string(f"Cannot convert {name} '%s' ({owner} '%s')", text, F.col(owner))
-    return F.coalesce(parse(text), F.when(text.isNotNull(), F.raise_error(message)))
+    return F.coalesce(parse(text), F.when(text.isNotNull(), _refusal(name, text, owner)))
+
+
+def malformed(parse: Parser, text: ColumnOrName) -> Column:
+    """The text if it does not parse, else null."""
+    return F.when(parse(text).isNull(), column(text))
+
+
+def guarded(value: Column, owner: str, **offenders: Column) -> Column:
+    """The value, but an error as from ``strictly`` if any of the named texts is not null."""
+    for name, text in offenders.items():
+        value = F.when(text.isNotNull(), _refusal(name, text, owner)).otherwise(value)
+    return value
 
 
 def folder_name(identifier: ColumnOrName) -> Column:
@@ -71,3 +82,7 @@ def folder_name(identifier: ColumnOrName) -> Column:
     return F.when(identifier.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"), identifier).otherwise(
         F.concat(F.lit("~"), F.sha2(identifier, 256))
     )
+
+
+def _refusal(name: str, text: Column, owner: str) -> Column:
+    return F.raise_error(F.format_string(f"Cannot convert {name} '%s' ({owner} '%s')", text, owner))

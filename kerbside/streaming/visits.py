@@ -10,8 +10,12 @@ from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.sources.feed import Feed
 from kerbside.sources.tables import KeyedTable
 from kerbside.streaming.runtime import STOP_TIMES_SCHEMA, Rollup, each_update, start
-from kerbside.warehouse.frequency import MART_KEY, frequency_measures, tally_visits
-from kerbside.warehouse.staging import located_stops
+from kerbside.warehouse.frequency import (
+    MART_KEY,
+    at_located_stops,
+    frequency_measures,
+    tally_visits,
+)
 from kerbside.warehouse.star import fact_copies, weighted_visits
 
 
@@ -34,8 +38,7 @@ class FrequencyStream:
         return self._measures.summary.read()
 
     def _located_measures(self, tallies: DataFrame) -> DataFrame:
-        stops = located_stops(self.feed["stops"])
-        return frequency_measures(tallies, MART_KEY).join(stops, "stop_id", "left_semi")
+        return at_located_stops(frequency_measures(tallies, MART_KEY), self.feed)
 
 
 class TimeCheckStream:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.arithmetic import quotient, quotient_half_up, shift_left, sum_or_zero
 from kerbside.functions.times import service_hour
+from kerbside.functions.values import blank_to_null, guarded, malformed, parse_decimal
 from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.sources.feed import Feed
-from kerbside.warehouse.staging import located_stops, stop_attributes
+from kerbside.warehouse.staging import COORDINATES, located_stops, stop_attributes
 from kerbside.warehouse.star import agency_visits
 
 MART_KEY = ["stop_id", "day_type"]
@@ -82,7 +83,7 @@ def stop_frequency(fact: DataFrame, stops: DataFrame, scope: Sequence[str] = ())
 def agency_mart(feed: Feed, agency_id: str) -> DataFrame:
     """The same mart straight from the raw tables, in one pass and without building the fact.
 
-    Only arrivals and coordinates are converted on this way, so only they can fail it.
+    A malformed value in any row that the mart is made from fails it, as it fails a full build.
     """
     key, measures = feed.key("stop_id"), _agency_measures(feed, agency_id)
     located = measures.join(located_stops(feed["stops"]).select(*key, *_STOP_ATTRIBUTES), key)
@@ -91,8 +92,16 @@ def agency_mart(feed: Feed, agency_id: str) -> DataFrame:
 
 def stop_measures(feed: Feed, agency_id: str) -> DataFrame:
     """The mart's measures alone, exactly one row per stop and day type even if stops repeat."""
-    measures = _agency_measures(feed, agency_id)
-    return measures.join(located_stops(feed["stops"]), feed.key("stop_id"), "left_semi")
+    return at_located_stops(_agency_measures(feed, agency_id), feed)
+
+
+def at_located_stops(measures: DataFrame, feed: Feed) -> DataFrame:
+    """The measures of the stops that are in the mart. A malformed coordinate fails both alike."""
+    key = feed.key("stop_id")
+    offences = (F.min(malformed(parse_decimal, blank_to_null(c))).alias(c) for c in COORDINATES)
+    stops = located_stops(feed["stops"]).groupBy(key).agg(*offences)
+    converts = guarded(F.lit(True), "day_type", **{name: F.col(name) for name in COORDINATES})
+    return measures.join(stops, key).where(converts).select(measures.columns)
 
 
 def distinct_measures(mart: DataFrame) -> DataFrame:

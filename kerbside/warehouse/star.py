@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import parse_duration
-from kerbside.functions.values import strictly
+from kerbside.functions.times import is_duration, parse_duration
+from kerbside.functions.values import guarded, malformed, parse_date, parse_integer, strictly
 from kerbside.gtfs import DAY_TYPES, MODEL_COLUMNS
 from kerbside.operators.joins import splittable
 from kerbside.sources.feed import Feed
@@ -70,26 +70,37 @@ def fact_copies(feed: Feed, agency_id: str, by_route: bool = False) -> DataFrame
     A visit is staged once per staged row of its trip, and each of those meets every staged row
     again, with every day type of its service. Repeated keys thus multiply. Counting the products
     on the trips lets the largest table be joined once, to one row per trip and day type.
+
+    A route type, direction or service date in scope that does not convert fails the job.
     """
     trip_key = feed.key("trip_id")
+    listing = guarded(F.lit(1), "agency_id", route_type=malformed(parse_integer, "route_type"))
     routes = (
         scope_routes(feed["routes"], agency_id)
-        .groupBy(feed.key("route_id"))
-        .agg(F.count("*").alias("listings"))
+        .groupBy(feed.key("route_id", "agency_id"))
+        .agg(F.sum(listing).alias("listings"))
     )
+    dates = ("start_date", "end_date")
     services = (
-        feed_day_types(feed)
+        feed["calendar"]
+        .select(*feed.key("service_id", *dates), *day_flags())
         .groupBy(feed.key("service_id"))
-        .agg(*(F.count_if(F.col("day_type") == label).alias(label) for label in DAY_TYPES))
+        .agg(
+            *(F.count_if(F.greatest(*days)).alias(label) for label, days in DAY_TYPES.items()),
+            *(F.min(malformed(parse_date, name)).alias(name) for name in dates),
+        )
     )
     grain = [*trip_key, "route_id"] if by_route else trip_key
     trips = (
         feed["trips"]
-        .select(*trip_key, "route_id", "service_id")
+        .select(*trip_key, "route_id", "service_id", "direction_id")
         .join(splittable(routes), feed.key("route_id"))
     )
     staged = F.sum("listings").alias("staged")
-    matches = [F.sum(F.col("listings") * F.col(label)).alias(label) for label in DAY_TYPES]
+    offenders = {name: F.col(name) for name in dates}
+    offenders["direction_id"] = malformed(parse_integer, "direction_id")
+    listings = guarded(F.col("listings"), "agency_id", **offenders)
+    matches = [F.sum(listings * F.col(label)).alias(label) for label in DAY_TYPES]
     grouped = trips.join(splittable(services), feed.key("service_id"), "left").groupBy(grain)
     if by_route:
         per_trip = splittable(trips.groupBy(trip_key).agg(staged))
@@ -108,11 +119,20 @@ def weighted_visits(
 ) -> DataFrame:
     """The fact table's arrivals with repeats held as a count, from raw visits and ``fact_copies``.
 
-    Reports that only aggregate the fact read this instead. ``stop_times`` may be a stream.
+    Reports that only aggregate the fact read this instead. ``stop_times`` may be a stream. Whatever
+    the fact would fail on fails the arrival.
     """
-    visits = stop_times.select(*scope, "trip_id", "stop_id", "arrival_time")
+    departure = F.col("departure_time")
+    is_odd = ~departure.eqNullSafe(F.col("arrival_time")) & ~is_duration(departure)
+    arrival = guarded(
+        _interval("arrival"),
+        "day_type",
+        departure_time=F.when(is_odd, departure),
+        stop_sequence=malformed(parse_integer, "stop_sequence"),
+    )
+    visits = stop_times.select(*scope, *MODEL_COLUMNS["stop_times"])
     return visits.join(copies, [*scope, "trip_id"]).select(
-        *copies.columns, "stop_id", _interval("arrival")
+        *copies.columns, "stop_id", arrival.alias("arrival_interval")
     )
 
 

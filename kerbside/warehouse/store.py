@@ -11,7 +11,8 @@ from kerbside.operators.counts import count_rows
 from kerbside.operators.joins import union_all
 from kerbside.session import concurrently
 from kerbside.sources.feed import Feed
-from kerbside.sources.tables import VersionedTable
+from kerbside.sources.tables import VersionedTable, commit_together
+from kerbside.warehouse.conversions import build_status, buildable
 from kerbside.warehouse.frequency import stop_frequency
 from kerbside.warehouse.models import FACT, MART, STAR_TABLES, STOP_DIMENSION, TABLES, VIEWS, Models
 
@@ -37,6 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.builds = self.table("builds")
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
@@ -56,16 +58,25 @@ class Warehouse:
         self.publish(models, conversion_scan.save)
         return self.expose(models)
 
+    def build_feeds(self, feeds: Feed, agency_id: str) -> DataFrame:
+        """Publish the feeds that can be built, and return each feed's ``failure`` or null."""
+        builds = self.builds.replace(build_status(feeds, agency_id))
+        self.publish(Models(buildable(feeds, builds), agency_id))
+        return builds
+
+    def built_feeds(self, feeds: Feed, agency_id: str) -> dict[str, DataFrame]:
+        """The eleven models of what ``build_feeds`` published."""
+        return self.expose(Models(buildable(feeds, self.builds.read()), agency_id))
+
     def publish(self, models: Models, *conditions: Callable[[], None]) -> None:
-        """Write the star schema, then the mart from it, and only then commit all five tables.
+        """Write the star schema, then the mart from it, and then commit all five tables at once.
 
         ``conditions`` run beside the writes; if one raises, nothing is committed.
         """
         writes = [partial(self.table(name).prepare, models[name]) for name in STAR_TABLES]
         star = dict(zip(STAR_TABLES, concurrently(self.spark, call, [*writes, *conditions])))
         mart = stop_frequency(star[FACT].rows(), star[STOP_DIMENSION].rows(), models.scope)
-        for version in (*star.values(), self.table(MART).prepare(mart)):
-            version.commit()
+        commit_together([*star.values(), self.table(MART).prepare(mart)])
 
     def expose(self, models: Models) -> dict[str, DataFrame]:
         """Register the views of ``models`` and the stored tables as temporary SQL views."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from kerbside.cli import find_queries
 from kerbside.coverage import distribution, maps, ranking
 from kerbside.quality import suite
 from kerbside.quality.checks import all_passed, run_checks
@@ -110,6 +111,28 @@ def test_a_malformed_value_in_scope_stops_the_build(
     assert conversion_failures(broken, "AG0").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("table", "row"),
+    [
+        ("routes", ("R1", "AG0", "", "", "bus", "", "")),
+        ("trips", ("T1", "R1", "WK", "", "3.0", "")),
+        ("stop_times", ("T1", "A", "08:30:00", "08:30", "3")),
+        ("stop_times", ("T1", "A", None, None, "x")),
+        ("stops", ("D", "Half blank", "", "46,2", "")),
+        ("calendar", ("WK", *"0000000", "20260230", None)),
+    ],
+)
+def test_every_way_to_the_mart_refuses_the_same_values(spark, tmp_path, table, row):
+    folder = write_feed(tmp_path, small_feed() | {table: [*small_feed()[table], row]})
+
+    def assert_refused(name: str) -> None:
+        with pytest.raises(PySparkException, match="Cannot convert"):
+            find_queries()[name](spark, folder).collect()
+
+    ways = "stop_frequency weekend_service_gap weekend_service_model stream_stop_frequency".split()
+    concurrently(spark, assert_refused, ways)
+
+
 def test_times_of_trips_that_never_run_are_not_converted(spark, tmp_path):
     tables = small_feed()
     tables["stop_times"] += [("T5", "A", "", "", "2"), ("T6", "B", "late", "", "2")]
