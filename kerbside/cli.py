@@ -4,12 +4,14 @@ import argparse
 import importlib
 import inspect
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from kerbside.failures import JobFailure
 from kerbside.quality.checks import all_passed
 from kerbside.session import build_session
 
@@ -41,17 +43,22 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one query. The exit status is 1 if its result is a report with failed checks."""
+    """Run one query. The exit status is 1 if a feed failed, or if a reported check did."""
     options = vars(_parser().parse_args(arguments))
     query, output, file_format, n_shown = map(options.pop, ("query", "output", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    result = query(build_session(), **options)
+    with warnings.catch_warnings(record=True, action="always", category=JobFailure) as notices:
+        result = query(build_session(), **options)
+    for notice in notices:
+        level = logging.ERROR if notice.category is JobFailure else logging.WARNING
+        logging.getLogger("kerbside").log(level, "%s", notice.message)
     if output:
         result.write.save(output, file_format, header=True)
     else:
         result.show(n_shown, truncate=False)
-    return int("passed" in result.columns and not all_passed(result))
+    has_failed = any(notice.category is JobFailure for notice in notices)
+    return int(has_failed or "passed" in result.columns and not all_passed(result))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,6 +1,6 @@
 """Row counts of several tables in one job."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +9,18 @@ from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.operators.joins import union_all
 
 
-def count_rows(tables: Mapping[str, DataFrame], label: str, *extra: Column) -> DataFrame:
+def count_rows(
+    tables: Mapping[str, DataFrame], label: str, *extra: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per table, even an empty one, with ``n_rows`` and ``n_distinct_rows``.
 
     Rows compare exactly, with nulls equal to each other. ``extra`` aggregates see each distinct
-    row once.
+    row once. With ``by``, there is a row for each group that a table has instead.
     """
     return union_all(
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
+        .groupBy(*by)
         .agg(
             F.lit(name).alias(label),
             sum_or_zero("_copies").alias("n_rows"),

@@ -1,14 +1,20 @@
 """The daily job on the delivery table, or the folder of ZIP files, in ``data_dir``.
 
-It keeps its tables under ``store``, or in a fresh scratch folder without one.
+It keeps its tables under ``store``, or else in a fresh scratch folder. Feeds that fail stop no
+others, and are named in a ``JobFailure``.
 """
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.defaults import AGENCY_ID
+from kerbside.defaults import AGENCY_ID, FEED_BUCKETS
+from kerbside.failures import signal_failed_feeds
+from kerbside.functions.times import utc_date
+from kerbside.ingest.landing import ArchiveStore
 from kerbside.plans.daily import DailyJob
+from kerbside.plans.restore import Restore
 from kerbside.sources.deliveries import read_deliveries
 from kerbside.sources.scratch import scratch_path
 
@@ -27,6 +33,7 @@ def daily_refresh(
     """
     job = DailyJob(spark, store or scratch_path(spark, "daily"), agency_id, retry_wait_s)
     job.run(read_deliveries(spark, data_dir), run_id)
+    signal_failed_feeds(job.last_run().where("run_failed"), "The run failed")
     return job.mart()
 
 
@@ -39,4 +46,68 @@ def resume_daily_refresh(
     DailyJob(spark, root, agency_id).run(deliveries, run_id, stop_after="load")
     restarted = DailyJob(spark, root, agency_id)
     restarted.run(deliveries, run_id)
+    signal_failed_feeds(restarted.verdicts().where("outcome != 'passed'"), "The run failed")
     return restarted.outcomes()
+
+
+def daily_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    store: str | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Run the job for each day of the deliveries in turn, or for one, and return the whole log."""
+    job = DailyJob(spark, store or scratch_path(spark, "daily"), agency_id)
+    deliveries = read_deliveries(spark, data_dir)
+    fetched = deliveries.select(utc_date("fetched_at")).distinct()
+    days = [run_date] if run_date else sorted(day for (day,) in fetched.collect())
+    if not (days or job.run_log.exists()):
+        days = [date.today()]
+    for day in days:
+        job.run_day(deliveries, day)
+        failed = job.run_log.read().where(f"run_failed AND run_date = DATE '{day}'")
+        signal_failed_feeds(failed, f"The run of {day} failed")
+    return job.run_log.read()
+
+
+def feed_quality_report(
+    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
+) -> DataFrame:
+    """The 50 checks on each feed's latest build. A given store is only read.
+
+    Feeds with failed checks, and feeds that could not be checked, are each named in a failure.
+    ``DailyJob.verdicts`` has the same verdicts as a table.
+    """
+    job = DailyJob(spark, store or scratch_path(spark, "daily"), agency_id)
+    if store is None:
+        job.run(read_deliveries(spark, data_dir))
+    verdicts = job.verdicts()
+    signal_failed_feeds(verdicts.where("n_failed_checks > 0"), "Checks failed")
+    signal_failed_feeds(verdicts.where("n_failed_checks IS NULL"), "Could not be checked")
+    return job.report.read()
+
+
+def restore_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    archives: str | None = None,
+    store: str | None = None,
+    dt: date | None = None,
+    only: str | None = None,
+) -> DataFrame:
+    """Rebuild raw tables and models from the store of ``archives`` alone, and count their rows.
+
+    Without one, the deliveries are read and landed first. ``only`` may be ``load`` or ``build``.
+    """
+    if only not in (None, "load", "build"):
+        raise ValueError(f"only must be 'load' or 'build', not {only!r}")
+    restore = Restore(spark, store or scratch_path(spark, "restored"), agency_id)
+    if only == "build":
+        return restore.build()
+    source = ArchiveStore(spark, archives or scratch_path(spark, "archives"), FEED_BUCKETS)
+    if archives is None:
+        source.land(read_deliveries(spark, data_dir))
+    loaded = restore.load(source, dt)
+    return loaded if only == "load" else loaded.union(restore.build())

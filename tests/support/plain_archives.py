@@ -7,7 +7,7 @@ import io
 import re
 import zipfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from functools import cache, cached_property
 from hashlib import sha256
@@ -18,10 +18,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kerbside.gtfs import DAYS, MODEL_COLUMNS, REQUIRED_MEMBERS
+from kerbside.warehouse.models import TABLES, VIEWS
 from tests.support.compare import DEFINITIONS
 
 _FIELD = re.compile(r' *(?:"((?:[^"]|"")*)"?)?([^,\n]*?)(,|\r?\n|\Z)')
 _DATABASE = duckdb.connect(config={"threads": 1})
+_ANSWERS = {}
 
 
 def parse_csv(content: bytes) -> tuple[list, list, list]:
@@ -81,6 +83,11 @@ class Snapshot:
         return [tuple(record.get(name, "") for name in columns) for record in named]
 
     def sql(self, definition: str, **replaced: list[tuple]) -> list[tuple]:
+        if (key := (definition, self.delivery["payload"])) not in _ANSWERS:
+            _ANSWERS[key] = self._answer(definition, replaced)
+        return _ANSWERS[key]
+
+    def _answer(self, definition: str, replaced: dict[str, list[tuple]]) -> list[tuple]:
         for table, columns in MODEL_COLUMNS.items():
             rows = replaced.get(table, self.rows(table, *columns))
             schema = pa.schema(dict.fromkeys(columns, pa.string()))
@@ -306,6 +313,47 @@ class Replay:
                 outcome = "checks_failed" if n_failed else "passed"
                 yield feed, len(history), one.dt, outcome, len(one.sql("stop_frequency")), n_failed
 
+    def daily_run_log(self):
+        for day in sorted({one["fetched_at"].date() for one in self.deliveries}):
+            so_far = Replay([one for one in self.deliveries if one["fetched_at"].date() <= day])
+            actions = defaultdict(Counter)
+            for one, action in zip(so_far.deliveries, so_far.actions):
+                actions[one["feed_id"]][action] += one["fetched_at"].date() == day
+            for feed, _, dt, outcome, *figures in so_far.resume_daily_refresh():
+                n = actions[feed]
+                counts = n.total(), n["landed"] + n["replaced"], n["rejected"] + n["bad_date"]
+                failed = outcome != "passed" or 0 < counts[0] == counts[2]
+                yield day, feed, *counts, dt, outcome, *figures, failed
+
+    def feed_quality_report(self):
+        for feed, one in self._each(slice(-1, None)):
+            if one.builds:
+                yield from ((feed, one.dt, *row) for row in one.sql("quality_report"))
+
+    def feed_dashboard(self):
+        for feed, one in self._each(slice(-1, None)):
+            mart = one.sql("stop_frequency") if one.builds else []
+            shown = sorted((row[7], *row[:4], *row[5:7]) for row in mart if row[4] == "laborable")
+            for place, (frequency, stop, name, lat, lon, *counts) in enumerate(shown, 1):
+                ((threshold, _, _, percent),) = one.sql("service_threshold")
+                markers = {row[:2]: row[-2:] for row in one.sql("coverage_layer")}
+                figures = {row[0]: row[1:3] for row in one.sql("coverage_dashboard")}
+                yield (
+                    *(feed, place, one.dt, "laborable", stop, name, lat, lon, frequency, *counts),
+                    *(place <= 15, threshold, percent),
+                    *(*markers["laborable", stop], *figures["laborable"]),
+                )
+
+    def restore_warehouse(self):
+        for feed, one in self._each(slice(-1, None)):
+            for name, (_, records, _) in one.tables.items():
+                sizes = len(records), len(set(map(tuple, records)))
+                yield feed, "raw", name, one.dt, "restored", *sizes
+            for name in () if one.builds else (*VIEWS, *TABLES):
+                yield feed, "model", name, one.dt, "build_failed", None, None
+            for name, _, *sizes in one.sql("build_warehouse") if one.builds else ():
+                yield feed, "model", name, one.dt, "restored", *sizes
+
 
 @cache
 def replay_of(folder: str) -> Replay:
