@@ -1,18 +1,15 @@
 """How frequency is spread over the mart, both day types together so that they stay comparable.
 
 Frequencies are published with two places, so everything here counts in exact hundredths and the
-percentiles in ten-thousandths.
+percentiles in ten-thousandths. In a mart of many feeds, each feed has figures of its own.
 """
 
-import math
-from fractions import Fraction
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.arithmetic import hundredths, quotient, quotient_half_even
 from kerbside.operators.quantiles import percentiles
+from kerbside.sources.scratch import materialize
 
 PERCENTS = (50, 75, 90, 95, 99)
 
@@ -21,40 +18,63 @@ FALLBACK_THRESHOLD = 1.0
 THRESHOLD_RANGE = (0.5, 15.0)
 
 _PERCENTILE_UNITS = 10_000
+# Bins are counted in hundred-millionths, and are 1, 2 or 5 times a power of ten wide.
+BIN_UNITS = 10**8
+_BIN_WIDTHS = [digit * 10**power for power in range(18) for digit in (1, 2, 5)]
+
+
+def feed_key(mart: DataFrame) -> list[str]:
+    """What tells the feeds of a mart apart: nothing, if it is that of a single feed."""
+    return ["feed_id"] if "feed_id" in mart.columns else []
+
+
+def with_figures(mart: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add to each row the ``figures`` of its feed, which has exactly one row of them."""
+    if key := feed_key(mart):
+        return mart.join(materialize(figures), key)
+    values = zip(figures.first(), figures.schema)
+    return mart.withColumns({of.name: F.lit(value).cast(of.dataType) for value, of in values})
 
 
 def frequency_percentiles(mart: DataFrame) -> DataFrame:
     """One row: the count, the ``PERCENTS`` rounded half to even, and the maximum."""
-    exact = percentiles(mart, hundredths("buses_por_hora"), (*PERCENTS, 100))
-    rounded = {name: _to_two_places(name) for name in exact.columns[1:]}
+    exact = _exact_percentiles(mart, *PERCENTS, 100)
+    rounded = {f"p{percent}": _to_two_places(f"p{percent}") for percent in (*PERCENTS, 100)}
     return exact.withColumns(rounded).withColumnRenamed("p100", "max_frequency")
 
 
-def default_threshold(mart: DataFrame) -> float:
-    """The frequency from which service counts as good: the 90th percentile, which no hub moves."""
-    exact = percentiles(mart, hundredths("buses_por_hora"), [90])
-    (p90,) = exact.select(_to_two_places("p90")).first()
-    return p90 if p90 is not None and p90 > 0 else FALLBACK_THRESHOLD
+def with_threshold(mart: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Add the ``threshold`` of good service: by default the 90th percentile, which no hub moves."""
+    if threshold is not None:
+        return mart.withColumn("threshold", F.lit(float(threshold)))
+    p90 = _to_two_places("p90")
+    derived = F.when(p90 > 0, p90).otherwise(FALLBACK_THRESHOLD).alias("threshold")
+    return with_figures(mart, _exact_percentiles(mart, 90).select(*feed_key(mart), derived))
 
 
 def service_threshold(mart: DataFrame, threshold: float | None = None) -> DataFrame:
     """One row: the threshold, its allowed range and the percentage of rows at or below it."""
-    threshold = default_threshold(mart) if threshold is None else float(threshold)
     lower, upper = THRESHOLD_RANGE
-    at_or_below = F.count_if(F.col("buses_por_hora") <= threshold)
-    return mart.agg(
-        F.lit(threshold).alias("threshold"),
-        F.lit(lower).alias("lower_bound"),
-        F.greatest(F.max("buses_por_hora"), F.lit(upper)).alias("upper_bound"),
-        quotient_half_even(100 * at_or_below, F.count("*")).cast("int").alias("rank_percent"),
+    at_or_below = F.count_if(F.col("buses_por_hora") <= F.col("threshold"))
+    without_rows = F.lit(FALLBACK_THRESHOLD if threshold is None else threshold)
+    return (
+        with_threshold(mart, threshold)
+        .groupBy(feed_key(mart))
+        .agg(
+            F.coalesce(F.max("threshold"), without_rows).alias("threshold"),
+            F.lit(lower).alias("lower_bound"),
+            F.greatest(F.max("buses_por_hora"), F.lit(upper)).alias("upper_bound"),
+            quotient_half_even(100 * at_or_below, F.count("*")).cast("int").alias("rank_percent"),
+        )
     )
 
 
 def clip_frequencies(mart: DataFrame, percent: int = 99) -> DataFrame:
     """The mart with frequencies capped at their unrounded percentile. No row is removed."""
-    cap = float(_clipped_range(mart, percent)[1])
-    frequency = F.col("buses_por_hora")
-    return mart.withColumn("buses_por_hora", F.when(frequency > cap, cap).otherwise(frequency))
+    frequency, cap = F.col("buses_por_hora"), F.col(f"p{percent}") / _PERCENTILE_UNITS
+    capped = F.when(frequency > cap, cap).otherwise(frequency)
+    rows = with_figures(mart, _exact_percentiles(mart, percent))
+    return rows.withColumn("buses_por_hora", capped).select(mart.columns)
 
 
 def frequency_histogram(mart: DataFrame, max_bins: int = 30, percent: int = 99) -> DataFrame:
@@ -62,40 +82,39 @@ def frequency_histogram(mart: DataFrame, max_bins: int = 30, percent: int = 99)
 
     A bin excludes its end, except that the greatest value never opens a bin of its own.
     """
-    least, cap = _clipped_range(mart, percent)
-    if cap == least:
-        origin, width, index = least, Fraction(0), F.lit(0)
-    else:
-        origin, width = Fraction(0), bin_width(cap - least, max_bins)
-        uncapped = quotient(hundredths("buses_por_hora") * width.denominator, 100 * width.numerator)
-        index = F.least(uncapped, F.lit(math.ceil(cap / width) - 1))
-
-    def edge(number: Column) -> Column:
-        return float(origin) + number * width.numerator / width.denominator
-
-    counts = mart.dropna(subset="buses_por_hora").groupBy(index.alias("index")).count()
-    # There are at most max_bins + 1 rows to number.
-    in_order = counts.agg(F.sort_array(F.collect_list(F.struct("index", "count"))).alias("bins"))
-    return in_order.select(F.posexplode("bins").alias("position", "bin")).select(
+    key, width, cap = feed_key(mart), F.col("width"), F.col("cap")
+    least, top = (F.col(f"p{p}") * (BIN_UNITS // _PERCENTILE_UNITS) for p in (0, percent))
+    scales = _exact_percentiles(mart, 0, percent).select(
+        *key, top.alias("cap"), bin_width(top - least, max_bins).alias("width")
+    )
+    value = F.least(hundredths("buses_por_hora") * (BIN_UNITS // 100), cap - 1)
+    start = F.when(width > 0, value - value % width).otherwise(cap)
+    # A feed has at most max_bins + 1 rows to number.
+    in_order = (
+        with_figures(mart.dropna(subset="buses_por_hora"), scales)
+        .groupBy(*key, start.alias("start"), (start + width).alias("end"))
+        .count()
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "count"))).alias("bins"))
+    )
+    return in_order.select(*key, F.posexplode("bins").alias("position", "bin")).select(
+        *key,
         (F.col("position") + 1).alias("bin_no"),
-        edge(F.col("bin.index")).alias("bin_start"),
-        edge(F.col("bin.index") + 1).alias("bin_end"),
+        (F.col("bin.start") / BIN_UNITS).alias("bin_start"),
+        (F.col("bin.end") / BIN_UNITS).alias("bin_end"),
         F.col("bin.count").alias("n"),
     )
 
 
-def bin_width(span: Fraction, max_bins: int) -> Fraction:
-    """The smallest of 1, 2 or 5 times a power of ten that fits ``max_bins`` times over the span."""
-    powers = count(math.floor(math.log10(span / max_bins)) - 1)
-    widths = (digit * Fraction(10) ** power for power in powers for digit in (1, 2, 5))
-    return next(width for width in widths if width * max_bins >= span)
+def bin_width(span: Column, max_bins: int) -> Column:
+    """The least plain width of which ``max_bins`` cover the span, both in ``BIN_UNITS``."""
+    needed = quotient(span + max_bins - 1, max_bins)
+    return F.array_min(F.filter(F.lit([0, *_BIN_WIDTHS]), lambda width: width >= needed))
 
 
-def _to_two_places(percentile: str) -> Column:
-    return quotient_half_even(F.col(percentile), F.lit(100)) / 100
+def _exact_percentiles(mart: DataFrame, *percents: int) -> DataFrame:
+    return percentiles(mart, hundredths("buses_por_hora"), percents, feed_key(mart))
 
 
-def _clipped_range(mart: DataFrame, percent: int) -> tuple[Fraction, Fraction]:
-    """The least frequency and the exact percentile; both 0 if there is no frequency."""
-    _, least, cap = percentiles(mart, hundredths("buses_por_hora"), (0, percent)).first()
-    return Fraction(least or 0, _PERCENTILE_UNITS), Fraction(cap or 0, _PERCENTILE_UNITS)
+def _to_two_places(percentile: str) -> Column:
+    return quotient_half_even(F.col(percentile), F.lit(100)) / 100

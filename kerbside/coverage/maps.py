@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.coverage.distribution import default_threshold
+from kerbside.coverage.distribution import feed_key, with_threshold
 from kerbside.functions.arithmetic import hundredths
+from kerbside.operators.joins import splittable
 
 # The RGB colours of no service, half the threshold and good service.
 RED, ORANGE, GREEN = (255, 59, 48), (255, 149, 0), (52, 199, 89)
@@ -17,14 +18,13 @@ MARKER_SIZES = (60, 250)
 CELLS_PER_DEGREE = (4, 16, 64)
 
 
-def frequency_color(frequency: Column, threshold: float) -> Column:
+def frequency_color(frequency: Column, threshold: Column | float) -> Column:
     """``#rrggbb`` from red through orange to green, which is reached at the threshold.
 
     Grading against a threshold, not the maximum, keeps one hub from turning all other stops red.
     """
-    grade = F.lit(0.0)
-    if threshold > 0:
-        grade = F.least(F.greatest(frequency / threshold, F.lit(0.0)), F.lit(1.0))
+    ratio = F.when(F.lit(threshold) > 0, frequency / threshold)
+    grade = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
     channels = (
         F.when(grade < 0.5, poor + (fair - poor) * (grade / 0.5))
         .otherwise(fair + (good - fair) * ((grade - 0.5) / 0.5))
@@ -34,29 +34,29 @@ def frequency_color(frequency: Column, threshold: float) -> Column:
     return F.when(frequency.isNotNull(), F.format_string("#%02x%02x%02x", *channels))
 
 
-def marker_sizes(mart: DataFrame) -> DataFrame:
-    """Add ``marker_size``, which grows with the square root of the visits within each day type."""
+def marker_sizes(rows: DataFrame, mart: DataFrame) -> DataFrame:
+    """Add to rows of the mart a ``marker_size``: the root of the visits, scaled by day type."""
     smallest, largest = MARKER_SIZES
-    root = F.sqrt("total_pasadas")
-    # One row per day type, so two at most.
-    ranges = mart.groupBy("day_type").agg(F.min(root).alias("low"), F.max(root).alias("high"))
+    root, key = F.sqrt("total_pasadas"), [*feed_key(mart), "day_type"]
+    ranges = mart.groupBy(key).agg(F.min(root).alias("low"), F.max(root).alias("high"))
     low, high = F.col("low"), F.col("high")
     growth = F.try_divide((largest - smallest) * (root - low), high - low)
     size = smallest + F.coalesce(growth, F.lit((largest - smallest) / 2))
-    sized = mart.join(F.broadcast(ranges), "day_type")
-    return sized.select(*mart.columns, size.alias("marker_size"))
+    # A single feed has one range per day type, so two at most.
+    sized = rows.join(splittable(ranges) if feed_key(mart) else F.broadcast(ranges), key)
+    return sized.select(*rows.columns, size.alias("marker_size"))
 
 
 def coverage_layer(mart: DataFrame, threshold: float | None = None) -> DataFrame:
     """Position, colour and marker size of every mart row. Both day types share one threshold."""
-    threshold = default_threshold(mart) if threshold is None else threshold
-    return marker_sizes(mart).select(
+    return marker_sizes(with_threshold(mart, threshold), mart).select(
+        *feed_key(mart),
         "day_type",
         "stop_id",
         "stop_lat",
         "stop_lon",
         "buses_por_hora",
-        frequency_color(F.col("buses_por_hora"), threshold).alias("color"),
+        frequency_color(F.col("buses_por_hora"), F.col("threshold")).alias("color"),
         "marker_size",
     )
 

@@ -1,13 +1,24 @@
-"""Coverage reports for one agency, from the raw tables in ``data_dir``."""
+"""Coverage reports for one agency.
+
+Those that take a ``store`` only read the mart that is published there, by the warehouse or by the
+daily job; for the latter they report on each feed. Without one they build it from ``data_dir``. A
+mart that cannot be read raises ``MartUnreadableError``, while an empty one is only logged.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.coverage import breakdowns, distribution, maps, ranking
+from kerbside.coverage import breakdowns, dashboard, distribution, maps, ranking
 from kerbside.defaults import AGENCY_ID
+from kerbside.gtfs import WEEKDAY
+from kerbside.plans.daily import DailyJob
+from kerbside.session import concurrently
+from kerbside.sources.deliveries import read_deliveries
 from kerbside.sources.feed import read_feed
+from kerbside.sources.files import Folder
 from kerbside.sources.scratch import scratch_path
+from kerbside.sources.tables import VersionedTable
 from kerbside.timetable.cleaning import clean_stops
 from kerbside.warehouse.frequency import stop_measures
 from kerbside.warehouse.models import MART, Models
@@ -25,55 +36,99 @@ def coverage_dashboard(
     day_type: str | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Publish the mart and read its headline figures: stops, mean frequency and the worst stop."""
-    warehouse = Warehouse(spark, store or scratch_path(spark, "warehouse"))
-    stop_frequency(spark, data_dir, agency_id, warehouse.root)
-    try:
-        mart = warehouse.read_mart()
-    except MartEmptyError as empty:
-        log.warning("%s", empty)
-        mart = warehouse.table(MART).read()
+    """The mart's headline figures: stops, mean frequency and the worst-served stop."""
+    mart = _mart(spark, data_dir, agency_id, store)
     return ranking.coverage_kpis(ranking.for_day_type(mart, day_type))
 
 
+def feed_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    day_type: str = WEEKDAY,
+    threshold: float | None = None,
+    n: int = 15,
+    store: str | None = None,
+    charts: str | None = None,
+) -> DataFrame:
+    """Every feed's headline figures, threshold, map and ranking, from the daily job's mart.
+
+    Each feed's percentiles and histogram are kept under ``charts``, or in a scratch folder.
+    """
+    if store is None:
+        store = scratch_path(spark, "daily")
+        DailyJob(spark, store, agency_id).run(read_deliveries(spark, data_dir))
+    mart, charts = _published_mart(spark, store), charts or scratch_path(spark, "charts")
+
+    def keep(chart) -> None:
+        VersionedTable(spark, f"{charts}/{chart.__name__}").replace(chart(mart))
+
+    side_outputs = [distribution.frequency_percentiles, distribution.frequency_histogram]
+    concurrently(spark, keep, side_outputs)
+    log.info("Percentiles and histograms are under %s", charts)
+    return dashboard.feed_dashboard(mart, day_type, threshold, n)
+
+
 def frequency_percentiles(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID
+    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
 ) -> DataFrame:
     """Exact percentiles of the frequency over all stops."""
-    return distribution.frequency_percentiles(stop_frequency(spark, data_dir, agency_id))
+    return distribution.frequency_percentiles(_mart(spark, data_dir, agency_id, store))
 
 
 def service_threshold(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, threshold: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    threshold: float | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """The threshold for good service, its allowed range and the share of stops at or below it."""
-    return distribution.service_threshold(stop_frequency(spark, data_dir, agency_id), threshold)
+    return distribution.service_threshold(_mart(spark, data_dir, agency_id, store), threshold)
 
 
-def clip_frequencies(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:
+def clip_frequencies(
+    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, store: str | None = None
+) -> DataFrame:
     """The mart with frequencies capped at the 99th percentile, so that hubs stretch no scale."""
-    return distribution.clip_frequencies(stop_frequency(spark, data_dir, agency_id))
+    return distribution.clip_frequencies(_mart(spark, data_dir, agency_id, store))
 
 
 def frequency_histogram(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, max_bins: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    max_bins: int = 30,
+    store: str | None = None,
 ) -> DataFrame:
     """Stops counted by frequency in even bins, after capping at the 99th percentile."""
-    return distribution.frequency_histogram(stop_frequency(spark, data_dir, agency_id), max_bins)
+    return distribution.frequency_histogram(_mart(spark, data_dir, agency_id, store), max_bins)
 
 
 def worst_stops(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, n: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    n: int = 15,
+    day_type: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """The worst-served stops on weekdays and at weekends."""
-    return ranking.worst_stops(Models(read_feed(spark, data_dir), agency_id)[MART], n)
+    """The worst-served stops on weekdays and at weekends, or on one of them."""
+    mart = _mart(spark, data_dir, agency_id, store)
+    return ranking.worst_stops(ranking.for_day_type(mart, day_type), n)
 
 
 def coverage_layer(
-    spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID, threshold: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    agency_id: str = AGENCY_ID,
+    threshold: float | None = None,
+    day_type: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """The coverage map's markers: position, colour by frequency and size by volume."""
-    return maps.coverage_layer(stop_frequency(spark, data_dir, agency_id), threshold)
+    layer = maps.coverage_layer(_mart(spark, data_dir, agency_id, store), threshold)
+    return ranking.for_day_type(layer, day_type)
 
 
 def coverage_grid(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:
@@ -110,3 +165,19 @@ def route_service_summary(
     feed = read_feed(spark, data_dir)
     visits = agency_visits(feed, agency_id, by_route=True)
     return breakdowns.route_summary(visits, Models(feed, agency_id).stg_routes)
+
+
+def _mart(spark: SparkSession, data_dir: str, agency_id: str, store: str | None) -> DataFrame:
+    if store is None:
+        stop_frequency(spark, data_dir, agency_id, store := scratch_path(spark, "warehouse"))
+    return _published_mart(spark, store)
+
+
+def _published_mart(spark: SparkSession, store: str) -> DataFrame:
+    is_daily = Folder(spark, store).has("warehouse")
+    warehouse = Warehouse(spark, f"{store}/warehouse" if is_daily else store)
+    try:
+        return warehouse.read_mart()
+    except MartEmptyError as empty:
+        log.warning("%s", empty)
+        return warehouse.table(MART).read()

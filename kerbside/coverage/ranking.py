@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.coverage.distribution import feed_key
 from kerbside.functions.arithmetic import hundredths, quotient_half_even, sum_or_zero
 from kerbside.gtfs import DAY_TYPES, WEEKDAY, WEEKEND
 from kerbside.operators.joins import splittable
@@ -11,6 +12,7 @@ from kerbside.sources.scratch import materialize
 from kerbside.warehouse.frequency import MART_KEY
 
 RANKING_LENGTHS = range(5, 51)
+WORST_FIRST = ("buses_por_hora", "stop_id", "stop_name")
 
 
 def for_day_type(mart: DataFrame, day_type: str | None) -> DataFrame:
@@ -28,7 +30,7 @@ def coverage_kpis(mart: DataFrame) -> DataFrame:
     standing = F.struct(frequency, "stop_id", name.isNull().alias("is_nameless"), name)
     worst = F.min(F.when(frequency.isNotNull(), standing))
     mean = quotient_half_even(F.sum(hundredths(frequency)), F.count(frequency)) / 100
-    return mart.groupBy("day_type").agg(
+    return mart.groupBy(*feed_key(mart), "day_type").agg(
         F.count("*").alias("n_stops"),
         mean.alias("mean_frequency"),
         worst["buses_por_hora"].alias("min_frequency"),
@@ -44,11 +46,10 @@ def worst_stops(mart: DataFrame, n: int = 15) -> DataFrame:
     """
     if n not in RANKING_LENGTHS:
         raise ValueError(f"n must be from {RANKING_LENGTHS[0]} to {RANKING_LENGTHS[-1]}, not {n}")
-    worst_first = Window.partitionBy("day_type").orderBy(
-        *map(F.asc_nulls_last, ("buses_por_hora", "stop_id", "stop_name"))
-    )
+    key = [*feed_key(mart), "day_type"]
+    worst_first = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, WORST_FIRST))
     return mart.select(
-        "day_type",
+        *key,
         F.row_number().over(worst_first).alias("place"),
         "stop_id",
         "stop_name",

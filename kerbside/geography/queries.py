@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.coverage.distribution import default_threshold
+from kerbside.coverage.distribution import service_threshold
 from kerbside.defaults import AGENCY_ID
 from kerbside.geography import locating, neighbours, shapes
 from kerbside.sources.feed import read_feed
@@ -22,7 +22,7 @@ def nearest_well_served_stop(
     """Each poorly served stop's nearest stop with good service, to tell which ones are isolated."""
     feed = read_feed(spark, data_dir)
     mart, stops = materialize_all(agency_mart(feed, agency_id), clean_stops(feed["stops"]))
-    threshold = default_threshold(mart)
+    threshold = service_threshold(mart).first().threshold
     return neighbours.nearest_well_served(distinct_measures(mart), stops, threshold, radius_m)
 
 

@@ -21,15 +21,18 @@ def lower_median(value: str) -> Column:
     return F.min(F.when(reaches_middle, F.col(value)))
 
 
-def percentiles(rows: DataFrame, value: Column, percents: Sequence[int]) -> DataFrame:
-    """One row with the count ``n`` of the non-null whole numbers and a column per percent.
+def percentiles(
+    rows: DataFrame, value: Column, percents: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """The count ``n`` of the non-null whole numbers and a column per percent: one row per group.
 
     Column ``p90`` is 100 times the 90th percentile, interpolated linearly between neighbours.
     That factor makes it a whole number, so the caller decides how to round.
     """
-    values = rows.select(F.lit(0).alias("everything"), value.alias("value")).dropna()
-    counts = materialize(values.groupBy("everything", "value").agg(F.count("*").alias("n")))
-    ranked = with_ranks(Sequences.numbered(counts, ["everything"], "value"))
+    groups = ["everything", *by]
+    values = rows.select(F.lit(0).alias("everything"), *by, value.alias("value"))
+    counts = materialize(values.groupBy(*groups, "value").agg(F.count("value").alias("n")))
+    ranked = with_ranks(Sequences.numbered(counts, groups, "value"))
 
     def percentile(percent: int) -> Column:
         # In hundredths of a place, a value weighs 100 on its own places, and fades over the next.
@@ -37,7 +40,7 @@ def percentiles(rows: DataFrame, value: Column, percents: Sequence[int]) -> Data
         distance = f"greatest(100 * below - {target}, {target} - 100 * (below + n - 1), 0)"
         return F.expr(f"sum(value * greatest(100 - {distance}, 0))")
 
-    return ranked.agg(
+    return ranked.groupBy(*by).agg(
         sum_or_zero("n").alias("n"),
         *(percentile(percent).alias(f"p{percent}") for percent in percents),
     )

@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.coverage.distribution import bin_width
+from kerbside.coverage.distribution import BIN_UNITS, bin_width
 from kerbside.coverage.maps import frequency_color
 from kerbside.functions import arithmetic, geo, times, values
 from tests.support import feeds
@@ -64,5 +64,7 @@ def test_colours_run_from_red_to_green_at_the_threshold(spark):
 @pytest.mark.parametrize(
     ("span", "width"), [("3", "0.1"), ("3.0001", "0.2"), ("0.0001", "0.000005"), ("1501", "100")]
 )
-def test_bins_have_the_smallest_plain_width(span, width):
-    assert bin_width(Fraction(span), 30) == Fraction(width)
+def test_bins_have_the_smallest_plain_width(spark, span, width):
+    spans = [int(Fraction(span) * BIN_UNITS)]
+    found = apply(spark, lambda units: bin_width(units, 30), spans, "long")
+    assert found == [Fraction(width) * BIN_UNITS]
