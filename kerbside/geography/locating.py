@@ -28,7 +28,7 @@ def locate_blank_stops(feed: Feed) -> DataFrame:
     blank = materialize(listed.join(stops, "stop_id", "left_anti"))
     calling = feed["stop_times"].join(blank, "stop_id", "left_semi").select("trip_id").distinct()
     visits = clean_visits(feed["stop_times"], materialize(calling))
-    located = visits.of(visits.rows.join(stops, "stop_id", "left"))
+    located = visits.changed(lambda part: part.rows.join(stops, "stop_id", "left"))
 
     def estimate(coordinate: str) -> Column:
         start, end = F.col(f"before.value.{coordinate}"), F.col(f"after.value.{coordinate}")

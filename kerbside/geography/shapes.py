@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_M, distance_m, is_position
 from kerbside.functions.values import is_filled, parse_decimal, parse_integer
 from kerbside.operators.proximity import Axis, closest_candidates
-from kerbside.operators.sequences import Sequences, has_crowded_key, previous
+from kerbside.operators.sequences import Sequences, crowded_keys, previous
 from kerbside.sources.scratch import materialize, materialize_all
 
 _METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
@@ -16,17 +16,18 @@ _METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
 def shape_points(shapes: DataFrame) -> Sequences:
     """One plausible ``lat, lon`` per shape and ``sequence`` number; the least one if several."""
+    usable, crowded = _usable_points(shapes), crowded_keys(shapes, "shape_id", _usable_points)
+    return Sequences.deduplicated(usable, "shape_id", "sequence", ["lat", "lon"], crowded)
+
+
+def _usable_points(shapes: DataFrame) -> DataFrame:
     typed = shapes.select(
         "shape_id",
         parse_integer("shape_pt_sequence").alias("sequence"),
         parse_decimal("shape_pt_lat").alias("lat"),
         parse_decimal("shape_pt_lon").alias("lon"),
     )
-    usable = typed.where(
-        is_filled("shape_id") & (F.col("sequence") >= 0) & is_position("lat", "lon")
-    )
-    is_crowded = has_crowded_key(shapes, "shape_id")
-    return Sequences.deduplicated(usable, "shape_id", "sequence", ["lat", "lon"], is_crowded)
+    return typed.where(is_filled("shape_id") & (F.col("sequence") >= 0) & is_position("lat", "lon"))
 
 
 def shape_pieces(points: Sequences) -> DataFrame:

@@ -3,10 +3,12 @@
 A plain window sends a whole group to one task, so it is used only for groups known to be small.
 Otherwise groups are cut into blocks of neighbouring rows. Each block is scanned by itself, one
 summary per block is scanned across the group, and the two are combined. The result is the same.
+Where only a few groups are crowded, only they take that way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -80,18 +82,33 @@ def max_before(value: ColumnOrName) -> Running:
     )
 
 
+class Split(NamedTuple):
+    """Rows divided by whether their group is among the stored ``crowded_keys``."""
+
+    crowded_keys: DataFrame
+    ordinary: DataFrame
+    crowded: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: DataFrame) -> "Split":
+        sides = (rows.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+        return cls(keys, *(side.select(rows.columns) for side in sides))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in groups with non-null ``keys``, ordered by a column that does not repeat in a group.
 
     ``block`` cuts the groups and must never decrease along ``order``. Leave it out only when the
-    size of a group is bounded, for instance by the number of seconds in a service day.
+    size of a group is bounded, for instance by the number of seconds in a service day. With a
+    ``split``, only the crowded groups are cut.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: str
     block: Column | None = None
+    split: Split | None = None
 
     @classmethod
     def numbered(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Sequences":
@@ -105,33 +122,56 @@ class Sequences:
 
     @classmethod
     def deduplicated(
-        cls, rows: DataFrame, key: str, order: str, preference: Sequence[str], is_crowded: bool
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: str,
+        preference: Sequence[str],
+        crowded: DataFrame | None,
     ) -> "Sequences":
         """Of the rows that share a key and a number, the one with the least ``preference``.
 
-        Normally one shuffle and one sort serve both this and the scans that follow. If some key is
-        crowded (see ``has_crowded_key``), tasks discard their own losers before the shuffle, and
-        groups are cut into blocks.
+        One shuffle and one sort serve both this and the scans that follow. Only for the
+        ``crowded_keys`` do tasks discard their own losers first, and are groups cut into blocks.
         """
-        if is_crowded:
-            winners = materialize(first_of_each(rows, [key, order], preference))
-            return cls(winners, [key], order, F.floor(F.col(order) / BLOCK_ROWS))
-        judged = rows.withColumn("_loses", is_superseded([key], order, preference))
-        return cls(judged.where(~F.col("_loses")).drop("_loses"), [key], order)
+        if crowded is None:
+            judged = rows.withColumn("_loses", is_superseded([key], order, preference))
+            return cls(judged.where(~F.col("_loses")).drop("_loses"), [key], order)
+        split = Split.of(rows, crowded)
+        ordinary = cls.deduplicated(split.ordinary, key, order, preference, None).rows
+        winners = materialize(first_of_each(split.crowded, [key, order], preference))
+        block = F.floor(F.col(order) / BLOCK_ROWS)
+        return cls(ordinary.union(winners), [key], order, block, Split(crowded, ordinary, winners))
 
     def of(self, rows: DataFrame) -> "Sequences":
         """The same ordering for a subset of the rows, or for the rows with other columns."""
-        return replace(self, rows=rows)
+        split = self.split and Split.of(rows, self.split.crowded_keys)
+        return replace(self, rows=rows, split=split)
+
+    def changed(self, change: Callable[["Sequences"], DataFrame]) -> "Sequences":
+        """The same ordering after a change that treats every group by itself."""
+        if self.split is None:
+            return replace(self, rows=change(self))
+        ordinary = change(Sequences(self.split.ordinary, self.keys, self.order))
+        crowded = change(Sequences(self.split.crowded, self.keys, self.order, self.block))
+        split = Split(self.split.crowded_keys, ordinary, crowded)
+        return replace(self, rows=ordinary.unionByName(crowded), split=split)
 
     def among(self, groups: DataFrame) -> "Sequences":
         """Only the groups whose keys occur in ``groups``."""
-        return self.of(self.rows.join(groups, list(self.keys), "left_semi"))
+        return self.changed(lambda part: part.rows.join(groups, list(self.keys), "left_semi"))
 
     def stored(self) -> "Sequences":
-        return self.of(materialize(self.rows))
+        return self.changed(lambda part: materialize(part.rows))
+
+    def scanned(self, **columns: Running) -> "Sequences":
+        """``scan``, still in order, for a further scan."""
+        return self.changed(lambda part: part.scan(**columns))
 
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with the named running values added."""
+        if self.split is not None:
+            return self.scanned(**columns).rows
         rows = self.rows.withColumns({name: run.value for name, run in columns.items()})
         if self.block is None:
             return _windowed(rows, self.keys, self.order, columns)
@@ -160,14 +200,21 @@ class Sequences:
         )
 
 
-def has_crowded_key(rows: DataFrame, key: str) -> bool:
-    """Whether some key has about ``BLOCK_ROWS`` rows or more, judged from a sample of one column.
+def crowded_keys(
+    rows: DataFrame, key: str, usable: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame | None:
+    """The keys with about ``BLOCK_ROWS`` ``usable`` rows or more, stored; ``None`` without any.
 
-    The answer only chooses between two exact plans. A key of five times that size is overlooked
-    less than once in 10**18 times.
+    They are judged from a sample, and only choose between two exact plans. A key of five times
+    that size is overlooked less than once in 10**18 times.
     """
-    sample = rows.select(key).sample(fraction=min(_SAMPLED_ROWS / BLOCK_ROWS, 1.0), seed=0)
-    return not sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS).isEmpty()
+    sample = usable(rows.sample(fraction=min(_SAMPLED_ROWS / BLOCK_ROWS, 1.0), seed=0))
+    crowded = sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS).select(key)
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
+def has_crowded_key(rows: DataFrame, key: str) -> bool:
+    return crowded_keys(rows.select(key), key) is not None
 
 
 def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

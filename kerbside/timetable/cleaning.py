@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import is_position
 from kerbside.functions.times import parse_valid_time
 from kerbside.functions.values import blank_to_null, is_filled, parse_decimal, parse_integer
-from kerbside.operators.sequences import Sequences, has_crowded_key, is_superseded
+from kerbside.operators.sequences import Sequences, crowded_keys, has_crowded_key, is_superseded
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
 
@@ -27,11 +27,10 @@ def clean_visits(stop_times: DataFrame, trips: DataFrame | None = None) -> Seque
     A row needs both ids and a sequence number of 0 or more; an invalid time becomes null. Of
     several versions of a visit, the earliest wins. Given stored ``trips``, only theirs are cleaned.
     """
-    is_crowded = has_crowded_key(stop_times, "trip_id")
+    crowded = crowded_keys(stop_times, "trip_id", _usable_visits)
     if trips is not None:
         stop_times = stop_times.join(trips, "trip_id", "left_semi")
-    usable = _typed_visits(stop_times).where(_defect().isNull()).select(VISIT_COLUMNS)
-    return Sequences.deduplicated(usable, *VISIT_KEY, _PREFERENCE, is_crowded)
+    return Sequences.deduplicated(_usable_visits(stop_times), *VISIT_KEY, _PREFERENCE, crowded)
 
 
 def judge_visits(stop_times: DataFrame) -> DataFrame:
@@ -87,6 +86,10 @@ def stored_stops(feed: Feed) -> DataFrame:
     return materialize(clean_stops(feed["stops"]))
 
 
+def _usable_visits(stop_times: DataFrame) -> DataFrame:
+    return _typed_visits(stop_times).where(_defect().isNull()).select(VISIT_COLUMNS)
+
+
 def _typed_visits(stop_times: DataFrame) -> DataFrame:
     return stop_times.select(
         "trip_id",

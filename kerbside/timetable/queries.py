@@ -11,7 +11,7 @@ from kerbside.operators.sequences import Sequences
 from kerbside.sources.feed import Feed, read_feed
 from kerbside.sources.scratch import scratch_path
 from kerbside.sources.tables import VersionedTable
-from kerbside.timetable import calendars, cleaning, supply, trips, waiting
+from kerbside.timetable import calendars, cleaning, duplicates, supply, trips, waiting
 
 
 def clean_visits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -109,7 +109,13 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stop sequences of each route, and its main one."""
     feed = read_feed(spark, data_dir)
-    return trips.trip_patterns(cleaning.clean_visits(feed["stop_times"]).rows, feed["trips"])
+    return trips.trip_patterns(cleaning.clean_visits(feed["stop_times"]), feed["trips"])
+
+
+def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that repeat another one's stops and times on some date, and so inflate frequencies."""
+    feed = read_feed(spark, data_dir)
+    return duplicates.duplicate_trips(feed, cleaning.clean_visits(feed["stop_times"]))
 
 
 def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def _next_departures(calls: DataFrame) -> DataFrame:
     handover_s = F.when(route_changes, F.col("later.time_s"))
     upcoming = F.coalesce(departure, "later")
     return (
-        in_time.of(in_time.scan(later=following(departure)))
+        in_time.scanned(later=following(departure))
         .scan(later_handover_s=following(handover_s))
         .where("has_riders")
         .select(
