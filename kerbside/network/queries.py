@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.defaults import HUB_STOP_ID, WEEKDAY_DATE, WEEKEND_DATE
-from kerbside.network import accessibility, journeys, structure
+from kerbside.network import dependence, journeys, structure
+from kerbside.network.accessibility import Rider, zone_accessibility
 from kerbside.operators.sequences import Sequences
 from kerbside.sources.feed import read_feed
 from kerbside.timetable.calendars import running_trips
@@ -62,10 +63,28 @@ def door_to_door_accessibility(
     hub_stop_id: str = HUB_STOP_ID,
     weekday: date = WEEKDAY_DATE,
     weekend_day: date = WEEKEND_DATE,
+    max_walk_m: float = Rider.max_walk_m,
+    walk_m_per_s: float = Rider.walk_m_per_s,
+    change_s: int = Rider.change_s,
+    half_life_s: int = Rider.half_life_s,
 ) -> DataFrame:
-    """Each town's access to the capital and back over a whole weekday and weekend day."""
+    """Each town's access to the capital and back over a whole weekday and weekend day.
+
+    Riders walk up to ``max_walk_m`` between two stops and need ``change_s`` to change buses. An
+    errand that takes ``half_life_s`` longer is worth half as much; none is too long to count.
+    """
+    rider = Rider(max_walk_m, walk_m_per_s, change_s, half_life_s)
+    feed = read_feed(spark, data_dir)
+    return zone_accessibility(feed, hub_stop_id, [weekday, weekend_day], rider)
+
+
+def route_withdrawal_impact(
+    spark: SparkSession, data_dir: str, hub_stop_id: str = HUB_STOP_ID
+) -> DataFrame:
+    """For each route, the stops and towns that would be cut off from the hub without it."""
     feed = read_feed(spark, data_dir)
-    return accessibility.zone_accessibility(feed, hub_stop_id, [weekday, weekend_day])
+    served = dependence.route_stops(feed)
+    return dependence.withdrawal_impact(served, stored_stops(feed), hub_stop_id)
 
 
 def _visits(spark: SparkSession, data_dir: str) -> Sequences:

@@ -4,13 +4,14 @@ All run until they have converged, with no limit on iterations. Their state is s
 checkpoint folder as they go, which cuts lineage and lets them survive the loss of any executor.
 """
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import graph_tasks
-from kerbside.operators.joins import shuffle_partitions, splittable
+from kerbside.operators.joins import laid_out, shuffle_partitions, splittable
 from kerbside.sources.scratch import materialize
 
 # Steps that are chained into one job before the state is stored and tested for convergence.
@@ -70,13 +71,14 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
 
     The stored edges have a whole ``cost`` of 0 or more. ``starts`` gives each origin one or more
     nodes. Unreachable nodes, and those beyond ``max_cost``, get no row. Between two checkpoints
-    only the wave around the labels that just improved is shuffled, not all labels. A search that
-    goes on for long adds ever longer shortcuts, so a chain takes logarithmically many jobs.
+    only the wave around the labels that just improved is shuffled, not all labels or any edge, and
+    the edges of a hub are tiled. A search that goes on for long adds ever longer shortcuts, so a
+    chain takes logarithmically many jobs.
     """
     longest = edges.select("source", "target", "cost", F.lit(1).alias("hops"))
     nodes = edges.select(F.col("target").alias("node")).union(starts.select("node"))
     stays = _stays(nodes).withColumns({"cost": F.lit(0), "hops": F.lit(0)})
-    moves = materialize(longest.unionByName(stays))
+    moves = materialize(longest.unionByName(stays)).withColumnRenamed("source", "node")
 
     def label(cost: Column, hops: Column, is_new: Column) -> Column:
         return F.struct(cost.alias("cost"), hops.alias("hops"), is_new.alias("is_new"))
@@ -85,23 +87,28 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
     cost, hops, is_new = (F.col(f"label.{name}") for name in ("cost", "hops", "is_new"))
     is_move = F.col("hops") > 0
     moved = F.min(label(cost + F.col("cost"), hops + F.col("hops"), is_move)).alias("label")
-    may_take = (F.col("node") == F.col("source")) & (is_new | ~is_move)
+    may_take = is_new | ~is_move
     if max_cost is not None:
         may_take &= cost + F.col("cost") <= max_cost
 
     at_start = label(F.lit(0).cast("long"), F.lit(0), F.lit(True)).alias("label")
     labels = materialize(starts.select("origin", "node", at_start))
-    for n_jobs in count():
-        if (wave := labels.where(is_new)).isEmpty():
-            return labels.select("origin", "node", cost, hops)
-        if n_jobs >= JOBS_BEFORE_SHORTCUTS and not longest.isEmpty():
-            longest = materialize(_shortcuts(longest))
-            moves = materialize(moves.unionByName(longest))
-        for _ in range(STEPS_PER_JOB):
-            arrivals = wave.join(moves, may_take).groupBy("origin", F.col("target").alias("node"))
-            wave = arrivals.agg(moved)
-        rivals = labels.withColumn("label", label(cost, hops, F.lit(False))).union(wave)
-        labels = materialize(rivals.groupBy("origin", "node").agg(F.min("label").alias("label")))
+    with ExitStack() as layout:
+        with_moves = layout.enter_context(laid_out(moves, ["node"]))
+        for n_jobs in count():
+            if (wave := labels.where(is_new)).isEmpty():
+                return labels.select("origin", "node", cost, hops)
+            if n_jobs >= JOBS_BEFORE_SHORTCUTS and not longest.isEmpty():
+                longest = materialize(_shortcuts(longest))
+                moves = moves.union(longest.select("source", "target", "cost", "hops"))
+                layout.close()
+                with_moves = layout.enter_context(laid_out(moves, ["node"]))
+            for _ in range(STEPS_PER_JOB):
+                arrivals = with_moves(wave).where(may_take)
+                wave = arrivals.groupBy("origin", F.col("target").alias("node")).agg(moved)
+            rivals = labels.withColumn("label", label(cost, hops, F.lit(False))).union(wave)
+            best = rivals.groupBy("origin", "node").agg(F.min("label").alias("label"))
+            labels = materialize(best)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

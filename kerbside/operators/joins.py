@@ -1,9 +1,11 @@
 """Joins and unions that keep their work spread out when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,19 +51,50 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     reveal to adaptive execution. Its right rows are therefore salted into tiles of about
     ``TILE_ROWS``, and its left rows meet each tile separately. Other keys are not copied.
     """
-    keys = list(keys)
-    crowded = materialize(right.groupBy(keys).count().where(F.col("count") > TILE_ROWS))
-    if crowded.isEmpty():
-        return left.join(right, keys)
-    tiling = crowded.select(*keys, F.ceil(F.col("count") / TILE_ROWS).alias("_tiles"))
-    n_tiles = F.coalesce("_tiles", F.lit(1))
-    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    one_tile = F.pmod(F.xxhash64(*right.columns), n_tiles)
-    left, right = (
-        side.join(tiling, keys, "left")
-        .withColumn("_tile", tile)
-        .drop("_tiles")
-        .repartition(shuffle_partitions(side), *keys, "_tile")
-        for side, tile in ((left, every_tile), (right, one_tile))
-    )
-    return left.join(right, [*keys, "_tile"]).drop("_tile")
+    tiles = _Tiles(right, keys)
+    if tiles.counts is None:
+        return left.join(right, tiles.keys)
+    sides = tiles.spread(tiles.in_every(left)), tiles.spread(tiles.in_one(right))
+    return sides[0].join(sides[1], tiles.keys).drop("_tile")
+
+
+@contextmanager
+def laid_out(stored: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the steps of a search: a function that joins its frontier with a stored table.
+
+    The table is tiled as in ``tiled_join``, shuffled and sorted once, and kept on the executors'
+    disks, so each join moves only the frontier. A lost part is rebuilt from the stored table.
+    """
+    tiles = _Tiles(stored, keys)
+    rows = tiles.spread(tiles.in_one(stored)).sortWithinPartitions(tiles.keys)
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield lambda frontier: tiles.in_every(frontier).join(rows, tiles.keys).drop("_tile")
+    finally:
+        rows.unpersist()
+
+
+class _Tiles:
+    """How many tiles each crowded key of a table needs. Without any, rows get no ``_tile``."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+        crowded = materialize(needed.where(F.col("_tiles") > 1))
+        self.counts = None if crowded.isEmpty() else crowded
+        self.keys = list(keys) if self.counts is None else [*keys, "_tile"]
+
+    def in_one(self, rows: DataFrame) -> DataFrame:
+        return self._tiled(rows, lambda n_tiles: F.pmod(F.xxhash64(*rows.columns), n_tiles))
+
+    def in_every(self, rows: DataFrame) -> DataFrame:
+        return self._tiled(rows, lambda n_tiles: F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(rows), *self.keys)
+
+    def _tiled(self, rows: DataFrame, tile: Callable[[Column], Column]) -> DataFrame:
+        if self.counts is None:
+            return rows
+        counted = rows.join(self.counts, self.keys[:-1], "left")
+        return counted.withColumn("_tile", tile(F.coalesce("_tiles", F.lit(1)))).drop("_tiles")

@@ -6,7 +6,7 @@ from collections import defaultdict
 from datetime import date
 from itertools import combinations, count
 
-from tests.support.compare import defined, tuples
+from tests.support.compare import database, defined, tuples
 from tests.support.feeds import HUB
 
 
@@ -100,3 +100,25 @@ def earliest_arrival_from_hub(folder: str):
     best = ready_times(timed(rides_of(folder, date(2026, 8, 5))), 28800)
     arrivals = {stop: (ready_s - 120 * bool(n), n) for stop, (ready_s, n) in best.items()}
     return ((stop, *arrivals.get(stop, (None, None))) for stop in stops_of(folder))
+
+
+def route_withdrawal_impact(folder: str):
+    stops_on, routes_at = defaultdict(set), defaultdict(set)
+    served = """SELECT DISTINCT route_id, stop_id
+        FROM routes JOIN trips USING (route_id) JOIN stop_times USING (trip_id)
+        WHERE stop_id != ''"""
+    for route, stop in database(folder).sql(served).fetchall():
+        stops_on[route].add(stop)
+        routes_at[stop].add(route)
+    zone_of = dict(tuples(defined("clean_stops", folder), "stop_id", "zone_id"))
+
+    def connected(withdrawn: str | None) -> tuple[int, int]:
+        stops, used, new = {HUB}, {withdrawn}, {HUB}
+        while routes := set().union(*(routes_at[stop] for stop in new)) - used:
+            new = set().union(*(stops_on[route] for route in routes)) - stops
+            stops, used = stops | new, used | routes
+        return len(stops), len({zone_of.get(stop) for stop in stops} - {None})
+
+    before = connected(None)
+    for route, stops in stops_on.items():
+        yield route, len(stops), *(was - now for was, now in zip(before, connected(route)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import graph, joins, proximity, sequences, similarity
 from kerbside.operators.quantiles import percentiles
 from kerbside.operators.regression import fitted, least_squares
+from kerbside.operators.running import with_total_before
 from kerbside.operators.sequences import Sequences
 from kerbside.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, tuples
@@ -54,6 +55,15 @@ def test_scans_do_not_depend_on_blocks(table, dice, block_width):
     assert_same_rows(found, [expected(*numbered) for numbered in enumerate(rows)])
 
 
+def test_running_totals_carry_across_the_ranges_of_a_hot_group(table, dice, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(dice.choice(["hot", "hot", None, f"g{n % 9}"]), n, n % 7) for n in range(400)]
+    stored = table(rows, "key string, n int, value int")
+    found = with_total_before(stored, "before", F.col("value"), ["n"], within=["key"])
+    expected = [(n, sum(v for k, _, v in rows[:n] if k == key)) for key, n, _ in rows]
+    assert_same_rows(found.select("n", "before"), expected)
+
+
 def test_a_sample_finds_the_crowded_key(spark):
     even = spark.range(60_000).select((F.col("id") % 3000).alias("key"))
     assert not sequences.has_crowded_key(even, "key")
@@ -104,7 +114,11 @@ def test_closest_candidates_keep_the_nearest_and_little_else(table, dice, monkey
     assert pairs.count() < 60 * 900 / 20
 
 
-def test_components_of_long_chains_over_many_tasks(table, dice, settings):
+@pytest.mark.parametrize("max_last_edges", [0, graph.MAX_LAST_EDGES])
+def test_components_of_long_chains_over_many_tasks(
+    table, dice, settings, monkeypatch, max_last_edges
+):
+    monkeypatch.setattr(graph, "MAX_LAST_EDGES", max_last_edges)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = dice.sample(range(1000, 3000), 2000)
     edges = [*zip(range(900), range(1, 901)), *zip(shuffled, shuffled[1:]), (-1, -1)]

@@ -2,19 +2,22 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.cli import find_queries
+from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.ingest.snapshots import snapshots_of
 from kerbside.operators import joins, proximity, sequences
 from kerbside.session import concurrently
+from kerbside.sources import zip_tasks
 from kerbside.sources.archives import read_lines
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import materialize
 from kerbside.timetable.cleaning import clean_visits
-from kerbside.timetable.trips import legs
+from kerbside.timetable.trips import interpolate_times, legs
 from kerbside.warehouse.frequency import agency_mart
 from tests.support import plain_network
 from tests.support.archives import delivery, frame, members_of, zipped
@@ -92,13 +95,40 @@ def test_a_join_with_a_grouped_table_splits_only_if_made_splittable(spark, setti
         assert ("skew=true" in plan_of(total)) == is_split
 
 
-def test_the_mart_reads_three_columns_of_the_visits_once(spark, folder_of):
+def test_the_mart_reads_the_visits_once_and_without_their_lineage(spark, folder_of, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(agency_mart(read_feed(spark, folder_of("hostile")), "AG0"))
     scans = [schema for schema in re.findall(r"ReadSchema: (.*)", plan) if "trip_id" in schema]
-    assert scans[0] == "struct<trip_id:string,stop_id:string,arrival_time:string>"
+    assert tuple(re.findall(r"(\w+):", scans[0])) == MODEL_COLUMNS["stop_times"]
     assert len(scans) == 2 and "Python" not in plan
 
 
+def test_only_crowded_trips_are_cut_into_blocks_and_blank_ids_are_no_trip(spark):
+    def visits(crowded_id: str):
+        return spark.range(60_000).selectExpr(
+            f"if(id < 30000, '{crowded_id}', string(id div 10)) AS trip_id",
+            *("string(id) AS stop_sequence", "'A' AS stop_id"),
+            *("'8:00:00' AS arrival_time", "'' AS departure_time"),
+        )
+
+    assert plan_of(interpolate_times(clean_visits(visits("")))).count("Exchange") == 1
+    mixed = clean_visits(visits("long"))
+    assert_same_rows(mixed.split.crowded.groupBy("trip_id").count(), [("long", 30_000)])
+    assert plan_of(interpolate_times(mixed)).count("Range (") == 1
+
+
+def test_a_laid_out_table_tiles_its_hub_and_is_not_shuffled_again(spark, settings):
+    settings(NO_BROADCAST)
+    edges = materialize(spark.range(30_000).selectExpr("greatest(id, 10000) AS node", "id"))
+    with joins.laid_out(edges, ["node"]) as with_edges:
+        step = with_edges(spark.range(10_000, 10_002).toDF("node"))
+        step = step.withColumn("task", F.spark_partition_id())
+        tasks, plan = Counter(row.task for row in step.collect()), plan_of(step)
+    assert tasks.total() == 10_002 and max(tasks.values()) < 5_000
+    above_the_table = plan.partition("InMemoryRelation")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(node#\w+, _tile", above_the_table)) == 1
+
+
 def test_cleaning_and_scanning_trips_share_one_shuffle_and_sort(spark, folder_of):
     plan = plan_of(QUERIES["interpolate_stop_times"](spark, folder_of("hostile")))
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
@@ -109,17 +139,19 @@ def test_cleaning_and_scanning_trips_share_one_shuffle_and_sort(spark, folder_of
     [
         ("stage_routes", r"PushedFilters: \[.*EqualTo\(agency_id,AG0\)"),
         ("worst_stops", r"WindowGroupLimit .*, 15, Partial"),
-        ("rejected_records", r"WindowGroupLimit .*, 1, Partial"),
     ],
 )
 def test_rows_are_dropped_before_any_shuffle(spark, folder_of, name, evidence):
     assert re.search(evidence, plan_of(QUERIES[name](spark, folder_of("hostile"))))
 
 
-def test_each_archive_is_validated_once(spark, folder_of):
-    rejected = QUERIES["rejected_records"](spark, folder_of("hostile"))
-    rejected.collect()
-    assert plan_of(rejected).count("ArrowEvalPython") == 1
+def test_each_archive_is_validated_once_and_none_is_shuffled_to_pick_winners(spark, monkeypatch):
+    calls, inspect = spark.sparkContext.accumulator(0), zip_tasks.inspect
+    monkeypatch.setattr(zip_tasks, "inspect", lambda payload: calls.add(1) or inspect(payload))
+    rivals = [delivery(n, "2026-08-01", zipped(members_of(small_feed()))) for n in range(5)]
+    winners = snapshots_of(frame(spark, *rivals))
+    assert [row.delivery_id for row in winners.collect()] == [0] and calls.value == 5
+    assert not re.search("Sort|ShuffleQueryStage", plan_of(winners))
 
 
 def test_the_records_of_a_large_archive_are_spread_over_tasks(spark):
