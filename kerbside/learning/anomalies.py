@@ -4,9 +4,11 @@ A snapshot is described by the sizes of its tables and by ratios that say how we
 together. An orderly change, such as withdrawing a route, moves only the sizes; a file that is cut
 off or garbled also moves the ratios, which are watched much more closely.
 
-Each signal is compared, on a logarithmic scale, with its median over the feed's recent snapshots,
-so one bad day does not make the next good day look odd too. The gap is measured in the feed's
-usual day-to-day change, pulled towards that of all feeds while its history is short. Only earlier
+Each signal is compared, on a logarithmic scale, with the nearer of two medians: that of the feed's
+whole history and that of its last three snapshots. So a bad day does not make the next one look
+odd, and a lasting change soon becomes normal. The gap is measured in the feed's usual day-to-day
+change over its whole history, pulled towards that of all feeds while that history is short. The
+unit is never less than a share of the counting noise, which shrinks as a feed grows. Only earlier
 dates are learned from, so a score is known before publishing and stays as later snapshots arrive.
 """
 
@@ -22,7 +24,6 @@ from kerbside.operators.joins import union_all
 from kerbside.sources.archives import HEADER, SNAPSHOT_KEY, read_snapshots
 from kerbside.sources.scratch import materialize
 
-RECENT_SNAPSHOTS = 14
 # The change of all feeds counts as much as this many of a feed's own days.
 PRIOR_DAYS = 2
 
@@ -39,8 +40,10 @@ RATIOS = {
 }
 SIZES = ("routes", "trips", "visits", "stops", "services")
 
-# Even in a feed that has never changed, a size and a ratio may move this much without surprise.
-MIN_SIZE_CHANGE, MIN_RATIO_CHANGE = 0.2, 0.06
+# The usual change of a size and of a ratio, as long as no feed has shown any.
+FIRST_SIZE_CHANGE, FIRST_RATIO_CHANGE = 0.2, 0.06
+# Timetables are planned, not drawn at random, so a steady feed moves less than counting noise.
+NOISE_SHARE = 0.5
 # Added before the logarithm, so that zero is a value and one row means little in a tiny feed.
 SIZE_PADDING, RATIO_PADDING = 1.0, 0.1
 
@@ -54,7 +57,7 @@ _COLUMNS = {
 
 
 def snapshot_signals(snapshots: DataFrame) -> DataFrame:
-    """The ``value`` of each ``signal`` in each snapshot."""
+    """The ``value`` of each ``signal`` in each snapshot, and its standard error as ``noise``."""
     feed = read_snapshots(snapshots, _COLUMNS)
 
     def tally(rows: DataFrame, name: str, **subsets: Column) -> DataFrame:
@@ -89,9 +92,8 @@ def snapshot_signals(snapshots: DataFrame) -> DataFrame:
         .groupBy(SNAPSHOT_KEY)
         .pivot("counted", names)
         .count()
-        .withColumns({ratio: F.try_divide(*pair) for ratio, pair in RATIOS.items()})
-        .unpivot(SNAPSHOT_KEY, [*SIZES, *RATIOS], "signal", "value")
-        .fillna({"value": 0.0})
+        .fillna(0)
+        .select(*SNAPSHOT_KEY, F.inline(F.array(*map(_measured, [*SIZES, *RATIOS]))))
     )
 
 
@@ -103,22 +105,31 @@ def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
     """
     level, step, is_size = F.col("level"), F.col("step"), F.col("signal").isin(*SIZES)
     padding = F.when(is_size, SIZE_PADDING).otherwise(RATIO_PADDING)
-    min_change = F.when(is_size, MIN_SIZE_CHANGE).otherwise(MIN_RATIO_CHANGE)
+    first_change = F.when(is_size, FIRST_SIZE_CHANGE).otherwise(FIRST_RATIO_CHANGE)
     in_order = by_date("signal")
-    recent = in_order.rowsBetween(-RECENT_SNAPSHOTS, -1)
+    earlier, last_three = (in_order.rowsBetween(n, -1) for n in (Window.unboundedPreceding, -3))
+    noise = F.col("noise") / (F.col("value") + padding)
     series = materialize(
         signals.withColumn("level", F.log(F.col("value") + padding))
         .withColumn("step", F.abs(level - F.lag(level).over(in_order)))
-        .withColumn("levels", F.sort_array(F.collect_list(level).over(recent)))
-        .withColumn("steps", F.sort_array(F.collect_list(step).over(recent)))
+        .select(
+            "*",
+            F.count("*").over(earlier).alias("n_earlier"),
+            F.count(step).over(earlier).alias("n_steps"),
+            _median(step).over(earlier).alias("own_change"),
+            _median(noise).over(earlier).alias("own_noise"),
+            _median(level).over(earlier).alias("long_run"),
+            F.sort_array(F.collect_list(level).over(last_three)).alias("recent"),
+        )
     )
-    own_days = F.size("steps")
-    own, shared = (F.coalesce(change, F.lit(0.0)) for change in (_middles("steps")[0], "shared"))
-    usual = (own * own_days + shared * PRIOR_DAYS) / (own_days + PRIOR_DAYS)
-    low, high = _middles("levels")
-    expected = F.least(F.greatest(level, low), high)
+    own, shared = F.coalesce("own_change", F.lit(0.0)), F.coalesce("shared", first_change)
+    usual = (own * F.col("n_steps") + shared * PRIOR_DAYS) / (F.col("n_steps") + PRIOR_DAYS)
+    low, high = _middles("recent")
+    lately, long_run = F.least(F.greatest(level, low), high), F.col("long_run")
+    expected = F.when(F.abs(level - long_run) < F.abs(level - lately), long_run).otherwise(lately)
+    unit = F.greatest(usual, NOISE_SHARE * F.col("own_noise"))
     finding = F.struct(
-        (F.abs(level - expected) / F.greatest(usual, min_change)).alias("score"),
+        (F.abs(level - expected) / unit).alias("score"),
         "signal",
         F.col("value").alias("observed"),
         F.round(F.exp(expected) - padding, 6).alias("expected"),
@@ -126,17 +137,32 @@ def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
     return (
         series.join(_shared_change(series), ["signal", "dt"])
         .groupBy(SNAPSHOT_KEY)
-        .agg(F.max(F.size("levels")).alias("n_earlier"), F.max(finding).alias("worst"))
+        .agg(F.max("n_earlier").alias("n_earlier"), F.max(finding).alias("worst"))
         .select(*SNAPSHOT_KEY, "n_earlier", "worst.*")
         .withColumn("is_anomalous", F.col("score") > threshold)
     )
 
 
 def _shared_change(series: DataFrame) -> DataFrame:
-    """For each signal and date, the upper-quartile step of all feeds on the dates just before."""
-    before = Window.partitionBy("signal").orderBy("dt").rowsBetween(-RECENT_SNAPSHOTS, -1)
+    """For each signal and date, the upper-quartile step of all feeds on a typical earlier date."""
+    before = Window.partitionBy("signal").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     daily = series.groupBy("signal", "dt").agg(F.percentile_approx("step", 0.75).alias("typical"))
-    return materialize(daily.select("signal", "dt", F.avg("typical").over(before).alias("shared")))
+    shared = _median(F.col("typical")).over(before)
+    return materialize(daily.select("signal", "dt", shared.alias("shared")))
+
+
+def _measured(signal: str) -> Column:
+    """A signal with the error of a Poisson count, or of a binomial share."""
+    count, among = map(F.col, RATIOS[signal]) if signal in RATIOS else (F.col(signal), F.lit(1))
+    value, noise = (part / F.greatest(among, F.lit(1)) for part in (count, F.sqrt(count + 1)))
+    if signal.startswith("share"):
+        noise = F.sqrt((count + 1.0) * (among - count + 1) / F.pow(among + 2, 3))
+    return F.struct(F.lit(signal).alias("signal"), value.alias("value"), noise.alias("noise"))
+
+
+def _median(value: Column) -> Column:
+    """Aggregate: a running median in a sketch of fixed size, exact for decades of days."""
+    return F.percentile_approx(value, 0.5)
 
 
 def _middles(ordered: str) -> tuple[Column, Column]:

@@ -49,9 +49,13 @@ def run_time_model(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def odd_run_times(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
-    """Legs scheduled over ``factor`` times slower or faster than the feed's own model expects."""
+    """Legs scheduled over ``factor`` times slower or faster than the feed's own model expects.
+
+    A pair of stops that is mistimed on all its trips is held to the curve of the other pairs.
+    """
     legs = _run_time_examples(spark, data_dir)
-    return run_times.outliers(run_times.RunTimeModel.fit(legs).predict(legs), factor)
+    model = run_times.RunTimeModel.fit(run_times.at_plausible_pairs(legs, factor))
+    return run_times.outliers(model.predict(legs), factor)
 
 
 def weekend_service_model(

@@ -5,6 +5,7 @@ effect of the hour. Effects are medians of what is left to explain, so wrong tim
 barely move them. A pair or an hour that was never seen has no effect and falls back on the curve.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ HELD_OUT_ONE_IN = 5
 # Run times lie between a second and two days, and so must predictions.
 _RUN_RANGE_S = (1.0, 48 * 3600.0)
 _MEDIAN_ACCURACY = 100
+# Pulling away and stopping take about as long as driving this far.
+_STOPPING_M = 200
 
 
 def examples(visits: Sequences, stops: DataFrame) -> DataFrame:
@@ -80,6 +83,19 @@ class RunTimeModel:
         return cls(terms, stored.where(~is_term).select(*SEGMENT_KEY, "pair_effect"))
 
 
+def at_plausible_pairs(rows: DataFrame, factor: float) -> DataFrame:
+    """The legs between those stops whose usual pace is within ``factor`` of the median pair's.
+
+    A model that is fitted on these alone judges all other pairs by their distance. It thus sees
+    an error that every trip of a pair shares, which it would otherwise learn as normal.
+    """
+    pace = F.log(F.col("run_s") / (F.col("distance_m") + _STOPPING_M))
+    pairs = materialize(rows.groupBy(SEGMENT_KEY).agg(_median(pace).alias("pace")))
+    (usual,) = pairs.agg(F.percentile_approx("pace", 0.5)).first()
+    plausible = pairs.where(F.abs(F.col("pace") - usual) <= math.log(factor))
+    return rows.join(plausible, SEGMENT_KEY, "left_semi")
+
+
 def outliers(predicted: DataFrame, factor: float) -> DataFrame:
     """The legs whose run time is off by more than ``factor``, with that ``ratio`` to the model."""
     ratio = F.col("run_s") / F.col("predicted_s")

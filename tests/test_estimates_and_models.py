@@ -1,22 +1,25 @@
 """Queries without one exact answer, held to their error bounds or to held-out accuracy."""
 
+import math
 import random
 import zlib
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from kerbside.learning import queries
+from kerbside.learning.anomalies import anomaly_scores
 from kerbside.learning.run_times import RunTimeModel
 from kerbside.network.accessibility import Rider
+from kerbside.network.queries import door_to_door_accessibility
 from kerbside.operators.joins import constant_rows
 from tests.support import plain_network
 from tests.support.archives import archive_of, delivery, write_deliveries
 from tests.support.compare import assert_same_rows, defined, tuples
-from tests.support.feeds import clock, small_feed, write_feed
+from tests.support.feeds import HUB, clock, small_feed, write_feed
 from tests.support.plain_archives import replay_of
 
 
@@ -32,27 +35,57 @@ def test_accessibility_equals_one_search_per_errand(query, result, folder):
             walks[start].append((end, int(np.ceil(metres / rider.walk_m_per_s))))
     for zone, stop in tuples(defined("clean_stops", folder), "zone_id", "stop_id"):
         towns[zone].append(stop)
-    expected = []
-    for day in (date(2026, 8, 5), date(2026, 8, 8)):
+    days, expected = (date(2026, 8, 5), date(2026, 8, 8)), []
+    dates, visits = (defined(name, folder).to_pandas() for name in ("trip_dates", "clean_visits"))
+    running = visits[visits.trip_id.isin(dates.trip_id[dates.service_date.isin(days)])]
+    hours = (running[["arrival_s", "departure_s"]].stack().dropna() / 3600).tolist() or [0]
+    times_s = [3600 * hour for hour in range(math.floor(min(hours)), math.ceil(max(hours)) + 1)]
+    for day in days:
         every_ride = plain_network.rides_of(folder, day, "interpolate_stop_times")
         homeward = plain_network.timed(every_ride)
         to_hub = [(off, -arrival, on, -departure) for on, departure, off, arrival in homeward]
         errands = defaultdict(list)
         for sign, rides in ((-1, to_hub), (1, homeward)):
-            for start_s in (sign * time_s for time_s in rider.times_s):
+            for start_s in (sign * time_s for time_s in times_s):
                 for stop, (ready_s, n) in plain_network.ready_times(rides, start_s, walks).items():
-                    if (errand_s := ready_s - 120 * bool(n) - start_s) <= rider.max_errand_s:
-                        errands[stop, sign].append(errand_s)
+                    errands[stop, sign].append(ready_s - 120 * bool(n) - start_s)
         for zone in towns.keys() - {None}:
             stops = towns[zone]
             there, back = ([s for stop in stops for s in errands[stop, way]] for way in (-1, 1))
-            n = len(stops) * len(rider.times_s)
+            n = len(stops) * len(times_s)
             score = 100 * sum(0.5 ** (s / rider.half_life_s) for s in there + back) / (2 * n)
             expected.append((zone, day, len(there) / n, len(back) / n, score))
     found = tuples(result, "zone_id", "service_date", "to_hub_share", "home_share", "score")
     assert_same_rows(found, expected)
 
 
+def test_slow_early_and_late_buses_all_give_access(spark, tmp_path):
+    rides = {
+        "far": (("far", "08:00:00"), (HUB, "12:00:00")),
+        "early": (("early", "05:00:00"), (HUB, "05:30:00")),
+        "late": ((HUB, "25:30:00"), ("late", "26:00:00")),
+    }
+    tables = small_feed() | {
+        "stops": [(at, "", str(40 + n), "1", at) for n, at in enumerate([HUB, "none", *rides])],
+        "trips": [(trip, "R1", "WK", "", "0", "") for trip in rides],
+        "stop_times": [
+            (trip, stop, time, time, str(number))
+            for trip, calls in rides.items()
+            for number, (stop, time) in enumerate(calls)
+        ],
+    }
+    rated = door_to_door_accessibility(spark, write_feed(tmp_path, tables))
+    weekday = rated.where(f"service_date = '2026-08-05' AND zone_id != '{HUB}'")
+    # The service day has the 22 whole hours from 5 to 26.
+    expected = [
+        ("far", 15 / 22, 0.0, "poor"),
+        ("early", 21 / 22, 0.0, "poor"),
+        ("late", 0.0, 21 / 22, "poor"),
+        ("none", 0.0, 0.0, "none"),
+    ]
+    assert_same_rows(weekday.select("zone_id", "to_hub_share", "home_share", "rating"), expected)
+
+
 @of_query("stop_importance")
 def test_importance_is_within_a_percent_of_the_exact_solution(query, result, folder):
     index = {stop: i for i, stop in enumerate(result["stop_id"].to_pylist())}
@@ -174,6 +207,16 @@ def test_a_mistyped_time_is_questioned(spark, tmp_path):
     assert_same_rows(odd.select("trip_id", "ratio"), [("4", 10.0), ("6", 0.1)])
 
 
+def test_a_pair_of_stops_mistimed_on_every_trip_is_questioned(spark, tmp_path):
+    places = [0, 1, 3, 6, 8, 12, 17, 20]
+    stops = [(f"S{n}", "", f"40.{place:02}", "1", "") for n, place in enumerate(places)]
+    times = [clock(30_000 + 100 * place + 3800 * (place >= 8)) for place in places]
+    visits = [(f"T{t}", f"S{n}", at, at, str(n)) for t in range(6) for n, at in enumerate(times)]
+    odd = queries.odd_run_times(spark, write_feed(tmp_path, {"stops": stops, "stop_times": visits}))
+    found = [(start, round(ratio)) for start, ratio in tuples(odd, "from_stop_id", "ratio")]
+    assert found == [("S3", 20)] * 6
+
+
 @of_query("snapshot_anomaly_scores")
 def test_every_snapshot_gets_a_score(query, result, folder):
     snapshots = [row[:2] for row in replay_of(folder).stream_land_archives()]
@@ -185,6 +228,11 @@ def test_planted_faults_are_flagged_and_a_feeds_usual_swings_are_not(spark, tmp_
     dice, stops = random.Random(3), [(f"S{n}", "", "46.1", f"1.{n}", "") for n in range(40)]
     faults = {
         "cut off": lambda t: {"stop_times": t["stop_times"][: len(t["stop_times"]) // 2]},
+        "last tenth cut off": lambda t: {"stop_times": t["stop_times"][:-30]},
+        "three in ten trips lost": lambda t: {
+            "trips": t["trips"][:35],
+            "stop_times": t["stop_times"][: 35 * 6],
+        },
         "header only": lambda t: {"trips": []},
         "written twice": lambda t: {"stop_times": t["stop_times"] * 2},
         "no coordinates": lambda t: {"stops": [(stop[0], "", "", "", "") for stop in stops]},
@@ -210,3 +258,22 @@ def test_planted_faults_are_flagged_and_a_feeds_usual_swings_are_not(spark, tmp_
     scores = queries.snapshot_anomaly_scores(spark, write_deliveries(tmp_path, rows))
     flagged = scores.where("is_anomalous").select("feed_id", "dt")
     assert_same_rows(flagged, [(feed, date(2026, 8, 6)) for feed in faults])
+
+
+def test_the_whole_history_is_learned_and_a_lasting_change_becomes_normal(spark):
+    first = date(2026, 1, 1)
+    sizes = {
+        "large": [100_000] * 40 + [97_000] * 10,
+        "tiny": [10] * 40 + [8] * 10,
+        "once lively": [1000, 1400] * 15 + [1000] * 19 + [1400],
+    }
+    rows = [
+        (feed, first + timedelta(day), "visits", float(size), size**0.5)
+        for feed, history in sizes.items()
+        for day, size in enumerate(history)
+    ]
+    rows += [(f"steady {n}", *row[1:3], 500.0, 22.0) for row in rows[:50] for n in range(3)]
+    columns = "feed_id string, dt date, signal string, value double, noise double"
+    scores = anomaly_scores(spark.createDataFrame(rows, columns), threshold=5.0)
+    flagged = scores.where("is_anomalous").select("feed_id", "n_earlier")
+    assert_same_rows(flagged, [("large", 40), ("large", 41)])
