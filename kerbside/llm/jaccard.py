@@ -73,7 +73,7 @@ class JaccardJoin:
         """Each ``doc_id`` whose set equals that of a smaller id, with that ``representative``."""
         firsts = self._sets.select("digest", F.col("doc_id").alias("representative"))
         pairs = self._linkable.join(firsts, "digest").select("doc_id", "representative")
-        return pairs.where(F.col("doc_id") != F.col("representative"))
+        return materialize(pairs.where(F.col("doc_id") != F.col("representative")))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_a < doc_b``, ``overlap`` and ``jaccard``."""
