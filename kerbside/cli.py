@@ -31,9 +31,9 @@ AREAS = (
 )
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
+def find_queries(areas: Sequence[str] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each area's ``queries`` module, by name."""
-    modules = (importlib.import_module(f"kerbside.{area}.queries") for area in AREAS)
+    modules = (importlib.import_module(f"kerbside.{area}.queries") for area in areas)
     return {
         name: function
         for module in modules
@@ -42,9 +42,9 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> int:
     """Run one query. The exit status is 1 if a feed failed, or if a reported check did."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(areas).parse_args(arguments))
     query, output, file_format, n_shown = map(options.pop, ("query", "output", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
@@ -61,10 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(has_failed or "passed" in result.columns and not all_passed(result))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(areas: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in find_queries().items():
+    for name, query in find_queries(areas).items():
         purpose = inspect.getdoc(query)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)

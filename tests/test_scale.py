@@ -77,7 +77,8 @@ def test_a_trip_with_a_third_of_all_visits_is_spread_over_tasks(spark, settings)
 def test_the_join_of_visits_and_trips_splits_a_hot_trip(spark, tmp_path, settings):
     settings(NO_BROADCAST | TINY_PARTITIONS)
     stop_times = spark.range(200_000).selectExpr(
-        "'T1' AS trip_id", "'A' AS stop_id", "concat(id, ':00:00') AS arrival_time"
+        *("'T1' AS trip_id", "'A' AS stop_id", "string(id) AS stop_sequence"),
+        *("concat(id, ':00:00') AS arrival_time", "arrival_time AS departure_time"),
     )
     feed = read_feed(spark, write_feed(tmp_path, small_feed()))
     mart = agency_mart(feed.replacing(stop_times=materialize(stop_times)), "AG0")
