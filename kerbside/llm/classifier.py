@@ -7,7 +7,7 @@ pass without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from kerbside.llm.support.arrays import (
 )
 from kerbside.llm.support.words import GOLDEN, hash_words, is_space, scramble, word_bounds
 from kerbside.sources.scratch import materialize
+from kerbside.sources.tables import VersionedTable
 
 # Text is featurised in stretches of this many bytes or characters, which stay in the CPU's cache.
 _STRETCH = 1 << 17
 _GOLDEN_32 = np.uint32(0x9E3779B1)
+_LAYERS = ("embeddings", "output", "bias")
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,19 @@ class QualityModel:
 
         return probability(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table of one row, which replaces any earlier one in one step."""
+        layers = {name: [getattr(self, name).ravel()] for name in _LAYERS}
+        row = pa.table({"subwords": [astuple(self.subwords)], **layers})
+        VersionedTable(spark, path).replace(spark.createDataFrame(row))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        row = VersionedTable(spark, path).read().toArrow()
+        embeddings, output, bias = (row[name][0].values.to_numpy() for name in _LAYERS)
+        subwords, output = Subwords(*row["subwords"][0].as_py()), output.reshape(-1, len(bias))
+        return cls(subwords, embeddings.reshape(-1, len(output)), output, bias)
+
 
 def train(
     documents: DataFrame,

@@ -1,33 +1,17 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import classifier, mixing, secret_scan, sharding
+from kerbside.llm import classifier, mixing, secret_scan, settings, sharding
 from kerbside.llm.hamming import nearest_by_hamming, sign_code
 from kerbside.llm.html_text import extract_text
 from kerbside.llm.jaccard import JaccardJoin
 from kerbside.llm.neighbours import nearest_by_cosine
-from kerbside.llm.packing import pack
 from kerbside.llm.support.tables import read_spread, read_table
-from kerbside.llm.tokens import document_pieces
-from kerbside.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from kerbside.llm.url_filter import judge_urls
 from kerbside.sources.scratch import materialize
 
-SHARD_DIMENSIONS = ("source", "lang", "n_chars")
-SEQUENCE_TOKENS = 2048
-END_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
-MIX = mixing.Recipe(mixing.cyclic_weights([5, 2, 1]), budget=1.5, max_repeats=2)
-SITE_RULES = (
-    SiteRule(BLOCK, "net"),
-    SiteRule(ALLOW, "example.net", "/en/"),
-    SiteRule(BLOCK, "example.com", "/de/"),
-    SiteRule(ALLOW, "org", "/fr/"),
-)
-
 
 def hilbert_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot, in shards of near equal bytes along a Hilbert curve."""
@@ -36,10 +20,10 @@ def hilbert_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
             "doc_id",
             sharding.stored_size(F.col("text")).alias("size"),
             F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            *SHARD_DIMENSIONS,
+            *settings.SHARD_DIMENSIONS,
         )
     )
-    layout = sharding.fit_layout(sized, SHARD_DIMENSIONS, n_shards, weight=F.col("size"))
+    layout = sharding.fit_layout(sized, settings.SHARD_DIMENSIONS, n_shards, weight=F.col("size"))
     return sharding.number_slots(layout.assign(sized)).select(
         "doc_id",
         "size",
@@ -54,9 +38,9 @@ def hilbert_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, and whether it was held out of training."""
-    model = train_quality_model(read_table(spark, data_dir, "documents"), data_dir)
+    model = settings.train_quality_model(read_table(spark, data_dir, "documents"), data_dir)
     scored = classifier.score_documents(read_spread(spark, data_dir, "documents"), model)
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", settings.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def cosine_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -89,9 +73,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_spread(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_spread(spark, data_dir, "documents"))
+    return settings.pack_documents(read_spread(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -103,16 +89,16 @@ def hamming_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mixture takes from each document, beside its source's size and target."""
-    plan = mixing.plan_mix(read_spread(spark, data_dir, "documents"), MIX)
+    plan = mixing.plan_mix(read_spread(spark, data_dir, "documents"), settings.MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the site list or else by the rules mined from it."""
-    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
     mined = F.when(F.isnull("rule"), F.col("mined_rule"))
-    return judged.select(
+    return judge_urls(urls, settings.SITE_RULES).select(
         *("page_id", "host", "path", "rule", "verdict"),
         F.array_join(mined["tokens"], " ").alias("mined_tokens"),
         mined["confidence"].alias("mined_confidence"),
@@ -123,20 +109,3 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 3-word shingles, linked from a similarity of 0.9."""
     documents = read_spread(spark, data_dir, "documents")
     return JaccardJoin(documents, width=3, threshold=0.9).components()
-
-
-def train_quality_model(documents: DataFrame, data_dir: str) -> classifier.QualityModel:
-    """Learn the folder's quality labels, leaving out a third of the ids for evaluation."""
-    labels = read_table(documents.sparkSession, data_dir, "labels").where(~_is_held_out())
-    return classifier.train(documents, labels.select("doc_id", F.col("quality").alias("label")))
-
-
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing plan, with a checksum of each piece's ids in place of the ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = document_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import classifier, queries
+from kerbside.llm.settings import train_quality_model
 from tests.llm import samples
 from tests.llm.samples import document, frame, prose
 
@@ -43,13 +44,20 @@ def test_unseen_texts_get_the_softmax_of_their_mean_vector(spark, model):
         assert row.predicted == 1 - row.doc_id % 2
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark):
-    scored = queries.quality_scores(spark, samples.sample_folder("sf0.01")).collect()
-    labels = dict(samples.sample_rows("labels", "doc_id, quality", "sf0.01"))
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = classifier.QualityModel.load(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded), vars(model))
+
+
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.9), ("sf0.1", 0.98)])
+def test_held_out_accuracy_on_each_label_of_the_sample_corpus(spark, scale, least):
+    scored = queries.quality_scores(spark, samples.sample_folder(scale)).collect()
+    labels = dict(samples.sample_rows("labels", "doc_id, quality", scale))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
     for label in (0, 1):
         tested = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
-        assert np.mean([row.predicted == label for row in tested]) >= 0.9
+        assert np.mean([row.predicted == label for row in tested]) >= least
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
@@ -59,7 +67,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
         labels = [(n, (n + 1 + flip * (zlib.crc32(b"%d" % n) % 3 == 1)) % 2) for n in range(60)]
         table = frame(spark, labels, "doc_id long, quality int")
         table.write.parquet(f"{tmp_path}/{flip}/labels.parquet")
-        models.append(queries.train_quality_model(documents, f"{tmp_path}/{flip}"))
+        models.append(train_quality_model(documents, f"{tmp_path}/{flip}"))
     assert np.array_equal(models[0].embeddings, models[1].embeddings)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import mixing, queries
+from kerbside.llm.settings import MIX
 from tests.llm import samples
 from tests.llm.samples import document, frame, words_of
 
@@ -51,9 +52,9 @@ def test_the_sample_corpus_meets_its_targets(spark):
 
 def test_a_hot_source_in_many_ranges_is_drawn_as_in_one(spark, settings):
     documents = [document(n, "w " * (n % 37), "web" if n % 2 else f"s{n % 8}") for n in range(900)]
-    whole = sorted(mixing.plan_mix(frame(spark, documents), queries.MIX).collect())
+    whole = sorted(mixing.plan_mix(frame(spark, documents), MIX).collect())
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert sorted(mixing.plan_mix(frame(spark, documents[::-1]), queries.MIX).collect()) == whole
+    assert sorted(mixing.plan_mix(frame(spark, documents[::-1]), MIX).collect()) == whole
     assert_sound(whole, documents)
 
 
@@ -72,9 +73,9 @@ def test_draws_are_evenly_spaced_and_move_with_the_seed(spark):
 def test_the_mixture_of_odd_rows_follows_the_plan(spark):
     odd = [*samples.odd_documents(), document(30, "", source="wordless")]
     rows = samples.with_clashes(frame(spark, odd)).withColumn("copies", F.lit("mine"))
-    plan = mixing.plan_mix(rows, queries.MIX).collect()
+    plan = mixing.plan_mix(rows, MIX).collect()
     assert_sound(plan, odd)
-    mixed = mixing.mix(rows, queries.MIX)
+    mixed = mixing.mix(rows, MIX)
     result = mixed.collect()
     expected = Counter(row.doc_id for row in plan for _ in range(row.copies))
     assert Counter(row.doc_id for row in result) == expected and mixed.dtypes == rows.dtypes
@@ -82,4 +83,4 @@ def test_the_mixture_of_odd_rows_follows_the_plan(spark):
 
 
 def test_no_documents_give_no_mixture(spark):
-    assert mixing.mix(frame(spark, []), queries.MIX).isEmpty()
+    assert mixing.mix(frame(spark, []), MIX).isEmpty()

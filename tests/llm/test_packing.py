@@ -17,12 +17,13 @@ from tokenizers import Tokenizer
 
 from kerbside.llm import queries
 from kerbside.llm.packing import assemble_sequences, best_fit, pack
+from kerbside.llm.settings import TOKENIZER_FILE, pack_documents
 from kerbside.llm.tokens import Encoder, document_pieces
 from tests.llm import samples
 from tests.llm.samples import document, frame
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-TOKENIZER_FILE = str(FOLDER / queries.TOKENIZER_FILE)
+TOKENIZER_FILE = str(FOLDER / TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
 FRAGMENTS = [
     *("the", "'s", "'", "é", "à", "12", "!", "\N{BUS}", "<|endoftext|>", " ", " ", "\n", "\t"),
@@ -120,6 +121,6 @@ def test_odd_pieces(spark):
     packed = pack(pieces.withColumn("offset", F.lit("old")), 10).collect()
     assert len(packed) == 4 and count_sequences(packed, 10) == 1
     samples.assert_clashes_kept(packed)
-    assert queries.pack_documents(frame(spark, [])).isEmpty()
+    assert pack_documents(frame(spark, [])).isEmpty()
     with pytest.raises(PythonException, match="length from 0 to 4"):
         pack(pieces, 4).collect()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries, url_filter
+from kerbside.llm.settings import SITE_RULES
 from tests.llm import samples
 from tests.llm.samples import frame
 
@@ -53,7 +54,7 @@ def test_site_rules_fit_subdomains_and_the_longest_wins(spark):
         None: ("", "", None, None),
     }
     pages = frame(spark, [(1, url) for url in expected], PAGES)
-    listed = url_filter.apply_site_rules(pages, queries.SITE_RULES).collect()
+    listed = url_filter.apply_site_rules(pages, SITE_RULES).collect()
     assert {row.url: row[2:] for row in listed} == expected
 
 
@@ -87,7 +88,7 @@ def test_odd_pages_all_get_a_verdict(spark):
     long_url = "http://a.net/" + "/".join(f"w{n}" for n in range(3000))
     pages = [(1, None), (2, ""), (None, "://"), (3, long_url), (3, long_url), (4, "x://b.org/fr/")]
     rows = samples.with_clashes(frame(spark, pages, PAGES)).withColumn("verdict", F.lit(0))
-    judged = url_filter.judge_urls(rows, queries.SITE_RULES).collect()
+    judged = url_filter.judge_urls(rows, SITE_RULES).collect()
     expected = [(page_id, "block" if page_id == 3 else "allow") for page_id, _ in pages]
     assert Counter((row.page_id, row.verdict) for row in judged) == Counter(expected)
     samples.assert_clashes_kept(judged)
@@ -95,14 +96,14 @@ def test_odd_pages_all_get_a_verdict(spark):
 
 def test_without_labels_everything_is_allowed(spark):
     pages = frame(spark, [(1, "http://example.org/")], PAGES)
-    assert url_filter.judge_urls(pages, queries.SITE_RULES).first().verdict == "allow"
-    assert url_filter.judge_urls(pages.limit(0), queries.SITE_RULES).isEmpty()
+    assert url_filter.judge_urls(pages, SITE_RULES).first().verdict == "allow"
+    assert url_filter.judge_urls(pages.limit(0), SITE_RULES).isEmpty()
 
 
 def test_sample_pages_are_judged_by_the_list_and_else_by_mined_rules(spark):
     judged = queries.url_verdicts(spark, samples.sample_folder("sf0.01")).collect()
     urls = dict(samples.sample_rows("pages", "page_id, url", "sf0.01"))
-    listed = {site.name: site.verdict for site in queries.SITE_RULES}
+    listed = {site.name: site.verdict for site in SITE_RULES}
     assert sorted(row.page_id for row in judged) == sorted(urls)
     assert all(row.verdict == listed[row.rule] for row in judged if row.rule)
     mined = [row for row in judged if row.mined_tokens]
