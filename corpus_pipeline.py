@@ -7,8 +7,9 @@ given, extra ones included. A null text is treated as an empty one, and no rows
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import classifier, mixing, queries, secret_scan
+from kerbside.llm import classifier, mixing, secret_scan
 from kerbside.llm.jaccard import JaccardJoin
+from kerbside.llm.settings import MIX, pack_documents, train_quality_model
 from kerbside.llm.support.tables import read_spread
 from kerbside.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Each row is judged by its text alone. If none is labelled, all stay.
     """
-    return classifier.keep_good(docs, queries.train_quality_model(docs, sf_dir))
+    return classifier.keep_good(docs, train_quality_model(docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without words go, and the null source is a source.
     """
-    return mixing.mix(docs, queries.MIX)
+    return mixing.mix(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in sequences; a document that came twice is packed twice."""
-    return queries.pack_documents(docs)
+    return pack_documents(docs)
 
 
 STAGES = [
