@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.incidence import shared_rows
@@ -33,10 +33,11 @@ from kerbside.operators.joins import shuffle_partitions, splittable
 from kerbside.sources.scratch import materialize
 
 _TILE = ["anchor", "left", "right"]
+_FOREST = "source long, target long"
 _LINKS_PER_BATCH = 1 << 16
 
 # Makes result rows from a tile, the two rows of each of its links, and their overlaps.
-type _Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+_Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -85,23 +86,17 @@ class JaccardJoin:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id it reaches.
 
         Tiles return spanning forests, never all their links. The blocks of a large group first
-        meet only themselves and their anchor, which connects most of a group of near copies. The
-        remaining tiles are then multiplied, except those that lie within its largest component.
+        meet only themselves, which connects most of a group of near copies. Its other tiles are
+        then multiplied, except those that lie within its largest component.
         """
-        weight = F.sum("weight").alias("weight")
-        sizes = materialize(self._members.groupBy("anchor").agg(self._n_blocks().alias("blocks")))
-        forest = "source long, target long"
-        links = self._multiply(self._diagonal_tiles(sizes), _as_forest, forest)
-        if not (large := sizes.where(F.col("blocks") > 1)).isEmpty():
+        pivot = F.max(F.struct("slack", "row"))["row"].alias("pivot")
+        n_blocks = F.ceil(F.sum("weight") / self._blocking.entries).alias("blocks")
+        groups = materialize(self._members.groupBy("anchor").agg(n_blocks, pivot))
+        links = self._multiply(self._diagonal_tiles(groups), _as_forest, _FOREST)
+        if not (large := groups.where(F.col("blocks") > 1)).isEmpty():
             links = materialize(connected_components(links))
-            roots = self._members.join(large, "anchor", "left_semi")
-            roots = roots.join(links.toDF("doc_id", "root"), "doc_id", "left")
-            roots = materialize(roots.withColumn("root", F.coalesce("root", "doc_id")))
-            weights = roots.groupBy("anchor", "root").agg(weight)
-            main = weights.groupBy("anchor").agg(F.max(F.struct("weight", "root")).alias("main"))
-            marked = roots.join(materialize(main), "anchor")
-            marked = marked.withColumn("is_settled", F.col("root") == F.col("main.root"))
-            links = self._multiply(self._all_tiles(marked), _as_forest, forest).union(links)
+            members = _with_settled(self._members.join(large, "anchor", "left_semi"), links)
+            links = self._multiply(self._all_tiles(members), _as_forest, _FOREST).union(links)
         roots = materialize(connected_components(links.union(self.copies())))
         least = roots.groupBy("root").agg(F.min("node").alias("least"))
         named = roots.join(splittable(least), "root").withColumnRenamed("node", "doc_id")
@@ -126,7 +121,7 @@ class JaccardJoin:
         return kept.select("row.*")
 
     def _group_by_anchor(self) -> DataFrame:
-        """The rows of each ``anchor``, with the ``weight`` that each has in a block.
+        """The rows of each ``anchor``, with their ``weight`` in a block and their ``slack``.
 
         If a column is the first that two rows share, their overlap is at most what either has left
         from there. That bounds the size of a row's partners in the column: its ``reach``. The row
@@ -147,27 +142,30 @@ class JaccardJoin:
             entries.join(splittable(columns.where("n_rows > 1 AND smallest <= farthest")), "column")
             .where("reach >= smallest AND n_shingles <= farthest")
             .withColumn("weight", F.greatest("n_shared", F.lit(least_weight)))
-            .select("anchor", "row", "doc_id", "weight")
-            .distinct()
+            .groupBy("anchor", "row", "doc_id", "weight")
+            .agg(F.max(F.col("reach") - F.col("n_shingles")).alias("slack"))
         )
 
-    def _n_blocks(self, among: Column | None = None) -> Column:
-        weight = F.col("weight") if among is None else F.when(among, F.col("weight")).otherwise(0)
-        return F.ceil(F.sum(weight) / self._blocking.entries)
+    def _diagonal_tiles(self, groups: DataFrame) -> DataFrame:
+        """Each row in one block of its group, and the group's most central row in all of them.
 
-    def _diagonal_tiles(self, sizes: DataFrame) -> DataFrame:
-        """Each row in one block of its group, and the anchor in all of them."""
-        own = F.array(F.pmod(F.xxhash64("row"), F.col("blocks")))
-        every = F.sequence(F.lit(0), F.col("blocks") - 1)
-        block = F.explode(F.when(F.col("row") == F.col("anchor"), every).otherwise(own))
-        placed = self._members.join(sizes, "anchor").select("anchor", "row", block.alias("block"))
+        A large group is dealt into blocks twice over, so that shared rows tie its blocks together.
+        """
+        n_blocks = F.col("blocks")
+        deals = F.sequence(F.lit(0), (n_blocks > 1).cast("int"))
+        own = F.transform(deals, lambda n: n * n_blocks + F.pmod(F.xxhash64(n, "row"), n_blocks))
+        every = F.sequence(F.lit(0), n_blocks - 1)
+        block = F.explode(F.when(F.col("row") == F.col("pivot"), every).otherwise(own))
+        placed = self._members.join(groups, "anchor").select("anchor", "row", block.alias("block"))
         return placed.selectExpr("*", "block AS first_partner", "block AS last_partner")
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Open rows fill a group's first blocks and meet all; settled rows meet only those."""
-        is_settled, lot = F.col("is_settled"), F.xxhash64("row")
+        is_settled, lot, most = F.col("is_settled"), F.xxhash64("row"), self._blocking.entries
+        open_weight = F.sum(F.when(is_settled, 0).otherwise(F.col("weight")))
         sizes = members.groupBy("anchor").agg(
-            self._n_blocks(~is_settled).alias("open"), self._n_blocks(is_settled).alias("settled")
+            F.ceil(open_weight / most).alias("open"),
+            F.ceil((F.sum("weight") - open_weight) / most).alias("settled"),
         )
         n_open, n_settled = F.col("open"), F.col("settled")
         block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
@@ -195,6 +193,16 @@ class JaccardJoin:
         return tiles.mapInArrow(partial(_links, threshold=self._threshold, report=report), schema)
 
 
+def _with_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark the rows in the heaviest component of their group as ``is_settled``."""
+    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    weights = rooted.groupBy("anchor", "root").agg(F.sum("weight").alias("weight"))
+    main = weights.groupBy("anchor").agg(F.max(F.struct("weight", "root"))["root"].alias("main"))
+    marked = rooted.join(materialize(main), "anchor")
+    return marked.withColumn("is_settled", F.col("root") == F.col("main"))
+
+
 def _links(
     batches: Iterator[pa.RecordBatch], threshold: Fraction, report: _Report
 ) -> Iterator[pa.RecordBatch]:
