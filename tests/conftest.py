@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from functools import cache
 from pathlib import Path
 
@@ -26,17 +27,20 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session far from UTC, since no result may depend on the time zone."""
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+def spark(tmp_path_factory):
+    """A session far from UTC, since no result may depend on the time zone.
+
+    It starts outside the repository, so that its tasks cannot import the package either.
+    """
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
