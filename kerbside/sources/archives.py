@@ -101,13 +101,21 @@ def read_parts(snapshots: DataFrame, members: Column, columns: TableColumns) ->
     """``read_lines`` laid out to be stored by ``part``, with the tables' ``columns`` named.
 
     Headers, rejected records and each of the usual tables are a part. A table is then a columnar
-    scan of its own files, although all tables came out of one pass over the archives.
+    scan of its own files, although all tables came out of one pass over the archives. A record
+    whose values all have a name is not stored a second time as ``field_values``.
     """
-    named = list(dict.fromkeys(name for names in columns.values() for name in names))
+    named = column_names(columns)
     is_record, table = F.col("kind") == RECORD, F.col("table_name")
     part = F.when(~is_record, F.col("kind")).when(table.isin(*RAW_TABLES), table).otherwise(OTHER)
     names = F.when(~is_record, F.col("column_names"))
-    return read_lines(snapshots, members, named).withColumns({"column_names": names, "part": part})
+    n_named = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in named) or "0")
+    values = F.when(~is_record | (n_named < F.size("field_values")), F.col("field_values"))
+    stored = {"column_names": names, "field_values": values, "part": part}
+    return read_lines(snapshots, members, named).withColumns(stored)
+
+
+def column_names(columns: TableColumns) -> list[str]:
+    return list(dict.fromkeys(name for names in columns.values() for name in names))
 
 
 def feed_of_parts(stored: DataFrame, columns: TableColumns) -> Feed:
