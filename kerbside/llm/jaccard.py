@@ -160,12 +160,16 @@ class JaccardJoin:
         return placed.selectExpr("*", "block AS first_partner", "block AS last_partner")
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
-        """Open rows fill a group's first blocks and meet all; settled rows meet only those."""
+        """Open rows fill a group's first blocks and meet all; settled rows meet only those.
+
+        Where few rows are open, they are cheap to send, so the settled ones get smaller blocks.
+        """
         is_settled, lot, most = F.col("is_settled"), F.xxhash64("row"), self._blocking.entries
         open_weight = F.sum(F.when(is_settled, 0).otherwise(F.col("weight")))
+        settled_block = F.least(F.greatest(open_weight, F.lit(most / 8)), F.lit(most))
         sizes = members.groupBy("anchor").agg(
             F.ceil(open_weight / most).alias("open"),
-            F.ceil((F.sum("weight") - open_weight) / most).alias("settled"),
+            F.ceil((F.sum("weight") - open_weight) / settled_block).alias("settled"),
         )
         n_open, n_settled = F.col("open"), F.col("settled")
         block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
