@@ -1,5 +1,6 @@
 """Moving between Arrow columns and flat NumPy arrays inside tasks."""
 
+import ctypes
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -77,3 +78,10 @@ def sorted_groups(
 
     for _, parts in groupby(stretches(), key=lambda stretch: stretch[0]):
         yield pa.concat_batches([part for _, part in parts])
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

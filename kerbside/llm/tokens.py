@@ -17,6 +17,7 @@ from kerbside.llm.support.arrays import (
     flat_values,
     offsets_of,
     ranges,
+    release_memory,
 )
 from kerbside.llm.support.words import is_space
 
@@ -24,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 # Words are remembered across this much text, and ids are produced for this much at a time.
 _VOCABULARY_BYTES = 32 << 20
-_STRETCH_BYTES = 1 << 19
+_STRETCH_BYTES = 1 << 17
 _WORDS_PER_CALL = 256
 
 # Whether a byte can be the last of a white space character; U+180E was one before Unicode 6.3.
@@ -49,13 +50,8 @@ def document_pieces(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder, first = encoder or Encoder(definition.value), 0
-            for ids, offsets in encoder.encode(batch["text"]):
-                doc_ids = batch["doc_id"][first : (first := first + len(offsets) - 1)]
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(doc_ids, ended, np.diff(offsets) + 1, max_tokens)
+        yield from _cut(batches, Encoder(definition.value), max_tokens, end_id)
+        release_memory()
 
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -107,19 +103,17 @@ class Encoder:
             yield ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
 
     def _by_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        data, offsets = flat_values(texts)
-        is_cut = _can_cut(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        numbers, first_words = words.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        runs = bounded_runs(byte_lengths(texts), _STRETCH_BYTES)
+        stretches, first_words = zip(*(_words(texts[run]) for run in runs))
+        words = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+        del stretches
+        release_memory()
         ids, id_offsets = self._word_ids(words.dictionary)
-        n_ids = np.diff(id_offsets)
-        for run in bounded_runs(np.diff(offsets), _STRETCH_BYTES):
-            firsts = first_words[run.start : run.stop + 1]
-            used = numbers[firsts[0] : firsts[-1]]
+        numbers, n_ids = words.indices.to_numpy(), np.diff(id_offsets)
+        for firsts in first_words:
+            used, numbers = numbers[: firsts[-1]], numbers[firsts[-1] :]
             lengths = n_ids[used]
-            yield ids[ranges(id_offsets[used], lengths)], offsets_of(lengths)[firsts - firsts[0]]
+            yield ids[ranges(id_offsets[used], lengths)], offsets_of(lengths)[firsts]
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words to a call, and tell their ids apart by the bytes that each covers."""
@@ -131,6 +125,26 @@ class Encoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
+def _cut(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, max_tokens: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first = 0
+        for ids, offsets in encoder.encode(batch["text"]):
+            doc_ids = batch["doc_id"][first : (first := first + len(offsets) - 1)]
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _pieces(doc_ids, ended, np.diff(offsets) + 1, max_tokens)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into words, without a copy, and the offset of each text among them."""
+    data, offsets = flat_values(texts)
+    is_cut = _can_cut(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_column(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
+
+
 def _can_cut(data: np.ndarray) -> np.ndarray:
     """For each place before, between and after the bytes: whether white space surely begins."""
     spaces = np.flatnonzero(is_space(data[1:]))
