@@ -63,6 +63,7 @@ def daily_run_log(
     fetched = deliveries.select(utc_date("fetched_at")).distinct()
     days = [run_date] if run_date else sorted(day for (day,) in fetched.collect())
     if not (days or job.run_log.exists()):
+        # A run without deliveries still creates the store's tables.
         days = [date.today()]
     for day in days:
         job.run_day(deliveries, day)

@@ -25,10 +25,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The full addresses of what a glob pattern matches below the folder."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        return [entry.getPath().toString() for entry in found]
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob pattern matches anything below the folder."""
+        return bool(self._files.globStatus(self._child(pattern)))
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
