@@ -3,7 +3,6 @@ import re
 from collections import Counter
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries, url_filter
