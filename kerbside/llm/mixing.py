@@ -6,7 +6,7 @@ stretch crosses. So it is drawn its expectation rounded up or down. Documents ar
 which keeps the words taken from a source within one longest document of its target.
 
 A null source is a source. Documents without words are never drawn. Rows that repeat an id, source
-and text each count towards the source's size, and are drawn together, like one longer document.
+and text are documents like any other: they lie side by side, and share their draws evenly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -86,30 +86,39 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: ``doc_id, source, size, source_size, target`` and the ``copies`` drawn."""
-    rows = _draw(documents, recipe).withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rows = _draw(documents, recipe)
     return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixture: each row as often as it was drawn, with its columns untouched."""
-    drawn = _draw(documents, recipe).where(F.col("copies") > 0)
-    copies = materialize(drawn.select(F.struct("doc_id", "content").alias("key"), "copies"))
+    draws = materialize(
+        _draw(documents, recipe)
+        .groupBy(F.struct("doc_id", "content").alias("key"))
+        .agg(F.sum("copies").alias("n_draws"), F.count("*").alias("n_rows"))
+        .where("n_draws > 0")
+        .selectExpr("key", "n_draws div n_rows AS copies", "n_draws % n_rows AS n_spare")
+    )
     rows = documents.select(F.struct("doc_id", _content()).alias("key"), F.struct("*").alias("row"))
-    repeated = rows.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    drawn = rows.join(draws.where("n_spare = 0"), "key").select("row", "copies")
+    if not (uneven := draws.where("n_spare > 0")).isEmpty():
+        alike = materialize(rows.join(uneven, "key"))
+        numbered = with_total_before(alike, "number", F.lit(1), [], within=["key"])
+        drawn = drawn.union(numbered.selectExpr("row", "copies + int(number < n_spare)"))
+    repeated = drawn.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row.*")
 
 
 def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     size = word_count(F.col("text")).alias("size")
-    sized = documents.select("doc_id", "source", _content(), size)
-    units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
-    words = F.sum(F.col("size") * F.col("n_rows")).alias("source_size")
-    targets = source_targets(materialize(units.groupBy("source").agg(words)), recipe)
+    sized = materialize(documents.select("doc_id", "source", _content(), size))
+    words = F.sum("size").alias("source_size")
+    targets = source_targets(materialize(sized.groupBy("source").agg(words)), recipe)
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     of_source = F.col("source").eqNullSafe(F.col("of"))
     rated = materialize(
-        units.join(targets.withColumnRenamed("source", "of"), of_source)
+        sized.join(targets.withColumnRenamed("source", "of"), of_source)
         .withColumn("expected", rate.cast(_COPIES))
         .withColumn("lot", F.xxhash64(F.lit(recipe.seed), "doc_id", "content"))
         .drop("of")

@@ -82,5 +82,16 @@ def test_the_mixture_of_odd_rows_follows_the_plan(spark):
     samples.assert_clashes_kept(result)
 
 
+@pytest.mark.parametrize("budget", [0.25, 1.5])
+def test_a_row_that_is_repeated_many_times_is_drawn_at_its_source_rate(spark, budget):
+    documents = [document(None, "the same words")] * 200 + [document(n, "w") for n in range(100)]
+    rows = frame(spark, documents).withColumn("serial", F.monotonically_increasing_id())
+    recipe = mixing.Recipe(mixing.named_weights({"web": 1.0}), budget)
+    mixed = mixing.mix(rows, recipe).collect()
+    assert sum(row.doc_id is None for row in mixed) == 200 * budget
+    assert max(Counter(row.serial for row in mixed).values()) == math.ceil(budget)
+    assert sum(row.copies for row in mixing.plan_mix(rows, recipe).collect()) == len(mixed)
+
+
 def test_no_documents_give_no_mixture(spark):
     assert mixing.mix(frame(spark, []), MIX).isEmpty()
