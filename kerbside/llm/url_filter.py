@@ -5,15 +5,16 @@ predict a verdict with enough support and confidence become rules (Liu et al., 1
 index from tokens to rules then gives each URL the few rules that could fit it.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import splittable
+from kerbside.operators.joins import splittable, tiled_join, union_all
 from kerbside.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -74,14 +75,17 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.005,
     min_confidence: float = 0.95,
-    max_tokens: int = 12,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Rules from each ``url`` and its ``verdict``: ``tokens, verdict, confidence, support``.
 
-    All labelled rows count, repeated ones as often as they occur; rows without a verdict do not.
-    A rule is dropped if leaving out one of its tokens gives a rule that is no less confident.
-    FP-growth lists every subset of a frequent set, so a URL enters the mining with its
-    ``max_tokens`` most telling frequent tokens. Rules are always matched against all tokens.
+    All labelled rows count with all their tokens, repeated ones as often as they occur; rows
+    without a verdict do not. A rule is dropped if leaving out one of its tokens gives a rule that
+    is no less confident.
+
+    FP-growth lists every subset of a frequent set, so its tree takes the URLs with at most
+    ``tree_depth`` frequent tokens. The combinations in longer URLs are grown a token at a time, and
+    both kinds are then counted on all URLs. The depth therefore never changes the rules.
     """
     examples = materialize(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
@@ -90,40 +94,19 @@ def mine_rules(
             "verdict",
         )
     )
-    blocked_share = F.avg((F.col("verdict") == BLOCK).cast("int"))
-    n_examples, prior = examples.agg(F.count("*"), blocked_share).first()
-    if not n_examples:
+    if not (n_examples := examples.count()):
         return examples.select(F.inline(F.lit(None).cast(f"array<struct<{_RULES}>>")))
-    occurrences = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    frequent = materialize(
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("n_urls"), F.abs(blocked_share - prior).alias("lean"))
-        .where(F.col("n_urls") >= min_support * n_examples)
-    )
-    ranking = F.when(F.col("lean").isNotNull(), F.struct("lean", "n_urls", "token"))
-    telling = F.slice(F.sort_array(F.collect_list(ranking), asc=False), 1, max_tokens)["token"]
-    baskets = materialize(
-        occurrences.join(frequent, "token", "left")
-        .groupBy("example", "verdict")
-        .agg(F.array_append(telling, F.col("verdict")).alias("items"))
-        .select("items")
-    )
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    baskets = _Baskets(examples, min_support * n_examples, tree_depth)
+    by_verdict = F.stack(F.lit(2), F.lit(ALLOW), "n_allowed", F.lit(BLOCK), "n_blocked")
     rules = materialize(
-        model.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            "support",
-        ).where(F.col("verdict").isin(ALLOW, BLOCK))
-    )
-    return materialize(
-        _without_redundant(rules)
-        .withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy(rules.columns)
-        .agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
+        union_all([baskets.from_tree(min_support), *baskets.beyond_tree()])
+        .distinct()
+        .select("tokens", "rarest", "n_urls", by_verdict.alias("verdict", "n"))
+        .withColumns({"confidence": F.expr("n / n_urls"), "support": F.col("n") / n_examples})
+        .where((F.col("n") >= baskets.min_urls) & (F.col("confidence") >= min_confidence))
+        .select("tokens", "verdict", "confidence", "support", "rarest")
     )
+    return materialize(_without_redundant(rules))
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -172,15 +155,104 @@ def judge_urls(
     return matched.withColumn("verdict", F.coalesce("verdict", "mined_rule.verdict", F.lit(ALLOW)))
 
 
+class _Baskets:
+    """The frequent tokens of each labelled URL, and the combinations of them worth counting.
+
+    A counted combination has its sorted ``tokens``, the ``rarest`` of them, and the numbers of URLs
+    that hold it: ``n_urls``, ``n_allowed``, ``n_blocked``, and ``n_long`` too long for the tree.
+    """
+
+    def __init__(self, examples: DataFrame, min_urls: float, tree_depth: int):
+        self.min_urls, self._is_long = min_urls, F.size("basket") > tree_depth
+        held = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
+        counts = held.groupBy("token").count()
+        self._frequent = materialize(counts.where(F.col("count") >= min_urls))
+        basket = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.col("token"))))
+        by_url = held.join(self._frequent, "token", "left").groupBy("example", "verdict")
+        self._urls = materialize(by_url.agg(basket.alias("basket")).drop("example"))
+        self._distinct = materialize(self._urls.groupBy("basket", "verdict").count())
+
+    def from_tree(self, min_support: float) -> DataFrame:
+        """What FP-growth finds frequent with a verdict. Long URLs only add to the total."""
+        whole = F.array_append("basket", F.col("verdict"))
+        items = F.when(self._is_long, F.array("verdict")).otherwise(whole).alias("items")
+        itemsets = FPGrowth(minSupport=min_support).fit(self._urls.select(items)).freqItemsets
+        tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+        with_verdict = itemsets.where(F.size(tokens).between(1, F.size("items") - 1))
+        return self._counted(with_verdict.select(tokens.alias("tokens")))
+
+    def beyond_tree(self) -> Iterator[DataFrame]:
+        """The combinations in long URLs that can be rules: those of one token, then two, and so on.
+
+        A combination grows only while it is frequent, its URLs differ in their verdicts, and each
+        of its tokens narrows them down. Otherwise every longer rule would be rare or redundant.
+        """
+        if (long := self._distinct.where(self._is_long)).isEmpty():
+            return
+        alone = long.select(F.explode("basket").alias("token")).distinct()
+        candidates = alone.select(F.array("token"), F.lit(math.inf)).toDF("tokens", "n_without")
+        by_verdict = "n_allowed", "n_blocked"
+        is_undecided = (F.least(*by_verdict) > 0) & (F.greatest(*by_verdict) >= self.min_urls)
+        while not candidates.isEmpty():
+            yield (counted := materialize(self._counted(candidates)))
+            growing = counted.where(is_undecided & (F.col("n_long") > 0)).join(candidates, "tokens")
+            candidates = materialize(_one_longer(growing.where("n_urls < n_without")))
+
+    def _counted(self, combinations: DataFrame) -> DataFrame:
+        """Count on all URLs. A combination meets only the baskets that have its rarest token."""
+        posted = materialize(
+            combinations.select("tokens", F.explode("tokens").alias("token"))
+            .join(self._frequent, "token")
+            .groupBy("tokens")
+            .agg(F.min(F.struct("count", "token"))["token"].alias("rarest"))
+        )
+        counts = {
+            "n_urls": F.lit(True),
+            "n_allowed": F.col("verdict") == ALLOW,
+            "n_blocked": F.col("verdict") == BLOCK,
+            "n_long": self._is_long,
+        }
+        return (
+            self._distinct.withColumn("rarest", F.explode("basket"))
+            .join(posted, "rarest")
+            .where(F.size(F.array_except("tokens", "basket")) == 0)
+            .groupBy("tokens", "rarest")
+            .agg(*(F.sum(F.col("count") * of.cast("int")).alias(n) for n, of in counts.items()))
+        )
+
+
+def _one_longer(growing: DataFrame) -> DataFrame:
+    """The combinations that give a growing one whichever of their tokens is left out.
+
+    ``n_without`` is the fewest URLs that any of those shorter ones has.
+    """
+    growing = materialize(growing.select("tokens", "n_urls"))
+    stem, last = F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1)
+    endings = growing.select(stem.alias("stem"), last.alias("last"))
+    return (
+        tiled_join(endings, endings.toDF("stem", "next"), ["stem"])
+        .where("last < next")
+        .select(F.concat("stem", F.array("last", "next")).alias("tokens"))
+        .withColumn("shorter", F.explode(_one_shorter()))
+        .join(growing.toDF("shorter", "n_urls"), "shorter")
+        .groupBy("tokens")
+        .agg(F.min("n_urls").alias("n_without"), F.count("*").alias("n_growing"))
+        .where(F.col("n_growing") == F.size("tokens"))
+    )
+
+
+def _one_shorter() -> Column:
+    return F.transform("tokens", lambda token: F.array_remove("tokens", token))
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     simpler = rules.selectExpr("tokens AS shorter", "verdict", "confidence AS simpler_confidence")
     redundant = (
-        rules.withColumn("shorter", F.explode(shorter))
+        rules.withColumn("shorter", F.explode(_one_shorter()))
         .join(simpler, ["shorter", "verdict"])
         .where(F.col("simpler_confidence") >= F.col("confidence"))
     )

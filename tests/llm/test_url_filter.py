@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries, url_filter
@@ -83,6 +84,35 @@ def test_mining_and_matching_equal_counting_every_subset(spark):
     assert sum((row.verdict == "block") == is_bad[row.page_id] for row in judged) >= 95
 
 
+def mined_rules(spark, labelled: list[tuple], *settings) -> dict:
+    rules = url_filter.mine_rules(frame(spark, labelled, LABELLED), *settings).collect()
+    assert len({(tuple(rule.tokens), rule.verdict) for rule in rules}) == len(rules)
+    return {(tuple(r.tokens), r.verdict): (r.confidence, r.support) for r in rules}
+
+
+@pytest.mark.parametrize("tree_depth", [0, 4])
+def test_the_depth_of_the_tree_changes_no_rule(spark, tree_depth):
+    chance = random.Random(3)
+    paths = [set(chance.sample("abcdefg", chance.randrange(7))) for _ in range(300)]
+    labelled = [
+        (f"http://h/{'/'.join(sorted(path))}", "block" if {"a", "b", "c"} <= path else "allow")
+        for path in paths
+    ]
+    expected = plain_rules(labelled, 0.021, 0.6)
+    assert (("path:a", "path:b", "path:c"), "block") in expected
+    assert mined_rules(spark, labelled, 0.021, 0.6, tree_depth) == expected
+
+
+def test_tokens_that_only_tell_together_are_found_among_many_others(spark):
+    tracking = "&".join(f"p{n}" for n in range(40))
+    verdicts = {"ax": "block", "ay": "allow", "bx": "allow", "by": "block"}
+    labelled = [(f"http://{host}/{path}?{tracking}", v) for (host, path), v in verdicts.items()]
+    assert mined_rules(spark, labelled * 5) == {
+        ((f"host:{host}", f"path:{path}"), verdict): (1.0, 0.25)
+        for (host, path), verdict in verdicts.items()
+    }
+
+
 def test_odd_pages_all_get_a_verdict(spark):
     long_url = "http://a.net/" + "/".join(f"w{n}" for n in range(3000))
     pages = [(1, None), (2, ""), (None, "://"), (3, long_url), (3, long_url), (4, "x://b.org/fr/")]
