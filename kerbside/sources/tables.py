@@ -36,6 +36,10 @@ class Version:
     is_whole: bool
     details: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def rows(self) -> DataFrame:
         return read_back(self.spark, self.path, self.schema)
 
@@ -78,9 +82,9 @@ class VersionedTable:
         """Write a replacement that stays invisible until it is committed."""
         return self._write(rows, is_whole=True)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace rows and schema, and return a scan of what was stored."""
-        version = self.prepare(rows)
+    def replace(self, rows: DataFrame, **details) -> DataFrame:
+        """Replace rows, schema and details, and return a scan of what was stored."""
+        version = self.prepare(rows).noting(**details)
         version.commit()
         return version.rows()
 
@@ -204,7 +208,7 @@ class DatedTable(VersionedTable):
         folders = {day: folder for day, folder in folders.items() if day not in touched}
         for name in Folder(self.spark, version.path).names():
             if name.startswith("day="):
-                folders[name.removeprefix("day=")] = f"{version.path.rpartition('/')[2]}/{name}"
+                folders[name.removeprefix("day=")] = f"{version.name}/{name}"
         version.noting(folders=folders).commit()
 
     def superseded(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Publish the models, and read them back."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from operator import call
 
@@ -11,7 +11,7 @@ from kerbside.operators.counts import count_rows
 from kerbside.operators.joins import union_all
 from kerbside.session import concurrently
 from kerbside.sources.feed import Feed
-from kerbside.sources.tables import VersionedTable, commit_together
+from kerbside.sources.tables import Version, VersionedTable, commit_together
 from kerbside.warehouse.conversions import build_status, buildable
 from kerbside.warehouse.frequency import stop_frequency
 from kerbside.warehouse.models import FACT, MART, STAR_TABLES, STOP_DIMENSION, TABLES, VIEWS, Models
@@ -60,23 +60,26 @@ class Warehouse:
 
     def build_feeds(self, feeds: Feed, agency_id: str) -> DataFrame:
         """Publish the feeds that can be built, and return each feed's ``failure`` or null."""
-        builds = self.builds.replace(build_status(feeds, agency_id))
-        self.publish(Models(buildable(feeds, builds), agency_id))
-        return builds
+        builds = self.builds.prepare(build_status(feeds, agency_id))
+        self.publish(Models(buildable(feeds, builds.rows()), agency_id), along_with=[builds])
+        return builds.rows()
 
     def built_feeds(self, feeds: Feed, agency_id: str) -> dict[str, DataFrame]:
         """The eleven models of what ``build_feeds`` published."""
         return self.expose(Models(buildable(feeds, self.builds.read()), agency_id))
 
-    def publish(self, models: Models, *conditions: Callable[[], None]) -> None:
+    def publish(
+        self, models: Models, *conditions: Callable[[], None], along_with: Sequence[Version] = ()
+    ) -> None:
         """Write the star schema, then the mart from it, and then commit all five tables at once.
 
-        ``conditions`` run beside the writes; if one raises, nothing is committed.
+        ``conditions`` run beside the writes; if one raises, nothing is committed. ``along_with``
+        are prepared versions of other tables under the root, which join the same commit.
         """
         writes = [partial(self.table(name).prepare, models[name]) for name in STAR_TABLES]
         star = dict(zip(STAR_TABLES, concurrently(self.spark, call, [*writes, *conditions])))
         mart = stop_frequency(star[FACT].rows(), star[STOP_DIMENSION].rows(), models.scope)
-        commit_together([*star.values(), self.table(MART).prepare(mart)])
+        commit_together([*along_with, *star.values(), self.table(MART).prepare(mart)])
 
     def expose(self, models: Models) -> dict[str, DataFrame]:
         """Register the views of ``models`` and the stored tables as temporary SQL views."""
