@@ -40,7 +40,16 @@ class Version:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def release(self) -> str | None:
+        """What the versions that were committed together have in common."""
+        return self.details.get("awaits")
+
     def rows(self) -> DataFrame:
+        stored = self.with_cleared_keys()
+        return stored if self.is_whole else stored.where(~F.col("_cleared")).drop("_cleared")
+
+    def with_cleared_keys(self) -> DataFrame:
         return read_back(self.spark, self.path, self.schema)
 
     def noting(self, **details) -> "Version":
@@ -156,24 +165,35 @@ class KeyedTable(VersionedTable):
 
         Repeating a call changes nothing, which is what makes restarts safe.
         """
-        versions = self._live_versions()
-        if not versions:
-            self.prepare(rows).commit()
-            return
+        self.prepare_upsert(rows, clear).commit()
+        if self.n_changes() > self.max_changes:
+            self.prepare(self.read().hint("rebalance", *self.partition_by)).commit()
+
+    def prepare_upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> Version:
+        """Write the changes of an ``upsert``, which stay invisible until they are committed."""
+        if not self.exists():
+            return self.prepare(rows)
         changes = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._write(changes, is_whole=False).commit()
-        if len(versions) > self.max_changes:
-            self.prepare(self.read().hint("rebalance", *self.partition_by)).commit()
+        return self._write(changes, is_whole=False)
+
+    def n_changes(self) -> int:
+        return len(self._committed()) - 1
+
+    def versions_after(self, name: str | None) -> list[Version]:
+        """The versions in use that followed the named one; all of them if that is not in use."""
+        versions = self._committed()
+        names = [version.name for version in versions]
+        return versions[names.index(name) + 1 :] if name in names else versions
 
     def _combine(self, versions: list[Version]) -> DataFrame:
         whole, *later = versions
         if not later:
             return whole.rows()
         changes = union_all(
-            version.rows().withColumn("_age", F.lit(age))
+            version.with_cleared_keys().withColumn("_age", F.lit(age))
             for age, version in enumerate(reversed(later))
         )
         newest = splittable(changes.groupBy(self.key).agg(F.min("_age").alias("_age")))

@@ -11,7 +11,7 @@ from kerbside.operators.counts import count_rows
 from kerbside.operators.joins import union_all
 from kerbside.session import concurrently
 from kerbside.sources.feed import Feed
-from kerbside.sources.tables import Version, VersionedTable, commit_together
+from kerbside.sources.tables import KeyedTable, Version, commit_together
 from kerbside.warehouse.conversions import build_status, buildable
 from kerbside.warehouse.frequency import stop_frequency
 from kerbside.warehouse.models import FACT, MART, STAR_TABLES, STOP_DIMENSION, TABLES, VIEWS, Models
@@ -40,8 +40,8 @@ class Warehouse:
         self.root = root
         self.builds = self.table("builds")
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", ["feed_id"])
 
     def build(self, feed: Feed, agency_id: str) -> dict[str, DataFrame]:
         """Rebuild the five tables in full and expose all eleven models to SQL by name.
@@ -58,28 +58,61 @@ class Warehouse:
         self.publish(models, conversion_scan.save)
         return self.expose(models)
 
-    def build_feeds(self, feeds: Feed, agency_id: str) -> DataFrame:
-        """Publish the feeds that can be built, and return each feed's ``failure`` or null."""
-        builds = self.builds.prepare(build_status(feeds, agency_id))
-        self.publish(Models(buildable(feeds, builds.rows()), agency_id), along_with=[builds])
-        return builds.rows()
+    def build_feeds(
+        self, feeds: Feed, agency_id: str, keep_others: bool = False, **details
+    ) -> DataFrame:
+        """Publish the feeds that can be built, and return each feed's ``failure`` or null.
+
+        With ``keep_others``, the published rows of other feeds stay where they are. The
+        ``details`` are committed with the build, for ``last_build`` to return.
+        """
+        prepare = self.builds.prepare_upsert if keep_others else self.builds.prepare
+        builds = prepare(build_status(feeds, agency_id)).noting(agency_id=agency_id, **details)
+        status = builds.rows()
+        models = Models(buildable(feeds, status), agency_id)
+        self.publish(models, along_with=[builds], only=status if keep_others else None)
+        return status
+
+    def last_build(self) -> dict:
+        """The details of the last ``build_feeds``; none if a table was lost or replaced since."""
+        try:
+            builds, *others = (self.table(name).last_version() for name in ("builds", *TABLES))
+        except FileNotFoundError:
+            return {}
+        return builds.details if all(other.release == builds.release for other in others) else {}
 
     def built_feeds(self, feeds: Feed, agency_id: str) -> dict[str, DataFrame]:
         """The eleven models of what ``build_feeds`` published."""
         return self.expose(Models(buildable(feeds, self.builds.read()), agency_id))
 
+    def last_built_feeds(self, feeds: Feed, agency_id: str) -> dict[str, DataFrame]:
+        """The eleven models of only the feeds that the last ``build_feeds`` wrote."""
+        models = Models(buildable(feeds, self.builds.last_version().rows()), agency_id)
+        written = {name: self.table(name).last_version().rows() for name in TABLES}
+        return {name: models[name] for name in VIEWS} | written
+
     def publish(
-        self, models: Models, *conditions: Callable[[], None], along_with: Sequence[Version] = ()
+        self,
+        models: Models,
+        *conditions: Callable[[], None],
+        along_with: Sequence[Version] = (),
+        only: DataFrame | None = None,
     ) -> None:
         """Write the star schema, then the mart from it, and then commit all five tables at once.
 
         ``conditions`` run beside the writes; if one raises, nothing is committed. ``along_with``
-        are prepared versions of other tables under the root, which join the same commit.
+        are prepared versions of other tables under the root, which join the same commit. If
+        ``only`` lists some feeds, the models replace their rows and no others.
         """
-        writes = [partial(self.table(name).prepare, models[name]) for name in STAR_TABLES]
+
+        def write(name: str, rows: DataFrame) -> Version:
+            table = self.table(name)
+            return table.prepare(rows) if only is None else table.prepare_upsert(rows, only)
+
+        writes = [partial(write, name, models[name]) for name in STAR_TABLES]
         star = dict(zip(STAR_TABLES, concurrently(self.spark, call, [*writes, *conditions])))
         mart = stop_frequency(star[FACT].rows(), star[STOP_DIMENSION].rows(), models.scope)
-        commit_together([*along_with, *star.values(), self.table(MART).prepare(mart)])
+        commit_together([*along_with, *star.values(), write(MART, mart)])
 
     def expose(self, models: Models) -> dict[str, DataFrame]:
         """Register the views of ``models`` and the stored tables as temporary SQL views."""
