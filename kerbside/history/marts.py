@@ -132,26 +132,29 @@ def merge_mart(target: KeyedTable, measures: DataFrame, feeds: DataFrame) -> Dat
 def service_cuts(marts: SnapshotMarts, max_share: float) -> DataFrame:
     """Stops left with at most ``max_share`` of their visits since the last good snapshot.
 
-    ``recovered_dt`` is the first later good snapshot with at least the old number again.
+    ``recovered_dt`` is the first later good snapshot with at least the old number again. That can
+    only be one on which the number rose, so an alert meets its stop's rises and not all its days.
     """
-    share = Fraction(max_share).limit_denominator()
-    visits = materialize(marts.measures.select(*FEED_MART_KEY, "dt", "total_pasadas"))
+    if not 0 <= (share := Fraction(max_share).limit_denominator()) < 1:
+        raise ValueError("max_share must be from 0 to below 1")
     dates = snapshot_dates(marts.good)
-    old_visits, new_visits = F.col("old_visits"), F.col("new_visits")
+    changes = materialize(
+        old_and_new(marts.measures, dates, MART_KEY, F.col("total_pasadas"))
+        .fillna(0, ["new"])
+        .where("old IS DISTINCT FROM new")
+    )
     alerts = (
-        old_and_new(visits, dates, MART_KEY, F.col("total_pasadas"))
-        .withColumns({"old_visits": F.col("old"), "new_visits": F.coalesce("new", F.lit(0))})
-        .where(new_visits * share.denominator <= old_visits * share.numerator)
+        changes.where(F.col("new") * share.denominator <= F.col("old") * share.numerator)
         .join(dates, SNAPSHOT_KEY)
-        .select(*SNAPSHOT_KEY, *MART_KEY, "previous_dt", old_visits, new_visits)
-        .withColumn("severity", F.when(new_visits == 0, "lost").otherwise("cut"))
+        .select(*SNAPSHOT_KEY, *MART_KEY, "previous_dt", "old", "new")
+        .withColumn("severity", F.when(F.col("new") == 0, "lost").otherwise("cut"))
+        .withColumnsRenamed({"old": "old_visits", "new": "new_visits"})
     )
-    # An alert meets its own stop's history, which has at most one row per calendar day.
-    later = visits.toDF(*(f"later_{name}" for name in visits.columns))
-    recovers = [F.col("later_dt") > F.col("dt"), F.col("later_total_pasadas") >= old_visits]
-    same_stop = [F.col(name) == F.col(f"later_{name}") for name in FEED_MART_KEY]
+    rises = changes.where("new > coalesce(old, 0)").toDF(*(f"rise_{c}" for c in changes.columns))
+    recovers = [F.col("rise_dt") > F.col("dt"), F.col("rise_new") >= F.col("old_visits")]
+    same_stop = [F.col(name) == F.col(f"rise_{name}") for name in FEED_MART_KEY]
     return (
-        alerts.join(later, same_stop + recovers, "left")
+        alerts.join(rises, same_stop + recovers, "left")
         .groupBy(alerts.columns)
-        .agg(F.min("later_dt").alias("recovered_dt"))
+        .agg(F.min("rise_dt").alias("recovered_dt"))
     )
