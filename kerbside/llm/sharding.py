@@ -152,32 +152,33 @@ def number_slots(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, layout: ShardLayout, path: str) -> DataFrame:
-    """Write one file per shard in curve order to a new folder, and return its stored manifest.
+    """Write the shards in curve order to a new folder, and return its stored manifest.
 
-    The manifest has each shard's ``n_rows``, and the ``low`` and ``high`` of every dimension.
+    Tasks take equal stretches of the curve, so a large shard is written by many, a file each. The
+    manifest has each ``shard`` and ``file`` with its ``n_rows``, and the ``low`` and ``high`` of
+    every dimension.
     """
     spark, assigned = documents.sparkSession, layout.assign(documents)
-    (
-        assigned.repartition(max(len(layout.cuts.parts), 1), "shard")
-        .sortWithinPartitions("shard", "curve_index", "doc_id")
-        .write.partitionBy("shard")
-        .parquet(f"{path}/data")
-    )
+    order = "shard", "curve_index", "doc_id"
+    stretches = assigned.repartitionByRange(*order).sortWithinPartitions(*order)
+    stretches.write.partitionBy("shard").parquet(f"{path}/data")
     written = spark.read.schema(assigned.schema).parquet(f"{path}/data")
     low, high = (F.struct(*(of(name).alias(name) for name in layout.axes)) for of in (F.min, F.max))
     bounds = F.count("*").alias("n_rows"), low.alias("low"), high.alias("high")
-    written.groupBy("shard").agg(*bounds).write.parquet(f"{path}/manifest")
+    file = written.metadataColumn("_metadata")["file_name"].alias("file")
+    written.groupBy("shard", file).agg(*bounds).write.parquet(f"{path}/manifest")
     written.limit(0).write.parquet(f"{path}/columns")
     return spark.read.parquet(f"{path}/manifest")
 
 
 def read_shards(spark: SparkSession, path: str, box: Mapping[str, tuple[Any, Any]]) -> DataFrame:
-    """The rows within inclusive bounds on some dimensions, from only the shards that meet them."""
+    """The rows within inclusive bounds on some dimensions, from only the files that meet them."""
     manifest, rows = spark.read.parquet(f"{path}/manifest"), spark.read.parquet(f"{path}/columns")
     for name, (low, high) in box.items():
         manifest = manifest.where((F.col("high")[name] >= low) & (F.col("low")[name] <= high))
-    if folders := [f"{path}/data/shard={row.shard}" for row in manifest.select("shard").collect()]:
-        rows = spark.read.schema(rows.schema).option("basePath", f"{path}/data").parquet(*folders)
+    names = manifest.select("shard", "file").collect()
+    if files := [f"{path}/data/shard={shard}/{file}" for shard, file in names]:
+        rows = spark.read.schema(rows.schema).option("basePath", f"{path}/data").parquet(*files)
     for name, (low, high) in box.items():
         rows = rows.where(F.col(name).between(low, high))
     return rows
