@@ -141,9 +141,12 @@ def train(
     """Learn the ``label`` (0 or 1) that ``labels`` gives a ``doc_id`` from the text alone.
 
     The sample is drawn by a hash of the id. It holds whole texts, at most ``max_examples`` and
-    ``max_bytes`` of them, and is all that leaves the executors. Other labels, null ids and ids
-    with both labels are ignored, and a repeated row counts once. With no example, every text
-    scores 0.5. Training draws both labels equally often, for ``steps`` or ``max_epochs``.
+    ``max_bytes`` of them, and is all that leaves the executors. Where the bytes run out, a text's
+    chance falls with its length, so a few huge ones cannot crowd out the rest.
+
+    Other labels, null ids and ids with both labels are ignored, and a repeated row counts once.
+    With no example, every text scores 0.5. Training draws both labels equally often, for ``steps``
+    or ``max_epochs``.
     """
     sample = draw_sample(documents, labels, max_examples, max_bytes, seed)
     texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
@@ -206,7 +209,8 @@ def draw_sample(
         .agg(F.max("text").alias("text"))
     )
     # The window sees one number for each of at most ``max_examples`` rows.
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(lot, "doc_id"))
+    priority = F.octet_length("text") * (1 + F.pmod(lot, F.lit(1 << 20)))
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(priority, "doc_id"))
     fitting = examples.select("doc_id", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes)
     return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
 

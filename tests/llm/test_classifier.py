@@ -85,6 +85,14 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     assert len(drawn(20, 55)) == 5
 
 
+def test_huge_labelled_texts_leave_room_for_the_others(spark):
+    documents = frame(spark, [document(n, "x" * (10 if n % 5 else 40_000)) for n in range(200)])
+    labels = frame(spark, [(n, n % 2) for n in range(200)], LABELS)
+    sample = classifier.draw_sample(documents, labels, 200, 100_000, seed=0)
+    lengths = Counter(map(len, sample["text"].to_pylist()))
+    assert lengths[10] >= 150 and lengths[40_000] == 2
+
+
 def test_odd_rows_are_all_scored(spark, model):
     rows = samples.with_clashes(frame(spark, samples.odd_documents()))
     scored = classifier.score_documents(rows.withColumn("score", F.lit("old")), model).collect()
