@@ -1,16 +1,17 @@
 """Runs that are published more than once, under different trip ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.arithmetic import set_fingerprint
-from kerbside.operators.joins import splittable
+from kerbside.functions.arithmetic import set_fingerprint, sum_or_zero
+from kerbside.operators.joins import sized_by_rows, splittable
 from kerbside.operators.sequences import Sequences, sum_before
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
-from kerbside.timetable.calendars import each_day, trip_schedules
+from kerbside.timetable.calendars import trip_schedules
 
 _SIBLINGS = ["timetable", "schedule"]
+_RIVALS = ["month_start", "timetable"]
 
 
 def duplicate_trips(feed: Feed, visits: Sequences) -> DataFrame:
@@ -18,26 +19,28 @@ def duplicate_trips(feed: Feed, visits: Sequences) -> DataFrame:
 
     Trips with equal timetables and schedules are siblings. Only the first of them meets the dates,
     so a run that is copied a million times costs no more of them than one that is copied once.
+    Dates are compared a month at a time, as bits.
     """
     schedules, months = trip_schedules(feed)
     twins = materialize(_equal_timetables(visits).join(schedules, "trip_id"))
     firsts = twins.groupBy(_SIBLINGS).agg(F.min("trip_id").alias("first_id"))
-    runs = materialize(
-        each_day(firsts.join(months, "schedule")).select(*_SIBLINGS, "first_id", "service_date")
-    )
-    kept = runs.groupBy("service_date", "timetable").agg(F.min("first_id").alias("kept_id"))
+    runs = materialize(firsts.join(months, "schedule"))
+    days = F.col("days").bitwiseAND(F.col("kept_days"))
+    first_date = F.date_add("month_start", F.bit_count(days.bitwiseAND(-days) - 1))
 
     def redundancy(is_redundant: Column) -> Column:
-        earliest = F.min(F.when(is_redundant, F.struct("service_date", "kept_id")))
+        earliest = F.min(F.when(is_redundant, F.struct(first_date.alias("date"), "kept_id")))
         return F.struct(
-            F.count("*").alias("n_dates"),
-            F.count_if(is_redundant).alias("n_redundant_dates"),
-            earliest["service_date"].alias("first_date"),
+            sum_or_zero(F.bit_count(days)).alias("n_dates"),
+            sum_or_zero(F.when(is_redundant, F.bit_count(days))).alias("n_redundant_dates"),
+            earliest["date"].alias("first_date"),
             earliest["kept_id"].alias("duplicate_of"),
         )
 
     verdicts = materialize(
-        runs.join(splittable(kept), ["service_date", "timetable"])
+        sized_by_rows(runs)
+        .join(splittable(_kept_days(runs)), _RIVALS)
+        .where(days != 0)
         .groupBy(*_SIBLINGS, "first_id")
         .agg(
             redundancy(F.col("kept_id") != F.col("first_id")).alias("of_first"),
@@ -46,13 +49,24 @@ def duplicate_trips(feed: Feed, visits: Sequences) -> DataFrame:
     )
     is_first = F.col("trip_id") == F.col("first_id")
     return (
-        twins.join(verdicts, _SIBLINGS)
+        sized_by_rows(twins)
+        .join(verdicts, _SIBLINGS)
         .withColumn("own", F.when(is_first, F.col("of_first")).otherwise(F.col("of_others")))
         .select("trip_id", "own.*")
         .where(F.col("n_redundant_dates") > 0)
     )
 
 
+def _kept_days(runs: DataFrame) -> DataFrame:
+    """The at most 31 trips that are kept of each timetable in a month, and their ``kept_days``."""
+    distinct = runs.groupBy(*_RIVALS, "days").agg(F.min("first_id").alias("kept_id"))
+    by_id = Window.partitionBy(_RIVALS).orderBy("kept_id")
+    taken = F.bit_or("days").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
+    kept_days = F.col("days").bitwiseAND(F.bitwise_not(F.coalesce(taken, F.lit(0))))
+    kept = distinct.select(*_RIVALS, "kept_id", kept_days.alias("kept_days"))
+    return kept.where(F.col("kept_days") != 0)
+
+
 def _equal_timetables(visits: Sequences) -> DataFrame:
     """The timed trips of two or more visits that share their ``timetable``, a 128-bit hash."""
     times = ["arrival_s", "departure_s"]

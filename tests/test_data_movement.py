@@ -47,3 +47,15 @@ def test_dated_frequency_broadcasts_neither_trips_nor_months(steps_of, tmp_path)
     steps = steps_of("dated_stop_frequency")
     assert not broadcast_keys(steps)
     assert_same_rows(steps[-1], defined("dated_stop_frequency", str(tmp_path)))
+
+
+def test_duplicate_trips_are_compared_by_month_and_without_broadcast(steps_of, tmp_path):
+    tables = small_feed()
+    tables["trips"] += [("T0", "R1", "LATE", "", "0", "")]
+    tables["calendar"] += [("LATE", *"0111111", "20260331", "20261231")]
+    tables["stop_times"] += [("T0", *visit[1:]) for visit in tables["stop_times"][:2]]
+    steps = steps_of("duplicate_trips", tables)
+    assert max(step.count() for step in steps) < 100
+    assert broadcast_keys(steps) <= {"timetable"}
+    assert steps[-1].count() == 1
+    assert_same_rows(steps[-1], defined("duplicate_trips", str(tmp_path)))
