@@ -59,3 +59,9 @@ def test_duplicate_trips_are_compared_by_month_and_without_broadcast(steps_of, t
     assert broadcast_keys(steps) <= {"timetable"}
     assert steps[-1].count() == 1
     assert_same_rows(steps[-1], defined("duplicate_trips", str(tmp_path)))
+
+
+def test_patterns_broadcast_no_trips(steps_of, tmp_path):
+    steps = steps_of("trip_patterns")
+    assert not broadcast_keys(steps[:-1])
+    assert_same_rows(steps[-1], defined("trip_patterns", str(tmp_path)))
