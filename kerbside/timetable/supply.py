@@ -10,7 +10,7 @@ from kerbside.functions.arithmetic import shift_left, sum_or_zero
 from kerbside.functions.times import service_hour
 from kerbside.functions.values import blank_to_null, is_filled
 from kerbside.geography.shapes import shape_lengths, shape_points
-from kerbside.operators.joins import union_all
+from kerbside.operators.joins import sized_by_rows, union_all
 from kerbside.operators.sequences import Sequences, sum_before
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize, materialize_all
@@ -145,8 +145,8 @@ def route_vehicle_km(feed: Feed) -> DataFrame:
             F.min("route_id").alias("route_id"), F.min(blank_to_null("shape_id")).alias("shape_id")
         )
         .join(schedules, "trip_id")
-        .join(spans, "trip_id", "left")
-        .join(lengths, "shape_id", "left")
+        .join(sized_by_rows(spans), "trip_id", "left")
+        .join(sized_by_rows(lengths), "shape_id", "left")
         .groupBy("route_id", "schedule")
         .agg(
             F.count("*").alias("n_runs"),

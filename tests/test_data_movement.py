@@ -65,3 +65,10 @@ def test_patterns_broadcast_no_trips(steps_of, tmp_path):
     steps = steps_of("trip_patterns")
     assert not broadcast_keys(steps[:-1])
     assert_same_rows(steps[-1], defined("trip_patterns", str(tmp_path)))
+
+
+def test_vehicle_kilometres_broadcast_neither_trips_nor_shapes(steps_of, tmp_path):
+    shapes = [("H1", "40.1", "-3.1", "1"), ("H1", "40.2", "-3.2", "2")]
+    steps = steps_of("route_vehicle_km", small_feed() | {"shapes": shapes})
+    assert not broadcast_keys(steps)
+    assert_same_rows(steps[-1], defined("route_vehicle_km", str(tmp_path)))
