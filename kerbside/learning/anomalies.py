@@ -128,8 +128,10 @@ def anomaly_scores(signals: DataFrame, threshold: float) -> DataFrame:
     lately, long_run = F.least(F.greatest(level, low), high), F.col("long_run")
     expected = F.when(F.abs(level - long_run) < F.abs(level - lately), long_run).otherwise(lately)
     unit = F.greatest(usual, NOISE_SHARE * F.col("own_noise"))
+    # A first snapshot has no noise to go by, so its unit is 0 where the other feeds are steady.
+    score = F.when(F.col("n_earlier") > 0, F.abs(level - expected) / unit).otherwise(0.0)
     finding = F.struct(
-        (F.abs(level - expected) / unit).alias("score"),
+        score.alias("score"),
         "signal",
         F.col("value").alias("observed"),
         F.round(F.exp(expected) - padding, 6).alias("expected"),

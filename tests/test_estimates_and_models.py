@@ -277,3 +277,16 @@ def test_the_whole_history_is_learned_and_a_lasting_change_becomes_normal(spark)
     scores = anomaly_scores(spark.createDataFrame(rows, columns), threshold=5.0)
     flagged = scores.where("is_anomalous").select("feed_id", "n_earlier")
     assert_same_rows(flagged, [("large", 40), ("large", 41)])
+
+
+def test_a_feed_that_starts_among_steady_ones_scores_zero_and_is_then_watched(spark):
+    sizes = {"steady": {1: 500, 2: 500, 3: 500, 4: 500}, "late": {3: 400, 4: 100}}
+    rows = [
+        (feed, date(2026, 1, day), "visits", float(size), size**0.5)
+        for feed, history in sizes.items()
+        for day, size in history.items()
+    ]
+    columns = "feed_id string, dt date, signal string, value double, noise double"
+    scores = anomaly_scores(spark.createDataFrame(rows, columns), threshold=5.0)
+    first, second = scores.where("feed_id = 'late'").orderBy("dt").collect()
+    assert (first.score, first.is_anomalous, second.is_anomalous) == (0.0, False, True)
