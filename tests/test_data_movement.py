@@ -72,3 +72,10 @@ def test_vehicle_kilometres_broadcast_neither_trips_nor_shapes(steps_of, tmp_pat
     steps = steps_of("route_vehicle_km", small_feed() | {"shapes": shapes})
     assert not broadcast_keys(steps)
     assert_same_rows(steps[-1], defined("route_vehicle_km", str(tmp_path)))
+
+
+def test_only_offending_visits_are_joined_to_list_them(spark, tmp_path):
+    plan = plan_of(QUERIES["failed_check_rows"](spark, write_feed(tmp_path, small_feed())))
+    scan = r".*FileScan parquet \[[^\]]*arrival_time"
+    narrowed = re.findall(r"LeftSemi.*\n(?:.*- (?:Filter|Project) .*\n)*" + scan, plan)
+    assert len(narrowed) == len(re.findall(scan, plan)) == 2
