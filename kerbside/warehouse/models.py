@@ -81,7 +81,7 @@ class Models(Mapping[str, DataFrame]):
     @cached_property
     def stg_stops(self) -> DataFrame:
         located = staging.located_stops(self.feed["stops"])
-        served = staging.scope_stops(located, self._stop_times, self.scope)
+        served = staging.scope_stops(located, self._stop_keys, self.scope)
         return staging.type_stops(served, self.scope)
 
     @cached_property
@@ -132,3 +132,9 @@ class Models(Mapping[str, DataFrame]):
     @cached_property
     def _stop_times(self) -> DataFrame:
         return staging.scope_stop_times(self.feed["stop_times"], self._trip_keys, self.scope)
+
+    @cached_property
+    def _stop_keys(self) -> DataFrame:
+        """Stored, so that reading the stops again does not join the visits again."""
+        served = self._stop_times.select(self.feed.key("stop_id", "agency_id")).distinct()
+        return sized_by_rows(materialize(served))

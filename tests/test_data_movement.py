@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from kerbside.operators import joins
+from kerbside.sources.feed import read_feed
+from kerbside.warehouse.models import Models
 from tests.support.compare import assert_same_rows, defined
 from tests.support.feeds import small_feed, write_feed
 
@@ -79,3 +81,9 @@ def test_only_offending_visits_are_joined_to_list_them(spark, tmp_path):
     scan = r".*FileScan parquet \[[^\]]*arrival_time"
     narrowed = re.findall(r"LeftSemi.*\n(?:.*- (?:Filter|Project) .*\n)*" + scan, plan)
     assert len(narrowed) == len(re.findall(scan, plan)) == 2
+
+
+def test_the_staged_stops_do_not_join_the_visits_each_time(spark, tmp_path):
+    models = Models(read_feed(spark, write_feed(tmp_path, small_feed())), "AG0")
+    assert not reads_visits(models["stg_stops"])
+    assert_same_rows(models["stg_stops"], defined("stage_stops", str(tmp_path)))
