@@ -127,7 +127,7 @@ class Models(Mapping[str, DataFrame]):
     def _trip_keys(self) -> DataFrame:
         """Stored, so that joins with the visits are planned from their real size."""
         keys = self.feed.key("trip_id", "route_id", "service_id", "agency_id")
-        return materialize(self._trips.select(keys))
+        return sized_by_rows(materialize(self._trips.select(keys)))
 
     @cached_property
     def _stop_times(self) -> DataFrame:

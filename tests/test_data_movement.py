@@ -87,3 +87,9 @@ def test_the_staged_stops_do_not_join_the_visits_each_time(spark, tmp_path):
     models = Models(read_feed(spark, write_feed(tmp_path, small_feed())), "AG0")
     assert not reads_visits(models["stg_stops"])
     assert_same_rows(models["stg_stops"], defined("stage_stops", str(tmp_path)))
+
+
+def test_the_models_broadcast_no_trips_to_the_visits(steps_of, tmp_path):
+    steps = steps_of("stop_visits")
+    assert "trip_id" not in broadcast_keys(steps)
+    assert_same_rows(steps[-1], defined("stop_visits", str(tmp_path)))
