@@ -130,13 +130,12 @@ def visit_attrition(feed: Feed, agency_id: str) -> DataFrame:
     return fates.join(counts, "step", "left").drop("step").fillna(0)
 
 
-def trip_progress(visits: Sequences, stops: DataFrame) -> DataFrame:
-    """Clean visits whose times cannot be right, once per ``rule`` that they break.
+def trip_progress(visits: Sequences) -> DataFrame:
+    """Clean, located visits whose times cannot be right, once per ``rule`` that they break.
 
     A bus ``leaves_early`` if it departs before it arrives. Compared with the trip's last known
     departure, it may also run ``backwards`` in time or be ``too_fast`` for the distance.
     """
-    located = visits.rows.join(stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id", "left")
     departed = F.when(
         F.col("departure_s").isNotNull(), F.struct("departure_s", "stop_lat", "stop_lon")
     )
@@ -150,8 +149,7 @@ def trip_progress(visits: Sequences, stops: DataFrame) -> DataFrame:
         "too_fast": F.when(is_too_fast, run_s),
     }
     return (
-        visits.of(located)
-        .scan(before=previous(departed))
+        visits.scan(before=previous(departed))
         .withColumns(rules)
         .unpivot(["trip_id", "stop_sequence", "stop_id"], list(rules), "rule", "seconds")
         .dropna(subset="seconds")

@@ -83,7 +83,7 @@ def check_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits at which a bus leaves before arriving, goes back in time or is impossibly fast."""
     feed = read_feed(spark, data_dir)
-    return audits.trip_progress(clean_visits(feed["stop_times"]), stored_stops(feed))
+    return audits.trip_progress(clean_visits(feed["stop_times"], stops=stored_stops(feed)))
 
 
 def visit_attrition(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:

@@ -21,16 +21,23 @@ _PREFERENCE = ("arrival_s", "departure_s", "stop_id")
 _AS_WRITTEN = ("sequence_text", "arrival_time", "departure_time")
 
 
-def clean_visits(stop_times: DataFrame, trips: DataFrame | None = None) -> Sequences:
+def clean_visits(
+    stop_times: DataFrame, trips: DataFrame | None = None, stops: DataFrame | None = None
+) -> Sequences:
     """Each trip's visits in order, one per sequence number, with valid times in seconds.
 
     A row needs both ids and a sequence number of 0 or more; an invalid time becomes null. Of
     several versions of a visit, the earliest wins. Given stored ``trips``, only theirs are cleaned.
+    Given clean ``stops``, each visit gets its ``stop_lat`` and ``stop_lon``, or nulls. That happens
+    before the trips are put in order, which a later join by stop would undo.
     """
     crowded = crowded_keys(stop_times, "trip_id", _usable_visits)
     if trips is not None:
         stop_times = stop_times.join(trips, "trip_id", "left_semi")
-    return Sequences.deduplicated(_usable_visits(stop_times), *VISIT_KEY, _PREFERENCE, crowded)
+    visits = _usable_visits(stop_times)
+    if stops is not None:
+        visits = visits.join(stops.select("stop_id", "stop_lat", "stop_lon"), "stop_id", "left")
+    return Sequences.deduplicated(visits, *VISIT_KEY, _PREFERENCE, crowded)
 
 
 def judge_visits(stop_times: DataFrame) -> DataFrame:

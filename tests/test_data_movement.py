@@ -93,3 +93,8 @@ def test_the_models_broadcast_no_trips_to_the_visits(steps_of, tmp_path):
     steps = steps_of("stop_visits")
     assert "trip_id" not in broadcast_keys(steps)
     assert_same_rows(steps[-1], defined("stop_visits", str(tmp_path)))
+
+
+def test_the_progress_check_shuffles_by_trip_once(steps_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(steps_of("check_trip_progress")[-1]).count("hashpartitioning(trip_id") == 1
