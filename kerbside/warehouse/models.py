@@ -115,6 +115,11 @@ class Models(Mapping[str, DataFrame]):
     def mart_frecuencia_por_parada(self) -> DataFrame:
         return frequency.agency_mart(self.feed, self.agency_id)
 
+    def with_malformed_sequence(self) -> DataFrame:
+        """The rows that ``stg_stop_times`` fails on, picked before the visits meet their trips."""
+        is_malformed = malformed(parse_integer, "stop_sequence").isNotNull()
+        return staging.type_stop_times(self._stop_times.where(is_malformed), self.scope)
+
     @cached_property
     def _routes(self) -> DataFrame:
         return staging.scope_routes(self.feed["routes"], self.agency_id)

@@ -50,8 +50,10 @@ class Warehouse:
         failed build leaves the previous one in place.
         """
         models = Models(feed, agency_id)
+        views = {name: models[name] for name in _CONVERTED_IN_VIEWS}
+        views["stg_stop_times"] = models.with_malformed_sequence()
         converted = union_all(
-            models[name].select(F.col(column).alias("value"))
+            views[name].select(F.col(column).alias("value"))
             for name, column in _CONVERTED_IN_VIEWS.items()
         )
         conversion_scan = converted.write.format("noop").mode("append")

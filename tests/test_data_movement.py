@@ -98,3 +98,14 @@ def test_the_models_broadcast_no_trips_to_the_visits(steps_of, tmp_path):
 def test_the_progress_check_shuffles_by_trip_once(steps_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert plan_of(steps_of("check_trip_progress")[-1]).count("hashpartitioning(trip_id") == 1
+
+
+def test_a_build_joins_only_malformed_visits_to_test_their_conversion(spark, tmp_path):
+    tables = small_feed()
+    # A made-up sequence number, on a trip that never reaches the fact table.
+    tables["stop_times"] += [("T5", "A", "10:05:00", "10:05:00", "second")]
+    folder = write_feed(tmp_path, tables)
+    suspects = Models(read_feed(spark, folder), "AG0").with_malformed_sequence()
+    assert_same_rows(suspects.select("trip_id", "stop_id"), [("T5", "A")])
+    with pytest.raises(Exception, match="Cannot convert stop_sequence 'second'"):
+        QUERIES["build_warehouse"](spark, folder)
