@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import is_position
 from kerbside.functions.times import parse_valid_time
 from kerbside.functions.values import blank_to_null, is_filled, parse_decimal, parse_integer
+from kerbside.operators.joins import in_small_tasks, sized_by_rows
 from kerbside.operators.sequences import Sequences, crowded_keys, has_crowded_key, is_superseded
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
@@ -33,6 +34,10 @@ def clean_visits(
     """
     crowded = crowded_keys(stop_times, "trip_id", _usable_visits)
     if trips is not None:
+        trips = sized_by_rows(trips)
+        # Spark could not split a crowded trip's part of a fixed number of tasks.
+        if crowded is None:
+            trips = in_small_tasks(trips, "trip_id", stop_times.count())
         stop_times = stop_times.join(trips, "trip_id", "left_semi")
     visits = _usable_visits(stop_times)
     if stops is not None:

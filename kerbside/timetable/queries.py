@@ -76,7 +76,7 @@ def stop_headways(
 ) -> DataFrame:
     """The gaps between buses at each stop on one date, and the wait that a rider can expect."""
     feed = read_feed(spark, data_dir)
-    return waiting.stop_headways(_visits_on(feed, service_date))
+    return waiting.stop_headways(_visits_on(feed, service_date), feed["stop_times"].count())
 
 
 def transfer_waits(

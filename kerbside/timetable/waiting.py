@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import splittable
+from kerbside.operators.joins import in_small_tasks, splittable
 from kerbside.operators.quantiles import lower_median, with_ranks
 from kerbside.operators.sequences import Sequences, following, previous
 from kerbside.sources.feed import Feed
@@ -29,10 +29,14 @@ def passenger_times(visits: Sequences) -> DataFrame:
     )
 
 
-def stop_headways(visits: Sequences) -> DataFrame:
-    """The gaps between one day's departures at each stop, and the wait of a rider who turns up."""
+def stop_headways(visits: Sequences, n_visits: int = 0) -> DataFrame:
+    """The gaps between one day's departures at each stop, and the wait of a rider who turns up.
+
+    ``n_visits`` is an estimate that only sizes the tasks.
+    """
     departures = passenger_times(visits).dropna(subset="departure_s")
     seconds = departures.groupBy("stop_id", "departure_s").count()
+    seconds = in_small_tasks(seconds, "stop_id", n_visits)
     spaced = Sequences(seconds, ["stop_id"], "departure_s").scan(earlier_s=previous("departure_s"))
     # Each second gives the gap since the one before, and gaps of 0 among its own departures.
     opening = (F.col("departure_s") - F.col("earlier_s"), F.isnotnull("earlier_s").cast("long"))

@@ -109,3 +109,13 @@ def test_a_build_joins_only_malformed_visits_to_test_their_conversion(spark, tmp
     assert_same_rows(suspects.select("trip_id", "stop_id"), [("T5", "A")])
     with pytest.raises(Exception, match="Cannot convert stop_sequence 'second'"):
         QUERIES["build_warehouse"](spark, folder)
+
+
+def test_headways_get_as_many_tasks_as_their_visits_need(spark, steps_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1)
+    tables = small_feed()
+    tables["stop_times"] += tables["stop_times"][:1] * spark.sparkContext.defaultParallelism
+    headways, n_tasks = steps_of("stop_headways", tables)[-1], len(tables["stop_times"])
+    keys = re.findall(rf"hashpartitioning\((\w+)#\w+, {n_tasks}\)", plan_of(headways))
+    assert sorted(keys) == ["stop_id", "trip_id", "trip_id"]
+    assert_same_rows(headways, defined("stop_headways", str(tmp_path)))
