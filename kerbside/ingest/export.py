@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.functions.values import folder_name, is_filled
 from kerbside.gtfs import LINEAGE, RAW_TABLES, TABLE_SUFFIX
-from kerbside.operators.joins import shuffle_partitions, union_all
+from kerbside.operators.joins import shuffle_partitions, sized_by_rows, union_all
 from kerbside.sources.csv_files import read_whole_files
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize, materialize_all
@@ -19,17 +19,17 @@ _UNIT_SEPARATOR = "\x1f"
 
 
 def owned_rows(feed: Feed) -> dict[str, DataFrame]:
-    """Each raw table with an ``owner``: every row once for each agency that reaches it.
+    """Each raw table, less lineage, with an ``owner``: each row once per agency reaching it.
 
     An agency owns its routes, their trips, and those trips' visits, stops, services and shapes.
-    Blank ids link nothing.
+    Blank ids link nothing. The visits are joined once and stored.
     """
 
     def links(rows: DataFrame, key: str) -> DataFrame:
         return rows.select("owner", key).where(is_filled(key)).distinct()
 
     def reached(table: str, owners: DataFrame) -> DataFrame:
-        return feed[table].join(owners, owners.columns[1])
+        return feed[table].drop(*LINEAGE).join(owners, owners.columns[1])
 
     listed = feed["agency"].withColumn("owner", F.col("agency_id"))
     agencies = materialize(links(listed, "agency_id"))
@@ -38,7 +38,7 @@ def owned_rows(feed: Feed) -> dict[str, DataFrame]:
     trip_ids, services, shapes = materialize_all(
         *(links(trips, key) for key in ("trip_id", "service_id", "shape_id"))
     )
-    visits = reached("stop_times", trip_ids)
+    visits = materialize(reached("stop_times", sized_by_rows(trip_ids)))
     return {
         "agency": reached("agency", agencies),
         "routes": routes,
@@ -62,21 +62,20 @@ class AgencyExport(VersionedTable):
         """Replace the export. Every agency gets all tables, with their values as unchanged text."""
         tables = feed.open(RAW_TABLES)
         columns = {name: rows.drop(*LINEAGE).columns for name, rows in tables.items()}
-        records = materialize(
-            union_all(
-                rows.select(
-                    folder_name("owner").alias("agency"),
-                    F.lit(name + TABLE_SUFFIX).alias("member"),
-                    _csv_line([rows[f"`{column}`"] for column in columns[name]]).alias("line"),
-                )
-                for name, rows in owned_rows(feed).items()
+        records = union_all(
+            rows.select(
+                folder_name("owner").alias("agency"),
+                F.lit(name + TABLE_SUFFIX).alias("member"),
+                _csv_line([rows[f"`{column}`"] for column in columns[name]]).alias("line"),
             )
+            for name, rows in owned_rows(feed).items()
         )
         headers = (
             F.struct(F.lit(name + TABLE_SUFFIX).alias("member"), _header(names).alias("line"))
             for name, names in columns.items()
         )
-        sizes = records.groupBy(_FILE).agg(F.sum(F.octet_length("line")).alias("n_bytes"))
+        n_bytes = F.sum(F.octet_length("line")).alias("n_bytes")
+        sizes = materialize(records.groupBy(_FILE).agg(n_bytes))
         files = materialize(
             sizes.select("agency")
             .distinct()

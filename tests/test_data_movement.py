@@ -119,3 +119,7 @@ def test_headways_get_as_many_tasks_as_their_visits_need(spark, steps_of, tmp_pa
     keys = re.findall(rf"hashpartitioning\((\w+)#\w+, {n_tasks}\)", plan_of(headways))
     assert sorted(keys) == ["stop_id", "trip_id", "trip_id"]
     assert_same_rows(headways, defined("stop_headways", str(tmp_path)))
+
+
+def test_the_export_joins_the_visits_once(steps_of):
+    assert sum(map(reads_visits, steps_of("export_agency_feeds"))) == 1
