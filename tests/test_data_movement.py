@@ -123,3 +123,9 @@ def test_headways_get_as_many_tasks_as_their_visits_need(spark, steps_of, tmp_pa
 
 def test_the_export_joins_the_visits_once(steps_of):
     assert sum(map(reads_visits, steps_of("export_agency_feeds"))) == 1
+
+
+def test_weighted_visits_broadcast_no_trips(steps_of, tmp_path):
+    steps = steps_of("check_not_null")
+    assert "trip_id" not in broadcast_keys(steps)
+    assert_same_rows(steps[-1], defined("check_not_null", str(tmp_path)))
