@@ -1,5 +1,6 @@
 """Validate, parse and unpack many ZIP archives at once. Their bytes never leave the executors."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -21,6 +22,8 @@ HEADER, RECORD, REJECTED = "header", "record", "rejected"
 OTHER = "other"
 
 LARGE_ARCHIVE_BYTES = 1 << 20
+# Zipped bytes for one task. As rows that are sorted to be stored, they take up to 70 times that.
+TASK_ARCHIVE_BYTES = 4 << 20
 
 type TableColumns = Mapping[str, Sequence[str]]
 
@@ -164,9 +167,19 @@ def _read_blocks(archives: DataFrame, headers_only: bool) -> DataFrame:
     if headers_only:
         return archives.mapInArrow(read, schema)
     is_large = F.octet_length("payload") > LARGE_ARCHIVE_BYTES
-    small, large = (archives.where(size).mapInArrow(read, schema) for size in (~is_large, is_large))
+    small = _spread(archives.where(~is_large)).mapInArrow(read, schema)
+    large = archives.where(is_large).mapInArrow(read, schema)
     return small.union(large.repartition(*SNAPSHOT_KEY, "member", "number"))
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """Deal the archives out so that a task unpacks about ``TASK_ARCHIVE_BYTES`` at most."""
+    (n_bytes,) = archives.agg(F.sum(F.octet_length("payload"))).first()
+    if (n_tasks := math.ceil((n_bytes or 0) / TASK_ARCHIVE_BYTES)) <= 1:
+        return archives
+    n_cores = archives.sparkSession.sparkContext.defaultParallelism
+    return archives.repartition(max(n_tasks, n_cores), *SNAPSHOT_KEY)
+
+
 def _table_name() -> Column:
     return F.left("member", F.length("member") - len(TABLE_SUFFIX))

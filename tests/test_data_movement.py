@@ -4,10 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from kerbside.cli import find_queries
+from kerbside.ingest.snapshots import snapshots_of
 from kerbside.operators import joins
+from kerbside.sources import archives
 from kerbside.sources.feed import read_feed
 from kerbside.warehouse.models import Models
+from tests.support.archives import archive_of, delivery, frame
 from tests.support.compare import assert_same_rows, defined
 from tests.support.feeds import small_feed, write_feed
 
@@ -129,3 +134,13 @@ def test_weighted_visits_broadcast_no_trips(steps_of, tmp_path):
     steps = steps_of("check_not_null")
     assert "trip_id" not in broadcast_keys(steps)
     assert_same_rows(steps[-1], defined("check_not_null", str(tmp_path)))
+
+
+def test_many_small_archives_are_unpacked_by_many_tasks(spark, monkeypatch):
+    payload = archive_of()
+    monkeypatch.setattr(archives, "TASK_ARCHIVE_BYTES", 4 * len(payload))
+    deliveries = frame(spark, *(delivery(n, "2026-08-01", payload, f"F{n}") for n in range(40)))
+    lines = archives.read_lines(snapshots_of(deliveries).coalesce(1))
+    by_task = lines.groupBy(F.spark_partition_id()).agg(F.count_distinct("feed_id"))
+    sizes = [row[1] for row in by_task.collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 12
