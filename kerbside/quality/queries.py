@@ -6,7 +6,7 @@ from kerbside.defaults import AGENCY_ID
 from kerbside.quality import audits, suite
 from kerbside.quality.checks import evidence, null_counts, offending_values
 from kerbside.sources.feed import read_feed
-from kerbside.sources.scratch import materialize, scratch_path
+from kerbside.sources.scratch import scratch_path
 from kerbside.timetable.cleaning import clean_visits, stored_stops
 from kerbside.warehouse.conversions import unconvertible_values
 from kerbside.warehouse.models import MART, Models
@@ -28,8 +28,8 @@ def quality_report(
 def failed_check_rows(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:
     """The rows behind the null and relationship checks' failures, as JSON, to find the cause."""
     models = Models(read_feed(spark, data_dir), agency_id)
-    with_stored_mart = {**models, MART: materialize(models[MART])}
-    return evidence(with_stored_mart, [*suite.NOT_NULL, *suite.RELATIONSHIPS], models.look_up)
+    models.keep(MART)
+    return evidence(models, [*suite.NOT_NULL, *suite.RELATIONSHIPS], models.look_up)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, agency_id: str = AGENCY_ID) -> DataFrame:

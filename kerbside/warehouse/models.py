@@ -50,6 +50,10 @@ class Models(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(VIEWS + TABLES)
 
+    def keep(self, name: str) -> None:
+        """Compute a model now and store it, for a job that reads it more than once."""
+        setattr(self, name, materialize(self[name]))
+
     def look_up(self, name: str, column: str, values: DataFrame) -> DataFrame:
         """A model's rows whose column, as text, is a ``value`` of ``values``; null matches null.
 
