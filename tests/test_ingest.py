@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbside.gtfs import LINEAGE
 from kerbside.ingest import queries
@@ -72,6 +73,19 @@ def test_landing_skips_unless_forced_and_never_stores_twice(spark, tmp_path, fee
     assert store.read(date(2026, 8, 3)).isEmpty()
 
 
+def test_landing_writes_just_one_file_per_archive_however_often_it_is_tried(spark, tmp_path):
+    store = ArchiveStore(spark, str(root := tmp_path / "with space"))
+    feeds = ["F", "007", "../a b"]
+    deliveries = frame(spark, *(delivery(n, "2026-08-01", OLD, f) for n, f in enumerate(feeds)))
+    store.land(deliveries)
+    files = sorted(root.glob("feed=*/dt=2026-08-01/*"))
+    assert len(files) == len({file.parent for file in files}) == len(feeds)
+    store._append(deliveries)
+    assert sorted(root.glob("feed=*/*/*")) == files
+    stored = store.read().withColumn("dt", F.col("dt").cast("string")).select(deliveries.columns)
+    assert sorted(stored.collect()) == sorted(deliveries.collect())
+
+
 def test_the_latest_snapshot_ignores_folders_that_are_not_dates(spark, tmp_path):
     store = ArchiveStore(spark, str(tmp_path))
     store.land(frame(spark, delivery(1, "2026-08-02", NEW), delivery(2, "2026-08-01", OLD)))
