@@ -4,6 +4,7 @@ What they learn is kept under ``store``, or in a fresh scratch folder without on
 """
 
 import logging
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +39,15 @@ def stop_profile_clusters(
 
 def run_time_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn run times from four in five trips, keep the model, and predict the other trips."""
-    legs = _run_time_examples(spark, data_dir)
-    training, held_out = legs.where(~run_times.is_held_out()), legs.where(run_times.is_held_out())
-    model = run_times.RunTimeModel.fit(training)
-    if model.pairs.isEmpty():
-        held_out = held_out.limit(0)
-    else:
-        model.save(f"{store or scratch_path(spark, 'models')}/run_times")
-    return model.predict(held_out).select(*VISIT_KEY, "run_s", "predicted_s")
+    is_held_out = run_times.is_held_out()
+    with _run_time_examples(spark, data_dir) as legs:
+        training, held_out = legs.where(~is_held_out), legs.where(is_held_out)
+        model = run_times.RunTimeModel.fit(training)
+        if model.pairs.isEmpty():
+            held_out = held_out.limit(0)
+        else:
+            model.save(f"{store or scratch_path(spark, 'models')}/run_times")
+        return materialize(model.predict(held_out).select(*VISIT_KEY, "run_s", "predicted_s"))
 
 
 def odd_run_times(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
@@ -53,9 +55,9 @@ def odd_run_times(spark: SparkSession, data_dir: str, factor: float = 3.0) -> Da
 
     A pair of stops that is mistimed on all its trips is held to the curve of the other pairs.
     """
-    legs = _run_time_examples(spark, data_dir)
-    model = run_times.RunTimeModel.fit(run_times.at_plausible_pairs(legs, factor))
-    return run_times.outliers(model.predict(legs), factor)
+    with _run_time_examples(spark, data_dir) as legs:
+        model = run_times.RunTimeModel.fit(run_times.at_plausible_pairs(legs, factor))
+        return materialize(run_times.outliers(model.predict(legs), factor))
 
 
 def weekend_service_model(
@@ -78,6 +80,7 @@ def snapshot_anomaly_scores(
     return anomalies.anomaly_scores(signals, threshold)
 
 
-def _run_time_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_time_examples(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     feed = read_feed(spark, data_dir)
-    return materialize(run_times.examples(clean_visits(feed["stop_times"]), stored_stops(feed)))
+    stop_times = feed["stop_times"]
+    return run_times.examples(clean_visits(stop_times), stored_stops(feed), stop_times.count())

@@ -6,13 +6,15 @@ barely move them. A pair or an hour that was never seen has no effect and falls
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import service_hour
-from kerbside.operators.joins import constant_rows
+from kerbside.operators.joins import constant_rows, kept_by
 from kerbside.operators.regression import fitted, least_squares
 from kerbside.operators.sequences import Sequences
 from kerbside.sources.scratch import materialize
@@ -20,6 +22,8 @@ from kerbside.sources.tables import VersionedTable
 from kerbside.timetable.trips import SEGMENT_KEY, legs, with_distance
 
 HELD_OUT_ONE_IN = 5
+# With more visits than this, their pairs of stops may be too many to broadcast.
+MAX_UNSORTED_VISITS = 2_000_000
 
 # Run times lie between a second and two days, and so must predictions.
 _RUN_RANGE_S = (1.0, 48 * 3600.0)
@@ -28,10 +32,20 @@ _MEDIAN_ACCURACY = 100
 _STOPPING_M = 200
 
 
-def examples(visits: Sequences, stops: DataFrame) -> DataFrame:
-    """The legs with a positive run time between two located stops."""
+@contextmanager
+def examples(visits: Sequences, stops: DataFrame, n_visits: int) -> Iterator[DataFrame]:
+    """The legs with a positive run time between two located stops, to be read again and again.
+
+    Fitting and predicting join them with several tables by pair of stops. So the legs of a large
+    feed are kept by pair, and then only those tables are shuffled.
+    """
     timed = legs(visits).where(F.col("run_s") > 0)
-    return with_distance(timed, stops).dropna(subset="distance_m")
+    if n_visits <= MAX_UNSORTED_VISITS:
+        yield _located(timed, stops)
+        return
+    with kept_by(timed, SEGMENT_KEY, n_visits) as kept:
+        distances = _located(kept.select(SEGMENT_KEY).distinct(), stops)
+        yield kept.join(distances, SEGMENT_KEY).select(*timed.columns, "distance_m")
 
 
 def is_held_out() -> Column:
@@ -102,6 +116,10 @@ def outliers(predicted: DataFrame, factor: float) -> DataFrame:
     return predicted.where((ratio > factor) | (ratio * factor < 1)).withColumn("ratio", ratio)
 
 
+def _located(segments: DataFrame, stops: DataFrame) -> DataFrame:
+    return materialize(with_distance(segments, stops).dropna(subset="distance_m"))
+
+
 def _curve() -> dict[str, Column]:
     log_distance = F.log1p("distance_m")
     return {f"log_distance_{power}": log_distance**power for power in (1, 2, 3)}
