@@ -166,19 +166,24 @@ def _read_blocks(archives: DataFrame, headers_only: bool) -> DataFrame:
     schema = from_arrow_schema(zip_tasks.BLOCK_SCHEMA)
     if headers_only:
         return archives.mapInArrow(read, schema)
-    is_large = F.octet_length("payload") > LARGE_ARCHIVE_BYTES
-    small = _spread(archives.where(~is_large)).mapInArrow(read, schema)
+    size = F.octet_length("payload")
+    is_large = size > LARGE_ARCHIVE_BYTES
+    totals = (F.sum(F.when(is_of_kind, size)) for is_of_kind in (~is_large, is_large))
+    small_bytes, large_bytes = (total or 0 for total in archives.agg(*totals).first())
+    small = archives.where(~is_large)
+    if small_bytes > TASK_ARCHIVE_BYTES:
+        small = _spread(small, small_bytes, SNAPSHOT_KEY)
+    blocks = small.mapInArrow(read, schema)
+    if not large_bytes:
+        return blocks
     large = archives.where(is_large).mapInArrow(read, schema)
-    return small.union(large.repartition(*SNAPSHOT_KEY, "member", "number"))
+    return blocks.union(_spread(large, large_bytes, [*SNAPSHOT_KEY, "member", "number"]))
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """Deal the archives out so that a task unpacks about ``TASK_ARCHIVE_BYTES`` at most."""
-    (n_bytes,) = archives.agg(F.sum(F.octet_length("payload"))).first()
-    if (n_tasks := math.ceil((n_bytes or 0) / TASK_ARCHIVE_BYTES)) <= 1:
-        return archives
-    n_cores = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.repartition(max(n_tasks, n_cores), *SNAPSHOT_KEY)
+def _spread(rows: DataFrame, n_bytes: int, keys: Sequence[str]) -> DataFrame:
+    """Deal out what ``n_bytes`` of archives hold, about ``TASK_ARCHIVE_BYTES`` a task at most."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_bytes / TASK_ARCHIVE_BYTES), n_cores), *keys)
 
 
 def _table_name() -> Column:

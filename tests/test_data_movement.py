@@ -144,3 +144,14 @@ def test_many_small_archives_are_unpacked_by_many_tasks(spark, monkeypatch):
     by_task = lines.groupBy(F.spark_partition_id()).agg(F.count_distinct("feed_id"))
     sizes = [row[1] for row in by_task.collect()]
     assert sum(sizes) == 40 and max(sizes) <= 12
+
+
+def test_large_archives_are_stored_by_as_many_tasks_as_their_bytes_need(spark, monkeypatch):
+    payload = archive_of()
+    monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", 0)
+    monkeypatch.setattr(archives, "TASK_ARCHIVE_BYTES", 2 * len(payload))
+    deliveries = frame(spark, *(delivery(n, "2026-08-01", payload, f"F{n}") for n in range(40)))
+    lines = archives.read_lines(snapshots_of(deliveries).coalesce(1))
+    sizes = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * lines.where("feed_id = 'F0'").count()
+    assert max(sizes) <= sum(sizes) / 8
