@@ -1,5 +1,6 @@
 """Row counts of several tables in one job."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,17 +9,28 @@ from pyspark.sql import functions as F
 from kerbside.functions.arithmetic import sum_or_zero
 from kerbside.operators.joins import union_all
 
+# A task holds each of its distinct rows twice, and a raw record takes about 500 bytes.
+TASK_DISTINCT_ROWS = 250_000
+
 
 def count_rows(
-    tables: Mapping[str, DataFrame], label: str, *extra: Column, by: Sequence[str] = ()
+    tables: Mapping[str, DataFrame],
+    label: str,
+    *extra: Column,
+    by: Sequence[str] = (),
+    most_rows: int = 0,
 ) -> DataFrame:
     """One row per table, even an empty one, with ``n_rows`` and ``n_distinct_rows``.
 
     Rows compare exactly, with nulls equal to each other. ``extra`` aggregates see each distinct
     row once. With ``by``, there is a row for each group that a table has instead.
+
+    Spark sizes tasks by compressed bytes. Given about the ``most_rows`` that a table has, they are
+    sized by rows instead.
     """
     return union_all(
-        rows.groupBy(rows.columns)
+        _spread(rows, most_rows)
+        .groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*by)
         .agg(
@@ -29,3 +41,10 @@ def count_rows(
         )
         for name, rows in tables.items()
     )
+
+
+def _spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    if (n_tasks := math.ceil(n_rows / TASK_DISTINCT_ROWS)) <= 1:
+        return rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_tasks, n_cores), *rows.columns)

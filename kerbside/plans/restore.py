@@ -10,7 +10,7 @@ from kerbside.ingest.landing import ArchiveStore
 from kerbside.ingest.raw import TABLE_KEY, RawLayer
 from kerbside.ingest.snapshots import feeds_without
 from kerbside.operators.counts import count_rows
-from kerbside.warehouse.models import TABLES, VIEWS
+from kerbside.warehouse.models import FACT, TABLES, VIEWS
 from kerbside.warehouse.store import Warehouse
 
 _REPORT = ["feed_id", "layer", "table_name", "dt", "status", "n_rows", "n_distinct_rows"]
@@ -33,9 +33,10 @@ class Restore:
         self.raw.load(snapshots)
         absent = self.raw.absent_feeds.replace(feeds_without(newest, snapshots))
         signal_failed_feeds(absent, f"No snapshot of {dt}")
-        counts = count_rows({"raw": self.raw.records()}, "layer", by=TABLE_KEY).drop("layer")
+        records = self.raw.records()
+        counts = count_rows({"raw": records}, "layer", by=TABLE_KEY, most_rows=records.count())
         tables = self.raw.headers().withColumn("status", F.lit("restored"))
-        return _report(tables, counts, "raw")
+        return _report(tables, counts.drop("layer"), "raw")
 
     def build(self) -> DataFrame:
         """Publish the models of the loaded feeds, and count all eleven of each."""
@@ -45,7 +46,9 @@ class Restore:
         models = self.warehouse.built_feeds(feeds, self.agency_id)
         status = F.when(F.isnull("failure"), "restored").otherwise("build_failed").alias("status")
         tables = builds.select("*", status, F.explode(F.lit([*VIEWS, *TABLES])).alias("table_name"))
-        return _report(tables, count_rows(models, "table_name", by=["feed_id"]), "model")
+        n_visits = max(feeds["stop_times"].count(), models[FACT].count())
+        counts = count_rows(models, "table_name", by=["feed_id"], most_rows=n_visits)
+        return _report(tables, counts, "model")
 
 
 def _report(tables: DataFrame, counts: DataFrame, layer: str) -> DataFrame:
