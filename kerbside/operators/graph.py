@@ -94,7 +94,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
     at_start = label(F.lit(0).cast("long"), F.lit(0), F.lit(True)).alias("label")
     labels = materialize(starts.select("origin", "node", at_start))
     with ExitStack() as layout:
-        with_moves = layout.enter_context(laid_out(moves, ["node"]))
+        with_moves = layout.enter_context(laid_out(moves, ["node"], moves.count()))
         for n_jobs in count():
             if (wave := labels.where(is_new)).isEmpty():
                 return labels.select("origin", "node", cost, hops)
@@ -102,7 +102,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
                 longest = materialize(_shortcuts(longest))
                 moves = moves.union(longest.select("source", "target", "cost", "hops"))
                 layout.close()
-                with_moves = layout.enter_context(laid_out(moves, ["node"]))
+                with_moves = layout.enter_context(laid_out(moves, ["node"], moves.count()))
             for _ in range(STEPS_PER_JOB):
                 arrivals = with_moves(wave).where(may_take)
                 wave = arrivals.groupBy("origin", F.col("target").alias("node")).agg(moved)

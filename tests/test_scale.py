@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.cli import find_queries
 from kerbside.gtfs import MODEL_COLUMNS
 from kerbside.ingest.snapshots import snapshots_of
-from kerbside.operators import joins, proximity, sequences
+from kerbside.operators import graph, joins, proximity, sequences
 from kerbside.session import concurrently
 from kerbside.sources import zip_tasks
 from kerbside.sources.archives import read_lines
@@ -162,3 +162,18 @@ def test_the_records_of_a_large_archive_are_spread_over_tasks(spark):
     by_task = lines.dropna(subset="n").groupBy(F.spark_partition_id())
     sizes = [row[1] for row in by_task.agg(F.count_distinct("n")).collect()]
     assert sum(sizes) == len(records) and max(sizes) < len(records) / 2
+
+
+def test_a_search_step_has_no_more_tasks_than_its_edges_need(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    edges = materialize(spark.range(3).selectExpr("id AS source", "id + 1 AS target", "5 AS cost"))
+    n_tasks, unpersist = [], type(edges).unpersist
+
+    def recording(rows):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return unpersist(rows)
+
+    monkeypatch.setattr(type(edges), "unpersist", recording)
+    paths = graph.shortest_paths(edges, spark.range(1).selectExpr("id AS origin", "id AS node"))
+    assert_same_rows(paths, [(0, node, 5 * node, node) for node in range(4)])
+    assert n_tasks == [spark.sparkContext.defaultParallelism]
