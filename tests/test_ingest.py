@@ -14,7 +14,7 @@ from kerbside.ingest import queries
 from kerbside.ingest.landing import ArchiveStore
 from kerbside.ingest.raw import RawLayer
 from kerbside.ingest.snapshots import snapshots_of
-from kerbside.sources import zip_tasks
+from kerbside.sources import csv_tasks, zip_tasks
 from kerbside.sources.archives import extract_members
 from kerbside.sources.csv_files import read_csv_table
 from kerbside.sources.feed import read_feed
@@ -222,3 +222,13 @@ def test_reports_run_on_a_loaded_or_unpacked_feed_that_has_no_shapes(spark, tmp_
     expected = defined("route_vehicle_km", write_feed(tmp_path / "tables", tables))
     for feed in (raw.feed("F"), read_feed(spark, f"{tmp_path}/feed=F/dt=2026-08-01")):
         assert_same_rows(route_vehicle_km(feed), expected)
+
+
+@pytest.mark.parametrize("end, table", [(b"z", (["a"], [["xyz"]])), (b"\xff", ([], []))])
+@pytest.mark.parametrize("chunk_bytes, n_opened", [(5, 1), (4, 2)])
+def test_a_member_that_fits_a_chunk_is_opened_once(monkeypatch, chunk_bytes, n_opened, end, table):
+    # The byte that is not UTF-8 is made up for the test.
+    monkeypatch.setattr(csv_tasks, "CHUNK_BYTES", chunk_bytes)
+    streams = [io.BytesIO(b"a\nxy" + end) for _ in range(n_opened)]
+    names, records = csv_tasks.read_table(streams.pop)
+    assert (names, list(records)) == table
