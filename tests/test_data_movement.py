@@ -155,3 +155,12 @@ def test_large_archives_are_stored_by_as_many_tasks_as_their_bytes_need(spark, m
     sizes = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40 * lines.where("feed_id = 'F0'").count()
     assert max(sizes) <= sum(sizes) / 8
+
+
+def test_places_shuffle_no_times_as_text(steps_of, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    [measures] = filter(reads_visits, steps_of("stop_places"))
+    plan = plan_of(measures)
+    ahead_of_shuffle = plan[plan.index("Exchange hashpartitioning(trip_id") :].split("FileScan")[0]
+    assert "RLIKE(arrival_time" in ahead_of_shuffle
+    assert all(f"END AS {name}#" in ahead_of_shuffle for name in ("arrival_time", "departure_time"))
