@@ -103,12 +103,14 @@ def _usable_visits(stop_times: DataFrame) -> DataFrame:
 
 
 def _typed_visits(stop_times: DataFrame) -> DataFrame:
-    return stop_times.select(
+    # Where a bus leaves as it arrives, one parse gives both times.
+    at_once = F.when(F.col("departure_time") == F.col("arrival_time"), F.col("arrival_s"))
+    return stop_times.withColumn("arrival_s", parse_valid_time("arrival_time")).select(
         "trip_id",
         parse_integer("stop_sequence").alias("stop_sequence"),
         "stop_id",
-        parse_valid_time("arrival_time").alias("arrival_s"),
-        parse_valid_time("departure_time").alias("departure_s"),
+        "arrival_s",
+        at_once.otherwise(parse_valid_time("departure_time")).alias("departure_s"),
         F.col("stop_sequence").alias("sequence_text"),
         "arrival_time",
         "departure_time",

@@ -16,6 +16,7 @@ from kerbside.sources import zip_tasks
 from kerbside.sources.archives import read_lines
 from kerbside.sources.feed import read_feed
 from kerbside.sources.scratch import materialize
+from kerbside.timetable import cleaning
 from kerbside.timetable.cleaning import clean_visits
 from kerbside.timetable.trips import interpolate_times, legs
 from kerbside.warehouse.frequency import agency_mart
@@ -177,3 +178,16 @@ def test_a_search_step_has_no_more_tasks_than_its_edges_need(spark, settings, mo
     paths = graph.shortest_paths(edges, spark.range(1).selectExpr("id AS origin", "id AS node"))
     assert_same_rows(paths, [(0, node, 5 * node, node) for node in range(4)])
     assert n_tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_departure_that_equals_its_arrival_is_not_parsed_again(spark, tmp_path, monkeypatch):
+    stop_times = read_feed(spark, write_feed(tmp_path, small_feed()))["stop_times"]
+    parse = cleaning.parse_valid_time
+
+    def parse_once(name):
+        is_repeat = F.lit(name == "departure_time") & F.expr("departure_time = arrival_time")
+        return F.when(is_repeat, F.raise_error("Parsed twice")).otherwise(parse(name))
+
+    monkeypatch.setattr(cleaning, "parse_valid_time", parse_once)
+    visits = clean_visits(stop_times).rows.where("trip_id = 'T1'")
+    assert_same_rows(visits, [("T1", 1, "A", 28800, 28800), ("T1", 2, "B", 30000, 30060)])
