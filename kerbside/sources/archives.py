@@ -22,7 +22,8 @@ HEADER, RECORD, REJECTED = "header", "record", "rejected"
 OTHER = "other"
 
 LARGE_ARCHIVE_BYTES = 1 << 20
-# Zipped bytes for one task. As rows that are sorted to be stored, they take up to 70 times that.
+# Bytes of archives for one task, each counted zipped or unzipped, whichever is more. As rows that
+# are sorted to be stored, their text takes about 20 times its size.
 TASK_ARCHIVE_BYTES = 4 << 20
 
 type TableColumns = Mapping[str, Sequence[str]]
@@ -166,17 +167,19 @@ def _read_blocks(archives: DataFrame, headers_only: bool) -> DataFrame:
     schema = from_arrow_schema(zip_tasks.BLOCK_SCHEMA)
     if headers_only:
         return archives.mapInArrow(read, schema)
-    size = F.octet_length("payload")
+    # Marked so that no filter takes the call below the joins that pick the sound archives.
+    full_size = F.udf(zip_tasks.full_size, "long", useArrow=True).asNondeterministic()
+    sized, size = archives.withColumn("size", full_size("payload")), F.col("size")
     is_large = size > LARGE_ARCHIVE_BYTES
     totals = (F.sum(F.when(is_of_kind, size)) for is_of_kind in (~is_large, is_large))
-    small_bytes, large_bytes = (total or 0 for total in archives.agg(*totals).first())
-    small = archives.where(~is_large)
+    small_bytes, large_bytes = (total or 0 for total in sized.agg(*totals).first())
+    small = sized.where(~is_large).drop("size") if large_bytes else archives
     if small_bytes > TASK_ARCHIVE_BYTES:
         small = _spread(small, small_bytes, SNAPSHOT_KEY)
     blocks = small.mapInArrow(read, schema)
     if not large_bytes:
         return blocks
-    large = archives.where(is_large).mapInArrow(read, schema)
+    large = sized.where(is_large).drop("size").mapInArrow(read, schema)
     return blocks.union(_spread(large, large_bytes, [*SNAPSHOT_KEY, "member", "number"]))
 
 

@@ -24,6 +24,8 @@ from kerbside.sources.csv_tasks import BLOCK_RECORDS, CHUNK_BYTES, read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_FILE_NAME = 200
+# The most that deflate can achieve. A directory may declare any size, however little is there.
+MAX_INFLATION = 1032
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -66,6 +68,14 @@ def member_names(payload: bytes) -> list[str]:
         return list(dict.fromkeys(archive.namelist()))
 
 
+def full_size(payload: bytes) -> int:
+    """A sound archive's bytes, or those of its tables by its directory if they are more."""
+    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+        tables = (entry for entry in archive.infolist() if entry.filename.endswith(".txt"))
+        declared = sum(entry.file_size for entry in tables)
+    return max(len(payload), min(declared, MAX_INFLATION * len(payload)))
+
+
 def read_blocks(batches: Iterator[pa.RecordBatch], headers_only: bool) -> Iterator[pa.RecordBatch]:
     """Blocks of the CSV records of each archive's ``members``, or of all its tables if null.
 
