@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators import graph_tasks
-from kerbside.operators.joins import laid_out, shuffle_partitions, splittable
+from kerbside.operators.joins import laid_out_in_lists, shuffle_partitions, splittable
 from kerbside.sources.scratch import materialize
 
 # Steps that are chained into one job before the state is stored and tested for convergence.
@@ -20,6 +20,9 @@ STEPS_PER_JOB = 8
 # What is left of a graph after a level is finished by one task if it has this few edges.
 MAX_LAST_EDGES = 100_000
 
+# A search never expands a node with this many edges again unless its label has improved.
+JUNCTION_EDGES = 32
+
 JOBS_BEFORE_SHORTCUTS = 6
 # Shortcuts pass only through nodes with this few edges, so that each adds at most four of them.
 _MAX_BYPASSED_EDGES = 4
@@ -72,13 +75,13 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
     The stored edges have a whole ``cost`` of 0 or more. ``starts`` gives each origin one or more
     nodes. Unreachable nodes, and those beyond ``max_cost``, get no row. Between two checkpoints
     only the wave around the labels that just improved is shuffled, not all labels or any edge, and
-    the edges of a hub are tiled. A search that goes on for long adds ever longer shortcuts, so a
-    chain takes logarithmically many jobs.
+    the edges of a hub are tiled. The wave carries the labels of the junctions, so that a detour to
+    one does not flood all that lies behind it. A search that goes on for long adds ever longer
+    shortcuts, so a chain takes logarithmically many jobs.
     """
     longest = edges.select("source", "target", "cost", F.lit(1).alias("hops"))
-    nodes = edges.select(F.col("target").alias("node")).union(starts.select("node"))
-    stays = _stays(nodes).withColumns({"cost": F.lit(0), "hops": F.lit(0)})
-    moves = materialize(longest.unionByName(stays)).withColumnRenamed("source", "node")
+    moves = longest.withColumnRenamed("source", "node")
+    junctions = materialize(moves.groupBy("node").count().where(F.col("count") >= JUNCTION_EDGES))
 
     def label(cost: Column, hops: Column, is_new: Column) -> Column:
         return F.struct(cost.alias("cost"), hops.alias("hops"), is_new.alias("is_new"))
@@ -87,14 +90,14 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
     cost, hops, is_new = (F.col(f"label.{name}") for name in ("cost", "hops", "is_new"))
     is_move = F.col("hops") > 0
     moved = F.min(label(cost + F.col("cost"), hops + F.col("hops"), is_move)).alias("label")
-    may_take = is_new | ~is_move
-    if max_cost is not None:
-        may_take &= cost + F.col("cost") <= max_cost
+    may_take = F.lit(True) if max_cost is None else cost + F.col("cost") <= max_cost
+    stay = F.expr("array(struct(node AS target, 0 AS cost, 0 AS hops))")
+    options = F.inline(F.coalesce(F.when(is_new, F.concat("moves", stay)), stay))
 
     at_start = label(F.lit(0).cast("long"), F.lit(0), F.lit(True)).alias("label")
     labels = materialize(starts.select("origin", "node", at_start))
     with ExitStack() as layout:
-        with_moves = layout.enter_context(laid_out(moves, ["node"], moves.count()))
+        with_moves = layout.enter_context(laid_out_in_lists(moves, "node", "moves"))
         for n_jobs in count():
             if (wave := labels.where(is_new)).isEmpty():
                 return labels.select("origin", "node", cost, hops)
@@ -102,9 +105,10 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_cost: int | None = N
                 longest = materialize(_shortcuts(longest))
                 moves = moves.union(longest.select("source", "target", "cost", "hops"))
                 layout.close()
-                with_moves = layout.enter_context(laid_out(moves, ["node"], moves.count()))
+                with_moves = layout.enter_context(laid_out_in_lists(moves, "node", "moves"))
+            wave = wave.unionByName(labels.where(~is_new).join(junctions, "node", "left_semi"))
             for _ in range(STEPS_PER_JOB):
-                arrivals = with_moves(wave).where(may_take)
+                arrivals = with_moves(wave).select("origin", "label", options).where(may_take)
                 wave = arrivals.groupBy("origin", F.col("target").alias("node")).agg(moved)
             rivals = labels.withColumn("label", label(cost, hops, F.lit(False))).union(wave)
             best = rivals.groupBy("origin", "node").agg(F.min("label").alias("label"))
