@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.values import malformed, parse_integer
-from kerbside.operators.joins import sized_by_rows
+from kerbside.operators.joins import sides_by_rows, sized_by_rows
 from kerbside.sources.feed import Feed
 from kerbside.sources.scratch import materialize
 from kerbside.warehouse import frequency, staging, star
@@ -85,13 +85,16 @@ class Models(Mapping[str, DataFrame]):
     @cached_property
     def stg_stops(self) -> DataFrame:
         located = staging.located_stops(self.feed["stops"])
-        served = staging.scope_stops(located, self._stop_keys, self.scope)
+        served = staging.scope_stops(*self._sides(located, self._stop_keys, "stop_id"), self.scope)
         return staging.type_stops(served, self.scope)
 
     @cached_property
     def stg_calendar(self) -> DataFrame:
-        used = staging.scope_calendar(self.feed["calendar"], self._trips, self.scope)
-        return staging.type_calendar(used, self.scope)
+        calendar = self.feed["calendar"]
+        used = staging.scoped_ids(self._trips, "service_id", self.scope)
+        if self.scope:
+            calendar, used = self._sides(calendar, materialize(used), "service_id")
+        return staging.type_calendar(staging.scope_calendar(calendar, used, self.scope), self.scope)
 
     @cached_property
     def int_calendar_day_types(self) -> DataFrame:
@@ -124,13 +127,26 @@ class Models(Mapping[str, DataFrame]):
         is_malformed = malformed(parse_integer, "stop_sequence").isNotNull()
         return staging.type_stop_times(self._stop_times.where(is_malformed), self.scope)
 
+    def _sides(self, raw: DataFrame, stored: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """A raw table and a stored one, ready for their join on an id.
+
+        Feeds repeat one another's ids and times, so the bytes of many feeds say little about the
+        memory that they take. Their tasks are sized by rows.
+        """
+        if self.scope:
+            return sides_by_rows(raw, stored, self.feed.key(column))
+        return raw, sized_by_rows(stored)
+
     @cached_property
     def _routes(self) -> DataFrame:
         return staging.scope_routes(self.feed["routes"], self.agency_id)
 
     @cached_property
     def _trips(self) -> DataFrame:
-        return staging.scope_trips(self.feed["trips"], self._routes, self.scope)
+        trips, routes = self.feed["trips"], self._routes
+        if self.scope:
+            trips, routes = self._sides(trips, routes, "route_id")
+        return staging.scope_trips(trips, routes, self.scope)
 
     @cached_property
     def _trip_keys(self) -> DataFrame:
@@ -145,5 +161,4 @@ class Models(Mapping[str, DataFrame]):
     @cached_property
     def _stop_keys(self) -> DataFrame:
         """Stored, so that reading the stops again does not join the visits again."""
-        served = self._stop_times.select(self.feed.key("stop_id", "agency_id")).distinct()
-        return sized_by_rows(materialize(served))
+        return materialize(staging.scoped_ids(self._stop_times, "stop_id", self.scope))
