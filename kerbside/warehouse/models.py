@@ -114,9 +114,8 @@ class Models(Mapping[str, DataFrame]):
 
     @cached_property
     def fct_paradas_por_viaje(self) -> DataFrame:
-        return star.stop_visits(
-            self.stg_stop_times, self._trip_keys, self.int_calendar_day_types, self.scope
-        )
+        trips = sized_by_rows(self._trip_keys)
+        return star.stop_visits(self.stg_stop_times, trips, self.int_calendar_day_types, self.scope)
 
     @cached_property
     def mart_frecuencia_por_parada(self) -> DataFrame:
@@ -152,11 +151,12 @@ class Models(Mapping[str, DataFrame]):
     def _trip_keys(self) -> DataFrame:
         """Stored, so that joins with the visits are planned from their real size."""
         keys = self.feed.key("trip_id", "route_id", "service_id", "agency_id")
-        return sized_by_rows(materialize(self._trips.select(keys)))
+        return materialize(self._trips.select(keys))
 
     @cached_property
     def _stop_times(self) -> DataFrame:
-        return staging.scope_stop_times(self.feed["stop_times"], self._trip_keys, self.scope)
+        visits, trips = self._sides(self.feed["stop_times"], self._trip_keys, "trip_id")
+        return staging.scope_stop_times(visits, trips, self.scope)
 
     @cached_property
     def _stop_keys(self) -> DataFrame:

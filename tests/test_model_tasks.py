@@ -1,10 +1,12 @@
 """However many feeds a daily run builds and checks, a task gets a bounded number of their rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import joins
 from kerbside.plans import queries as plans
+from kerbside.warehouse.models import FACT
 from tests.support.archives import archive_of, delivery, write_deliveries
 from tests.support.compare import assert_same_rows
 from tests.support.plain_archives import Replay
@@ -31,6 +33,15 @@ def test_the_check_report_reads_trips_stops_and_services_in_small_tasks(spark, t
         assert max(task_sizes(spark.table(view))) <= 2 * TASK_ROWS, view
 
 
+def test_a_resumed_run_joins_visits_with_their_trips_in_small_tasks(spark, tmp_path):
+    folder, store = write_deliveries(tmp_path, DELIVERIES), tmp_path / "store"
+    outcomes = plans.resume_daily_refresh(spark, folder, store=str(store))
+    assert_same_rows(outcomes, Replay(DELIVERIES).resume_daily_refresh())
+    written = store.glob(f"warehouse/{FACT}/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in written) <= 2 * TASK_ROWS
+    assert max(task_sizes(spark.table("stg_stop_times"))) <= 2 * TASK_ROWS
+
+
 @pytest.mark.parametrize("n_keys", [200, 800])
 def test_a_join_gets_more_tasks_as_it_grows_and_not_larger_ones(spark, n_keys):
     rows = spark.range(3 * n_keys).select((F.col("id") % n_keys).alias("id"))
